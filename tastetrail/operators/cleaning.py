@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
-MIN_RATING, MAX_RATING = 0.5, 5.0
+MIN_RATING, MAX_RATING, RATING_STEP = 0.5, 5.0, 0.5
+# A release promises this many rated movies for every user.
+MIN_ITEMS_PER_USER = 20
 
 
 def on_scale(rating: Column) -> Column:
@@ -19,6 +21,12 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """One row per user and item: the latest, and the highest among those of that second."""
+    latest = ratings.groupBy("user_id", "item_id").agg(F.max(F.struct("ts", "rating")).alias("latest"))
+    return latest.select("user_id", "item_id", "latest.rating", "latest.ts")
+
+
 def event_defect() -> Column:
     """Why a feed row is unusable, or null for a valid rating or deletion."""
     return (
@@ -30,6 +38,11 @@ def event_defect() -> Column:
     )
 
 
+def defective_events(feed: DataFrame) -> DataFrame:
+    """The unusable rows of a feed, each with its ``reason``."""
+    return feed.withColumn("reason", event_defect()).where("reason IS NOT NULL")
+
+
 def is_rating_event() -> Column:
     """Whether a feed row gives a valid rating, as opposed to a deletion or a defect."""
     return ~F.col("deleted") & event_defect().isNull()

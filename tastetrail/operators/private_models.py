@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastetrail.functions.cohort_batches import CohortBatch, Histories
+from tastetrail.functions.edit_distance import Variant
 from tastetrail.functions.hashing import hash_bucket
 from tastetrail.functions.ranking import best_first, leaders
-from tastetrail.operators.cohorts import cohort_ratings
+from tastetrail.operators.cohorts import cohort_members, cohort_ratings
 from tastetrail.operators.factor_model import (
     MEAN_START,
     AlsParams,
@@ -29,8 +30,9 @@ from tastetrail.operators.factor_model import (
     with_start_vector,
 )
 from tastetrail.operators.factorization import iterate_als_wr
+from tastetrail.operators.matrix import rating_cells
 from tastetrail.operators.skew import fan_out, lookup, top_per_key
-from tastetrail.workspace import block_count, deal_blocks, materialize
+from tastetrail.workspace import block_count, concurrently, deal_blocks, materialize
 
 # A cohort with more cells is not fitted inside a task.
 MAX_TASK_CELLS = 1_000_000
@@ -145,6 +147,16 @@ class PrivateModels:
             yield from iterate_als_wr(cohort_ratings(members, self._cells), self._params, by=["model_id"])
 
 
+def neighborhood_models(
+    train: DataFrame, params: AlsParams = MEAN_START, min_similarity: float = 0.0, variant: Variant = "exact"
+) -> PrivateModels:
+    """A model for every user of ``train``, trained on the rows of their sequence neighbours."""
+    members, cells = concurrently(
+        train.sparkSession, lambda: cohort_members(train, min_similarity, variant), lambda: materialize(rating_cells(train))
+    )
+    return PrivateModels(members, cells, params)
+
+
 def _describe_cohorts(members: DataFrame, user_sizes: DataFrame) -> DataFrame:
     """Per target: its cohort's size, its ``anchor``, and ``model_id``, the least target with the same cohort.
 

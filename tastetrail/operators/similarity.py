@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from tastetrail.functions.edit_distance import Variant, edit_distance, similarity
 from tastetrail.operators.skew import TILE_USERS, lookup, matching_users, top_per_key
 
+_A_LEADS = "a.length > b.length OR a.length = b.length AND a.user_id < b.user_id"
+# Names the users of two joined postings the same way, whichever of them is ``a``.
+LONGER_FIRST = (f"if({_A_LEADS}, a.user_id, b.user_id) AS long_id", f"if({_A_LEADS}, b.user_id, a.user_id) AS short_id")
+
 
 def more_similar_than(min_similarity: float, saved: str = "length - distance", length: str = "length") -> Column:
     """``saved / length > min_similarity`` in whole numbers, as similarities often hit a threshold exactly."""
@@ -107,22 +111,33 @@ def candidate_pairs(
 
     ``proven`` is true where the similarity is certainly above 0.
     """
-    postings = _postings(sequences).where(more_similar_than(min_similarity, "reach"))
+    postings = _postings(sequences, involving).where(more_similar_than(min_similarity, "reach"))
     best_case = f"least(a.reach, b.reach) - {_overhang('b.first - a.last', 'b.last - a.first')}"
-    condition = F.expr("a.length > b.length OR a.length = b.length AND a.user_id < b.user_id")
-    condition &= more_similar_than(min_similarity, best_case, "a.length")
-    if involving is not None:
-        postings = lookup(postings, involving.selectExpr("user_id", "true AS involved"), "user_id", "left")
-        condition &= F.expr("a.involved OR b.involved")
+    promising = more_similar_than(min_similarity, best_case, "greatest(a.length, b.length)")
     fits = " OR ".join(f"{_overhang(lead, lead)} = 0" for lead in ("b.first - a.first", "b.last - a.last"))
     return (
-        matching_users(postings, "item_id", condition, tile_users)
-        .selectExpr("a.user_id AS long_id", "b.user_id AS short_id", f"{fits} AS proven")
+        matching_users(postings, "item_id", promising, tile_users)
+        .selectExpr(*LONGER_FIRST, f"{fits} AS proven")
         .groupBy("long_id", "short_id")
         .agg(F.bool_or("proven").alias("proven"))
     )
 
 
+def overlapping_pairs(sequences: DataFrame) -> DataFrame:
+    """``(long_id, short_id, n_shared, n_either)``: the distinct items of both and of either of two users who share any."""
+    postings = sequences.selectExpr("user_id", "int(n_items) AS length", "array_distinct(items) AS items").selectExpr(
+        "user_id", "length", "size(items) AS n_distinct", "explode(items) AS item_id"
+    )
+    postings = lookup(postings, postings.groupBy("item_id").agg(F.count("*").alias("n_users")), "item_id")
+    return (
+        matching_users(postings, "item_id", F.lit(True))
+        .selectExpr(*LONGER_FIRST, "a.n_distinct + b.n_distinct AS n_both")
+        .groupBy("long_id", "short_id", "n_both")
+        .agg(F.count("*").alias("n_shared"))
+        .selectExpr("long_id", "short_id", "n_shared", "n_both - n_shared AS n_either")
+    )
+
+
 def pair_distances(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
     """Add the exact ``distance`` and the longer ``length`` to rows of ``(long_id, short_id)``."""
     return _with_sequences(pairs, sequences).select(
@@ -131,22 +146,25 @@ def pair_distances(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
 
 
 def _overhang(least_lead: str, greatest_lead: str) -> str:
-    """The least overhang, given bounds on how much later a movie stands in the shorter sequence, ``b``."""
-    return f"(greatest({least_lead}, 0) + greatest(b.length - a.length - ({greatest_lead}), 0))"
+    """The least overhang, given bounds on how much later a movie stands in sequence ``b`` than in ``a``."""
+    slack = "b.length - a.length"
+    return f"greatest(({least_lead}) - greatest({slack}, 0), least({slack}, 0) - ({greatest_lead}), 0)"
 
 
-def _postings(sequences: DataFrame) -> DataFrame:
-    """A row per user and distinct item: its ``first`` and ``last`` position, its ``n_users`` and the reach."""
+def _postings(sequences: DataFrame, involving: DataFrame | None) -> DataFrame:
+    """A row per user and distinct item: its ``first`` and ``last`` position, its popularity and the reach."""
+    user, counts = ["user_id", "length"], [F.count("*").alias("n_users")]
+    sequences = sequences.withColumn("length", F.col("n_items").cast("int"))
+    if involving is not None:
+        sequences = sequences.join(involving.selectExpr("user_id", "true AS active"), "user_id", "left").fillna(False)
+        user.append("active")
+        counts.append(F.count_if("active").alias("n_active"))
     entries = (
-        sequences.selectExpr("user_id", "int(n_items) AS length", "posexplode(items) AS (pos, item_id)")
-        .groupBy("user_id", "length", "item_id")
+        sequences.selectExpr(*user, "posexplode(items) AS (pos, item_id)")
+        .groupBy(*user, "item_id")
         .agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.count("*").alias("copies"))
     )
-    popularity = (
-        sequences.selectExpr("explode(array_distinct(items)) AS item_id")
-        .groupBy("item_id")
-        .agg(F.count("*").alias("n_users"))
-    )
+    popularity = sequences.selectExpr(*user, "explode(array_distinct(items)) AS item_id").groupBy("item_id").agg(*counts)
     no_rarer = Window.partitionBy("user_id").orderBy(F.desc("n_users"), "item_id")
     reach = F.sum("copies").over(no_rarer.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return lookup(entries, popularity, "item_id").withColumn("reach", reach).drop("copies")

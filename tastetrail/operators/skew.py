@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastetrail.functions.hashing import hash_bucket
-from tastetrail.workspace import materialize, wide_partitions
+from tastetrail.workspace import materialize_sized, wide_partitions
 
 # Users on each side of a tile, on average at most.
 TILE_USERS = 1024
@@ -35,43 +35,55 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 
 def matching_users(postings: DataFrame, key: str, condition: Column, tile_users: int = TILE_USERS) -> DataFrame:
-    """Join ``postings`` to itself, as ``a`` and ``b``, on equal ``key`` and a further ``condition``.
+    """Each unordered pair of users, as ``a`` and ``b``, whose postings agree on ``key`` and satisfy ``condition``.
 
-    ``postings`` has a row per key and ``user_id``, with the key's number of users in ``n_users``. The
-    users of a popular key are cut into stripes, and each two stripes meet in a tile of their own, so
-    no task does more than a tile's work for any key. Ordinary keys are one tile and are not copied.
+    ``postings`` has a row per key and ``user_id``, with the key's number of users in ``n_users``. If it also
+    marks some users ``active`` and counts them in ``n_active``, only pairs with such a user are formed.
+
+    The users of a popular key are cut into stripes, and each two stripes meet in a tile of their own, so no
+    task does more than a tile's work for any key. Ordinary keys are one tile and are not copied.
     """
-    stripes = F.expr(f"cast(ceil(n_users / {tile_users}) AS int)")
-    own, every = hash_bucket(stripes, "user_id"), F.explode(F.sequence(F.lit(0), stripes - 1))
-    tile = [key, "tile_row", "tile_column"]
-    partitions = wide_partitions(postings.sparkSession)
+    if "active" not in postings.columns:
+        postings = postings.selectExpr("*", "true AS active", "n_users AS n_active")
+    tile, partitions = [key, "_row", "_column"], wide_partitions(postings.sparkSession)
+    stripes = {"_row": f"int(ceil(n_active / {tile_users}))", "_column": f"int(ceil(n_users / {tile_users}))"}
 
-    def side(name: str, row: Column, column: Column) -> DataFrame:
-        tiled = postings.select("*", row.alias("tile_row"), column.alias("tile_column"))
-        return tiled.repartition(partitions, *tile).alias(name)
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_stripe = hash_bucket(F.expr(stripes[own]), "user_id").alias(own)
+        every_stripe = F.expr(f"explode(sequence(0, {stripes[other]} - 1)) AS {other}")
+        return rows.select("*", own_stripe, every_stripe).repartition(partitions, *tile)
 
-    return side("a", own, every).hint("merge").join(side("b", every, own), tile).where(condition)
+    left = side(postings.where("active"), "_row", "_column").alias("a")
+    right = side(postings.where("n_active > 0"), "_column", "_row").alias("b")
+    return left.hint("merge").join(right, tile).where("a.user_id < b.user_id OR NOT b.active").where(condition)
 
 
-def fan_out(askers: DataFrame, rows: DataFrame, key: str, piece_rows: int = PIECE_ROWS) -> DataFrame:
-    """Give each of the ``askers`` all ``rows`` of its key, where a key may be hot on both sides at once.
+def cut_into_tiles(
+    askers: DataFrame, rows: DataFrame, key: str, piece_rows: int = PIECE_ROWS
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare a many-to-many match on ``key``: both tables, partitioned alike, and the columns to match on.
 
-    The result can be far larger than either input, which is all that adaptive execution looks at. So both
-    sides of a large key are cut into pieces, and every two pieces are joined under a key of their own.
+    Such a match is far more work than its inputs' sizes show, and those are all that adaptive execution
+    looks at. So both sides of a large key are cut into pieces, and every two pieces form a tile.
     """
     both = askers.selectExpr(key, "true AS asks").unionByName(rows.selectExpr(key, "false AS asks"))
     pieces = both.groupBy(key).agg(
         F.expr(f"int(ceil(count_if(asks) / {piece_rows})) AS _asker_pieces"),
         F.expr(f"int(ceil(count_if(NOT asks) / {piece_rows})) AS _row_pieces"),
     )
-    pieces = materialize(pieces.where("_asker_pieces * bigint(_row_pieces) > 1"))
+    large = materialize_sized(pieces.where("_asker_pieces * bigint(_row_pieces) > 1"))
     tile = [key, "_asker_piece", "_row_piece"]
 
     def cut(table: DataFrame, own: str, other: str) -> DataFrame:
-        sized = lookup(table, pieces, key, "left").fillna(1, ["_asker_pieces", "_row_pieces"])
+        sized = table.join(large, key, "left").fillna(1, ["_asker_pieces", "_row_pieces"])
         own_piece = hash_bucket(F.col(f"{own}s"), *table.columns).alias(own)
         tiled = sized.select(*table.columns, own_piece, F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"))
-        return tiled.repartition(wide_partitions(table.sparkSession), *tile)
+        return tiled.toDF(*tiled.columns).repartition(wide_partitions(table.sparkSession), *tile)
+
+    return cut(askers, "_asker_piece", "_row_piece"), cut(rows, "_row_piece", "_asker_piece"), tile
 
-    joined = cut(askers, "_asker_piece", "_row_piece").hint("merge").join(cut(rows, "_row_piece", "_asker_piece"), tile)
-    return joined.drop("_asker_piece", "_row_piece")
+
+def fan_out(askers: DataFrame, rows: DataFrame, key: str, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Give each of the ``askers`` all ``rows`` of its key, where a key may be hot on both sides at once."""
+    askers, rows, tile = cut_into_tiles(askers, rows, key, piece_rows)
+    return askers.hint("merge").join(rows, tile).drop(*tile[1:])

@@ -3,11 +3,17 @@
 import math
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from typing import Any
 
 from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CONCURRENT_JOBS = 6
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,13 +44,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_sized(rows: DataFrame) -> DataFrame:
+def materialize_sized(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table in shared storage, removed when Spark exits.
 
     A checkpoint keeps the size that Spark guessed for its plan, and in a loop that joins a table with
-    itself those guesses multiply without end. A written table has its true size.
+    itself those guesses multiply without end. A written table has its true size. ``spark`` may name another
+    session to read it with.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = job_folder(spark, "table")
     rows.write.parquet(folder)
     file_system, path = hadoop_path(spark, folder)
@@ -52,6 +59,19 @@ def materialize_sized(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent chains of Spark jobs side by side, so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in futures]
+
+
+def union_concurrently(spark: SparkSession, run: Callable[[Any], DataFrame], trials: Iterable[Any]) -> DataFrame:
+    """The union of ``run(trial)`` over all trials, computed side by side."""
+    results = concurrently(spark, *(lambda trial=trial: materialize(run(trial)) for trial in trials))
+    return reduce(DataFrame.unionByName, results)
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a location and its path there, for the little that Spark's readers cannot do."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
