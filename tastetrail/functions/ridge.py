@@ -64,27 +64,27 @@ class RidgeRows:
                 vectors[rows] = _solve(moments[:, :, :-1], moments[:, :, -1], penalty)
         return vectors
 
-    def summaries(self, fixed: np.ndarray) -> np.ndarray:
-        """Per row, its support and then the flattened second moments of its cells.
+    def summaries(self, fixed: np.ndarray, reg: np.ndarray | float) -> np.ndarray:
+        """Per row: its support, that times ``reg``, and the flattened second moments of its cells.
 
         They are all that :func:`solve_summaries` needs, and they add up over any division of the cells.
         """
-        summaries = np.empty((len(self.support), 1 + (fixed.shape[1] + 1) ** 2))
-        summaries[:, 0] = self.support
+        summaries = np.empty((len(self.support), 2 + (fixed.shape[1] + 1) ** 2))
+        summaries[:, 0], summaries[:, 1] = self.support, reg * self.support
         for rows, design in self._designs(fixed):
-            summaries[rows, 1:] = (design.transpose(0, 2, 1) @ design).reshape(len(rows), -1)
+            summaries[rows, 2:] = (design.transpose(0, 2, 1) @ design).reshape(len(rows), -1)
         return summaries
 
 
-def solve_summaries(summaries: np.ndarray, reg: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def solve_summaries(summaries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per row: its best vector, its cells' squared error, and their penalty on both sides' vectors."""
-    width = math.isqrt(summaries.shape[1] - 1)
-    support, moments = summaries[:, 0], summaries[:, 1:].reshape(-1, width, width)
+    width = math.isqrt(summaries.shape[1] - 2)
+    support, ridge, moments = summaries[:, 0], summaries[:, 1], summaries[:, 2:].reshape(-1, width, width)
     gram = moments[:, :-1, :-1]
-    vectors = _solve(gram.copy(), moments[:, :-1, -1], reg * support)
+    vectors = _solve(gram.copy(), moments[:, :-1, -1], ridge)
     residual = np.column_stack([vectors, -np.ones(len(vectors))])
     sq_error = np.einsum("ni,ni->n", residual, np.einsum("nij,nj->ni", moments, residual))
-    penalty = reg * (support * np.einsum("ni,ni->n", vectors, vectors) + np.einsum("nii->n", gram))
+    penalty = ridge * (np.einsum("ni,ni->n", vectors, vectors) + np.einsum("nii->n", gram) / support)
     return vectors, np.maximum(sq_error, 0), penalty
 
 

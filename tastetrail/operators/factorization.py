@@ -35,8 +35,8 @@ def iterate_als_wr(
     """Yield the model after each iteration, which replaces all item vectors and then all user vectors.
 
     Users in ``start`` begin from the vector they have there, the others as ``params`` says. Columns in
-    ``by`` divide the cells among independent models, which are fitted in the same stages. Every half-step
-    is checkpointed, so a lost executor costs at most one.
+    ``by`` divide the cells among independent models, which are fitted in the same stages; one called ``reg``
+    gives each model its own regularisation. Every half-step is checkpointed, so a lost executor costs at most one.
     """
     blocked = BlockedCells(cells, params, by, block_cells)
     users = init_factors(blocked.cells, params, by)

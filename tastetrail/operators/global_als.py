@@ -1,7 +1,7 @@
-"""The randomly started model for everybody, fitted by MLlib wherever the data suits it."""
+"""The randomly started model for everybody."""
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from tastetrail.operators.factor_model import RANDOM_START, AlsParams, FactorModel
 from tastetrail.operators.factorization import fit_als_wr
@@ -14,51 +14,34 @@ from tastetrail.workspace import block_count, materialize
 MAX_MLLIB_IDS = 2**31 - 1
 
 
-class GlobalTrainer:
-    """Fits explicit ALS models on ``ratings`` or any subsets of them, checking and indexing them only once.
-
-    MLlib needs 32-bit ids, so ids are replaced by their positions. It also keeps all rows of a user or item
-    in one task and cannot combine repeats. If some id has more than ``max_rows_per_id`` rows, or there are
-    too many ids, the same objective is minimised by :func:`fit_als_wr` from a hashed random start.
-    """
-
-    def __init__(self, ratings: DataFrame, max_rows_per_id: int = BLOCK_CELLS):
-        self._ratings = ratings
-        ids = materialize(ratings.selectExpr(BOTH_SIDES).groupBy("side", "id").count())
-        sizes = ids.selectExpr("count(*)", "coalesce(max(count), 0)", "coalesce(sum(count), 0) div 2")
-        n_ids, most_rows, self._n_rows = sizes.first()
-        self.uses_mllib = n_ids <= MAX_MLLIB_IDS and most_rows <= max_rows_per_id
-        if self.uses_mllib:
-            self._index = number_rows(ids.drop("count"), ["side", "id"], "index")
-            indexed = lookup(lookup(ratings, self._positions("item"), "item_id"), self._positions("user"), "user_id")
-            self._ratings = materialize(indexed)
-
-    def fit(self, params: AlsParams = RANDOM_START, where: Column | None = None) -> FactorModel:
-        """A model of the rows that satisfy ``where``, or of all rows."""
-        rows = self._ratings if where is None else self._ratings.where(where)
-        if not self.uses_mllib or (params.start, params.repeats) != ("random", "count") or rows.isEmpty():
-            return fit_als_wr(rating_cells(rows), params)
-        blocks = block_count(rows.sparkSession, self._n_rows, BLOCK_CELLS)
-        fitted = ALS(
-            rank=params.rank,
-            maxIter=params.iterations,
-            regParam=params.reg,
-            seed=params.seed,
-            userCol="user_index",
-            itemCol="item_index",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(rows)
-        return FactorModel(self._restore(fitted.userFactors, "user"), self._restore(fitted.itemFactors, "item"), params)
-
-    def _positions(self, side: str) -> DataFrame:
-        return self._index.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", f"int(index) AS {side}_index")
+def fit_als(train: DataFrame, params: AlsParams = RANDOM_START) -> FactorModel:
+    """One explicit ALS model of all ``train`` rows, from hashed non-negative unit vectors."""
+    return fit_als_wr(rating_cells(train), params)
 
-    def _restore(self, factors: DataFrame, side: str) -> DataFrame:
-        vectors = factors.selectExpr(f"id AS {side}_index", "cast(features AS array<double>) AS features")
-        return materialize(vectors.join(self._positions(side), f"{side}_index").select(f"{side}_id", "features"))
 
+def fit_mllib_als(train: DataFrame, params: AlsParams = RANDOM_START, max_rows_per_id: int = BLOCK_CELLS) -> FactorModel:
+    """The same objective as :func:`fit_als`, minimised by MLlib from its own start.
 
-def fit_als(train: DataFrame, params: AlsParams = RANDOM_START) -> FactorModel:
-    """One randomly started model of all ``train`` rows."""
-    return GlobalTrainer(train.select("user_id", "item_id", "rating")).fit(params)
+    MLlib starts from vectors of either sign. Separate groups of users then settle in opposing directions, so
+    after few iterations its error is higher and varies with the number of cores. It also needs 32-bit ids,
+    for which positions stand in, and it keeps all rows of an id in one task. Data with too many ids, or with an
+    id of more than ``max_rows_per_id`` rows, is therefore left to :func:`fit_als`.
+    """
+    ids = materialize(train.selectExpr(BOTH_SIDES).groupBy("side", "id").count())
+    n_ids, most_rows, n_rows = ids.selectExpr("count(*)", "max(count)", "sum(count) div 2").first()
+    if not 0 < n_ids <= MAX_MLLIB_IDS or most_rows > max_rows_per_id:
+        return fit_als(train, params)
+    index = number_rows(ids.drop("count"), ["side", "id"], "index")
+
+    def positions(side: str) -> DataFrame:
+        return index.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", f"int(index) AS {side}")
+
+    def with_ids(factors: DataFrame, side: str) -> DataFrame:
+        vectors = factors.selectExpr(f"id AS {side}", "cast(features AS array<double>) AS features")
+        return materialize(vectors.join(positions(side), side).select(f"{side}_id", "features"))
+
+    blocks = block_count(train.sparkSession, n_rows, BLOCK_CELLS)
+    estimator = ALS(rank=params.rank, maxIter=params.iterations, regParam=params.reg, seed=params.seed)
+    indexed = lookup(lookup(train, positions("item"), "item_id"), positions("user"), "user_id")
+    fitted = estimator.setNumBlocks(blocks).fit(indexed)
+    return FactorModel(with_ids(fitted.userFactors, "user"), with_ids(fitted.itemFactors, "item"), params)

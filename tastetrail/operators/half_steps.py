@@ -114,11 +114,11 @@ class HalfStep:
 
     def _solve_spread(self, solved: DataFrame) -> DataFrame:
         """Add up the shares of each hot id and solve it. Its vector then goes to every block."""
-        keys, reg = self._keys, self._blocked.params.reg
+        keys = self._keys
 
         @F.arrow_udf(_SOLUTION)
         def solution(summaries: pa.Array) -> pa.Array:
-            return pa.record_batch(_solutions(ragged.to_matrix(summaries), reg)).to_struct_array()
+            return pa.record_batch(_solutions(ragged.to_matrix(summaries))).to_struct_array()
 
         return (
             solved.selectExpr(*keys, "posexplode(summary) AS (pos, term)")
@@ -144,13 +144,14 @@ def _solve_block(rows: pa.Table, fixed: pa.Table, keys: list[str], fixed_keys: l
     results = []
     for batch in ragged.batches(sizes + params.rank, _BATCH_CELLS):
         cells = slice(bounds[batch.start], bounds[batch.stop])
-        summaries = RidgeRows(sizes[batch], partners[cells], ratings[cells], weights[cells]).summaries(vectors)
+        reg = rows["reg"][batch].to_numpy() if "reg" in keys else params.reg
+        summaries = RidgeRows(sizes[batch], partners[cells], ratings[cells], weights[cells]).summaries(vectors, reg)
         shares = ragged.from_matrix(summaries).take(pa.array(np.arange(len(summaries)), mask=whole[batch]))
         kept = {name: rows[name][batch] for name in (*keys, "audience")}
-        results.append(pa.table({**kept, "summary": shares, **_solutions(summaries, params.reg)}))
+        results.append(pa.table({**kept, "summary": shares, **_solutions(summaries)}))
     return pa.concat_tables(results)
 
 
-def _solutions(summaries: np.ndarray, reg: float) -> dict[str, pa.Array | np.ndarray]:
-    vectors, sq_error, penalty = solve_summaries(summaries, reg)
+def _solutions(summaries: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+    vectors, sq_error, penalty = solve_summaries(summaries)
     return {"features": ragged.from_matrix(vectors), "support": summaries[:, 0], "sq_error": sq_error, "penalty": penalty}

@@ -6,6 +6,7 @@ Their errors follow different rules and cannot be compared with each other; for
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ from tastetrail.operators.evaluation import (
     user_rmse,
     with_baseline,
 )
-from tastetrail.operators.factor_model import MEAN_START, RANDOM_START, AlsParams
-from tastetrail.operators.global_als import fit_als
+from tastetrail.operators.factor_model import MEAN_START, RANDOM_START, AlsParams, FactorModel
+from tastetrail.operators.global_als import fit_als, fit_mllib_als
 from tastetrail.operators.matrix import rating_cells
 from tastetrail.operators.private_models import PrivateModels, neighborhood_models
 from tastetrail.operators.splits import exact_split, sides, weighted_split
@@ -52,9 +53,9 @@ class Trial:
         return neighborhood_models(train, self.params, self.min_similarity, self.variant)
 
 
-def _global(trial: Trial) -> DataFrame:
+def _global(trial: Trial, fit: Callable[[DataFrame, AlsParams], FactorModel] = fit_als) -> DataFrame:
     train, test = sides(weighted_split(trial.ratings))
-    scored = with_baseline(fit_als(train, trial.params).score(test), train)
+    scored = with_baseline(fit(train, trial.params).score(test), train)
     return pooled_rmse(scored).selectExpr(f"{trial.params.rank} AS model_rank", f"{train.count()}L AS n_train", "*")
 
 
@@ -118,6 +119,7 @@ class Experiment(NamedTuple):
 
 EXPERIMENTS = {
     "global": Experiment(_global, RANDOM_START),
+    "mllib": Experiment(partial(_global, fit=fit_mllib_als), RANDOM_START),
     "neighborhood": Experiment(_neighborhood, RANDOM_START),
     "strict": Experiment(_strict, MEAN_START),
     "both": Experiment(_both, RANDOM_START),
@@ -156,6 +158,13 @@ def global_als_experiment(
     return _run_on_archive(spark, data_dir, "global", "csv", output_dir, params)
 
 
+def mllib_als_experiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = RANDOM_START
+) -> DataFrame:
+    """The control experiment with MLlib's solver and start, to compare against an off-the-shelf recommender."""
+    return _run_on_archive(spark, data_dir, "mllib", "csv", output_dir, params)
+
+
 def neighborhood_als_experiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = RANDOM_START
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastetrail.operators.evaluation import pooled_rmse, with_baseline
 from tastetrail.operators.factor_model import RANDOM_START, AlsParams
-from tastetrail.operators.global_als import GlobalTrainer, fit_als
+from tastetrail.operators.global_als import fit_als
 from tastetrail.operators.matrix import BOTH_SIDES
 from tastetrail.operators.splits import fold_of, in_first_share
 from tastetrail.plans.inputs import read_holdout
@@ -21,7 +21,6 @@ from tastetrail.workspace import job_folder, materialize, union_concurrently
 GRID_RANKS, GRID_REGS = (4, 12), (0.01, 0.1, 1.0)
 # Of the train rows, those in the lowest 60% of all hashes are fitted and the rest validate.
 FIT_SHARE = Fraction(6, 10)
-CONCURRENT_FITS = 6
 
 
 def global_als_model(
@@ -45,33 +44,44 @@ def global_als_predictions(
 def als_cross_validation(
     spark: SparkSession, data_dir: str, params: AlsParams = RANDOM_START, n_folds: int = 5
 ) -> DataFrame:
-    """Hold out each fold in turn, to see how much the model's error depends on the split."""
+    """Hold out each fold in turn, to see how much the error depends on the split. All folds are fitted together."""
     ratings = materialize(read_ratings(spark, data_dir).drop("ts").withColumn("fold", fold_of(n_folds)))
-    trainer = GlobalTrainer(ratings)
-
-    def validate(fold: int) -> DataFrame:
-        in_train = F.col("fold") != fold
-        train = ratings.where(in_train)
-        scored = with_baseline(trainer.fit(params, in_train).score(ratings.where(~in_train)), train)
-        return pooled_rmse(scored).selectExpr(f"{fold} AS fold", f"{train.count()}L AS n_train", "*")
-
-    return union_concurrently(spark, validate, range(n_folds))
+    other_folds = F.array_remove(F.lit(list(range(n_folds))), fold_of(n_folds))
+    train_cells = materialize(rating_cells(ratings)).withColumn("fold", F.explode(other_folds))
+    folds = train_cells.groupBy("fold").agg(
+        F.sum("n_ratings").alias("n_train"), F.expr("sum(rating * n_ratings) / sum(n_ratings) AS train_mean")
+    )
+    scored = lookup(fit_als_wr(train_cells, params, by=["fold"]).score(ratings), folds, "fold", "left")
+    errors = pooled_rmse(scored.withColumn("baseline", F.expr("nvl2(prediction, train_mean, NULL)")), ["fold"])
+    return (
+        spark.range(n_folds, numPartitions=1)
+        .selectExpr("int(id) AS fold")
+        .join(folds.drop("train_mean"), "fold", "left")
+        .join(errors, "fold", "left")
+        .fillna(0, ["n_train", "n_test", "n_scored"])
+    )
 
 
 def als_grid_search(spark: SparkSession, data_dir: str, params: AlsParams = RANDOM_START) -> DataFrame:
     """Choose rank and regularisation on a validation set, then refit the winner and judge it on the untouched holdout."""
     train, test = read_holdout(spark, data_dir)
     train = materialize(train.drop("ts").withColumn("fitted", in_first_share(FIT_SHARE)))
-    trainer = GlobalTrainer(train)
-
-    def validate(candidate: AlsParams) -> DataFrame:
-        errors = pooled_rmse(trainer.fit(candidate, F.col("fitted")).score(train.where("NOT fitted")))
-        return errors.selectExpr(f"{candidate.rank} AS model_rank", f"{candidate.reg}D AS reg", "n_scored", "rmse AS validation_rmse")
-
-    candidates = [replace(params, rank=rank, reg=reg) for rank, reg in product(GRID_RANKS, GRID_REGS)]
-    grid = union_concurrently(spark, validate, candidates)
+    each_reg = F.explode(F.lit(list(GRID_REGS))).alias("reg")
+    fit_cells = materialize(rating_cells(train.where("fitted"))).select("*", each_reg)
+    validation = train.where("NOT fitted").select("*", each_reg)
+
+    def validate(rank: int) -> DataFrame:
+        errors = pooled_rmse(fit_als_wr(fit_cells, replace(params, rank=rank), by=["reg"]).score(validation), ["reg"])
+        return (
+            spark.range(1, numPartitions=1)
+            .select(each_reg)
+            .join(errors, "reg", "left")
+            .selectExpr(f"{rank} AS model_rank", "reg", "coalesce(n_scored, 0) AS n_scored", "rmse AS validation_rmse")
+        )
+
+    grid = union_concurrently(spark, validate, GRID_RANKS)
     winner = grid.orderBy(F.asc_nulls_last("validation_rmse"), "model_rank", F.desc("reg")).first()
-    refitted = trainer.fit(replace(params, rank=winner.model_rank, reg=winner.reg))
+    refitted = fit_als(train, replace(params, rank=winner.model_rank, reg=winner.reg))
     best = (F.col("model_rank") == winner.model_rank) & (F.col("reg") == winner.reg)
     test_rmse = F.lit(pooled_rmse(refitted.score(test)).first().rmse).cast("double")
     return grid.withColumns({"best": best, "test_rmse": F.when(best, test_rmse)})

@@ -30,7 +30,8 @@ def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "off_step": on_scale(rating) & (rating % RATING_STEP != 0),
         "bad_time": ~plausible_time(F.col("ts")),
     }
-    pairs = ratings.dropna(subset=["user_id", "item_id"]).groupBy("user_id", "item_id").count()
+    pairs = ratings.where("user_id IS NOT NULL").groupBy("user_id", "item_id").count()
+    users = pairs.groupBy("user_id").agg(F.count("item_id").alias("n_items"))
     mentions = (
         ratings.where("item_id IS NOT NULL")
         .selectExpr("item_id", "1 AS rated", "0 AS tagged", "0 AS listed")
@@ -41,8 +42,8 @@ def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = [
         (ratings, {name: F.count_if(broken) for name, broken in row_rules.items()}),
         (ratings.groupBy(*RATING_COLUMNS).count(), {"repeated_row": total("count") - F.count("*")}),
-        (pairs, {"repeated_pair": F.expr("count_if(count > 1)")}),
-        (pairs.groupBy("user_id").count(), {"thin_user": F.expr(f"count_if(count < {MIN_ITEMS_PER_USER})")}),
+        (pairs, {"repeated_pair": F.expr("count_if(count > 1 AND item_id IS NOT NULL)")}),
+        (users, {"thin_user": F.expr(f"count_if(n_items < {MIN_ITEMS_PER_USER})")}),
         (
             items,
             {
