@@ -23,7 +23,7 @@ FIRST_TIER_ITEMS, TIER_GROWTH = 4096, 4
 # Items per cluster of a similarity search, and the most clusters, whose centres every task holds.
 CLUSTER_ITEMS, MAX_CLUSTERS = 1024, 1 << 16
 _SAMPLE_PER_CLUSTER = 100
-_PIECE_VECTORS = 4096
+PIECE_VECTORS = 4096
 # Scores computed at a time; sized to stay in the processor's cache.
 _BATCH_SCORES = 1 << 17
 _NO_FLOOR = float("-inf")
@@ -97,7 +97,7 @@ def similar_items(items: DataFrame, rank: int, k: int, seed: int = 0, cluster_it
 def best_in_cells(probes: DataFrame, items: DataFrame) -> DataFrame:
     """``(query_id, item_id, score)``: at least each probe's ``depth`` best items of its ``cell`` that reach its ``floor``."""
     probes = probes.select("cell", "query_id", "features", "floor", "depth")
-    probes, items, tile = cut_into_tiles(probes, items.select("cell", "item_id", "features"), "cell", _PIECE_VECTORS)
+    probes, items, tile = cut_into_tiles(probes, items.select("cell", "item_id", "features"), "cell", PIECE_VECTORS)
     return probes.groupBy(*tile).cogroup(items.groupBy(*tile)).applyInArrow(
         _best_in_tile, "query_id bigint, item_id bigint, score double"
     )

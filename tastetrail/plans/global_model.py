@@ -2,15 +2,16 @@
 
 from dataclasses import replace
 from fractions import Fraction
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetrail.operators.evaluation import pooled_rmse, with_baseline
+from tastetrail.operators.evaluation import pooled_rmse
 from tastetrail.operators.factor_model import RANDOM_START, AlsParams
+from tastetrail.operators.factorization import fit_als_wr
 from tastetrail.operators.global_als import fit_als
-from tastetrail.operators.matrix import BOTH_SIDES
+from tastetrail.operators.matrix import BOTH_SIDES, rating_cells
+from tastetrail.operators.skew import lookup
 from tastetrail.operators.splits import fold_of, in_first_share
 from tastetrail.plans.inputs import read_holdout
 from tastetrail.sources.models import load_model, save_model

@@ -191,16 +191,19 @@ class Split:
         }
 
 
+def usable(records):
+    rows = (Rating(row["user_id"], row["item_id"], row["rating"], row["ts"]) for row in records)
+    return [row for row in rows if None not in row and 0.5 <= row.rating <= 5]
+
+
+def rating_events(feed):
+    return usable({row["event_id"]: row for row in feed if not row["deleted"]}.values())
+
+
 class BruteForce:
     """The usable rows of a store and its splits."""
 
     def __init__(self, folder):
-        self.ratings = self._usable(pq.read_table(f"{folder}/ratings.parquet").to_pylist())
-        feed = {row["event_id"]: row for row in pq.read_table(f"{folder}/rating_feed.parquet").to_pylist()}
-        self.events = self._usable(row for row in feed.values() if not row["deleted"])
+        self.ratings = usable(pq.read_table(f"{folder}/ratings.parquet").to_pylist())
+        self.events = rating_events(pq.read_table(f"{folder}/rating_feed.parquet").to_pylist())
         self.hashed, self.whole = Split.hashed(self.ratings), Split(self.ratings, [])
-
-    @staticmethod
-    def _usable(records):
-        rows = (Rating(row["user_id"], row["item_id"], row["rating"], row["ts"]) for row in records)
-        return [row for row in rows if None not in row and 0.5 <= row.rating <= 5]
