@@ -3,7 +3,8 @@
 No cell links two cohorts, so their models are independent, yet each NumPy call advances them all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from tastetrail.functions.ridge import RidgeRows
 # Cohort cells that are laid out and fitted together.
 BATCH_CELLS = 1 << 17
 
+Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class Histories:
     """The users of a block, each once: their start vector, their cells, and the models that train on them."""
@@ -40,59 +43,81 @@ class Histories:
 
 
 class CohortBatch:
-    """Some models of a block. A *user row* is a model's member and an *item row* an item that it knows."""
+    """Some models of a block. A *user row* is a model's member and an *item row* an item that it knows.
+
+    Most items of a cohort have a single rater. Their vectors are all multiples of one vector per rater, in
+    proportion to the rating, and together they act on the rater like one item with their root mean square
+    rating. So they share one *solved row*, which changes no result.
+    """
 
     def __init__(self, histories: Histories, model_ids: np.ndarray, model_of: np.ndarray, members: np.ndarray):
-        self.model_ids = model_ids
-        self._start = histories.start[members]
-        self._user_keys = [model_ids[model_of], histories.user_ids[members]]
-        self._sizes = histories.sizes[members]
-        cells = ragged.ranges(histories.begins[members], self._sizes)
-        user_of = np.repeat(np.arange(len(members)), self._sizes)
-
-        n_codes = len(histories.item_ids)
-        keys = model_of[user_of] * n_codes + histories.item_codes[cells]
+        self._model_ids, self._item_ids, self._start = model_ids, histories.item_ids, histories.start[members]
+        self._model_of, self._user_ids = model_of, histories.user_ids[members]
+        sizes = histories.sizes[members]
+        cells, raters = ragged.ranges(histories.begins[members], sizes), np.repeat(np.arange(len(members)), sizes)
+        keys = np.repeat(model_of * len(self._item_ids), sizes) + histories.item_codes[cells]
+        self._rated_keys, self._rated_bounds = keys, np.append(0, np.cumsum(sizes))
+
         by_item = np.argsort(keys, kind="stable")
-        keys = keys[by_item]
+        keys, cells, raters = keys[by_item], cells[by_item], raters[by_item]
         first = np.flatnonzero(np.diff(keys, prepend=-1))
-        item_sizes = np.diff(first, append=len(keys))
-        self._item_keys = [model_ids[keys[first] // n_codes], histories.item_ids[keys[first] % n_codes]]
-        self._item_of = np.empty_like(by_item)
-        self._item_of[by_item] = np.repeat(np.arange(len(first)), item_sizes)
-
-        ratings, weights = histories.ratings[cells], histories.weights[cells]
-        self._users = RidgeRows(self._sizes, self._item_of, ratings, weights)
-        self._items = RidgeRows(item_sizes, user_of[by_item], ratings[by_item], weights[by_item])
-
-    def fit(self, iterations: int, reg: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The vectors of the user rows and of the item rows after each iteration."""
+        self._item_keys = keys[first]
+        self._lay_out(np.diff(first, append=len(keys)), raters, histories.ratings[cells], histories.weights[cells])
+
+    def _lay_out(self, item_sizes: np.ndarray, raters: np.ndarray, ratings: np.ndarray, weights: np.ndarray) -> None:
+        """Set up both half-steps from cells in item order, merging each user's lone items."""
+        n_users, shared_item = len(self._start), item_sizes > 1
+        shared = np.repeat(shared_item, item_sizes)
+        lone = np.flatnonzero(~shared)
+        support = np.bincount(raters[lone], weights[lone], n_users)
+        owners = np.flatnonzero(support)
+        typical = np.sqrt(np.bincount(raters[lone], weights[lone] * ratings[lone] ** 2, n_users)[owners] / support[owners])
+
+        merged_row = (np.cumsum(support > 0) - 1)[raters[lone]]
+        self._solved_row, self._multiple = np.cumsum(shared_item) - 1, np.ones(len(item_sizes))
+        self._solved_row[~shared_item] = shared_item.sum() + merged_row
+        self._multiple[~shared_item] = ratings[lone] / np.where(typical > 0, typical, 1)[merged_row]
+
+        sizes = np.append(item_sizes[shared_item], np.ones_like(owners))
+        raters, ratings = np.append(raters[shared], owners), np.append(ratings[shared], typical)
+        weights, rows = np.append(weights[shared], support[owners]), np.repeat(np.arange(len(sizes)), sizes)
+        self._items = RidgeRows(sizes, raters, ratings, weights)
+        by_user = np.argsort(raters.astype(np.min_scalar_type(n_users)), kind="stable")
+        self._users = RidgeRows(np.bincount(raters), rows[by_user], ratings[by_user], weights[by_user])
+
+    def fit(self, iterations: int, reg: float) -> Iterator[Scorer]:
+        """After each iteration, a function that predicts for user rows and item rows."""
         users = self._start
         for _ in range(iterations):
             items = self._items.solve(users, reg)
             users = self._users.solve(items, reg)
-            yield users, items
+            yield partial(self._score, users, items)
+
+    def _score(self, users: np.ndarray, items: np.ndarray, user_rows: np.ndarray, item_rows: np.ndarray) -> np.ndarray:
+        return self._multiple[item_rows] * np.vecdot(users[user_rows], items.take(self._solved_row[item_rows], axis=0))
 
     def select(self, requests: pa.Table) -> pa.Table:
         """Those of the requests, which are sorted by ``model_id``, that address this batch."""
         models = requests["model_id"].to_numpy()
-        return requests[np.searchsorted(models, self.model_ids[0]) : np.searchsorted(models, self.model_ids[-1], "right")]
+        return requests[models.searchsorted(self._model_ids[0]) : models.searchsorted(self._model_ids[-1], "right")]
 
     def user_rows(self, requests: pa.Table) -> np.ndarray:
         """The user row of each request, or -1."""
-        return ragged.locate([requests["model_id"].to_numpy(), requests["user_id"].to_numpy()], self._user_keys)
+        return ragged.locate([self._models(requests), requests["user_id"].to_numpy()], [self._model_of, self._user_ids])
 
     def item_rows(self, requests: pa.Table) -> np.ndarray:
         """The item row of each request, or -1."""
-        return ragged.locate([requests["model_id"].to_numpy(), requests["item_id"].to_numpy()], self._item_keys)
-
-    def unrated(self, user_rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each user row, the item rows of its model that it has no cell for, and their item ids."""
-        models, item_ids = self._item_keys
-        begins = ragged.starts(self._sizes)
-        for row in user_rows:
-            model = self._user_keys[0][row]
-            low, high = np.searchsorted(models, model), np.searchsorted(models, model, "right")
-            open_rows = np.ones(high - low, bool)
-            open_rows[self._item_of[begins[row] : begins[row] + self._sizes[row]] - low] = False
-            rows = low + np.flatnonzero(open_rows)
-            yield rows, item_ids[rows]
+        codes = ragged.locate_sorted(requests["item_id"].to_numpy(), self._item_ids)
+        keys = np.where(codes < 0, -1, self._models(requests) * len(self._item_ids) + codes)
+        return ragged.locate_sorted(keys, self._item_keys)
+
+    def unrated(self, user_row: int) -> tuple[np.ndarray, np.ndarray]:
+        """The item rows of a user row's model that it has no cell for, and their item ids."""
+        first_key = self._model_of[user_row] * len(self._item_ids)
+        low, high = self._item_keys.searchsorted([first_key, first_key + len(self._item_ids)])
+        rated = self._rated_keys[self._rated_bounds[user_row] : self._rated_bounds[user_row + 1]]
+        rows = np.delete(np.arange(low, high), self._item_keys[low:high].searchsorted(rated))
+        return rows, self._item_ids[self._item_keys[rows] - first_key]
+
+    def _models(self, requests: pa.Table) -> np.ndarray:
+        return self._model_ids.searchsorted(requests["model_id"].to_numpy())

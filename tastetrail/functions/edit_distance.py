@@ -5,7 +5,7 @@ ids, and it fills its table cell by cell. These Arrow kernels take 64-bit ids an
 of a batch together. Their memory is linear in the lengths.
 """
 
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, get_args
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ Variant = Literal["exact", "single_pass"]
 WORD_BITS = 64
 # Sequence entries that advance together; sized to stay in the processor's cache.
 BATCH_ENTRIES = 1 << 18
+_ITEMS = pa.list_(pa.int64())
 
 
 class _Pairs(NamedTuple):
@@ -30,6 +31,10 @@ class _Pairs(NamedTuple):
     short_start: np.ndarray
     short_size: np.ndarray
 
+    def short_entries(self, codes: np.ndarray) -> np.ndarray:
+        """The shorter sequences, one after another."""
+        return codes[ragged.ranges(self.short_start, self.short_size)]
+
 
 def edit_distance(left: Column | str, right: Column | str, variant: Variant = "exact") -> Column:
     """Cost of turning one sequence into the other by inserting, deleting and replacing whole ids.
@@ -39,15 +44,15 @@ def edit_distance(left: Column | str, right: Column | str, variant: Variant = "e
     equal lengths, where ``left`` counts as the longer, it depends on the direction.
     The distance is null if either array is; the arrays must not hold nulls.
     """
-    if variant not in ("exact", "single_pass"):
-        raise ValueError(f"unknown edit distance variant: {variant!r}")
+    check_variant(variant)
 
     @F.arrow_udf("int")
     def sequence_distance(first: pa.Array, second: pa.Array) -> pa.Array:
-        return batch_distances(first, second, variant)
+        both, rows = pa.chunked_array([first.cast(_ITEMS), second.cast(_ITEMS)]), np.arange(len(first))
+        distances = distances_between(both, rows, rows + len(first), variant)
+        return pc.if_else(pc.and_(first.is_valid(), second.is_valid()), distances, None)
 
-    # Marked so that a filter on the distance is not pushed below it and computed a second time.
-    return sequence_distance.asNondeterministic()(left, right)
+    return sequence_distance(left, right)
 
 
 def similarity(distance: Column, longer_length: Column) -> Column:
@@ -55,19 +60,24 @@ def similarity(distance: Column, longer_length: Column) -> Column:
     return 1 - F.try_divide(distance, longer_length)
 
 
-def batch_distances(left: pa.Array, right: pa.Array, variant: Variant) -> pa.Array:
-    """The distances of one Arrow batch of pairs."""
-    coded = pa.concat_arrays([left.flatten(), right.flatten()]).dictionary_encode()
-    # Code 0 is kept free as filler that matches no item.
-    codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary))) + 1
-    sizes = np.concatenate([ragged.lengths(left), ragged.lengths(right)])
-    sides = np.stack([ragged.starts(sizes), sizes]).reshape(2, 2, len(left))
-    sides = np.where(sides[1, 0] < sides[1, 1], sides[:, ::-1], sides)
-    pairs = _Pairs(*sides[:, 0], *sides[:, 1])
+def check_variant(variant: str) -> None:
+    """Refuse an unknown variant before any task starts."""
+    if variant not in get_args(Variant):
+        raise ValueError(f"unknown edit distance variant: {variant!r}")
+
+
+def distances_between(sequences: ragged.ArrowColumn, left: np.ndarray, right: np.ndarray, variant: Variant) -> np.ndarray:
+    """The distances between the sequences at the positions ``left`` and those at ``right``."""
+    coded = pa.array(ragged.values(sequences)).dictionary_encode()
+    codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
+    sizes = ragged.lengths(sequences)
+    begins = ragged.starts(sizes)
+    longer, shorter = np.where(sizes[left] < sizes[right], [right, left], [left, right])
+    pairs = _Pairs(begins[longer], sizes[longer], begins[shorter], sizes[shorter])
 
     if variant == "exact":
-        words = -(-pairs.long_size // WORD_BITS)
-        kernel, steps, entries = _levenshtein, pairs.short_size + words, words * WORD_BITS
+        words = -(-pairs.short_size // WORD_BITS)
+        kernel, steps, entries = _levenshtein, pairs.long_size + words, words * WORD_BITS
     else:
         kernel, steps, entries = _single_pass, pairs.long_size, 2 * pairs.short_size
     distances = pairs.long_size.astype(np.int32)
@@ -76,7 +86,7 @@ def batch_distances(left: pa.Array, right: pa.Array, variant: Variant) -> pa.Arr
     for batch in ragged.batches(entries[order], BATCH_ENTRIES):
         chosen = order[batch]
         distances[chosen] = kernel(codes, _Pairs(*(field[chosen] for field in pairs)))
-    return pc.if_else(pc.and_(left.is_valid(), right.is_valid()), distances, None)
+    return distances
 
 
 def _unfinished(steps: np.ndarray) -> list[int]:
@@ -85,35 +95,32 @@ def _unfinished(steps: np.ndarray) -> list[int]:
 
 
 def _levenshtein(codes: np.ndarray, pairs: _Pairs) -> np.ndarray:
-    """Bit-vector edit distance (Myers 1999), with a lane per 64 entries of each longer sequence.
+    """Bit-vector edit distance (Myers 1999), with a lane per 64 entries of each shorter sequence.
 
     A lane keeps the rises and falls down its part of the current table column as two bit masks. It
     runs one step behind the lane above, so that the carry it needs is ready and all lanes of all
     pairs move in one vector operation.
     """
-    words = -(-pairs.long_size // WORD_BITS)
+    words = -(-pairs.short_size // WORD_BITS)
     top = ragged.starts(words)
     bottom = top + words - 1
     lanes = np.zeros((words.sum(), WORD_BITS), codes.dtype)
-    lanes.ravel()[ragged.ranges(top * WORD_BITS, pairs.long_size)] = codes[
-        ragged.ranges(pairs.long_start, pairs.long_size)
-    ]
-
-    steps = pairs.short_size + words - 1
-    text_start = np.cumsum(steps) - pairs.short_size
-    text = np.zeros(steps.sum() + words.max(), codes.dtype)
-    text[ragged.ranges(text_start, pairs.short_size)] = codes[ragged.ranges(pairs.short_start, pairs.short_size)]
-    cursor = np.repeat(text_start + top, words) - np.arange(len(lanes))
+    lanes.ravel()[ragged.ranges(top * WORD_BITS, pairs.short_size)] = pairs.short_entries(codes)
+    delay, longest_delay = np.arange(len(lanes)) - np.repeat(top, words), words.max() - 1
+    cursor = np.repeat(pairs.long_start, words) - delay
 
     falls, carry_up, carry_down = np.zeros((3, len(lanes)), np.uint64)
     rises = ~falls
-    last_row = np.uint64(1) << ((pairs.long_size - 1) % WORD_BITS).astype(np.uint64)
-    distances = pairs.long_size.copy()
-    for step, live in enumerate(_unfinished(steps)):
+    last_row = np.uint64(1) << ((pairs.short_size - 1) % WORD_BITS).astype(np.uint64)
+    distances = pairs.short_size.copy()
+    for step, live in enumerate(_unfinished(pairs.long_size + words - 1)):
         n = bottom[live - 1] + 1
         rises, falls, carry_up, carry_down = rises[:n], falls[:n], carry_up[:n], carry_down[:n]
         carry_up[top[:live]], carry_down[top[:live]] = 1, 0
-        matches = np.packbits(lanes[:n] == text[step:].take(cursor[:n])[:, None], bitorder="little").view("<u8")
+        entry = codes.take(cursor[:n] + step, mode="clip")
+        matches = np.packbits(lanes[:n] == entry[:, None], bitorder="little").view("<u8")
+        if step < longest_delay:
+            matches[delay[:n] > step] = 0
         seeds = matches | carry_down
         free = (((seeds & rises) + rises) ^ rises) | seeds | falls
         up, down = falls | ~(free | rises), rises & free
@@ -133,7 +140,7 @@ def _single_pass(codes: np.ndarray, pairs: _Pairs) -> np.ndarray:
     widths = pairs.short_size + 1
     heads, ends = ragged.starts(widths), np.cumsum(widths)
     text = np.zeros(ends[-1], codes.dtype)
-    text[ragged.ranges(heads + 1, pairs.short_size)] = codes[ragged.ranges(pairs.short_start, pairs.short_size)]
+    text[ragged.ranges(heads + 1, pairs.short_size)] = pairs.short_entries(codes)
     saved, paired = np.zeros((2, len(text)), np.min_scalar_type(2 * widths.max()))
     for step, live in enumerate(_unfinished(pairs.long_size)):
         n = ends[live - 1]

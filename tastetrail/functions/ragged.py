@@ -56,3 +56,9 @@ def locate(wanted: Sequence[np.ndarray], known: Sequence[np.ndarray]) -> np.ndar
         coded = pa.array(np.concatenate(column)).dictionary_encode()
         codes = codes * len(coded.dictionary) + coded.indices.to_numpy()
     return locate([codes[len(known[0]) :]], [codes[: len(known[0])]])
+
+
+def locate_sorted(wanted: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Like :func:`locate`, for one column whose ``known`` values ascend."""
+    positions = known.searchsorted(wanted)
+    return np.where(known.take(positions, mode="clip") == wanted, positions, -1)

@@ -19,4 +19,6 @@ def best_first(score: str, *tie_breakers: Column | str) -> list[Column | str]:
 
 def leaders(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Positions of the ``k`` best scores, best first."""
-    return np.lexsort([ids, -scores.round(SCORE_DECIMALS)])[:k]
+    keys = -scores.round(SCORE_DECIMALS)
+    near = np.flatnonzero(keys <= np.partition(keys, k)[k]) if len(keys) > k else np.arange(len(keys))
+    return near[np.lexsort([ids[near], keys[near]])[:k]]

@@ -11,8 +11,8 @@ import numpy as np
 
 from tastetrail.functions import ragged
 
-# Cells gathered at a time; sized to stay in the processor's cache.
-BATCH_CELLS = 1 << 14
+# Cells gathered and systems solved at a time; sized to stay in the processor's cache.
+BATCH_CELLS, BATCH_SYSTEMS = 1 << 14, 1 << 10
 
 
 class RidgeRows:
@@ -52,16 +52,20 @@ class RidgeRows:
     def solve(self, fixed: np.ndarray, reg: float) -> np.ndarray:
         """The best vector of every row against the ``fixed`` vectors of the other side."""
         rank = fixed.shape[1]
-        vectors = np.empty((len(self.support), rank))
+        vectors, ridge = np.empty((len(self.support), rank)), reg * self.support
+        long_rows, moments = [], []
         for rows, design in self._designs(fixed):
-            partners, ratings, penalty = design[:, :, :-1], design[:, :, -1], reg * self.support[rows]
-            if design.shape[1] < rank:
-                # With fewer cells than components the dual system is smaller and has the same answer.
-                mix = _solve(np.einsum("nik,njk->nij", partners, partners), ratings, penalty)
+            partners = design[:, :, :-1]
+            if 2 * design.shape[1] <= rank:
+                # With few cells the dual system is much smaller and has the same answer.
+                mix = _solve(np.vecdot(partners[:, :, None], partners[:, None]), design[:, :, -1], ridge[rows])
                 vectors[rows] = np.einsum("ni,nik->nk", mix, partners)
             else:
-                moments = partners.transpose(0, 2, 1) @ design
-                vectors[rows] = _solve(moments[:, :, :-1], moments[:, :, -1], penalty)
+                long_rows.append(rows)
+                moments.append(partners.transpose(0, 2, 1) @ design)
+        if long_rows:
+            rows, stacked = np.concatenate(long_rows), np.concatenate(moments)
+            vectors[rows] = _solve(stacked[:, :, :-1], stacked[:, :, -1], ridge[rows])
         return vectors
 
     def summaries(self, fixed: np.ndarray, reg: np.ndarray | float) -> np.ndarray:
@@ -81,17 +85,31 @@ def solve_summaries(summaries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     width = math.isqrt(summaries.shape[1] - 2)
     support, ridge, moments = summaries[:, 0], summaries[:, 1], summaries[:, 2:].reshape(-1, width, width)
     gram = moments[:, :-1, :-1]
-    vectors = _solve(gram.copy(), moments[:, :-1, -1], ridge)
+    vectors = _solve(gram, moments[:, :-1, -1], ridge)
     residual = np.column_stack([vectors, -np.ones(len(vectors))])
     sq_error = np.einsum("ni,ni->n", residual, np.einsum("nij,nj->ni", moments, residual))
     penalty = ridge * (np.einsum("ni,ni->n", vectors, vectors) + np.einsum("nii->n", gram) / support)
     return vectors, np.maximum(sq_error, 0), penalty
 
 
-def _solve(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """Solve ``(gram + penalty * I) x = target`` for a stack of systems, overwriting ``gram``."""
-    diagonal = np.einsum("nii->ni", gram)
-    diagonal += penalty[:, None]
-    if gram.shape[1] == 1:
-        return target / diagonal
-    return np.linalg.solve(gram, target[:, :, None])[:, :, 0]
+def _solve(gram: np.ndarray, target: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """Solve ``(gram + ridge * I) x = target`` for a stack of systems.
+
+    This is a Cholesky solve with the systems along the last axis. For systems this small, that is about
+    twice as fast as ``np.linalg.solve``, which calls LAPACK once for each.
+    """
+    solutions, size = np.empty(target.shape), target.shape[1]
+    for begin in range(0, len(target), BATCH_SYSTEMS):
+        batch = slice(begin, begin + BATCH_SYSTEMS)
+        upper = np.empty((size, size + 1, len(ridge[batch])))
+        upper[:, :size], upper[:, size] = gram[batch].transpose(1, 2, 0), target[batch].T
+        for j in range(size):
+            upper[j, j] += ridge[batch]
+            upper[j, j:] -= np.einsum("kn,kin->in", upper[:j, j], upper[:j, j:])
+            upper[j, j:] *= upper[j, j] ** -0.5
+        unknowns = upper[:, size]
+        for j in reversed(range(size)):
+            unknowns[j] /= upper[j, j]
+            unknowns[:j] -= upper[:j, j] * unknowns[j]
+        solutions[batch] = unknowns.T
+    return solutions

@@ -34,12 +34,6 @@ def cohort_ratings(members: DataFrame, train: DataFrame) -> DataFrame:
     return fan_out(members, train, "user_id")
 
 
-def cohort_items(members: DataFrame, cells: DataFrame) -> DataFrame:
-    """``(target_id, item_id, n_raters, own)`` for each item of each cohort; ``own`` is true if the target rated it."""
-    rows = cohort_ratings(members, cells.select("user_id", "item_id"))
-    return rows.groupBy("target_id", "item_id").agg(F.count("*").alias("n_raters"), F.expr("bool_or(user_id = target_id) AS own"))
-
-
 def target_holdout(holdout: Holdout) -> DataFrame:
     """The test rows of users who also have train rows. Only they can be judged by a private model."""
     return lookup(holdout.test, holdout.train.select("user_id").distinct(), "user_id", "left_semi")
@@ -48,36 +42,3 @@ def target_holdout(holdout: Holdout) -> DataFrame:
 def own_requests(rows: DataFrame) -> DataFrame:
     """Address rows to the private model of their own user."""
     return rows.withColumn("target_id", F.col("user_id"))
-
-
-def neighbor_cells(requests: DataFrame, edges: DataFrame, cells: DataFrame) -> DataFrame:
-    """For each distinct ``(user_id, item_id)`` request, the user's edges whose neighbour rated the item, with that ``rating``."""
-    asked = fan_out(edges.withColumnRenamed("target_id", "user_id"), requests.select("user_id", "item_id"), "user_id")
-    return asked.join(cells.selectExpr("user_id AS neighbor_id", "item_id", "rating"), ["neighbor_id", "item_id"])
-
-
-def cohort_union(members: DataFrame, train_cells: DataFrame, test_cells: DataFrame) -> DataFrame:
-    """``(target_id, item_id, n_train, n_test)``: the items of each target's cohort and of its own test cells, with their cells."""
-    trained = cohort_items(members, train_cells).selectExpr("target_id", "item_id", "n_raters AS n_train")
-    tested = test_cells.selectExpr("user_id AS target_id", "item_id", "1L AS n_test")
-    return trained.join(tested, ["target_id", "item_id"], "full").fillna(0, ["n_train", "n_test"])
-
-
-def matrix_shapes(members: DataFrame, train_cells: DataFrame, test_cells: DataFrame) -> DataFrame:
-    """The size of the matrix that spans a target's cohort and its own test cells, for targets that have both."""
-    users = members.groupBy("target_id").agg(
-        F.count("*").alias("n_users"), F.expr("count_if(user_id < target_id) AS target_column")
-    )
-    items = (
-        cohort_union(members, train_cells, test_cells)
-        .groupBy("target_id")
-        .agg(
-            F.count("*").alias("n_items"),
-            F.sum("n_train").alias("n_train_cells"),
-            F.sum("n_test").alias("n_test_cells"),
-            F.expr("count_if(n_train = 0) AS n_unseen_items"),
-        )
-    )
-    return users.join(items.where("n_test_cells > 0"), "target_id").selectExpr(
-        "* EXCEPT (target_column)", "n_train_cells / (double(n_users) * n_items) AS density", "target_column"
-    )

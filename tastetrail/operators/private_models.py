@@ -180,19 +180,19 @@ def _describe_cohorts(members: DataFrame, user_sizes: DataFrame) -> DataFrame:
 def _predictions(batch: CohortBatch, requests: pa.Table, params: AlsParams, first: int) -> Iterator[pa.Table]:
     user_rows, item_rows = batch.user_rows(requests), batch.item_rows(requests)
     unknown = (user_rows < 0) | (item_rows < 0)
-    for iteration, (users, items) in enumerate(batch.fit(params.iterations, params.reg), 1):
+    for iteration, score in enumerate(batch.fit(params.iterations, params.reg), 1):
         if iteration >= first:
-            predictions = pa.array(np.einsum("nk,nk->n", users[user_rows], items[item_rows]), mask=unknown)
+            predictions = pa.array(score(user_rows, item_rows), mask=unknown)
             iterations = pa.array(np.full(len(requests), iteration, np.int32))
             yield requests.append_column("iteration", iterations).append_column("prediction", predictions)
 
 
 def _recommendations(batch: CohortBatch, requests: pa.Table, params: AlsParams, k: int) -> Iterator[pa.Table]:
-    users, items = deque(batch.fit(params.iterations, params.reg), maxlen=1).pop()
-    user_rows = batch.user_rows(requests)
+    score = deque(batch.fit(params.iterations, params.reg), maxlen=1).pop()
     best_ids, best_scores = [], []
-    for user_row, (item_rows, item_ids) in zip(user_rows, batch.unrated(user_rows)):
-        scores = items[item_rows] @ users[user_row]
+    for user_row in batch.user_rows(requests):
+        item_rows, item_ids = batch.unrated(user_row)
+        scores = score(user_row, item_rows)
         best = leaders(scores, item_ids, k)
         best_ids.append(item_ids[best])
         best_scores.append(scores[best])

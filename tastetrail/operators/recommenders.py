@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastetrail.operators.cohorts import cohort_items, neighbor_cells
+from tastetrail.operators.cohort_items import neighbor_hits
 from tastetrail.operators.ordering import number_rows
 from tastetrail.operators.similarity import both_directions, with_similarity
 from tastetrail.operators.skew import lookup, top_per_key
@@ -30,19 +30,13 @@ def most_popular(cells: DataFrame, users: DataFrame, k: int) -> DataFrame:
     return lookup(free, ranks, "rank").select("user_id", "place", "item_id")
 
 
-def popular_among_neighbors(members: DataFrame, cells: DataFrame, k: int) -> DataFrame:
-    """``(user_id, place, item_id)``: the ``k`` items that most of a target's cohort rated and the target did not."""
-    unrated = cohort_items(members, cells).where("NOT own")
-    best = top_per_key(unrated, ["target_id"], [F.desc("n_raters"), "item_id"], k)
-    return best.selectExpr("target_id AS user_id", "place", "item_id")
-
-
 def neighbor_votes(requests: DataFrame, pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """Add ``n_voters`` and ``prediction`` to distinct requests: the similarity-weighted mean of the neighbours' cells."""
     edges = with_similarity(both_directions(pairs)).select("target_id", "neighbor_id", "similarity")
+    votes = cells.selectExpr("user_id AS neighbor_id", "item_id", "rating")
     tallies = (
-        neighbor_cells(requests, edges, cells)
-        .groupBy("user_id", "item_id")
+        lookup(neighbor_hits(requests, edges, cells), votes, ["neighbor_id", "item_id"])
+        .groupBy(F.col("target_id").alias("user_id"), "item_id")
         .agg(F.count("*").alias("n_voters"), F.expr("sum(similarity * rating) / sum(similarity) AS prediction"))
     )
     return requests.join(tallies, ["user_id", "item_id"], "left").fillna({"n_voters": 0})

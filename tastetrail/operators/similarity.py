@@ -21,12 +21,18 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastetrail.functions.edit_distance import Variant, edit_distance, similarity
+from tastetrail.functions.edit_distance import Variant, similarity
+from tastetrail.operators.distances import pair_distances
 from tastetrail.operators.skew import TILE_USERS, lookup, matching_users, top_per_key
+from tastetrail.workspace import materialize
 
 _A_LEADS = "a.length > b.length OR a.length = b.length AND a.user_id < b.user_id"
 # Names the users of two joined postings the same way, whichever of them is ``a``.
-LONGER_FIRST = (f"if({_A_LEADS}, a.user_id, b.user_id) AS long_id", f"if({_A_LEADS}, b.user_id, a.user_id) AS short_id")
+LONGER_FIRST = (
+    f"if({_A_LEADS}, a.user_id, b.user_id) AS long_id",
+    f"if({_A_LEADS}, b.user_id, a.user_id) AS short_id",
+    "greatest(a.length, b.length) AS length",
+)
 
 
 def more_similar_than(min_similarity: float, saved: str = "length - distance", length: str = "length") -> Column:
@@ -52,7 +58,7 @@ def similar_pairs(sequences: DataFrame, min_similarity: float = 0.0, involving:
 
 
 def verified_pairs(candidates: DataFrame, sequences: DataFrame, min_similarity: float) -> DataFrame:
-    """The pair table of those ``(long_id, short_id)`` candidates that really exceed the threshold."""
+    """The pair table of those ``(long_id, short_id, length)`` candidates that really exceed the threshold."""
     return (
         pair_distances(candidates, sequences)
         .where(more_similar_than(min_similarity))
@@ -71,7 +77,9 @@ def similarity_join(
         others = both_directions(similar_pairs(sequences, min_similarity, targets))
     else:
         # No variant is below the exact distance, so the same candidates suffice.
-        others = _directed_distances(candidate_pairs(sequences, min_similarity, targets), sequences, variant)
+        scored = pair_distances(candidate_pairs(sequences, min_similarity, targets), sequences, variant)
+        directions = "long_id, short_id, distance, short_id, long_id, reverse_distance"
+        others = scored.selectExpr(f"stack(2, {directions}) AS (target_id, neighbor_id, distance)", "length")
         others = others.where(more_similar_than(min_similarity))
     own = sequences.selectExpr("user_id AS target_id", "user_id AS neighbor_id", "0 AS distance", "int(n_items) AS length")
     edges = with_similarity(others.unionByName(own))
@@ -85,7 +93,7 @@ def neighbor_pairs(sequences: DataFrame) -> DataFrame:
 
     A shared movie without overhang proves the pair, which spares most pairs the distance.
     """
-    candidates = candidate_pairs(sequences)
+    candidates = materialize(candidate_pairs(sequences))
     proven = candidates.where("proven").selectExpr(
         "least(long_id, short_id) AS user_a", "greatest(long_id, short_id) AS user_b"
     )
@@ -107,7 +115,7 @@ def nearest_neighbors(pairs: DataFrame, k: int) -> DataFrame:
 def candidate_pairs(
     sequences: DataFrame, min_similarity: float = 0.0, involving: DataFrame | None = None, tile_users: int = TILE_USERS
 ) -> DataFrame:
-    """``(long_id, short_id, proven)`` for pairs that may exceed the threshold; see the module's notes.
+    """``(long_id, short_id, length, proven)`` for pairs that may exceed the threshold; see the module's notes.
 
     ``proven`` is true where the similarity is certainly above 0.
     """
@@ -118,13 +126,13 @@ def candidate_pairs(
     return (
         matching_users(postings, "item_id", promising, tile_users)
         .selectExpr(*LONGER_FIRST, f"{fits} AS proven")
-        .groupBy("long_id", "short_id")
+        .groupBy("long_id", "short_id", "length")
         .agg(F.bool_or("proven").alias("proven"))
     )
 
 
 def overlapping_pairs(sequences: DataFrame) -> DataFrame:
-    """``(long_id, short_id, n_shared, n_either)``: the distinct items of both and of either of two users who share any."""
+    """``(long_id, short_id, length, n_shared, n_either)``: the distinct items of both and of either of two users who share any."""
     postings = sequences.selectExpr("user_id", "int(n_items) AS length", "array_distinct(items) AS items").selectExpr(
         "user_id", "length", "size(items) AS n_distinct", "explode(items) AS item_id"
     )
@@ -132,19 +140,12 @@ def overlapping_pairs(sequences: DataFrame) -> DataFrame:
     return (
         matching_users(postings, "item_id", F.lit(True))
         .selectExpr(*LONGER_FIRST, "a.n_distinct + b.n_distinct AS n_both")
-        .groupBy("long_id", "short_id", "n_both")
+        .groupBy("long_id", "short_id", "length", "n_both")
         .agg(F.count("*").alias("n_shared"))
         .selectExpr("long_id", "short_id", "n_shared", "n_both - n_shared AS n_either")
     )
 
 
-def pair_distances(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
-    """Add the exact ``distance`` and the longer ``length`` to rows of ``(long_id, short_id)``."""
-    return _with_sequences(pairs, sequences).select(
-        *pairs.columns, edit_distance("long_items", "short_items").alias("distance"), "length"
-    )
-
-
 def _overhang(least_lead: str, greatest_lead: str) -> str:
     """The least overhang, given bounds on how much later a movie stands in sequence ``b`` than in ``a``."""
     slack = "b.length - a.length"
@@ -168,28 +169,3 @@ def _postings(sequences: DataFrame, involving: DataFrame | None) -> DataFrame:
     no_rarer = Window.partitionBy("user_id").orderBy(F.desc("n_users"), "item_id")
     reach = F.sum("copies").over(no_rarer.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return lookup(entries, popularity, "item_id").withColumn("reach", reach).drop("copies")
-
-
-def _with_sequences(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
-    """Attach both sequences. The longer comes last, so it is never shuffled once per pair."""
-    for side in ("short", "long"):
-        own = sequences.selectExpr(f"user_id AS {side}_id", f"items AS {side}_items", f"n_items AS {side}_length")
-        pairs = lookup(pairs, own, f"{side}_id")
-    return pairs.withColumn("length", F.expr("int(greatest(long_length, short_length))"))
-
-
-def _directed_distances(candidates: DataFrame, sequences: DataFrame, variant: Variant) -> DataFrame:
-    """Edges under a distance whose direction matters at equal lengths; only those are scored twice."""
-    tied = F.expr("long_length = short_length")
-    scored = _with_sequences(candidates, sequences).select(
-        "long_id",
-        "short_id",
-        "length",
-        edit_distance("long_items", "short_items", variant).alias("forward"),
-        edit_distance(F.when(tied, F.col("short_items")), F.when(tied, F.col("long_items")), variant).alias("backward"),
-    )
-    return scored.selectExpr(
-        "stack(2, long_id, short_id, forward, short_id, long_id, coalesce(backward, forward))"
-        " AS (target_id, neighbor_id, distance)",
-        "length",
-    )

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tastetrail.functions import edit_distance, ragged
 from tastetrail.functions.ridge import RidgeRows, solve_summaries
 from tests import brute_force
+from tests.compare import assert_rows
 
 ITEMS = st.sampled_from([0, 1, 2, -1, 2**40, 2**40 + 2**32])
 # Lengths around the word size are where carries go wrong.
@@ -16,13 +17,12 @@ SEQUENCES = st.sampled_from([0, 1, 2, 7, 63, 64, 65, 129]).flatmap(lambda n: st.
 
 
 def distances(pairs, variant):
-    left, right = (pa.array([pair[side] for pair in pairs], pa.list_(pa.int64())) for side in (0, 1))
-    return edit_distance.batch_distances(left, right, variant).to_pylist()
+    sequences, left = pa.array([items for pair in pairs for items in pair], pa.list_(pa.int64())), 2 * np.arange(len(pairs))
+    return edit_distance.distances_between(sequences, left, left + 1, variant).tolist()
 
 
-@pytest.mark.parametrize(
-    "a, b, exact, single_pass",
-    [
+def test_known_distances_of_two_columns(spark):
+    cases = [
         ([1, 2, 3], [1, 2, 3], 0, 0),
         ([1, 2, 3], [1, 3], 1, 1),
         ([1, 2], [2, 1], 2, 2),
@@ -33,11 +33,10 @@ def distances(pairs, variant):
         ([1, 2, 3, 4, 5], [3, 4, 5, 6, 7], 4, 5),
         ([3, 4, 5, 6, 7], [1, 2, 3, 4, 5], 4, 4),
         (None, [1], None, None),
-    ],
-)
-def test_known_distances(a, b, exact, single_pass):
-    assert distances([(a, b)], "exact") == [exact]
-    assert distances([(a, b)], "single_pass") == [single_pass]
+    ]
+    pairs = spark.createDataFrame([case[:2] for case in cases], "a array<long>, b array<int>")
+    variants = {variant: edit_distance.edit_distance("a", "b", variant) for variant in ("exact", "single_pass")}
+    assert_rows(pairs.withColumns(variants), cases)
 
 
 @settings(deadline=None, max_examples=60, database=None)

@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from tastetrail.operators import similarity
+from tastetrail.operators import distances, similarity
 from tastetrail.workspace import materialize
 from tests.brute_force import edit_distance
 from tests.compare import assert_rows, rows_of
@@ -41,6 +41,12 @@ def test_join_equals_all_pairs(spark, sequences, threshold, variant):
     assert_rows(edges, all_edges(sequences, threshold, variant != "exact"))
 
 
+def test_long_sequences_serve_their_pairs_across_tasks_and_batches(spark, configure, monkeypatch, sequences):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    monkeypatch.setattr(distances, "ENTRIES_PER_SHARE", 8)
+    assert_rows(similarity.similarity_join(sequence_table(spark, sequences)), all_edges(sequences))
+
+
 def test_neighbors_without_distances(spark, sequences):
     expected = [edge[:2] for edge in all_edges(sequences) if edge[0] < edge[1]]
     assert_rows(similarity.neighbor_pairs(sequence_table(spark, sequences)), expected)
@@ -63,7 +69,7 @@ def test_tiles_do_not_change_the_candidates(spark, sequences, n_involved):
 def test_a_movie_that_everybody_rated_pairs_up_only_true_neighbors(spark):
     sequences = {user: [0 if pos == user % 10 else 100 * user + pos for pos in range(10)] for user in range(1, 101)}
     table = sequence_table(spark, sequences)
-    expected = [(*edge[:2], True) for edge in all_edges(sequences) if edge[0] < edge[1]]
+    expected = [(*edge[:2], 10, True) for edge in all_edges(sequences) if edge[0] < edge[1]]
     assert_rows(similarity.candidate_pairs(table), expected)
     assert similarity.candidate_pairs(table, 0.1).isEmpty()
 
