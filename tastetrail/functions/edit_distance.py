@@ -66,7 +66,9 @@ def check_variant(variant: str) -> None:
         raise ValueError(f"unknown edit distance variant: {variant!r}")
 
 
-def distances_between(sequences: ragged.ArrowColumn, left: np.ndarray, right: np.ndarray, variant: Variant) -> np.ndarray:
+def distances_between(
+    sequences: ragged.ArrowColumn, left: np.ndarray, right: np.ndarray, variant: Variant
+) -> np.ndarray:
     """The distances between the sequences at the positions ``left`` and those at ``right``."""
     coded = pa.array(ragged.values(sequences)).dictionary_encode()
     codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))

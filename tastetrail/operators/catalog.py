@@ -36,7 +36,7 @@ def with_demographics(rows: DataFrame, profiles: DataFrame, codes: DataFrame) ->
 
 
 def duplicate_titles(movies: DataFrame) -> DataFrame:
-    """``(item_id, canonical_id, n_entries)`` of movies whose title, apart from case and spacing, another one has too."""
+    """``(item_id, canonical_id, n_entries)`` of movies that share their title, apart from case and spacing."""
     titled = movies.select("item_id", text.normalized(F.col("title")).alias("title")).where("title IS NOT NULL")
     groups = titled.groupBy("title").agg(F.min("item_id").alias("canonical_id"), F.count("*").alias("n_entries"))
     return lookup(titled, groups.where("n_entries > 1"), "title").drop("title")

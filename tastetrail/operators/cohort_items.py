@@ -25,12 +25,14 @@ def packed_items(cells: DataFrame) -> DataFrame:
     """``(user_id, items)``: each user's items in arrays of bounded size, which for most users is one."""
     packs = cells.groupBy("user_id").agg(F.ceil(F.count("*") / PACK_ITEMS).alias("n_packs")).where("n_packs > 1")
     pack = hash_bucket(F.expr("coalesce(n_packs, 1)"), "item_id").alias("pack")
-    packed = lookup(cells, packs, "user_id", "left").groupBy("user_id", pack).agg(F.collect_list("item_id").alias("items"))
+    packed = lookup(cells, packs, "user_id", "left").groupBy("user_id", pack).agg(
+        F.collect_list("item_id").alias("items")
+    )
     return packed.drop("pack")
 
 
 def neighbor_hits(requests: DataFrame, edges: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each edge once for every ``item_id`` that its target asks about in the distinct ``requests`` and its neighbour rated."""
+    """Each edge once per ``item_id`` that is among its target's distinct ``requests`` and its neighbour's cells."""
     asking = lookup(edges, packed_items(requests).toDF("target_id", "asked"), "target_id")
     both = lookup(asking, packed_items(cells).toDF("neighbor_id", "rated"), "neighbor_id")
     return both.selectExpr(*edges.columns, "explode(array_intersect(rated, asked)) AS item_id")
@@ -64,13 +66,15 @@ class CohortItems:
 
     def sizes(self) -> DataFrame:
         """``(target_id, n_cells, n_items)`` of every cohort."""
-        sizes = self._bags.selectExpr("target_id", "bigint(size(bag)) AS n_cells", "bigint(size(array_distinct(bag))) AS n_items")
+        sizes = self._bags.selectExpr(
+            "target_id", "bigint(size(bag)) AS n_cells", "bigint(size(array_distinct(bag))) AS n_items"
+        )
         if self._rows is None:
             return sizes
         return sizes.union(self._rows.groupBy("target_id").agg(F.sum("n_raters"), F.count("*")))
 
     def most_rated(self, k: int) -> DataFrame:
-        """``(user_id, place, item_id)``: the ``k`` items that most of a target's cohort rated and the target did not."""
+        """``(user_id, place, item_id)``: the ``k`` items that most of a user's cohort rated and the user did not."""
 
         @F.arrow_udf("array<bigint>")
         def most_frequent(bags: pa.Array, owned: pa.Array) -> pa.Array:
@@ -91,7 +95,9 @@ class CohortItems:
 
 def describe_cohorts(members: DataFrame, train: DataFrame) -> DataFrame:
     """Per target, the rows, users, items, mean rating and time span of its cohort's ``train`` rows."""
-    users = train.groupBy("user_id").agg(*map(F.expr, ["count(*) n", "sum(rating) total", "min(ts) first", "max(ts) last"]))
+    users = train.groupBy("user_id").agg(
+        *map(F.expr, ["count(*) n", "sum(rating) total", "min(ts) first", "max(ts) last"])
+    )
     cohorts = lookup(members, users, "user_id").groupBy("target_id").agg(
         F.expr("sum(n) AS n_rows"),
         F.expr("count(*) AS n_users"),
@@ -100,7 +106,9 @@ def describe_cohorts(members: DataFrame, train: DataFrame) -> DataFrame:
         F.expr("max(last) AS last_ts"),
     )
     items = CohortItems(members, train.select("user_id", "item_id").distinct()).sizes()
-    return cohorts.join(items, "target_id").select("target_id", "n_rows", "n_users", "n_items", "mean_rating", "first_ts", "last_ts")
+    return cohorts.join(items, "target_id").select(
+        "target_id", "n_rows", "n_users", "n_items", "mean_rating", "first_ts", "last_ts"
+    )
 
 
 def matrix_shapes(members: DataFrame, train_cells: DataFrame, test_cells: DataFrame) -> DataFrame:

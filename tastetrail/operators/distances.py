@@ -36,7 +36,7 @@ def pair_distances(pairs: DataFrame, sequences: DataFrame, variant: Variant = "e
     columns = ", ".join(f"{name} {kind}" for name, kind in pairs.dtypes)
     return (
         followers.unionByName(leaders, allowMissingColumns=True)
-        .repartition("long_id", "share")
+        .repartition(partitions, "long_id", "share")
         .sortWithinPartitions("long_id", "short_id")
         .drop("share")
         .mapInArrow(partial(_measure, variant=variant), f"{columns}, distance int, reverse_distance int")

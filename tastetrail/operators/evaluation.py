@@ -69,7 +69,9 @@ def with_baseline(scored: DataFrame, train: DataFrame) -> DataFrame:
 def with_means(rows: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``item_mean``, ``user_mean`` and ``global_mean`` over the train rows, each null without such rows."""
     for side in ("item", "user"):
-        rows = lookup(rows, train.groupBy(f"{side}_id").agg(F.avg("rating").alias(f"{side}_mean")), f"{side}_id", "left")
+        rows = lookup(
+            rows, train.groupBy(f"{side}_id").agg(F.avg("rating").alias(f"{side}_mean")), f"{side}_id", "left"
+        )
     return rows.withColumn("global_mean", train.agg(F.avg("rating")).scalar())
 
 
@@ -135,7 +137,7 @@ def mean_predictor_errors(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def user_ndcg(scored: DataFrame, k: int) -> DataFrame:
-    """``(user_id, n_scored, ndcg)``: how near the predicted order of a user's rows comes to the true one in its top ``k``."""
+    """``(user_id, n_scored, ndcg)``: how near the top ``k`` of a user's predicted order come to the true order."""
     scored = scored.where("prediction IS NOT NULL")
 
     def gain(order: list[Column | str], name: str) -> DataFrame:
@@ -152,7 +154,7 @@ def user_ndcg(scored: DataFrame, k: int) -> DataFrame:
 
 
 def hit_rates(lists: DataFrame, held_out: DataFrame, k: int) -> DataFrame:
-    """How many ``held_out`` items top-``k`` lists find. Both tables hold distinct ``(user_id, item_id)`` of the targets."""
+    """How many ``held_out`` items the targets' top-``k`` lists find. Both hold distinct ``(user_id, item_id)``."""
     marked = lists.selectExpr("user_id", "item_id", "true AS listed").join(
         held_out.selectExpr("user_id", "item_id", "true AS wanted"), ["user_id", "item_id"], "right"
     )

@@ -19,7 +19,9 @@ def fit_als(train: DataFrame, params: AlsParams = RANDOM_START) -> FactorModel:
     return fit_als_wr(rating_cells(train), params)
 
 
-def fit_mllib_als(train: DataFrame, params: AlsParams = RANDOM_START, max_rows_per_id: int = BLOCK_CELLS) -> FactorModel:
+def fit_mllib_als(
+    train: DataFrame, params: AlsParams = RANDOM_START, max_rows_per_id: int = BLOCK_CELLS
+) -> FactorModel:
     """The same objective as :func:`fit_als`, minimised by MLlib from its own start.
 
     MLlib starts from vectors of either sign. Separate groups of users then settle in opposing directions, so

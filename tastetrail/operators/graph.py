@@ -23,7 +23,9 @@ def connected_components(pairs: DataFrame, users: DataFrame) -> DataFrame:
     links, merges = _links(pairs), []
     for level in itertools.count():
         around = links.selectExpr("node", "explode(array(node, other)) AS label")
-        merged = materialize_sized(around.groupBy("node").agg(F.expr(f"min_by(label, xxhash64({level}, label)) AS label")))
+        merged = materialize_sized(
+            around.groupBy("node").agg(F.expr(f"min_by(label, xxhash64({level}, label)) AS label"))
+        )
         merges.append(merged)
         links = materialize_sized(_contract(links, merged).where("node != other").distinct())
         if links.isEmpty():
@@ -78,7 +80,9 @@ def _follow(merges: list[DataFrame], users: DataFrame) -> DataFrame:
 
 def _move_nodes(links: DataFrame, total_weight: float) -> DataFrame | None:
     """``(node, label)`` after local moving from one community per node, or None if no move is worthwhile."""
-    nodes = materialize_sized(links.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("node")))
+    nodes = materialize_sized(
+        links.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("node"))
+    )
     moved = None
     for sweep in range(MAX_SWEEPS):
         choices = materialize_sized(_best_moves(links, nodes, total_weight))
@@ -86,7 +90,9 @@ def _move_nodes(links: DataFrame, total_weight: float) -> DataFrame | None:
             break
         # If all nodes moved at once, two of them could swap places for ever.
         may_move = hash_bucket(4, F.lit(sweep), "node") > 0
-        nodes = choices.select("node", "degree", F.when(may_move, F.col("best")).otherwise(F.col("label")).alias("label"))
+        nodes = choices.select(
+            "node", "degree", F.when(may_move, F.col("best")).otherwise(F.col("label")).alias("label")
+        )
         moved = nodes.select("node", "label")
     return moved
 

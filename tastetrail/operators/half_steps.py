@@ -37,7 +37,9 @@ class BlockedCells:
 
     def __init__(self, cells: DataFrame, params: AlsParams, by: Sequence[str] = (), block_cells: int = BLOCK_CELLS):
         self.params, self.by = params, tuple(by)
-        self.cells = materialize(cells.select(*by, "user_id", "item_id", "rating", params.cell_weight().alias("weight")))
+        self.cells = materialize(
+            cells.select(*by, "user_id", "item_id", "rating", params.cell_weight().alias("weight"))
+        )
         self.n_cells = self.cells.count()
         self.n_blocks = block_count(cells.sparkSession, self.n_cells, block_cells)
         self.spread_sides: set[Side] = set()
@@ -95,9 +97,11 @@ class HalfStep:
         return fixed.select(*self._fixed_keys, "features").join(audiences, self._fixed_keys)
 
     def solve(self, fixed: DataFrame) -> DataFrame:
-        """This side's ids with ``features``, ``audience``, and their cells' ``support``, ``sq_error`` and ``penalty``."""
+        """This side's ids with ``features``, ``audience``, ``support``, ``sq_error`` and ``penalty``."""
         blocked = self._blocked
-        sent = deal_blocks(fixed.selectExpr("explode(audience) AS block", *self._fixed_keys, "features"), blocked.n_blocks)
+        sent = deal_blocks(
+            fixed.selectExpr("explode(audience) AS block", *self._fixed_keys, "features"), blocked.n_blocks
+        )
         kernel = partial(_solve_block, keys=self._keys, fixed_keys=self._fixed_keys, params=blocked.params)
         solved = (
             self._rows.groupBy("block")
@@ -131,7 +135,9 @@ class HalfStep:
         )
 
 
-def _solve_block(rows: pa.Table, fixed: pa.Table, keys: list[str], fixed_keys: list[str], params: AlsParams) -> pa.Table:
+def _solve_block(
+    rows: pa.Table, fixed: pa.Table, keys: list[str], fixed_keys: list[str], params: AlsParams
+) -> pa.Table:
     """Solve one block. Rows that hold only a share of their cells also return their ``summary``."""
     sizes = ragged.lengths(rows["partners"])
     wanted = [*(np.repeat(rows[key].to_numpy(), sizes) for key in keys[:-1]), ragged.values(rows["partners"])]
@@ -154,4 +160,6 @@ def _solve_block(rows: pa.Table, fixed: pa.Table, keys: list[str], fixed_keys: l
 
 def _solutions(summaries: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
     vectors, sq_error, penalty = solve_summaries(summaries)
-    return {"features": ragged.from_matrix(vectors), "support": summaries[:, 0], "sq_error": sq_error, "penalty": penalty}
+    return {
+        "features": ragged.from_matrix(vectors), "support": summaries[:, 0], "sq_error": sq_error, "penalty": penalty
+    }

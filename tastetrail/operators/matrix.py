@@ -25,7 +25,9 @@ def matrix_indices(cells: DataFrame) -> DataFrame:
 
 def align_matrices(labelled: DataFrame) -> DataFrame:
     """Lay both sides of a split over one set of cells, with 0 for a missing rating and a 0/1 mask per side."""
-    means = [F.expr(f"coalesce(avg(rating) FILTER (WHERE split = '{side}'), 0) AS {side}_rating") for side in (TRAIN, TEST)]
+    means = [
+        F.expr(f"coalesce(avg(rating) FILTER (WHERE split = '{side}'), 0) AS {side}_rating") for side in (TRAIN, TEST)
+    ]
     masks = [f"int({side}_rating > 0) AS {side}_mask" for side in (TRAIN, TEST)]
     return labelled.groupBy("item_id", "user_id").agg(*means).selectExpr("*", *masks)
 

@@ -51,7 +51,9 @@ def with_previous(numbered: DataFrame, number: str, key: str, column: str, run_r
 
     Windows cover short runs of consecutive numbers; a run's last row is lent to the next run.
     """
-    runs = numbered.selectExpr("*", f"explode(sequence({number} div {run_rows}, ({number} + 1) div {run_rows})) AS _run")
+    runs = numbered.selectExpr(
+        "*", f"explode(sequence({number} div {run_rows}, ({number} + 1) div {run_rows})) AS _run"
+    )
     window = Window.partitionBy("_run").orderBy(number)
     previous = F.when(F.lag(key).over(window) == F.col(key), F.lag(column).over(window))
     return runs.withColumn(f"previous_{column}", previous).where(f"_run = {number} div {run_rows}").drop("_run")

@@ -40,7 +40,9 @@ def frequent_paths(ratings: DataFrame, min_users: int) -> DataFrame:
         if longest.isEmpty():
             return reduce(DataFrame.unionByName, levels)
         occurrences = materialize_sized(lookup(found, longest, "path", "left_semi"))
-        heads = occurrences.selectExpr("user_id", "pos AS start", "path AS head", f"explode(sequence(pos + 1, pos + {length})) AS pos")
+        heads = occurrences.selectExpr(
+            "user_id", "pos AS start", "path AS head", f"explode(sequence(pos + 1, pos + {length})) AS pos"
+        )
         found = heads.join(occurrences, ["pos", "user_id"]).selectExpr(
             "user_id", "start AS pos", "concat(slice(head, 1, int(pos - start)), path) AS path"
         )

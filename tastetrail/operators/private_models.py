@@ -20,7 +20,7 @@ from tastetrail.functions.cohort_batches import CohortBatch, Histories
 from tastetrail.functions.edit_distance import Variant
 from tastetrail.functions.hashing import hash_bucket
 from tastetrail.functions.ranking import best_first, leaders
-from tastetrail.operators.cohorts import cohort_members, cohort_ratings
+from tastetrail.operators.cohorts import cohort_members, cohort_ratings, own_requests
 from tastetrail.operators.factor_model import (
     MEAN_START,
     AlsParams,
@@ -32,7 +32,7 @@ from tastetrail.operators.factor_model import (
 from tastetrail.operators.factorization import iterate_als_wr
 from tastetrail.operators.matrix import rating_cells
 from tastetrail.operators.skew import fan_out, lookup, top_per_key
-from tastetrail.workspace import block_count, concurrently, deal_blocks, materialize
+from tastetrail.workspace import block_count, concurrently, deal_blocks, materialize, wide_partitions
 
 # A cohort with more cells is not fitted inside a task.
 MAX_TASK_CELLS = 1_000_000
@@ -66,28 +66,27 @@ class PrivateModels:
         bundles = distinct.groupBy("anchor").agg(F.ceil(F.sum("n_cells") / _BUNDLE_CELLS).alias("n_bundles"))
         block = (hash_bucket(self._n_blocks, "anchor") + hash_bucket(F.col("n_bundles"), "model_id")) % self._n_blocks
         # Large cohorts have no block.
-        self._routes = materialize(
-            lookup(self._cohorts, bundles, "anchor").select(
-                "target_id", "model_id", F.when(F.expr(small), block).alias("block")
-            )
+        self._routes = lookup(self._cohorts, bundles, "anchor").select(
+            "target_id", "model_id", F.when(F.expr(small), block).alias("block")
         )
 
-    def sizes(self) -> DataFrame:
-        """``(target_id, n_users, n_cells)`` of every cohort."""
-        return self._cohorts.select("target_id", "n_users", "n_cells")
-
     def score(self, requests: DataFrame, cold_start: ColdStart = "null") -> DataFrame:
-        """Add ``prediction`` to rows of ``(target_id, user_id, item_id)``; rows of other targets are left out."""
+        """Add ``prediction`` to distinct ``(target_id, user_id, item_id)``; rows of other targets are left out."""
         scored = self._predict(requests, first_iteration=self._params.iterations)
         return apply_cold_start(scored.drop("iteration"), cold_start)
 
+    def score_own(self, ratings: DataFrame) -> DataFrame:
+        """Add the ``prediction`` of each row's own user's model. Repeats are asked about once and fill no block."""
+        scored = materialize(self.score(own_requests(ratings.select("user_id", "item_id").distinct())))
+        return lookup(ratings, scored, ["user_id", "item_id"])
+
     def trace(self, requests: DataFrame, cold_start: ColdStart = "null") -> DataFrame:
         """Like :meth:`score`, with a row for each ``iteration``."""
         return apply_cold_start(self._predict(requests, first_iteration=1), cold_start)
 
     def recommend(self, k: int) -> DataFrame:
         """``(user_id, place, item_id, score)``: each target's ``k`` best unrated items in their own model."""
-        routed = self._routes.withColumnRenamed("target_id", "user_id")
+        routed = materialize(self._routes.withColumnRenamed("target_id", "user_id"))
         readout = partial(_recommendations, params=self._params, k=k)
         best = self._in_tasks(routed, readout, "user_id bigint, place int, item_id bigint, score double")
         for model in deque(self._fit_large(routed), maxlen=1):
@@ -121,12 +120,20 @@ class PrivateModels:
         packed = (
             cells.withColumn("weight", self._params.cell_weight())
             .groupBy("user_id")
-            .agg(F.expr("sort_array(collect_list(struct(item_id, rating, weight))) AS cells"), F.expr("avg(rating) AS mean_rating"))
+            .agg(
+                F.expr("sort_array(collect_list(struct(item_id, rating, weight))) AS cells"),
+                F.expr("avg(rating) AS mean_rating"),
+            )
         )
         histories = with_start_vector(packed, self._params).selectExpr(
             "user_id", "features", "cells.item_id AS items", "cells.rating AS ratings", "cells.weight AS weights"
         )
-        uses = self._members_asked(routed).groupBy("block", "user_id").agg(F.collect_list("model_id").alias("models"))
+        uses = (
+            self._members_asked(routed)
+            .repartition(wide_partitions(cells.sparkSession), "block", "user_id")
+            .groupBy("block", "user_id")
+            .agg(F.collect_list("model_id").alias("models"))
+        )
 
         def answer(users: pa.Table, requests: pa.Table) -> pa.Table:
             requests = requests.sort_by("model_id").combine_chunks()
@@ -152,7 +159,9 @@ def neighborhood_models(
 ) -> PrivateModels:
     """A model for every user of ``train``, trained on the rows of their sequence neighbours."""
     members, cells = concurrently(
-        train.sparkSession, lambda: cohort_members(train, min_similarity, variant), lambda: materialize(rating_cells(train))
+        train.sparkSession,
+        lambda: cohort_members(train, min_similarity, variant),
+        lambda: materialize(rating_cells(train)),
     )
     return PrivateModels(members, cells, params)
 

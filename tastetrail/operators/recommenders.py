@@ -20,7 +20,8 @@ def most_popular(cells: DataFrame, users: DataFrame, k: int) -> DataFrame:
     depths = users.join(cells.groupBy("user_id").count(), "user_id", "left").selectExpr(
         "user_id", f"{k} + coalesce(count, 0) AS depth"
     )
-    taken = lookup(lookup(cells, ranks, "item_id"), depths, "user_id").where("rank < depth").select("user_id", "depth", "rank")
+    rated = lookup(lookup(cells, ranks, "item_id"), depths, "user_id")
+    taken = rated.where("rank < depth").select("user_id", "depth", "rank")
     tried = (
         taken.unionByName(depths.withColumn("rank", F.lit(-1)))
         .selectExpr("user_id", "depth", f"explode(sequence(rank + 1, rank + {k})) AS rank")
@@ -31,7 +32,7 @@ def most_popular(cells: DataFrame, users: DataFrame, k: int) -> DataFrame:
 
 
 def neighbor_votes(requests: DataFrame, pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add ``n_voters`` and ``prediction`` to distinct requests: the similarity-weighted mean of the neighbours' cells."""
+    """Add ``n_voters`` and ``prediction``, the similarity-weighted mean of neighbours' cells, to distinct requests."""
     edges = with_similarity(both_directions(pairs)).select("target_id", "neighbor_id", "similarity")
     votes = cells.selectExpr("user_id AS neighbor_id", "item_id", "rating")
     tallies = (

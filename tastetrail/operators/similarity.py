@@ -81,7 +81,9 @@ def similarity_join(
         directions = "long_id, short_id, distance, short_id, long_id, reverse_distance"
         others = scored.selectExpr(f"stack(2, {directions}) AS (target_id, neighbor_id, distance)", "length")
         others = others.where(more_similar_than(min_similarity))
-    own = sequences.selectExpr("user_id AS target_id", "user_id AS neighbor_id", "0 AS distance", "int(n_items) AS length")
+    own = sequences.selectExpr(
+        "user_id AS target_id", "user_id AS neighbor_id", "0 AS distance", "int(n_items) AS length"
+    )
     edges = with_similarity(others.unionByName(own))
     if targets is None:
         return edges
@@ -132,7 +134,7 @@ def candidate_pairs(
 
 
 def overlapping_pairs(sequences: DataFrame) -> DataFrame:
-    """``(long_id, short_id, length, n_shared, n_either)``: the distinct items of both and of either of two users who share any."""
+    """``(long_id, short_id, length, n_shared, n_either)`` for users who share an item, counting distinct items."""
     postings = sequences.selectExpr("user_id", "int(n_items) AS length", "array_distinct(items) AS items").selectExpr(
         "user_id", "length", "size(items) AS n_distinct", "explode(items) AS item_id"
     )
@@ -142,7 +144,7 @@ def overlapping_pairs(sequences: DataFrame) -> DataFrame:
         .selectExpr(*LONGER_FIRST, "a.n_distinct + b.n_distinct AS n_both")
         .groupBy("long_id", "short_id", "length", "n_both")
         .agg(F.count("*").alias("n_shared"))
-        .selectExpr("long_id", "short_id", "n_shared", "n_both - n_shared AS n_either")
+        .selectExpr("long_id", "short_id", "length", "n_shared", "n_both - n_shared AS n_either")
     )
 
 
@@ -165,7 +167,8 @@ def _postings(sequences: DataFrame, involving: DataFrame | None) -> DataFrame:
         .groupBy(*user, "item_id")
         .agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.count("*").alias("copies"))
     )
-    popularity = sequences.selectExpr(*user, "explode(array_distinct(items)) AS item_id").groupBy("item_id").agg(*counts)
+    rated = sequences.selectExpr(*user, "explode(array_distinct(items)) AS item_id")
+    popularity = rated.groupBy("item_id").agg(*counts)
     no_rarer = Window.partitionBy("user_id").orderBy(F.desc("n_users"), "item_id")
     reach = F.sum("copies").over(no_rarer.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return lookup(entries, popularity, "item_id").withColumn("reach", reach).drop("copies")

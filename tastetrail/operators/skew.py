@@ -17,12 +17,13 @@ PIECE_ROWS = 1024
 def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table with few rows per key onto ``rows``, whose keys may be hot.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An aggregate
-    by the join key would reuse its partitioning and so prevent that, unless the key is recomputed.
-    Its own shuffle also tells Spark the table's true size, so it is broadcast only when that is small.
+    Adaptive execution splits a hot key only if the join shares its partitioning with no aggregate before or
+    after it. Recomputing the key on both ends rules that out. The table's own shuffle also tells Spark its
+    true size, so it is broadcast only when that is small.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(per_key.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    recomputed = {key: F.expr(f"greatest({key}, {key})") for key in keys}
+    return rows.join(per_key.withColumns(recomputed), keys, how).withColumns(recomputed)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -76,7 +77,8 @@ def cut_into_tiles(
 
     def cut(table: DataFrame, own: str, other: str) -> DataFrame:
         sized = table.join(large, key, "left").fillna(1, ["_asker_pieces", "_row_pieces"])
-        own_piece = hash_bucket(F.col(f"{own}s"), *table.columns).alias(own)
+        # The source partition spreads copies of one row, and does so the same way when a task is retried.
+        own_piece = hash_bucket(F.col(f"{own}s"), F.spark_partition_id(), *table.columns).alias(own)
         tiled = sized.select(*table.columns, own_piece, F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"))
         return tiled.toDF(*tiled.columns).repartition(wide_partitions(table.sparkSession), *tile)
 

@@ -60,7 +60,8 @@ def top_unrated(
         if following is None:
             break
         standing = _standing(users, best, k, longest[following])
-        n_listed, n_proven, n_short = standing.selectExpr("sum(listed)", "sum(proven)", f"count_if(listed < {k})").first()
+        totals = standing.selectExpr("sum(listed)", "sum(proven)", f"count_if(listed < {k})")
+        n_listed, n_proven, n_short = totals.first()
         if not n_short and (n_proven or 0) >= min_recall * (n_listed or 0):
             break
         searching = standing.where(f"proven < {k}")
@@ -95,7 +96,7 @@ def similar_items(items: DataFrame, rank: int, k: int, seed: int = 0, cluster_it
 
 
 def best_in_cells(probes: DataFrame, items: DataFrame) -> DataFrame:
-    """``(query_id, item_id, score)``: at least each probe's ``depth`` best items of its ``cell`` that reach its ``floor``."""
+    """``(query_id, item_id, score)``: at least the ``depth`` best items of each probe's ``cell`` from ``floor`` up."""
     probes = probes.select("cell", "query_id", "features", "floor", "depth")
     probes, items, tile = cut_into_tiles(probes, items.select("cell", "item_id", "features"), "cell", PIECE_VECTORS)
     return probes.groupBy(*tile).cogroup(items.groupBy(*tile)).applyInArrow(

@@ -21,7 +21,9 @@ def next_item_transitions(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 def frequent_rating_paths(spark: SparkSession, data_dir: str, min_users: int = 5) -> DataFrame:
     """Mine the runs of movies that many users rated in the same order, which explain why they are neighbours."""
     found = paths.frequent_paths(read_ratings(spark, data_dir), min_users)
-    return found.selectExpr("array_join(cast(path AS array<string>), '>') AS path", "size(path) AS path_length", "n_users")
+    return found.selectExpr(
+        "array_join(cast(path AS array<string>), '>') AS path", "size(path) AS path_length", "n_users"
+    )
 
 
 def top_movies_by_genre(spark: SparkSession, data_dir: str, k: int = 10, min_users: int = 5) -> DataFrame:
@@ -39,7 +41,9 @@ def top_movies_by_genre(spark: SparkSession, data_dir: str, k: int = 10, min_use
 
 def genre_taste_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how gender and age groups rate each genre, a prior for users who have only a profile."""
-    movies, profiles, codes = (read_table(spark, data_dir, name) for name in ("movies", "user_profiles", "profile_codes"))
+    movies, profiles, codes = (
+        read_table(spark, data_dir, name) for name in ("movies", "user_profiles", "profile_codes")
+    )
     tastes = (
         catalog.by_genre(rating_cells(read_ratings(spark, data_dir)), movies)
         .groupBy("user_id", "genre")
@@ -48,7 +52,11 @@ def genre_taste_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame
     return (
         catalog.with_demographics(tastes, profiles, codes)
         .groupBy("genre", "gender", "age_band")
-        .agg(F.count("*").alias("n_users"), F.sum("n_cells").alias("n_cells"), F.expr("sum(total) / sum(n_cells) AS mean_rating"))
+        .agg(
+            F.count("*").alias("n_users"),
+            F.sum("n_cells").alias("n_cells"),
+            F.expr("sum(total) / sum(n_cells) AS mean_rating"),
+        )
     )
 
 
@@ -60,4 +68,6 @@ def top_tags_per_movie(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 def user_taste_clusters(spark: SparkSession, data_dir: str, params: AlsParams = MEAN_START, k: int = 8) -> DataFrame:
     """Segment users by their learned vectors, as a coarse alternative to one neighbourhood per user."""
     counts = read_ratings(spark, data_dir).groupBy("user_id").agg(F.count("*").alias("n_ratings"))
-    return counts.join(taste_clusters(serving_model(spark, data_dir, params).users, params.rank, k, params.seed), "user_id")
+    return counts.join(
+        taste_clusters(serving_model(spark, data_dir, params).users, params.rank, k, params.seed), "user_id"
+    )

@@ -61,7 +61,7 @@ def _global(trial: Trial, fit: Callable[[DataFrame, AlsParams], FactorModel] = f
 
 def _neighborhood(trial: Trial) -> DataFrame:
     train, test = sides(weighted_split(trial.ratings))
-    scored = with_baseline(trial.private_models(train).score(own_requests(test)), train)
+    scored = with_baseline(trial.private_models(train).score_own(test), train)
     return trial.output.write("target_rmse", user_rmse(scored).withColumnRenamed("user_id", "target_id")).agg(
         F.lit(trial.params.rank).alias("model_rank"),
         F.count("*").alias("n_targets"),
@@ -107,7 +107,7 @@ def _both(trial: Trial) -> DataFrame:
         )
 
     shared = summary("global", fit_als(train, trial.params).score(test))
-    return shared.unionByName(summary("neighborhood", trial.private_models(train).score(own_requests(test))))
+    return shared.unionByName(summary("neighborhood", trial.private_models(train).score_own(test)))
 
 
 class Experiment(NamedTuple):
@@ -175,7 +175,7 @@ def neighborhood_als_experiment(
 def neighborhood_als_wr_experiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = MEAN_START
 ) -> DataFrame:
-    """The strict experiment: an exact split, private models started from user means, and unseen movies counted as errors."""
+    """The strict experiment: an exact split, private models started from user means, unseen movies as errors."""
     return _run_on_archive(spark, data_dir, "strict", "csv", output_dir, params)
 
 

@@ -68,7 +68,11 @@ def als_wr_learning_curve(spark: SparkSession, data_dir: str, params: AlsParams
 
 
 def als_wr_until_converged(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = LONG_RUN, tolerance: float = 0.001
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    params: AlsParams = LONG_RUN,
+    tolerance: float = 0.001,
 ) -> DataFrame:
     """Train until the objective stops improving, to learn whether five iterations are enough, and store the model."""
     train, test = read_holdout(spark, data_dir)

@@ -64,7 +64,7 @@ def als_cross_validation(
 
 
 def als_grid_search(spark: SparkSession, data_dir: str, params: AlsParams = RANDOM_START) -> DataFrame:
-    """Choose rank and regularisation on a validation set, then refit the winner and judge it on the untouched holdout."""
+    """Choose rank and regularisation on a validation set, then refit the winner and judge it on the holdout."""
     train, test = read_holdout(spark, data_dir)
     train = materialize(train.drop("ts").withColumn("fitted", in_first_share(FIT_SHARE)))
     each_reg = F.explode(F.lit(list(GRID_REGS))).alias("reg")

@@ -19,12 +19,16 @@ from tastetrail.sources.store import read_ratings, read_table
 from tastetrail.workspace import job_folder
 
 
-def ingest_ratings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def ingest_ratings_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Type the comma-separated rating files. With ``strict``, a rejected line fails the job."""
     return _load(spark, data_dir, "csv", "ratings", output_dir, strict=strict)
 
 
-def ingest_ratings_dat(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def ingest_ratings_dat(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Type the ``::`` rating files, which hold whole stars only. With ``strict``, a rejected line fails the job."""
     return _load(spark, data_dir, "dat", "ratings", output_dir, strict=strict)
 
@@ -34,7 +38,9 @@ def ingest_movies_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     return _load(spark, data_dir, "csv", "movies", output_dir)
 
 
-def ingest_movies_dat(spark: SparkSession, data_dir: str, output_dir: str | None = None, encoding: str = "UTF-8") -> DataFrame:
+def ingest_movies_dat(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoding: str = "UTF-8"
+) -> DataFrame:
     """Load the ``::`` movie catalogue, whose titles hold unescaped colons, commas and quotes."""
     return _load(spark, data_dir, "dat", "movies", output_dir, encoding=encoding)
 

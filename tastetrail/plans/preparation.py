@@ -31,7 +31,10 @@ def split_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     items = train.select("item_id").distinct().withColumn("known_item", F.lit(True))
     known_user, known_item = F.isnotnull("last_train_ts"), F.col("known_item")
     coverage = (
-        F.when(known_user & known_item, "known").when(known_item, "new_user").when(known_user, "new_item").otherwise("both_new")
+        F.when(known_user & known_item, "known")
+        .when(known_item, "new_user")
+        .when(known_user, "new_item")
+        .otherwise("both_new")
     )
     return (
         lookup(lookup(test, items, "item_id", "left"), users, "user_id", "left")
@@ -53,7 +56,9 @@ def eligible_targets(spark: SparkSession, data_dir: str, output_dir: str | None
         matrix.rating_cells(holdout)
         .groupBy("user_id")
         .agg(F.expr("sort_array(collect_list(struct(item_id, n_ratings))) AS cells"))
-        .selectExpr("user_id", "flatten(transform(cells, cell -> array_repeat(cell.item_id, int(cell.n_ratings)))) AS requests")
+        .selectExpr(
+            "user_id", "flatten(transform(cells, cell -> array_repeat(cell.item_id, int(cell.n_ratings)))) AS requests"
+        )
     )
     counts = labelled.groupBy("user_id").agg(
         *(F.expr(f"count_if(split = '{side}') AS n_{side}") for side in (splits.TRAIN, splits.TEST))

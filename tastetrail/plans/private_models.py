@@ -22,7 +22,9 @@ from tastetrail.sources.versions import Draft, Version, latest_version, publish
 from tastetrail.workspace import job_folder, materialize
 
 USER_RESULTS = {
-    "user_rmse": TableSpec("target_id bigint, n_neighbors bigint, n_cells bigint, n_scored bigint, rmse double, rmse_scored double")
+    "user_rmse": TableSpec(
+        "target_id bigint, n_neighbors bigint, n_cells bigint, n_scored bigint, rmse double, rmse_scored double"
+    )
 }
 # The sources of a prediction, from the most to the least personal.
 FALLBACK_ORDER = ("neighborhood", "global", "item_mean", "user_mean", "global_mean")
@@ -38,7 +40,7 @@ def cohort_predictions(
 
 
 def cohort_learning_curves(spark: SparkSession, data_dir: str, params: AlsParams = MEAN_START) -> DataFrame:
-    """Trace each private model's test error after every iteration, on the exact split, to see whom more of them help."""
+    """Trace each private model's error on the exact split after every iteration, to see whom more of them help."""
     train, test = sides(materialize(exact_split(read_ratings(spark, data_dir))))
     traced = neighborhood_models(train, params).trace(own_requests(rating_cells(test)), "zero")
     return user_rmse(traced, ["iteration"]).selectExpr("user_id AS target_id", "iteration", "n_test AS n_cells", "rmse")

@@ -62,7 +62,8 @@ def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_movie_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find movies entered under several ids, which splits their ratings and hides what users have in common."""
     counts = read_ratings(spark, data_dir).groupBy("item_id").agg(F.count("*").alias("n_ratings"))
-    return duplicate_titles(read_table(spark, data_dir, "movies")).join(counts, "item_id", "left").fillna({"n_ratings": 0})
+    duplicates = duplicate_titles(read_table(spark, data_dir, "movies"))
+    return duplicates.join(counts, "item_id", "left").fillna({"n_ratings": 0})
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,10 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_ratings(spark, data_dir).select(
         "user_id", "item_id", "rating", F.lit(1).alias("n"), time.alias("first_ts"), time.alias("last_ts")
     )
-    carried = [F.expr(f"{how}({name}) AS {name}") for name, how in {"n": "sum", "rating": "sum", "first_ts": "min", "last_ts": "max"}.items()]
+    carried = [
+        F.expr(f"{how}({name}) AS {name}")
+        for name, how in {"n": "sum", "rating": "sum", "first_ts": "min", "last_ts": "max"}.items()
+    ]
     cells = rows.groupBy("user_id", "item_id").agg(*carried)
     # Every cell is counted once under its user and once under its item, hence the halving below.
     ids = cells.selectExpr("*", BOTH_SIDES).groupBy("side", "id").agg(F.count("*").alias("n_cells"), *carried)
@@ -112,7 +116,7 @@ def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile history lengths, movie popularity and the time between ratings, which set the cost of comparing sequences."""
+    """Profile history lengths, movie popularity and time between ratings, which set the cost of comparing users."""
     ratings = read_ratings(spark, data_dir)
     measures = {
         "user_ratings": ratings.groupBy("user_id").count().select("count"),
@@ -121,7 +125,9 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     estimates = F.percentile_approx("value", [percent / 100 for percent in QUANTILE_PERCENTS], QUANTILE_ACCURACY)
     summaries = (
-        values.toDF("value").agg(F.lit(name).alias("measure"), F.count("*").alias("n_values"), estimates.alias("estimates"))
+        values.toDF("value").agg(
+            F.lit(name).alias("measure"), F.count("*").alias("n_values"), estimates.alias("estimates")
+        )
         for name, values in measures.items()
     )
     return (

@@ -48,6 +48,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     counted = materialize(scanned.withColumn("_id", F.monotonically_increasing_id()))
     splits = counted.groupBy("file_name", "split_start").agg(F.max("_id").alias("last"), F.count("*").alias("n"))
     through_split = F.sum("n").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = materialize_sized(splits.select("file_name", "split_start", (through_split - F.col("last")).alias("_shift")))
+    shifts = materialize_sized(
+        splits.select("file_name", "split_start", (through_split - F.col("last")).alias("_shift"))
+    )
     numbered = counted.join(shifts, ["file_name", "split_start"]).withColumn("line_no", F.expr("_id + _shift"))
     return numbered.drop("split_start", "_id", "_shift")

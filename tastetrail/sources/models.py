@@ -58,4 +58,6 @@ def fingerprint(rows: DataFrame) -> str:
 
 
 def _model_in(version: Version) -> FactorModel:
-    return FactorModel(version.table("user_factors"), version.table("item_factors"), AlsParams(**version.notes["params"]))
+    return FactorModel(
+        version.table("user_factors"), version.table("item_factors"), AlsParams(**version.notes["params"])
+    )

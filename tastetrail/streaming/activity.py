@@ -17,7 +17,9 @@ SESSION_GAP_SECONDS = 1800
 class UserSequences(StreamJob):
     """Keeps each user's movies in time order. Only users with new events are rewritten."""
 
-    TABLES = {"sequences": TableSpec("user_id bigint, entries array<struct<ts: bigint, item_id: bigint>>", ("user_id",))}
+    TABLES = {
+        "sequences": TableSpec("user_id bigint, entries array<struct<ts: bigint, item_id: bigint>>", ("user_id",))
+    }
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return rating_events(stream)
@@ -30,7 +32,10 @@ class UserSequences(StreamJob):
 
     def result(self) -> DataFrame:
         return self.tables.read("sequences").selectExpr(
-            "user_id", "entries.item_id AS items", "bigint(size(entries)) AS n_items", "element_at(entries, -1).ts AS last_ts"
+            "user_id",
+            "entries.item_id AS items",
+            "bigint(size(entries)) AS n_items",
+            "element_at(entries, -1).ts AS last_ts",
         )
 
 
@@ -51,7 +56,10 @@ class RatingSessions(StreamJob):
         # The events of one gap-long slot always share a sitting. Combining them first bounds the rows in a
         # user's window by the time span, however many events the user has.
         slots = batch.groupBy("user_id", F.expr(f"ts - pmod(ts, {SESSION_GAP_SECONDS}) AS slot")).agg(
-            F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_events"), F.sum("rating").alias("total")
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("n_events"),
+            F.sum("rating").alias("total"),
         )
         known = self.tables.read("sessions", among=batch.select("user_id")).drop(REMOVED)
         in_time = Window.partitionBy("user_id").orderBy("start_ts", "slot")
@@ -70,18 +78,25 @@ class RatingSessions(StreamJob):
                 F.expr("collect_list(start_ts) FILTER (WHERE slot IS NULL) AS absorbed"),
             )
         )
-        keyed = sessions.where("n_new > 0").withColumn("start_ts", F.expr("explode(array_union(absorbed, array(first_ts)))"))
+        keyed = sessions.where("n_new > 0").withColumn(
+            "start_ts", F.expr("explode(array_union(absorbed, array(first_ts)))")
+        )
         return {"sessions": keyed.withColumn(REMOVED, F.expr("start_ts != first_ts"))}
 
     def result(self) -> DataFrame:
-        return self.tables.read("sessions").selectExpr("user_id", "start_ts", "end_ts", "n_events", "total / n_events AS mean_rating")
+        return self.tables.read("sessions").selectExpr(
+            "user_id", "start_ts", "end_ts", "n_events", "total / n_events AS mean_rating"
+        )
 
 
 class DailyItemRatings(StreamJob):
     """Tracks each movie's events, exact audience and mean per UTC day. Late events correct past days."""
 
     TABLES = {
-        "daily": TableSpec("day_start bigint, item_id bigint, n_events bigint, n_users bigint, mean_rating double", ("day_start", "item_id"))
+        "daily": TableSpec(
+            "day_start bigint, item_id bigint, n_events bigint, n_users bigint, mean_rating double",
+            ("day_start", "item_id"),
+        )
     }
     OUTPUT_MODE = "update"
 
@@ -93,7 +108,11 @@ class DailyItemRatings(StreamJob):
         return (
             votes.unionByName(newcomers, allowMissingColumns=True)
             .groupBy("day_start", "item_id")
-            .agg(F.count("rating").alias("n_events"), F.count("user_id").alias("n_users"), F.avg("rating").alias("mean_rating"))
+            .agg(
+                F.count("rating").alias("n_events"),
+                F.count("user_id").alias("n_users"),
+                F.avg("rating").alias("mean_rating"),
+            )
         )
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tastetrail.sources.batch_tables import BatchTables, TableSpec
-from tastetrail.workspace import materialize_sized
+from tastetrail.workspace import materialize_sized, temporary_tables
 
 
 class StreamJob(ABC):
@@ -54,8 +54,9 @@ class StreamJob(ABC):
         return materialize_sized(batch, self.spark)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self._settle(batch)
         # Number 0 is left for filling the tables before the stream starts.
         number = batch_id + 1
-        if number >= self.tables.next_batch:
-            self.tables.commit(number, self.changes(rows))
+        with temporary_tables():
+            rows = self._settle(batch)
+            if number >= self.tables.next_batch:
+                self.tables.commit(number, self.changes(rows))

@@ -37,7 +37,9 @@ class RatingMatrix(StreamJob):
     """Adds the lines of arriving CSV rating files to the averaged matrix, and quarantines rejected lines."""
 
     TABLES = {
-        "matrix": TableSpec("user_id bigint, item_id bigint, n_ratings bigint, total double, last_ts bigint", ("user_id", "item_id")),
+        "matrix": TableSpec(
+            "user_id bigint, item_id bigint, n_ratings bigint, total double, last_ts bigint", ("user_id", "item_id")
+        ),
         QUARANTINE: TableSpec(QUARANTINE_SCHEMA),
     }
 
@@ -51,12 +53,16 @@ class RatingMatrix(StreamJob):
             self.tables.read("matrix", among=arrived.select("user_id", "item_id"))
             .unionByName(arrived)
             .groupBy("user_id", "item_id")
-            .agg(F.sum("n_ratings").alias("n_ratings"), F.sum("total").alias("total"), F.max("last_ts").alias("last_ts"))
+            .agg(
+                F.sum("n_ratings").alias("n_ratings"), F.sum("total").alias("total"), F.max("last_ts").alias("last_ts")
+            )
         )
         return {"matrix": cells, QUARANTINE: rejected}
 
     def result(self) -> DataFrame:
-        return self.tables.read("matrix").selectExpr("user_id", "item_id", "n_ratings", "total / n_ratings AS rating", "last_ts")
+        return self.tables.read("matrix").selectExpr(
+            "user_id", "item_id", "n_ratings", "total / n_ratings AS rating", "last_ts"
+        )
 
     def _settle(self, batch: DataFrame) -> DataFrame:
         """Lines are numbered by their order in the scan, so the batch is used as it comes."""

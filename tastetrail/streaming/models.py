@@ -20,7 +20,9 @@ from tastetrail.workspace import materialize
 class PredictionError(StreamJob):
     """Scores live ratings with the frozen model in ``model_dir`` and tracks its coverage and error per UTC day."""
 
-    TABLES = {"daily_error": TableSpec("day_start bigint, n_events bigint, n_scored bigint, sq_error double", ("day_start",))}
+    TABLES = {
+        "daily_error": TableSpec("day_start bigint, n_events bigint, n_scored bigint, sq_error double", ("day_start",))
+    }
 
     def __init__(self, spark: SparkSession, folder: str, model_dir: str):
         super().__init__(spark, folder)
@@ -31,7 +33,9 @@ class PredictionError(StreamJob):
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         dated = batch.withColumn("day_start", day_start(F.col("ts")))
-        measures = {"n_events": F.lit(1), "n_scored": F.isnotnull("prediction").cast("int"), "sq_error": squared_error()}
+        measures = {
+            "n_events": F.lit(1), "n_scored": F.isnotnull("prediction").cast("int"), "sq_error": squared_error()
+        }
         arrived = self._model.score(dated).withColumns(measures).select("day_start", *measures)
         days = arrived.unionByName(self.tables.read("daily_error", among=dated.select("day_start")))
         return {"daily_error": days.groupBy("day_start").agg(*(F.sum(name).alias(name) for name in measures))}
@@ -67,7 +71,7 @@ class OnlineFactors(StreamJob):
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         model, arrived = self.model(), materialize(rating_cells(batch))
         user_cells = materialize(self._cells_of("user_id", arrived))
-        solved = solve_factors(user_cells, "user", model.items, self._params).selectExpr("user_id", "features AS solved")
+        solved = solve_factors(user_cells, "user", model.items, self._params).withColumnRenamed("features", "solved")
         users = materialize(
             init_factors(user_cells, self._params)
             .join(solved, "user_id", "left")

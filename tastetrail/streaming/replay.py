@@ -51,7 +51,7 @@ def stream_rating_sessions(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_prediction_error(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = MEAN_START
 ) -> DataFrame:
-    """Score live ratings against the stored model of all ratings, to see from daily error and coverage when to retrain."""
+    """Score live ratings with the stored model, to see from daily error and coverage when to retrain."""
     folder = job_folder(spark, "daily-error", output_dir)
     save_model(serving_model(spark, data_dir, params), f"{folder}/model")
     return _replay_feed(spark, data_dir, folder, partial(PredictionError, model_dir=f"{folder}/model"))
@@ -60,8 +60,10 @@ def stream_prediction_error(
 def stream_online_factor_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = MEAN_START
 ) -> DataFrame:
-    """Keep the model of all ratings fresh by re-solving the users and movies that each batch of live ratings touches."""
-    folder, cells = job_folder(spark, "online-model", output_dir), materialize(rating_cells(read_ratings(spark, data_dir)))
+    """Keep the model fresh by re-solving the users and movies that each batch of live ratings touches."""
+    folder, cells = job_folder(spark, "online-model", output_dir), materialize(
+        rating_cells(read_ratings(spark, data_dir))
+    )
     OnlineFactors(spark, folder, params).seed(fit_als_wr(cells, params), cells)
     return components(_replay_feed(spark, data_dir, folder, partial(OnlineFactors, params=params)))
 
@@ -80,7 +82,9 @@ def stream_rating_files(spark: SparkSession, data_dir: str, output_dir: str | No
     return RatingMatrix(spark, folder).result()
 
 
-def _replay_feed(spark: SparkSession, data_dir: str, folder: str, job: Callable[[SparkSession, str], StreamJob]) -> DataFrame:
+def _replay_feed(
+    spark: SparkSession, data_dir: str, folder: str, job: Callable[[SparkSession, str], StreamJob]
+) -> DataFrame:
     inbox = f"{folder}/inbox"
     for delivery in feed_batches(read_table(spark, data_dir, "rating_feed"), DELIVERIES):
         delivery.write.mode("append").parquet(inbox)

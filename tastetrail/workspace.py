@@ -3,8 +3,10 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import Any
 
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 6
 
+_tables_in_scope: ContextVar[list[tuple[JavaObject, JavaObject]]] = ContextVar("tables_in_scope")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir`` and make the context use it.
@@ -56,9 +60,24 @@ def materialize_sized(rows: DataFrame, spark: SparkSession | None = None) -> Dat
     rows.write.parquet(folder)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
+    _tables_in_scope.get([]).append((file_system, path))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that :func:`materialize_sized` makes in this block at its end, for jobs that never exit."""
+    made: list[tuple[JavaObject, JavaObject]] = []
+    token = _tables_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for file_system, path in made:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent chains of Spark jobs side by side, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -99,12 +99,19 @@ class Model(namedtuple("Model", "users items")):
 
     def ranking(self, user, rated, k=10):
         """The user's best ``(item, score)`` pairs outside ``rated``."""
-        scores = [(item, float(self.users[user] @ vector)) for item, vector in self.items.items() if (user, item) not in rated]
+        scores = [
+            (item, float(self.users[user] @ vector)) for item, vector in self.items.items() if (user, item) not in rated
+        ]
         return sorted(scores, key=lambda pair: (-round(pair[1], 6), pair[0]))[:k]
 
     def components(self):
         sides = (("user", self.users), ("item", self.items))
-        return [(side, key, k, x) for side, vectors in sides for key, vector in vectors.items() for k, x in enumerate(vector)]
+        return [
+            (side, key, k, x)
+            for side, vectors in sides
+            for key, vector in vectors.items()
+            for k, x in enumerate(vector)
+        ]
 
 
 def iterate(cells, iterations=5, start=None):
@@ -135,7 +142,9 @@ class Split:
 
     @classmethod
     def exact(cls, rows):
-        return cls._first_seven_tenths([sorted(rows, key=lambda row: (digest(200, row.user, row.item, row.ts), row.rating))])
+        return cls._first_seven_tenths(
+            [sorted(rows, key=lambda row: (digest(200, row.user, row.item, row.ts), row.rating))]
+        )
 
     @classmethod
     def temporal(cls, rows):

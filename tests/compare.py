@@ -18,7 +18,7 @@ def assert_rows(frame, expected, tolerance=1e-8):
     actual = sorted(frame if isinstance(frame, list) else rows_of(frame), key=_sort_key)
     expected = sorted(expected, key=_sort_key)
     for found, wanted in zip(actual, expected):
-        assert len(found) == len(wanted) and all(_same(*pair, tolerance) for pair in zip(found, wanted)), (found, wanted)
+        assert all(_same(*pair, tolerance) for pair in zip(found, wanted, strict=True)), (found, wanted)
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 

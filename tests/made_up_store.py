@@ -48,7 +48,9 @@ def made_up_tables():
         "movies": _movies(rng, tasteful),
         "movie_tags": _tags(),
         "user_profiles": _profiles(rng, tasteful),
-        "profile_codes": [("age", 1, "young"), ("age", 25, "grown"), ("occupation", 1, "potter"), ("occupation", 7, "diver")],
+        "profile_codes": [
+            ("age", 1, "young"), ("age", 25, "grown"), ("occupation", 1, "potter"), ("occupation", 7, "diver")
+        ],
         "rating_lines": [(line_id, *rest) for line_id, _, *rest in _archive({"ratings": _csv_ratings(tasteful)})],
         "catalog_lines": _archive({"movies": CSV_MOVIES, "tags": CSV_TAGS, "links": CSV_LINKS}),
         "dat_lines": _archive({"ratings": _dat_ratings(tasteful), "movies": DAT_MOVIES, "users": DAT_USERS}),
@@ -74,29 +76,39 @@ def _circle_ratings(rng):
 
 def _odd_ratings(rng, tasteful):
     fans = [(user, HIT, rng.choice([4.5, 5.0]), 1_600_000_000 + n // 3) for user in (1, 2, 23, 500) for n in range(70)]
-    loners = [(user, 2000 + 10 * user + n, 3.0, 1_400_000_000 + n) for user in range(600, 610) for n in range(user % 3 + 1)]
+    loners = [
+        (user, 2000 + 10 * user + n, 3.0, 1_400_000_000 + n) for user in range(600, 610) for n in range(user % 3 + 1)
+    ]
     newcomers = [(user, 101, 2.5, 1_450_000_000) for user in range(700, 706)]
     off_scale = [(3, 101, rating, 5) for rating in (0.0, -1.0, 5.5, NAN, float("inf"), None)]
     incomplete = [(None, 101, 3.0, 5), (3, None, 3.0, 5), (3, 101, 3.0, None), (800, None, None, None), (None,) * 4]
     # The last time but one falls into the hour that daylight saving skips in New York.
-    odd_times = [(4, 900 + n, 3.25, ts) for n, ts in enumerate([0, -5, 1_650_122_453_000, 1_710_037_800, 253_402_300_799])]
+    odd_times = [
+        (4, 900 + n, 3.25, ts) for n, ts in enumerate([0, -5, 1_650_122_453_000, 1_710_037_800, 253_402_300_799])
+    ]
     rated_again = [(user, item, 1.0, ts + rng.choice([0, 9])) for user, item, _, ts in rng.sample(tasteful, 15)]
     copies = rng.sample(tasteful, 15) + off_scale + incomplete
-    return fans + loners + newcomers + off_scale + incomplete + odd_times + rated_again + copies + [(-3, -8, 0.5, 1), (0, 0, 5.0, 1)]
+    return fans + loners + newcomers + off_scale + incomplete + odd_times + rated_again + copies + [
+        (-3, -8, 0.5, 1), (0, 0, 5.0, 1)
+    ]
 
 
 def _feed(rng, tasteful):
     changes = []
     for _ in range(150):
         user, item, _, _ = rng.choice(tasteful[:300])
-        user, item = rng.choice([user, user, user, 900 + user % 3]), rng.choice([item, item, item + 1, HIT, 9000 + item % 2])
+        user, item = rng.choice([user, user, user, 900 + user % 3]), rng.choice(
+            [item, item, item + 1, HIT, 9000 + item % 2]
+        )
         deleted = rng.random() < 0.15
         ts = FEED_START + rng.randrange(4) * 86_400 + rng.randrange(6) * 900
         changes.append((user, item, None if deleted else rng.randrange(1, 11) / 2, ts, deleted))
     for (user, item, _, ts), shift in zip(tasteful[400:], (-1, 0, 1, -1, 0, 1)):
         changes.append((user, item, 0.5, ts + shift, len(changes) % 2 == 0))
     sitting = [(950, 9500, 3.0, FEED_START + second, False) for second in (0, 3600, 1800, 5401, 5401)]
-    defects = [(None, 1, 3.0, 9), (1, None, 3.0, 9), (1, 101, None, 9), (1, 101, 3.0, None), (1, 101, 7.0, 9), (1, 101, NAN, 9)]
+    defects = [
+        (None, 1, 3.0, 9), (1, None, 3.0, 9), (1, 101, None, 9), (1, 101, 3.0, None), (1, 101, 7.0, 9), (1, 101, NAN, 9)
+    ]
     changes += [*sitting, *((*row, False) for row in defects), (1, None, None, 9, True), (951, 101, 2.0, -7, False)]
     ids = rng.sample(range(-5, 1000), len(changes))
     rows = [feed_row(event, *change, FEED_START + rng.randrange(10**6) + 0.75) for event, change in zip(ids, changes)]
@@ -104,7 +116,9 @@ def _feed(rng, tasteful):
 
 
 def _movies(rng, tasteful):
-    genres = ["Comedy|Drama", "Drama", " Drama | War|Drama|", "", None, "(no genres listed)", "war|(no genres listed)", "| |"]
+    genres = [
+        "Comedy|Drama", "Drama", " Drama | War|Drama|", "", None, "(no genres listed)", "war|(no genres listed)", "| |"
+    ]
     titles = ["Émber, The (1999)", "  éMBER,  the (1999) ", "Ember, The (1999)", None, "", "  ", "\tOpen (2001-)"]
     items = sorted({item for _, item, _, _ in tasteful})[3:] + [HIT, 9998, 9999]
     return [(item, rng.choice([*titles, *[f"Film {item} (2005)"] * 20]), rng.choice(genres)) for item in items]
@@ -112,12 +126,16 @@ def _movies(rng, tasteful):
 
 def _tags():
     texts = ["Slow  Burn", " slow burn", "ÖDD", "ödd", "odd", "z", "\U0001f3ac", "～", "\ttab", "a, b", "", "   ", None]
-    return [(user, item, text, None if user else 5) for n, text in enumerate(texts) for user in range(n % 3 + 1) for item in (101, 9998)] * 2
+    given = [(user, text) for n, text in enumerate(texts) for user in range(n % 3 + 1)]
+    return [(user, item, text, None if user else 5) for user, text in given for item in (101, 9998)] * 2
 
 
 def _profiles(rng, tasteful):
     users = sorted({user for user, _, _, _ in tasteful})[4:]
-    return [(user, rng.choice(["M", "F", " f ", "m", "?", None]), rng.choice([1, 25, 7, None]), 1, "01234") for user in users]
+    return [
+        (user, rng.choice(["M", "F", " f ", "m", "?", None]), rng.choice([1, 25, 7, None]), 1, "01234")
+        for user in users
+    ]
 
 
 def _archive(lines_by_kind):
@@ -132,16 +150,31 @@ def _archive(lines_by_kind):
 def _csv_ratings(tasteful):
     header = "userId,movieId,rating,timestamp"
     good = [",".join(map(str, row)) for row in tasteful]
-    unusual = [" 01 , 0101 , 04.50 , 07 ", "1,102,5,8,web,", "1,103,0.5,999999999999999999", '1,104,3.25,9,"x', *good[:9]]
+    unusual = [
+        " 01 , 0101 , 04.50 , 07 ", "1,102,5,8,web,", "1,103,0.5,999999999999999999", '1,104,3.25,9,"x', *good[:9]
+    ]
     short = ["", " ", "1,2,3.0", "1;2;3.0;4"]
-    malformed = ["1,2,,4", "1,2,NaN,4", "1,2,-1,4", "1,2,3.,4", "1,2,.5,4", "1,2,1e0,4", '"1",2,3,4', "+1,2,3,4", "1,2,3,4\t"]
+    malformed = [
+        "1,2,,4", "1,2,NaN,4", "1,2,-1,4", "1,2,3.,4", "1,2,.5,4", "1,2,1e0,4", '"1",2,3,4', "+1,2,3,4", "1,2,3,4\t"
+    ]
     malformed += ["1,2,3,4\r", "1,2,3,4\n", "١,2,3,4", f"{'1' * 19},2,3,4", f"{header} ", "x,2,9,4"]
-    return [header] * 3 + good + unusual + [header] + short + malformed + ["1,2,0.49,4", "1,2,5.01,4", f"1,2,{'9' * 400},4"]
+    return [header] * 3 + good + unusual + [header] + short + malformed + [
+        "1,2,0.49,4", "1,2,5.01,4", f"1,2,{'9' * 400},4"
+    ]
 
 
 def _dat_ratings(tasteful):
     good = [f"{user}::{item}::{int(rating + 0.5)}::{ts}" for user, item, rating, ts in tasteful]
-    odd = [" 1 :: 0101 :: 05 :: 7 ::x", "", "1::2::3", "1::2::3.0::4", "1::2::0::4", "1::2::6::4", "1:::2::3::4", "1::2::3::4:"]
+    odd = [
+        " 1 :: 0101 :: 05 :: 7 ::x",
+        "",
+        "1::2::3",
+        "1::2::3.0::4",
+        "1::2::0::4",
+        "1::2::6::4",
+        "1:::2::3::4",
+        "1::2::3::4:",
+    ]
     return good + good[:5] + odd
 
 
@@ -176,7 +209,18 @@ CSV_TAGS = [
     "1,2,a,b,3",
     "x,2,tag,3",
 ]
-CSV_LINKS = ["movieId,imdbId,tmdbId", "1,0000123,0456", '2,"007",""', "3,1,", "4,,5", "5,tt1,5", "6,1,x", "7,1, ", "8,1", "9,1,2,3"]
+CSV_LINKS = [
+    "movieId,imdbId,tmdbId",
+    "1,0000123,0456",
+    '2,"007",""',
+    "3,1,",
+    "4,,5",
+    "5,tt1,5",
+    "6,1,x",
+    "7,1, ",
+    "8,1",
+    "9,1,2,3",
+]
 DAT_MOVIES = [
     '1::Road: Part "Two, The (1995)::Action|Action',
     "2:::Colon (1990) ::",
@@ -187,4 +231,12 @@ DAT_MOVIES = [
     "7::Short",
     "",
 ]
-DAT_USERS = ["1::F::25::7::01234", " 2 :: m :: 01 :: 25 :: ", "3::?::x::99999999999::1-2", "4::::::::", "x::F::1::1::1", "5::F::1::1", "6::F::1::1::1::1"]
+DAT_USERS = [
+    "1::F::25::7::01234",
+    " 2 :: m :: 01 :: 25 :: ",
+    "3::?::x::99999999999::1-2",
+    "4::::::::",
+    "x::F::1::1::1",
+    "5::F::1::1",
+    "6::F::1::1::1::1",
+]

@@ -33,8 +33,11 @@ def test_candidate_counts(spark, store, truth):
 
 def test_genre_audience(spark, store):
     counts = "SELECT genre, count(*), count(DISTINCT user_id), count(DISTINCT item_id)"
-    exact = run_sql(f"WITH {USABLE}, {ITEM_GENRES} {counts} FROM usable JOIN item_genres USING (item_id) GROUP BY 1", store)[0]
-    for found, wanted in zip(sorted(rows_of(profiling.approx_genre_audience(spark, store))), sorted(exact), strict=True):
+    statement = f"WITH {USABLE}, {ITEM_GENRES} {counts} FROM usable JOIN item_genres USING (item_id) GROUP BY 1"
+    exact, _ = run_sql(statement, store)
+    for found, wanted in zip(
+        sorted(rows_of(profiling.approx_genre_audience(spark, store))), sorted(exact), strict=True
+    ):
         assert found[:2] == wanted[:2] and found[2:] == pytest.approx(wanted[2:], rel=0.05)
 
 
@@ -49,7 +52,8 @@ def test_activity_quantiles(spark, store, truth):
     expected = [(name, pct, len(values)) for name, values in measures.items() for pct in (10, 25, 50, 75, 90, 99)]
     assert_rows([row[:3] for row in found], expected)
     for name, pct, n, estimate in found:
-        first, last, slack = bisect_left(measures[name], estimate) + 1, bisect_right(measures[name], estimate), 0.001 * n + 1
+        first, last = bisect_left(measures[name], estimate) + 1, bisect_right(measures[name], estimate)
+        slack = 0.001 * n + 1
         assert first <= last and first - slack <= n * pct / 100 <= last + slack
 
 
@@ -90,7 +94,9 @@ def test_taste_clusters_are_tight(spark, store, truth):
         for user, vector in vectors.items()
     ]
     assert_rows(found, expected)
-    nearest = {user: min(np.linalg.norm(vector - centre) for centre in centres.values()) for user, vector in vectors.items()}
+    nearest = {
+        user: min(np.linalg.norm(vector - centre) for centre in centres.values()) for user, vector in vectors.items()
+    }
     assert mean(row.distance <= nearest[row.user_id] + 1e-8 for row in found) >= 0.95
     assert mean(row.distance**2 for row in found) < 0.85 * np.var(list(vectors.values()), axis=0).sum()
 
@@ -100,7 +106,9 @@ def test_shared_models_are_few_and_about_as_good_as_private_ones(spark, store, t
     (report,) = comparisons.approx_neighborhood_experiment(spark, store, str(tmp_path)).collect()
     assert (report.n_targets, report.n_cells) == (len(split.targets), len(split.privately_scored))
     assert report.n_models < report.n_targets / 2
-    assert (report.pooled_rmse, report.macro_rmse) == pytest.approx(pooled_and_macro(split.contest["neighborhood"]), rel=0.1)
+    assert (report.pooled_rmse, report.macro_rmse) == pytest.approx(
+        pooled_and_macro(split.contest["neighborhood"]), rel=0.1
+    )
     sharing = current_version(spark, str(tmp_path)).table("user_rmse").select("user_id", "representative_id")
     cohorts = [[set(split.neighbors[user]) for user in pair] for pair in sharing.collect()]
     assert mean(len(own & shared) / len(own | shared) for own, shared in cohorts) > 0.75

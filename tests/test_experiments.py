@@ -23,7 +23,9 @@ def known_globally(split):
 
 
 def known_privately(split):
-    items = {user: {item for other in others for item in split.sequences[other]} for user, others in split.neighbors.items()}
+    items = {
+        user: {item for other in others for item in split.sequences[other]} for user, others in split.neighbors.items()
+    }
     return [row for row in split.test if row.item in items.get(row.user, ())]
 
 
@@ -52,7 +54,9 @@ def test_neighborhood_experiment(spark, store, tmp_path):
     baselines = grouped(zip((row.user for row in known), baseline_errors(split, known)))
     n_targets, n_test = len(split.targets), sum(row.user in split.sequences for row in split.test)
     (row,) = experiments.neighborhood_als_experiment(spark, store, str(tmp_path)).collect()
-    assert_rows([row[:6]], [(12, n_targets, n_targets - len(baselines), n_test, len(known), mean(map(rms, baselines.values())))])
+    assert_rows(
+        [row[:6]], [(12, n_targets, n_targets - len(baselines), n_test, len(known), mean(map(rms, baselines.values())))]
+    )
     assert row.rmse == pytest.approx(row.rmse_nonempty * len(baselines) / n_targets)
     assert row.rmse_nonempty < 0.9 * row.baseline_rmse
     written = current_version(spark, str(tmp_path)).table("target_rmse")
@@ -74,7 +78,8 @@ def test_both_experiments_on_whole_stars(spark, store):
     known = {"global": known_globally(split), "neighborhood": known_privately(split)}
     found = experiments.dat_release_experiments(spark, store).collect()
     expected = [
-        (model, len(rows), len({row.user for row in rows}), rms(baseline_errors(split, rows))) for model, rows in known.items()
+        (model, len(rows), len({row.user for row in rows}), rms(baseline_errors(split, rows)))
+        for model, rows in known.items()
     ]
     assert_rows([row[:4] for row in found], expected)
     assert all(row.pooled_rmse < 0.9 * row.baseline_rmse for row in found)

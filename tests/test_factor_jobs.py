@@ -14,7 +14,9 @@ from tests.compare import assert_rows, run_sql
 
 
 def scored_errors(split):
-    return grouped((user, rating - prediction) for user, _, rating, prediction in split.scored if prediction is not None)
+    return grouped(
+        (user, rating - prediction) for user, _, rating, prediction in split.scored if prediction is not None
+    )
 
 
 def zero_filled_rmse(model, cells):
@@ -62,7 +64,10 @@ def test_training_stops_at_convergence_or_at_the_limit(spark, store, truth, tmp_
         previous = objective
     known = {pair: rating for pair, rating in truth.hashed.test_cells.items() if model.predict(*pair) is not None}
     result = factors.als_wr_until_converged(spark, store, str(tmp_path), replace(MEAN_START, iterations=limit))
-    assert_rows(result, [(iteration, bool(converged), objective, zero_filled_rmse(model, cells), zero_filled_rmse(model, known))])
+    assert_rows(
+        result,
+        [(iteration, bool(converged), objective, zero_filled_rmse(model, cells), zero_filled_rmse(model, known))],
+    )
     assert load_model(spark, str(tmp_path)).params.iterations == iteration
 
 
@@ -81,7 +86,8 @@ def test_rmse_conventions(spark, store, truth):
 def test_user_rmse(spark, store, truth):
     found = scored_errors(truth.hashed)
     expected = [
-        (user, len(cells), len(found.get(user, [])), rms(found.get(user, []))) for user, cells in truth.hashed.requests.items()
+        (user, len(cells), len(found.get(user, [])), rms(found.get(user, [])))
+        for user, cells in truth.hashed.requests.items()
     ]
     assert_rows(errors.user_rmse(spark, store), expected)
 
@@ -99,7 +105,9 @@ def test_error_by_genre(spark, store, truth):
     for genre, cells in grouped((genre, row[2:]) for row in truth.hashed.scored for genre in genres[row[1]]).items():
         known = [(rating, prediction) for rating, prediction in cells if prediction is not None]
         means = mean(rating for rating, _ in known), mean(prediction for _, prediction in known)
-        expected.append((genre, len(cells), len(known), rms(rating - prediction for rating, prediction in known), *means))
+        expected.append(
+            (genre, len(cells), len(known), rms(rating - prediction for rating, prediction in known), *means)
+        )
     assert_rows(errors.error_by_genre(spark, store), expected)
 
 
@@ -109,7 +117,9 @@ def test_error_by_demographics(spark, store, truth):
         user: ({"M": "M", "F": "F"}.get((gender or "").strip(" ").upper(), "unknown"), bands.get(age, "unknown"))
         for user, gender, age in run_sql("SELECT user_id, gender, age_code FROM user_profiles", store)[0]
     }
-    members = grouped((groups.get(user, ("unknown",) * 2), (user, found)) for user, found in scored_errors(truth.hashed).items())
+    members = grouped(
+        (groups.get(user, ("unknown",) * 2), (user, found)) for user, found in scored_errors(truth.hashed).items()
+    )
     expected = [
         (*group, len(users), sum(len(found) for _, found in users), *pooled_and_macro(dict(users)))
         for group, users in members.items()
@@ -121,7 +131,9 @@ def test_ndcg(spark, store, truth):
     def gain(ratings):
         return sum(rating / math.log2(place + 1) for place, rating in enumerate(ratings[:10], 1))
 
-    known = sorted((row for row in truth.hashed.scored if row[3] is not None), key=lambda row: (-round(row[3], 6), row[1]))
+    known = sorted(
+        (row for row in truth.hashed.scored if row[3] is not None), key=lambda row: (-round(row[3], 6), row[1])
+    )
     expected = [
         (user, len(ratings), gain(ratings) / gain(sorted(ratings, reverse=True)))
         for user, ratings in grouped((user, rating) for user, _, rating, _ in known).items()
@@ -132,7 +144,9 @@ def test_ndcg(spark, store, truth):
 
 def test_top_recommendations(spark, store, truth):
     model, cells = truth.whole.model, truth.whole.cells
-    expected = [(user, place, *pick) for user in model.users for place, pick in enumerate(model.ranking(user, cells), 1)]
+    expected = [
+        (user, place, *pick) for user in model.users for place, pick in enumerate(model.ranking(user, cells), 1)
+    ]
     assert_rows(recommendations.top_recommendations(spark, store), expected)
 
 

@@ -40,7 +40,9 @@ def test_one_iteration_at_rank_one_by_hand(spark):
     train = spark.createDataFrame([(1, 10, 4.0), (1, 20, 2.0), (2, 10, 5.0)], TRIPLES)
     test = spark.createDataFrame([(2, 20, 3.0), (2, 30, 4.0)], TRIPLES)
     model = fit_als_wr(rating_cells(train), AlsParams(rank=1, iterations=1))
-    expected = [("item", 10, 0, 37 / 34.2), ("item", 20, 0, 6 / 9.1), ("user", 1, 0, 3.127766), ("user", 2, 0, 4.257842)]
+    expected = [
+        ("item", 10, 0, 37 / 34.2), ("item", 20, 0, 6 / 9.1), ("user", 1, 0, 3.127766), ("user", 2, 0, 4.257842)
+    ]
     assert_rows(components(model.vectors()), expected, tolerance=1e-6)
     assert_rows(pooled_rmse(model.score(test, "zero")), [(2, 2, 2.831705)], tolerance=1e-6)
     assert_rows(pooled_rmse(model.score(test, "drop")), [(1, 1, 0.192632)], tolerance=1e-6)
@@ -49,7 +51,9 @@ def test_one_iteration_at_rank_one_by_hand(spark):
 def test_error_conventions_by_hand(spark):
     rows = [(1, 4.0, 3.0), (1, 2.0, 3.0), (2, 5.0, 2.0), (3, 4.0, None)]
     scored = spark.createDataFrame(rows, "user_id long, rating double, prediction double")
-    expected = [("drop", 3, 2, 1.914854, 2.0), ("drop_empty_zero", 3, 3, 1.914854, 4 / 3), ("zero", 4, 3, 2.598076, 8 / 3)]
+    expected = [
+        ("drop", 3, 2, 1.914854, 2.0), ("drop_empty_zero", 3, 3, 1.914854, 4 / 3), ("zero", 4, 3, 2.598076, 8 / 3)
+    ]
     assert_rows(error_conventions(scored), expected, tolerance=1e-6)
 
 
@@ -61,7 +65,9 @@ def test_spreading_hot_ids_changes_nothing(cells, params):
 
 
 def test_a_movie_that_everybody_rated_fills_no_block(spark):
-    cells = spark.range(9000).selectExpr("id div 3 AS user_id", "if(id % 3 = 0, -1, id % 500) AS item_id", "3D AS rating")
+    cells = spark.range(9000).selectExpr(
+        "id div 3 AS user_id", "if(id % 3 = 0, -1, id % 500) AS item_id", "3D AS rating"
+    )
     blocked = BlockedCells(cells, MEAN_START, block_cells=400)
     assert blocked.spread_sides == {"item"}
     assert max(row["count"] for row in blocked.placed.groupBy("item_block").count().collect()) < 800

@@ -68,7 +68,9 @@ def test_long_files_are_restored_in_pieces(spark, made_up_store, tmp_path):
 def test_exported_files_hold_the_lines_in_order_and_feed_an_experiment(spark, configure, made_up_store, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     for _ in range(2):
-        lines = [row.line for row in export_ratings_csv(spark, made_up_store, str(tmp_path)).orderBy("line_no").collect()]
+        lines = [
+            row.line for row in export_ratings_csv(spark, made_up_store, str(tmp_path)).orderBy("line_no").collect()
+        ]
     folder = Path(current_version(spark, str(tmp_path)).path, "ratings")
     files = [path.read_text("utf-8").splitlines() for path in sorted(folder.glob("*.csv"))]
     assert len(files) > 1 and all(file[0] == HEADER for file in files)
@@ -79,7 +81,9 @@ def test_exported_files_hold_the_lines_in_order_and_feed_an_experiment(spark, co
     report = current_version(spark, f"{tmp_path}/run").table("report")
     settings = report.select("n_train", "model_rank", "iterations", "reg", "seed", "min_similarity", "variant")
     # The store's one negative time is exported as it is, but the file format has no signs.
-    assert_rows(current_version(spark, f"{tmp_path}/run/input").table("quarantine").select("line"), [("4,901,3.25,-5",)])
+    assert_rows(
+        current_version(spark, f"{tmp_path}/run/input").table("quarantine").select("line"), [("4,901,3.25,-5",)]
+    )
     assert_rows(settings, [((7 * (len(lines) - 1) + 5) // 10, 3, 2, 0.2, 1, 0.1, "single_pass")])
 
 

@@ -24,7 +24,10 @@ def components_of(users, adjacent):
 
 def test_neighbor_graph_components(spark, store, truth):
     found = components_of(truth.hashed.neighbors.keys(), truth.hashed.neighbors)
-    assert_rows(neighbors.neighbor_graph_components(spark, store), [(user, group[0], len(group)) for user, group in found.items()])
+    assert_rows(
+        neighbors.neighbor_graph_components(spark, store),
+        [(user, group[0], len(group)) for user, group in found.items()],
+    )
 
 
 def test_communities_are_connected_and_modular(spark, store, truth):
@@ -44,14 +47,19 @@ def test_communities_are_connected_and_modular(spark, store, truth):
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):
-    pairs = spark.createDataFrame([*pairwise(range(300)), *((n, 400) for n in range(300, 400))], "user_a long, user_b long")
+    pairs = spark.createDataFrame(
+        [*pairwise(range(300)), *((n, 400) for n in range(300, 400))], "user_a long, user_b long"
+    )
     labelled = connected_components(pairs, spark.range(403).toDF("user_id"))
-    expected = [(n, 0, 300) for n in range(300)] + [(n, 300, 101) for n in range(300, 401)] + [(401, 401, 1), (402, 402, 1)]
+    chain, star = [(n, 0, 300) for n in range(300)], [(n, 300, 101) for n in range(300, 401)]
+    expected = [*chain, *star, (401, 401, 1), (402, 402, 1)]
     assert_rows(name_groups(labelled, "component"), expected)
 
 
 def test_weakly_linked_cliques_become_communities(spark):
     cliques = [(a, b, 1.0) for start in range(0, 24, 6) for a, b in combinations(range(start, start + 6), 2)]
-    pairs = spark.createDataFrame(cliques + [(5, 6, 0.5), (11, 12, 0.5), (17, 18, 0.5)], "user_a long, user_b long, w double")
+    pairs = spark.createDataFrame(
+        cliques + [(5, 6, 0.5), (11, 12, 0.5), (17, 18, 0.5)], "user_a long, user_b long, w double"
+    )
     labelled = modularity_communities(pairs, spark.range(25).toDF("user_id"), "w")
     assert_rows(name_groups(labelled, "community"), [(n, n - n % 6, 6) for n in range(24)] + [(24, 24, 1)])

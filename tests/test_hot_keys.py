@@ -69,11 +69,15 @@ def test_predecessors_cross_the_ends_of_runs(spark, run_rows):
 def ratings():
     """Half of all rows are copies of one rating."""
     rng = random.Random(5)
-    rows = [Rating(rng.randrange(20), rng.randrange(9), rng.randrange(1, 6) * 1.0, rng.randrange(9)) for _ in range(501)]
+    rows = [
+        Rating(rng.randrange(20), rng.randrange(9), rng.randrange(1, 6) * 1.0, rng.randrange(9)) for _ in range(501)
+    ]
     return rng.sample(rows + [Rating(3, 3, 3.0, 7)] * 500, 1001)
 
 
-@pytest.mark.parametrize("split, expected", [(splits.exact_split, Split.exact), (splits.temporal_split, Split.temporal)])
+@pytest.mark.parametrize(
+    "split, expected", [(splits.exact_split, Split.exact), (splits.temporal_split, Split.temporal)]
+)
 def test_splits_divide_copies(spark, ratings, split, expected):
     train, test = splits.sides(split(spark.createDataFrame(ratings, SCHEMAS["ratings"]).repartition(7)))
     assert_rows(train, expected(ratings).train)

@@ -22,7 +22,9 @@ def test_job_matches_its_sql(spark, store, name):
     assert_matches_sql(STATED[name](spark, store), statement_of(STATED[name]), store)
 
 
-@pytest.mark.parametrize("name", ["ingest_ratings_csv", "exact_split", "sequence_similarity_join", "cohort_matrix_shapes"])
+@pytest.mark.parametrize(
+    "name", ["ingest_ratings_csv", "exact_split", "sequence_similarity_join", "cohort_matrix_shapes"]
+)
 def test_main_steps_match_their_sql_on_the_sample_tables(spark, data_root, name):
     store = str(data_root / "sf0.01")
     assert_matches_sql(STATED[name](spark, store), statement_of(STATED[name]), store)

@@ -17,7 +17,8 @@ SEQUENCES = st.sampled_from([0, 1, 2, 7, 63, 64, 65, 129]).flatmap(lambda n: st.
 
 
 def distances(pairs, variant):
-    sequences, left = pa.array([items for pair in pairs for items in pair], pa.list_(pa.int64())), 2 * np.arange(len(pairs))
+    sequences = pa.array([items for pair in pairs for items in pair], pa.list_(pa.int64()))
+    left = 2 * np.arange(len(pairs))
     return edit_distance.distances_between(sequences, left, left + 1, variant).tolist()
 
 
@@ -71,7 +72,9 @@ def test_ridge_rows_weigh_cells_like_repeated_observations(rank):
     vectors, sq_error, penalty = solve_summaries(rows.summaries(fixed, 0.3))
     assert rows.solve(fixed, 0.3) == pytest.approx(expected) and vectors == pytest.approx(expected)
     assert sq_error.sum() == pytest.approx(sum((r - expected[row] @ fixed[p]) ** 2 for row, p, r in observations))
-    assert penalty.sum() == pytest.approx(sum(0.3 * sum(expected[row] ** 2 + fixed[p] ** 2) for row, p, _ in observations))
+    assert penalty.sum() == pytest.approx(
+        sum(0.3 * sum(expected[row] ** 2 + fixed[p] ** 2) for row, p, _ in observations)
+    )
 
 
 def test_locate_finds_keys_of_several_columns():

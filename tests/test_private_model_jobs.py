@@ -13,7 +13,9 @@ def contest_row(split, model):
 
 
 def gains(split):
-    return {user: rms(errors) - rms(split.contest["neighborhood"][user]) for user, errors in split.contest["global"].items()}
+    return {
+        user: rms(errors) - rms(split.contest["neighborhood"][user]) for user, errors in split.contest["global"].items()
+    }
 
 
 def user_results(split):
@@ -26,14 +28,21 @@ def user_results(split):
 
 
 def test_predictions(spark, store, truth):
-    expected = [(*cell, prediction is not None, prediction or 0.0) for *cell, prediction in truth.hashed.privately_scored]
+    expected = [
+        (*cell, prediction is not None, prediction or 0.0) for *cell, prediction in truth.hashed.privately_scored
+    ]
     assert_rows(private_models.cohort_predictions(spark, store), expected)
 
 
 def test_learning_curves(spark, store, truth):
     traced = Split.exact(truth.ratings).privately_traced
-    errors = grouped(((user, iteration), rating - (prediction or 0)) for iteration, user, _, rating, prediction in traced)
-    assert_rows(private_models.cohort_learning_curves(spark, store), [(*key, len(found), rms(found)) for key, found in errors.items()])
+    errors = grouped(
+        ((user, iteration), rating - (prediction or 0)) for iteration, user, _, rating, prediction in traced
+    )
+    assert_rows(
+        private_models.cohort_learning_curves(spark, store),
+        [(*key, len(found), rms(found)) for key, found in errors.items()],
+    )
 
 
 def test_each_users_error(spark, store, truth):
@@ -77,7 +86,9 @@ def test_global_against_private_models(spark, store, truth):
 
 def test_temporal_holdout(spark, store, truth):
     split = Split.temporal(truth.ratings)
-    assert_rows(comparisons.temporal_holdout_experiment(spark, store), [contest_row(split, model) for model in split.contest])
+    assert_rows(
+        comparisons.temporal_holdout_experiment(spark, store), [contest_row(split, model) for model in split.contest]
+    )
 
 
 def test_gain_by_activity(spark, store, truth):
@@ -101,9 +112,15 @@ def test_nearest_cohorts(spark, store, truth):
     for k in (5, 20):
         found = []
         for user in split.targets:
-            others = sorted((Fraction(*split.edges[user, other]), other) for other in split.neighbors[user] if other != user)
+            others = sorted(
+                (Fraction(*split.edges[user, other]), other) for other in split.neighbors[user] if other != user
+            )
             model = fit(split.cohort_cells([user, *(other for _, other in others[:k])]))
-            found += [(user, rating - model.predict(user, item)) for item, rating in split.requests[user] if item in model.items]
+            found += [
+                (user, rating - model.predict(user, item))
+                for item, rating in split.requests[user]
+                if item in model.items
+            ]
         n_cells = sum(len(split.requests[user]) for user in split.targets)
         expected.append((k, n_cells, len(found), *pooled_and_macro(grouped(found))))
     assert_rows(comparisons.nearest_cohort_experiment(spark, store), expected)

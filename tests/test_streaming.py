@@ -65,7 +65,9 @@ def test_each_arriving_file_counts_once_despite_stops(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for ts, once_committed in ((9, False), (8, True)):
-        (inbox / f"{ts}.csv").write_text(f"userId,movieId,rating,timestamp\n1,2,{ts - 5},{ts}\nbroken\n1,2,{ts - 5},{ts}\n")
+        (inbox / f"{ts}.csv").write_text(
+            f"userId,movieId,rating,timestamp\n1,2,{ts - 5},{ts}\nbroken\n1,2,{ts - 5},{ts}\n"
+        )
         with stopping(once_committed=once_committed), pytest.raises(StreamingQueryException, match="Stopped"):
             RatingMatrix(spark, str(tmp_path)).catch_up(TextFiles(str(inbox)).scan(spark.readStream))
         job = RatingMatrix(spark, str(tmp_path))
@@ -75,7 +77,9 @@ def test_each_arriving_file_counts_once_despite_stops(spark, tmp_path):
 
 
 def test_daily_prediction_error(spark, store, truth):
-    scored = ((row.ts // 86_400 * 86_400, (row.rating, truth.whole.model.predict(row.user, row.item))) for row in truth.events)
+    scored = (
+        (row.ts // 86_400 * 86_400, (row.rating, truth.whole.model.predict(row.user, row.item))) for row in truth.events
+    )
     expected = []
     for day, events in grouped(scored).items():
         errors = [rating - prediction for rating, prediction in events if prediction is not None]
@@ -97,5 +101,7 @@ def test_online_updates_solve_what_each_batch_touches(spark, store, truth):
     fresh, stale = Model(users, items), truth.whole.model
     assert_rows(replay.stream_online_factor_updates(spark, store), fresh.components())
     scorable = [row for row in truth.events if stale.predict(row.user, row.item) is not None]
-    fresh_error, stale_error = (rms(row.rating - model.predict(*row[:2]) for row in scorable) for model in (fresh, stale))
+    fresh_error, stale_error = (
+        rms(row.rating - model.predict(*row[:2]) for row in scorable) for model in (fresh, stale)
+    )
     assert fresh_error < stale_error

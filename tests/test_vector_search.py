@@ -34,7 +34,11 @@ def search(spark, vectors):
 
     def run(rated, **options):
         cells = materialize(spark.createDataFrame(sorted(rated), "user_id long, item_id long"))
-        exact = [(user, place, *pick) for user in vectors.users for place, pick in enumerate(vectors.ranking(user, rated, K), 1)]
+        exact = [
+            (user, place, *pick)
+            for user in vectors.users
+            for place, pick in enumerate(vectors.ranking(user, rated, K), 1)
+        ]
         return rows_of(vector_search.top_unrated(model, cells, K, first_tier=16, **options)), exact
 
     return run
@@ -57,7 +61,9 @@ def test_approximate_search_reaches_the_recall_it_is_asked_for(search):
 def test_similar_items_fill_every_list_mostly_with_the_nearest(spark, vectors, cluster_items):
     units = np.array([vector / (np.linalg.norm(vector) or 1) for vector in vectors.items.values()])
     cosines = units @ units.T - 3 * np.eye(len(units))
-    found = rows_of(vector_search.similar_items(vector_table(spark, "item_id", vectors.items), RANK, K, 1, cluster_items))
+    found = rows_of(
+        vector_search.similar_items(vector_table(spark, "item_id", vectors.items), RANK, K, 1, cluster_items)
+    )
     assert_rows(found, [(item, other, float(cosines[item, other])) for item, other in {row[:2] for row in found}])
     assert [len(others) for others in grouped(row[:2] for row in found).values()] == [K] * len(units)
     assert mean(cosine >= np.sort(cosines[item])[-K] - 1e-6 for item, _, cosine in found) > 0.95
