@@ -34,6 +34,16 @@ def cohort_ratings(members: DataFrame, train: DataFrame) -> DataFrame:
     return fan_out(members, train, "user_id")
 
 
+def cohort_matrices(members: DataFrame, aligned: DataFrame) -> DataFrame:
+    """Every target's private matrix as aligned cells: its cohort's train cells and its own test cells.
+
+    No job needs these spelled out, but they show what a private model sees.
+    """
+    own = F.expr("int(user_id = target_id)")
+    hidden = {column: F.col(column) * own for column in ("test_rating", "test_mask")}
+    return cohort_ratings(members, aligned).withColumns(hidden).where("train_mask + test_mask > 0")
+
+
 def target_holdout(holdout: Holdout) -> DataFrame:
     """The test rows of users who also have train rows. Only they can be judged by a private model."""
     return lookup(holdout.test, holdout.train.select("user_id").distinct(), "user_id", "left_semi")

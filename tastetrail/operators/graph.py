@@ -10,7 +10,7 @@ from tastetrail.operators.skew import lookup
 from tastetrail.workspace import materialize, materialize_sized
 
 # Moving stops once all pending moves together promise less modularity than this.
-MIN_MODULARITY_GAIN = 0.002
+MIN_MODULARITY_GAIN = 0.005
 MAX_SWEEPS, MAX_LEVELS = 20, 10
 
 
@@ -22,10 +22,7 @@ def connected_components(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """
     links, merges = _links(pairs), []
     for level in itertools.count():
-        around = links.selectExpr("node", "explode(array(node, other)) AS label")
-        merged = materialize_sized(
-            around.groupBy("node").agg(F.expr(f"min_by(label, xxhash64({level}, label)) AS label"))
-        )
+        merged = materialize_sized(_least_around(links, level))
         merges.append(merged)
         links = materialize_sized(_contract(links, merged).where("node != other").distinct())
         if links.isEmpty():
@@ -36,14 +33,19 @@ def connected_components(pairs: DataFrame, users: DataFrame) -> DataFrame:
 def modularity_communities(pairs: DataFrame, users: DataFrame, weight: str) -> DataFrame:
     """Add ``label`` to the distinct ``users``: a partition of high modularity into connected communities.
 
-    As in the Louvain method (Blondel et al. 2008), nodes move to the adjacent community that raises modularity
-    most, and the communities are then the nodes of the next level. A community that falls apart is split.
+    Users first gather along their stronger links. Then, as in the Louvain method (Blondel et al. 2008), nodes
+    move to the adjacent community that raises modularity most, and the communities become the nodes of the
+    next level. A community that has fallen apart is split at the end.
     """
     links, merges = _links(pairs, f"{weight} AS weight"), []
     total_weight = links.agg(F.sum("weight")).first()[0]
-    while total_weight and len(merges) < MAX_LEVELS and (moved := _move_nodes(links, total_weight)) is not None:
-        merges.append(moved)
-        links = materialize_sized(_contract(links, moved).groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+    for level in range(MAX_LEVELS if total_weight else 0):
+        start = _gathered(links) if level == 0 else _degrees(links).withColumn("label", F.col("node"))
+        labels, n_sweeps = _move_nodes(links, materialize_sized(start), total_weight)
+        if level > 0 and n_sweeps == 0:
+            break
+        merges.append(labels)
+        links = materialize_sized(_contract(links, labels).groupBy("node", "other").agg(F.expr("sum(weight) weight")))
     labels = materialize(_follow(merges, users.select("user_id")))
     for end in ("a", "b"):
         pairs = lookup(pairs, labels.selectExpr(f"user_id AS user_{end}", f"label AS label_{end}"), f"user_{end}")
@@ -78,23 +80,32 @@ def _follow(merges: list[DataFrame], users: DataFrame) -> DataFrame:
     return labels
 
 
-def _move_nodes(links: DataFrame, total_weight: float) -> DataFrame | None:
-    """``(node, label)`` after local moving from one community per node, or None if no move is worthwhile."""
-    nodes = materialize_sized(
-        links.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("node"))
-    )
-    moved = None
-    for sweep in range(MAX_SWEEPS):
+def _least_around(links: DataFrame, seed: int) -> DataFrame:
+    """``(node, label)``: of each node and those it links to, the one of least hash."""
+    around = links.selectExpr("node", "explode(array(node, other)) AS label")
+    return around.groupBy("node").agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.sum("weight").alias("degree"), F.avg("weight").alias("mean_weight"))
+
+
+def _gathered(links: DataFrame) -> DataFrame:
+    """First communities. In a large dense group no single move gains much, so moving alone would start slowly."""
+    degrees = _degrees(links)
+    strong = lookup(links, degrees, "node").selectExpr("node", "if(weight > 0.999 * mean_weight, other, node) AS other")
+    return degrees.join(_least_around(strong, 0), "node")
+
+
+def _move_nodes(links: DataFrame, nodes: DataFrame, total_weight: float) -> tuple[DataFrame, int]:
+    """``(node, label)`` once further moves are not worthwhile, and the number of sweeps that it took."""
+    for sweep in itertools.count():
         choices = materialize_sized(_best_moves(links, nodes, total_weight))
-        if 2 * choices.agg(F.sum("gain")).first()[0] / total_weight < MIN_MODULARITY_GAIN:
-            break
+        if sweep == MAX_SWEEPS or 2 * choices.agg(F.sum("gain")).first()[0] / total_weight < MIN_MODULARITY_GAIN:
+            return choices.selectExpr("node", "best AS label"), sweep
         # If all nodes moved at once, two of them could swap places for ever.
-        may_move = hash_bucket(4, F.lit(sweep), "node") > 0
-        nodes = choices.select(
-            "node", "degree", F.when(may_move, F.col("best")).otherwise(F.col("label")).alias("label")
-        )
-        moved = nodes.select("node", "label")
-    return moved
+        may_move = hash_bucket(8, F.lit(sweep), "node") > 0
+        nodes = choices.select("node", "degree", F.coalesce(F.when(may_move, F.col("best")), "label").alias("label"))
 
 
 def _best_moves(links: DataFrame, nodes: DataFrame, total_weight: float) -> DataFrame:
@@ -106,7 +117,9 @@ def _best_moves(links: DataFrame, nodes: DataFrame, total_weight: float) -> Data
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
     )
-    volumes = nodes.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("volume"))
+    volumes = nodes.groupBy(F.col("label").alias("option")).agg(
+        F.sum("degree").alias("volume"), F.expr("count(*) = 1 AS alone")
+    )
     # Compared as floats, so that the order of summation does not decide ties.
     worth = f"float(weight - degree * (volume - if(option = label, degree, 0)) / {total_weight!r}D)"
     return (
@@ -114,7 +127,15 @@ def _best_moves(links: DataFrame, nodes: DataFrame, total_weight: float) -> Data
         .withColumn("worth", F.expr(worth))
         .groupBy("node", "degree", "label")
         .agg(
-            F.expr("max(struct(worth, option = label, option)).option AS best"),
-            F.expr("max(worth) - max(worth) FILTER (WHERE option = label) AS gain"),
+            F.expr("max(struct(worth, option = label, option, alone)) AS there"),
+            F.expr("max(struct(worth, alone)) FILTER (WHERE option = label) AS here"),
+        )
+        .selectExpr(
+            "node",
+            "degree",
+            "label",
+            # Of two lone nodes only one may go to the other (Lu, Halappanavar and Kalyanaraman 2015).
+            "if(here.alone AND there.alone AND there.option > label, label, there.option) AS best",
+            "there.worth - here.worth AS gain",
         )
     )

@@ -179,6 +179,13 @@ def neighborhood_als_wr_experiment(
     return _run_on_archive(spark, data_dir, "strict", "csv", output_dir, params)
 
 
+def single_pass_als_wr_experiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = MEAN_START
+) -> DataFrame:
+    """The strict experiment with neighbours by the single-pass edit distance, to see what that shortcut changes."""
+    return _run_on_archive(spark, data_dir, "strict", "csv", output_dir, params, variant="single_pass")
+
+
 def dat_release_experiments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = RANDOM_START
 ) -> DataFrame:
@@ -187,7 +194,15 @@ def dat_release_experiments(
 
 
 def _run_on_archive(
-    spark: SparkSession, data_dir: str, name: str, release: str, output_dir: str | None, params: AlsParams
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    release: str,
+    output_dir: str | None,
+    params: AlsParams,
+    variant: Variant = "exact",
 ) -> DataFrame:
     files = restore_files(archived_lines(spark, data_dir, release, "ratings"), job_folder(spark, "delivery"))
-    return run_experiment(spark, name, files, job_folder(spark, "experiment", output_dir), release, params)
+    return run_experiment(
+        spark, name, files, job_folder(spark, "experiment", output_dir), release, params, variant=variant
+    )

@@ -1,11 +1,14 @@
 """The Spark session and the stores that tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tastetrail.jobs import all_jobs
 from tastetrail.session import build_session
+from tastetrail.workspace import materialize
 from tests.brute_force import BruteForce
 from tests.made_up_store import made_up_tables, write_store
 
@@ -19,6 +22,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "8g",
+        # Tiny inputs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the time zone, so use one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
@@ -66,3 +71,15 @@ def store(request, made_up_store):
 @pytest.fixture(scope="session")
 def truth(store):
     return BruteForce(store)
+
+
+@pytest.fixture(scope="session")
+def run_jobs_of(request, spark):
+    """Run the jobs that the selected cases of a test name, side by side to save time, and return their futures."""
+
+    def run(test, store):
+        names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(lambda job: materialize(job(spark, store)), all_jobs()[name]) for name in names}
+
+    return run

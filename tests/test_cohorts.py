@@ -3,9 +3,11 @@
 import pytest
 
 from tastetrail.operators import cohort_items
+from tastetrail.operators.cohorts import cohort_matrices
+from tastetrail.operators.matrix import align_matrices
 from tastetrail.plans import cohorts, cohorts_sql, recommendations, recommendations_sql
 from tastetrail.sources.versions import current_version
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 
 
 def test_all_cohort_rows_are_written(spark, made_up_store, tmp_path):
@@ -14,6 +16,14 @@ def test_all_cohort_rows_are_written(spark, made_up_store, tmp_path):
     assert_matches_sql(written, f"WITH {cohorts_sql.COHORTS} SELECT * FROM cohorts", made_up_store)
 
 
+def test_a_private_matrix_hides_the_neighbors_test_cells(spark):
+    rows = [(1, 10, 4.0, "train"), (1, 20, 2.0, "test"), (2, 10, 5.0, "train"), (2, 10, 1.0, "test")]
+    labelled = spark.createDataFrame([*rows, (2, 30, 3.0, "test")], ["user_id", "item_id", "rating", "split"])
+    members = spark.createDataFrame([(1, 1), (1, 2)], ["target_id", "user_id"])
+    cells = cohort_matrices(members, align_matrices(labelled)).drop("target_id")
+    assert_rows(cells, [(1, 10, 4.0, 0.0, 1, 0), (1, 20, 0.0, 2.0, 0, 1), (2, 10, 5.0, 0.0, 1, 0)])
+
+
 @pytest.mark.parametrize(
     "job, statement",
     [

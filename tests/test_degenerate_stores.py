@@ -16,6 +16,7 @@ EMPTY_REPORTS = {
     "mllib_als_experiment": [(12, 0, *NO_ERRORS)],
     "neighborhood_als_experiment": [(12, 0, 0, *NO_ERRORS, None)],
     "neighborhood_als_wr_experiment": [(12, 0, 0, 0, 0, None)],
+    "single_pass_als_wr_experiment": [(12, 0, 0, 0, 0, None)],
     "dat_release_experiments": [(model, *NO_ERRORS, None) for model in ("global", "neighborhood")],
     "global_vs_neighborhood": [(model, *NO_ERRORS, 0) for model in ("global", "neighborhood")],
     "temporal_holdout_experiment": [(model, *NO_ERRORS) for model in ("global", "neighborhood")],
@@ -35,13 +36,17 @@ def empty_store(tmp_path_factory):
     return write_store(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def results(run_jobs_of, empty_store):
+    return run_jobs_of(test_empty_store, empty_store)
+
+
 @pytest.mark.parametrize("name", all_jobs())
-def test_empty_store(spark, empty_store, name):
-    job = all_jobs()[name]
-    if statement := statement_of(job):
-        assert_matches_sql(job(spark, empty_store), statement, empty_store)
+def test_empty_store(results, empty_store, name):
+    if statement := statement_of(all_jobs()[name]):
+        assert_matches_sql(results[name].result(), statement, empty_store)
     else:
-        assert_rows(job(spark, empty_store), EMPTY_REPORTS.get(name, []))
+        assert_rows(results[name].result(), EMPTY_REPORTS.get(name, []))
 
 
 @pytest.mark.parametrize(

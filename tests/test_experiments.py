@@ -9,7 +9,7 @@ import pytest
 from tastetrail.plans import experiments, global_model
 from tastetrail.plans.ingestion_sql import INGEST_RATINGS_CSV, INGEST_RATINGS_DAT
 from tastetrail.sources.versions import current_version
-from tests.brute_force import Rating, Split, best_vectors, digest, grouped, mean, rms
+from tests.brute_force import Rating, Split, best_vectors, digest, edges_of, grouped, mean, rms
 from tests.compare import assert_rows, rows_of, run_sql
 
 
@@ -63,13 +63,18 @@ def test_neighborhood_experiment(spark, store, tmp_path):
     assert_rows(written.select("target_id"), [(user,) for user in split.targets])
 
 
-def test_strict_experiment(spark, store, tmp_path):
+@pytest.mark.parametrize(
+    "job, single_pass",
+    [(experiments.neighborhood_als_wr_experiment, False), (experiments.single_pass_als_wr_experiment, True)],
+)
+def test_strict_experiment(spark, store, tmp_path, job, single_pass):
     split = Split.exact(loaded_rows(INGEST_RATINGS_CSV, store))
+    split.edges = edges_of(split.sequences, single_pass)
     cells = split.privately_scored
     errors = grouped((user, rating - (prediction or 0)) for user, _, rating, prediction in cells)
     n_unseen = sum(prediction is None for *_, prediction in cells)
     expected = (12, len(split.train), len(errors), len(cells), n_unseen, mean(map(rms, errors.values())))
-    assert_rows(experiments.neighborhood_als_wr_experiment(spark, store, str(tmp_path)), [expected])
+    assert_rows(job(spark, store, str(tmp_path)), [expected])
     assert current_version(spark, str(tmp_path)).table("target_rmse").count() == 5 * len(errors)
 
 

@@ -63,3 +63,10 @@ def test_weakly_linked_cliques_become_communities(spark):
     )
     labelled = modularity_communities(pairs, spark.range(25).toDF("user_id"), "w")
     assert_rows(name_groups(labelled, "community"), [(n, n - n % 6, 6) for n in range(24)] + [(24, 24, 1)])
+
+
+def test_large_dense_groups_become_communities(spark):
+    cells = spark.range(1200**2).selectExpr("id div 1200 AS user_a", "id % 1200 AS user_b", "1D AS w")
+    pairs = cells.where("user_a < user_b AND (user_a div 600 = user_b div 600 OR user_b = user_a + 600)")
+    labelled = modularity_communities(pairs, spark.range(1200).toDF("user_id"), "w")
+    assert_rows(name_groups(labelled, "community"), [(n, n - n % 600, 600) for n in range(1200)])

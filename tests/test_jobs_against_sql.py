@@ -17,9 +17,14 @@ def statement_of(job):
 STATED = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
+@pytest.fixture(scope="module")
+def results(run_jobs_of, store):
+    return run_jobs_of(test_job_matches_its_sql, store)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, store, name):
-    assert_matches_sql(STATED[name](spark, store), statement_of(STATED[name]), store)
+def test_job_matches_its_sql(results, store, name):
+    assert_matches_sql(results[name].result(), statement_of(STATED[name]), store)
 
 
 @pytest.mark.parametrize(

@@ -7,8 +7,9 @@ from itertools import product
 import pytest
 
 from tastetrail.operators import distances, similarity
+from tastetrail.plans.neighbors import single_pass_similarity_join
 from tastetrail.workspace import materialize
-from tests.brute_force import edit_distance
+from tests.brute_force import edges_of, edit_distance
 from tests.compare import assert_rows, rows_of
 
 
@@ -47,6 +48,11 @@ def test_long_sequences_serve_their_pairs_across_tasks_and_batches(spark, config
     assert_rows(similarity.similarity_join(sequence_table(spark, sequences)), all_edges(sequences))
 
 
+def test_single_pass_job(spark, store, truth):
+    edges = edges_of(truth.hashed.sequences, single_pass=True)
+    assert_rows(single_pass_similarity_join(spark, store), [(*pair, d, 1 - d / n) for pair, (d, n) in edges.items()])
+
+
 def test_neighbors_without_distances(spark, sequences):
     expected = [edge[:2] for edge in all_edges(sequences) if edge[0] < edge[1]]
     assert_rows(similarity.neighbor_pairs(sequence_table(spark, sequences)), expected)
