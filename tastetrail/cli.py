@@ -78,9 +78,8 @@ def _model_params(args: argparse.Namespace, defaults: AlsParams) -> AlsParams:
 
 
 def _experiment(args: argparse.Namespace) -> None:
-    files, params = TextFiles(args.input, args.encoding, args.pattern), _model_params(
-        args, EXPERIMENTS[args.name].params
-    )
+    files = TextFiles(args.input, args.encoding, args.pattern)
+    params = _model_params(args, EXPERIMENTS[args.name].params)
     neighbors = {"min_similarity": args.min_similarity, "variant": args.variant}
     run_experiment(build_session(), args.name, files, args.output, args.format, params, **neighbors).show()
 

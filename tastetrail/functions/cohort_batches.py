@@ -71,9 +71,8 @@ class CohortBatch:
         lone = np.flatnonzero(~shared)
         support = np.bincount(raters[lone], weights[lone], n_users)
         owners = np.flatnonzero(support)
-        typical = np.sqrt(
-            np.bincount(raters[lone], weights[lone] * ratings[lone] ** 2, n_users)[owners] / support[owners]
-        )
+        squares = np.bincount(raters[lone], weights[lone] * ratings[lone] ** 2, n_users)
+        typical = np.sqrt(squares[owners] / support[owners])
 
         merged_row = (np.cumsum(support > 0) - 1)[raters[lone]]
         self._solved_row, self._multiple = np.cumsum(shared_item) - 1, np.ones(len(item_sizes))

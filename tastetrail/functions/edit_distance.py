@@ -5,6 +5,7 @@ ids, and it fills its table cell by cell. These Arrow kernels take 64-bit ids an
 of a batch together. Their memory is linear in the lengths.
 """
 
+from itertools import groupby
 from typing import Literal, NamedTuple, get_args
 
 import numpy as np
@@ -20,6 +21,10 @@ Variant = Literal["exact", "single_pass"]
 WORD_BITS = 64
 # Sequence entries that advance together; sized to stay in the processor's cache.
 BATCH_ENTRIES = 1 << 18
+# Above this length, it pays to skip the parts of a sequence that its partner has nothing in common with.
+VERY_LONG = 2048
+# Room for such shortened copies per Arrow batch. Pairs beyond it are compared at full length.
+MAX_COPIED_ENTRIES = 1 << 26
 _ITEMS = pa.list_(pa.int64())
 
 
@@ -76,19 +81,43 @@ def distances_between(
     begins = ragged.starts(sizes)
     longer, shorter = np.where(sizes[left] < sizes[right], [right, left], [left, right])
     pairs = _Pairs(begins[longer], sizes[longer], begins[shorter], sizes[shorter])
+    codes, pairs = _without_idle_entries(codes, pairs)
 
     if variant == "exact":
         words = -(-pairs.short_size // WORD_BITS)
         kernel, steps, entries = _levenshtein, pairs.long_size + words, words * WORD_BITS
     else:
         kernel, steps, entries = _single_pass, pairs.long_size, 2 * pairs.short_size
-    distances = pairs.long_size.astype(np.int32)
+    distances = pairs.long_size.copy()
     order = np.argsort(-steps)
     order = order[pairs.short_size[order] > 0]
     for batch in ragged.batches(entries[order], BATCH_ENTRIES):
         chosen = order[batch]
         distances[chosen] = kernel(codes, _Pairs(*(field[chosen] for field in pairs)))
-    return distances
+    return (distances + sizes[longer] - pairs.long_size).astype(np.int32)
+
+
+def _without_idle_entries(codes: np.ndarray, pairs: _Pairs) -> tuple[np.ndarray, _Pairs]:
+    """Shorten very long sequences pair by pair, so that the work depends on what the two have in common.
+
+    A stretch without any item of the shorter sequence can be aligned with no more entries than that has.
+    The rest of the stretch is deleted in every alignment, at a cost of one each.
+    """
+    lopsided = np.flatnonzero(pairs.long_size > np.maximum(VERY_LONG, 4 * pairs.short_size))
+    parts, end = [codes], len(codes)
+    starts, sizes = pairs.long_start.copy(), pairs.long_size.copy()
+    for (start, size), group in groupby(lopsided, lambda pair: (pairs.long_start[pair], pairs.long_size[pair])):
+        by_item = np.argsort(codes[start : start + size], kind="stable")
+        items = codes[start + by_item]
+        for pair in group:
+            wanted = np.unique(codes[pairs.short_start[pair] :][: pairs.short_size[pair]])
+            low, high = items.searchsorted(wanted), items.searchsorted(wanted, "right")
+            stretches = np.append(0, np.sort(by_item[ragged.ranges(low, high - low)]))
+            kept = np.minimum(np.diff(stretches, append=size), pairs.short_size[pair] + 1)
+            if end + kept.sum() <= len(codes) + MAX_COPIED_ENTRIES:
+                parts.append(codes[ragged.ranges(start + stretches, kept)])
+                starts[pair], sizes[pair], end = end, len(parts[-1]), end + len(parts[-1])
+    return np.concatenate(parts), pairs._replace(long_start=starts, long_size=sizes)
 
 
 def _unfinished(steps: np.ndarray) -> list[int]:

@@ -25,10 +25,8 @@ def packed_items(cells: DataFrame) -> DataFrame:
     """``(user_id, items)``: each user's items in arrays of bounded size, which for most users is one."""
     packs = cells.groupBy("user_id").agg(F.ceil(F.count("*") / PACK_ITEMS).alias("n_packs")).where("n_packs > 1")
     pack = hash_bucket(F.expr("coalesce(n_packs, 1)"), "item_id").alias("pack")
-    packed = lookup(cells, packs, "user_id", "left").groupBy("user_id", pack).agg(
-        F.collect_list("item_id").alias("items")
-    )
-    return packed.drop("pack")
+    by_pack = lookup(cells, packs, "user_id", "left").groupBy("user_id", pack)
+    return by_pack.agg(F.collect_list("item_id").alias("items")).drop("pack")
 
 
 def neighbor_hits(requests: DataFrame, edges: DataFrame, cells: DataFrame) -> DataFrame:
@@ -45,10 +43,10 @@ class CohortItems:
         packed = materialize(packed_items(cells))
         sizes = lookup(members, packed.selectExpr("user_id", "size(items) AS n_cells"), "user_id").groupBy("target_id")
         large = sizes.agg(F.sum("n_cells").alias("n_cells")).where(F.col("n_cells") > MAX_BAG_CELLS)
-        self._large = materialize_sized(large.select("target_id"))
+        large = materialize_sized(large.select("target_id"))
         # A bag holds each item once per member who rated it.
         self._bags = (
-            lookup(members.join(self._large, "target_id", "left_anti"), packed, "user_id")
+            lookup(members.join(large, "target_id", "left_anti"), packed, "user_id")
             .repartition(wide_partitions(members.sparkSession), "target_id")
             .groupBy("target_id")
             .agg(
@@ -57,9 +55,9 @@ class CohortItems:
             )
         )
         self._rows = None
-        if not self._large.isEmpty():
+        if not large.isEmpty():
             self._rows = (
-                cohort_ratings(members.join(self._large, "target_id"), cells.select("user_id", "item_id"))
+                cohort_ratings(members.join(large, "target_id"), cells.select("user_id", "item_id"))
                 .groupBy("target_id", "item_id")
                 .agg(F.count("*").alias("n_raters"), F.expr("bool_or(user_id = target_id) AS own"))
             )
@@ -96,7 +94,7 @@ class CohortItems:
 def describe_cohorts(members: DataFrame, train: DataFrame) -> DataFrame:
     """Per target, the rows, users, items, mean rating and time span of its cohort's ``train`` rows."""
     users = train.groupBy("user_id").agg(
-        *map(F.expr, ["count(*) n", "sum(rating) total", "min(ts) first", "max(ts) last"])
+        F.count("*").alias("n"), F.sum("rating").alias("total"), F.min("ts").alias("first"), F.max("ts").alias("last")
     )
     cohorts = lookup(members, users, "user_id").groupBy("target_id").agg(
         F.expr("sum(n) AS n_rows"),

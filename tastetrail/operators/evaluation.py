@@ -69,9 +69,8 @@ def with_baseline(scored: DataFrame, train: DataFrame) -> DataFrame:
 def with_means(rows: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``item_mean``, ``user_mean`` and ``global_mean`` over the train rows, each null without such rows."""
     for side in ("item", "user"):
-        rows = lookup(
-            rows, train.groupBy(f"{side}_id").agg(F.avg("rating").alias(f"{side}_mean")), f"{side}_id", "left"
-        )
+        means = train.groupBy(f"{side}_id").agg(F.avg("rating").alias(f"{side}_mean"))
+        rows = lookup(rows, means, f"{side}_id", "left")
     return rows.withColumn("global_mean", train.agg(F.avg("rating")).scalar())
 
 

@@ -31,12 +31,16 @@ def iterate_als_wr(
     start: DataFrame | None = None,
     by: Sequence[str] = (),
     block_cells: int = BLOCK_CELLS,
+    keep_items: bool = False,
 ) -> Iterator[FactorModel]:
     """Yield the model after each iteration, which replaces all item vectors and then all user vectors.
 
     Users in ``start`` begin from the vector they have there, the others as ``params`` says. Columns in
     ``by`` divide the cells among independent models, which are fitted in the same stages; one called ``reg``
-    gives each model its own regularisation. Every half-step is checkpointed, so a lost executor costs at most one.
+    gives each model its own regularisation.
+
+    The user vectors are checkpointed each time, so a lost executor costs at most one iteration. Item vectors before
+    the last are computed again if they are read, unless ``keep_items`` has them checkpointed too.
     """
     blocked = BlockedCells(cells, params, by, block_cells)
     users = init_factors(blocked.cells, params, by)
@@ -45,8 +49,10 @@ def iterate_als_wr(
         users = users.join(given, [*by, "user_id"], "left").withColumn("features", F.coalesce("given", "features"))
     with HalfStep(blocked, "item") as item_step, HalfStep(blocked, "user") as user_step:
         users = item_step.address(users)
-        for _ in range(params.iterations):
-            items = materialize(item_step.solve(users))
+        for iteration in range(1, params.iterations + 1):
+            items = item_step.solve(users)
+            if keep_items or iteration == params.iterations:
+                items = materialize(items)
             users = materialize(user_step.solve(items))
             yield FactorModel(users.drop("audience"), items.drop("audience"), params, tuple(by))
 

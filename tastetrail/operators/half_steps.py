@@ -7,7 +7,6 @@ their share of its equations; only those sums are brought together.
 """
 
 from collections.abc import Sequence
-from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -20,7 +19,7 @@ from tastetrail.functions.hashing import hash_bucket
 from tastetrail.functions.ridge import RidgeRows, solve_summaries
 from tastetrail.operators.factor_model import AlsParams
 from tastetrail.operators.skew import lookup
-from tastetrail.workspace import block_count, deal_blocks, materialize
+from tastetrail.workspace import block_count, deal_blocks, materialize, materialize_sized
 
 Side = Literal["user", "item"]
 OTHER_SIDE: dict[Side, Side] = {"user": "item", "item": "user"}
@@ -52,7 +51,7 @@ class BlockedCells:
         shares = F.lit(1)
         if self.n_cells > share_cells:
             counts = self.cells.groupBy(*keys).agg(F.ceil(F.count("*") / share_cells).alias("_shares"))
-            hot = materialize(counts.where("_shares > 1"))
+            hot = materialize_sized(counts.where("_shares > 1"))
             if not hot.isEmpty():
                 self.spread_sides.add(side)
                 self.placed, shares = lookup(self.placed, hot, keys, "left"), F.coalesce("_shares", shares)
@@ -102,12 +101,12 @@ class HalfStep:
         sent = deal_blocks(
             fixed.selectExpr("explode(audience) AS block", *self._fixed_keys, "features"), blocked.n_blocks
         )
-        kernel = partial(_solve_block, keys=self._keys, fixed_keys=self._fixed_keys, params=blocked.params)
+        keys, fixed_keys, params = self._keys, self._fixed_keys, blocked.params
         solved = (
             self._rows.groupBy("block")
             .cogroup(sent.groupBy("block"))
             .applyInArrow(
-                lambda rows, vectors: kernel(rows, vectors),
+                lambda rows, vectors: _solve_block(rows, vectors, keys, fixed_keys, params),
                 f"{self._key_schema}, audience array<int>, summary array<double>, {_SOLUTION}",
             )
         )
@@ -161,5 +160,8 @@ def _solve_block(
 def _solutions(summaries: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
     vectors, sq_error, penalty = solve_summaries(summaries)
     return {
-        "features": ragged.from_matrix(vectors), "support": summaries[:, 0], "sq_error": sq_error, "penalty": penalty
+        "features": ragged.from_matrix(vectors),
+        "support": summaries[:, 0],
+        "sq_error": sq_error,
+        "penalty": penalty,
     }

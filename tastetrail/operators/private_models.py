@@ -151,7 +151,8 @@ class PrivateModels:
         """The large models that ``routed`` addresses, after each iteration; nothing if no cohort is large."""
         if self._n_large:
             members = self._members_asked(routed.where("block IS NULL")).drop("block")
-            yield from iterate_als_wr(cohort_ratings(members, self._cells), self._params, by=["model_id"])
+            cells = cohort_ratings(members, self._cells)
+            yield from iterate_als_wr(cells, self._params, by=["model_id"], keep_items=True)
 
 
 def neighborhood_models(
@@ -170,7 +171,8 @@ def _describe_cohorts(members: DataFrame, user_sizes: DataFrame) -> DataFrame:
     """Per target: its cohort's size, its ``anchor``, and ``model_id``, the least target with the same cohort.
 
     The anchor is the least hash of a member, which two cohorts share the more often the more they overlap.
-    Cohorts count as the same if their sizes and a 128-bit fingerprint of their members agree.
+    Cohorts count as the same if their sizes and a 128-bit fingerprint of their members agree. Targets
+    with the same cohort are all members of it, so their window holds at most the square root of the member rows.
     """
     cohorts = (
         lookup(members, user_sizes, "user_id")

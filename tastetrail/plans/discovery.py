@@ -68,6 +68,5 @@ def top_tags_per_movie(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 def user_taste_clusters(spark: SparkSession, data_dir: str, params: AlsParams = MEAN_START, k: int = 8) -> DataFrame:
     """Segment users by their learned vectors, as a coarse alternative to one neighbourhood per user."""
     counts = read_ratings(spark, data_dir).groupBy("user_id").agg(F.count("*").alias("n_ratings"))
-    return counts.join(
-        taste_clusters(serving_model(spark, data_dir, params).users, params.rank, k, params.seed), "user_id"
-    )
+    clusters = taste_clusters(serving_model(spark, data_dir, params).users, params.rank, k, params.seed)
+    return counts.join(clusters, "user_id")

@@ -62,7 +62,7 @@ def als_wr_learning_curve(spark: SparkSession, data_dir: str, params: AlsParams
             model.score(test_cells, "zero").agg(rmse()).scalar().alias("test_rmse"),
             "objective",
         )
-        for iteration, model in enumerate(iterate_als_wr(rating_cells(train), params), 1)
+        for iteration, model in enumerate(iterate_als_wr(rating_cells(train), params, keep_items=True), 1)
     ]
     return reduce(DataFrame.unionByName, points)
 

@@ -47,25 +47,46 @@ def neighbor_graph(rows: str, prefix: str = "") -> str:
     """``sequences``, ``sharing`` (all ordered pairs with a common item) and ``edges`` of the table ``rows``.
 
     DuckDB's ``levenshtein`` counts bytes. So each pair's shared items get one ASCII character each, and its other
-    items one per side. That is exact for up to 125 shared items, and fails loudly beyond.
+    items one per side. The few pairs with too many shared items for that have their table filled row by row.
     """
     return f"""{prefix}sequences AS (
     SELECT user_id, list(item_id ORDER BY ts, item_id) AS items FROM {rows} GROUP BY user_id
 ),
 {prefix}rated AS (SELECT DISTINCT user_id, item_id FROM {rows}),
 {prefix}sharing AS (
-    SELECT target_id, neighbor_id, len(shared) AS n_shared,
-           list_unique(a.items) + list_unique(b.items) - len(shared) AS n_either,
-           greatest(len(a.items), len(b.items)) AS length,
-           if(len(shared) > 125, error('too many shared items'), levenshtein(
-               array_to_string([chr(coalesce(list_position(shared, x) + 2, 1)) FOR x IN a.items], ''),
-               array_to_string([chr(coalesce(list_position(shared, x) + 2, 2)) FOR x IN b.items], '')
-           ))::INTEGER AS distance
-    FROM (
-        SELECT a.user_id AS target_id, b.user_id AS neighbor_id, list(item_id) AS shared
-        FROM {prefix}rated a JOIN {prefix}rated b USING (item_id) GROUP BY ALL
+    WITH RECURSIVE paired AS (
+        SELECT target_id, neighbor_id, shared, x.items AS a, y.items AS b
+        FROM (
+            SELECT x.user_id AS target_id, y.user_id AS neighbor_id, list(item_id) AS shared
+            FROM {prefix}rated x JOIN {prefix}rated y USING (item_id) GROUP BY ALL
+        )
+        JOIN {prefix}sequences x ON x.user_id = target_id
+        JOIN {prefix}sequences y ON y.user_id = neighbor_id
+    ),
+    wide AS MATERIALIZED (SELECT * FROM paired WHERE len(shared) > 125 AND a <> b),
+    filled AS (
+        SELECT target_id, neighbor_id, 0 AS i, unnest(range(len(b) + 1)) AS j, j AS cost FROM wide
+        UNION ALL
+        SELECT target_id, neighbor_id, i, j, j + min(cost - j) OVER (PARTITION BY target_id, neighbor_id ORDER BY j)
+        FROM (
+            SELECT target_id, neighbor_id, i + 1 AS i, j,
+                   least(cost + 1, lag(cost) OVER along + (a[filled.i + 1] <> b[j])::INTEGER) AS cost
+            FROM filled JOIN wide USING (target_id, neighbor_id) WHERE filled.i < len(a)
+            WINDOW along AS (PARTITION BY target_id, neighbor_id ORDER BY j)
+        )
     )
-    JOIN {prefix}sequences a ON a.user_id = target_id
-    JOIN {prefix}sequences b ON b.user_id = neighbor_id
+    SELECT target_id, neighbor_id, len(shared) AS n_shared, list_unique(a) + list_unique(b) - len(shared) AS n_either,
+           greatest(len(a), len(b)) AS length,
+           CASE WHEN a = b THEN 0
+                WHEN len(shared) > 125 THEN cost
+                ELSE levenshtein(
+                    array_to_string([chr(coalesce(list_position(shared, x) + 2, 1)) FOR x IN a], ''),
+                    array_to_string([chr(coalesce(list_position(shared, x) + 2, 2)) FOR x IN b], '')
+                )
+           END::INTEGER AS distance
+    FROM paired
+    LEFT JOIN (
+        SELECT target_id, neighbor_id, arg_max(cost, (i, j)) AS cost FROM filled GROUP BY ALL
+    ) USING (target_id, neighbor_id)
 ),
 {prefix}edges AS (SELECT *, 1 - distance::DOUBLE / length AS similarity FROM {prefix}sharing WHERE distance < length)"""

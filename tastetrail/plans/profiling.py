@@ -9,7 +9,6 @@ from tastetrail.functions.times import format_epoch, plausible_time
 from tastetrail.operators.catalog import by_genre, duplicate_titles
 from tastetrail.operators.cleaning import MIN_ITEMS_PER_USER, RATING_COLUMNS, RATING_STEP, on_scale
 from tastetrail.operators.evaluation import side_by_side, total
-from tastetrail.operators.matrix import BOTH_SIDES
 from tastetrail.operators.sequences import rating_gaps
 from tastetrail.sources.store import read_ratings, read_table
 
@@ -69,27 +68,20 @@ def duplicate_movie_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline figures of the data set in one row: size, sparsity, mean, time span and tags."""
     time = F.when(plausible_time(F.col("ts")), F.col("ts"))
-    rows = read_ratings(spark, data_dir).select(
-        "user_id", "item_id", "rating", F.lit(1).alias("n"), time.alias("first_ts"), time.alias("last_ts")
+    n_users, n_items = F.count_distinct("user_id"), F.count_distinct("item_id")
+    n_pairs = F.count_distinct("user_id", "item_id")
+    summary = read_ratings(spark, data_dir).agg(
+        F.count("*").alias("n_ratings"),
+        n_users.alias("n_users"),
+        n_items.alias("n_items"),
+        n_pairs.alias("n_pairs"),
+        F.try_divide(n_pairs, n_users.cast("double") * n_items).alias("density"),
+        F.avg("rating").alias("mean_rating"),
+        F.min(time).alias("first_ts"),
+        F.max(time).alias("last_ts"),
     )
-    carried = [
-        F.expr(f"{how}({name}) AS {name}")
-        for name, how in {"n": "sum", "rating": "sum", "first_ts": "min", "last_ts": "max"}.items()
-    ]
-    cells = rows.groupBy("user_id", "item_id").agg(*carried)
-    # Every cell is counted once under its user and once under its item, hence the halving below.
-    ids = cells.selectExpr("*", BOTH_SIDES).groupBy("side", "id").agg(F.count("*").alias("n_cells"), *carried)
-    n_tags = read_table(spark, data_dir, "movie_tags").selectExpr("count_if(trim(tag) != '')").scalar()
-    return ids.selectExpr(
-        "coalesce(sum(n), 0) div 2 AS n_ratings",
-        "count_if(side = 'user') AS n_users",
-        "count_if(side = 'item') AS n_items",
-        "coalesce(sum(n_cells), 0) div 2 AS n_pairs",
-        "try_divide(sum(n_cells) / 2, double(count_if(side = 'user')) * count_if(side = 'item')) AS density",
-        "sum(rating) / sum(n) AS mean_rating",
-        "min(first_ts) AS first_ts",
-        "max(last_ts) AS last_ts",
-    ).withColumn("n_tags", n_tags)
+    n_tags = read_table(spark, data_dir, "movie_tags").selectExpr("count_if(trim(tag) != '')")
+    return summary.withColumn("n_tags", n_tags.scalar())
 
 
 def format_rating_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """The store's line tables, which keep delivered files line by line, turned back into files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastetrail.sources.lines import TextFiles
 from tastetrail.sources.store import read_table
+from tastetrail.workspace import hadoop_path
 
 # A longer file is restored as several pieces, each written by its own task.
 PIECE_LINES = 2_000_000
@@ -20,21 +21,29 @@ def archived_lines(spark: SparkSession, data_dir: str, release: str, table: str)
 
 
 def restore_files(lines: DataFrame, folder: str, encoding: str = "UTF-8", piece_lines: int = PIECE_LINES) -> TextFiles:
-    """Add the files of archived ``lines`` to ``folder``, with their lines unchanged and in order."""
-    files = TextFiles(folder, encoding, line_end=_LINE_END)
-    pieces = _in_pieces(lines, piece_lines).sortWithinPartitions("file_name", "piece", "position")
+    """Add the files of archived ``lines`` that ``folder`` does not hold yet, unchanged and in order."""
+    spark, pieces = lines.sparkSession, _in_pieces(lines, piece_lines)
+    file_system, path = hadoop_path(spark, folder)
+    if file_system.exists(path):
+        present = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(_piece_of("path"))
+        pieces = pieces.join(present, "piece", "left_anti").repartition("piece")
+    pieces = pieces.sortWithinPartitions("file_name", "piece", "position")
     encoded = pieces.select("file_name", "piece", F.encode("line", encoding).cast("string").alias("line"))
     encoded.write.mode("append").partitionBy("file_name", "piece").text(folder, lineSep=_LINE_END)
-    return files
+    return TextFiles(folder, encoding, line_end=_LINE_END)
 
 
 def with_line_ids(loaded: DataFrame, lines: DataFrame, piece_lines: int = PIECE_LINES) -> DataFrame:
     """Trace rows loaded from restored files back to the archive: ``line_id`` replaces file and line number."""
-    located = loaded.withColumn("piece", F.regexp_extract("file_name", "/piece=(-?[0-9]+)/[^/]+$", 1).cast("bigint"))
+    located = loaded.select("*", _piece_of("file_name"))
     ids = _in_pieces(lines, piece_lines).selectExpr("piece", "position AS line_no", "line_id")
     return ids.join(located, ["piece", "line_no"]).drop("piece", "line_no", "file_name")
 
 
+def _piece_of(path: str) -> Column:
+    return F.regexp_extract(path, "/piece=(-?[0-9]+)/[^/]+$", 1).cast("bigint").alias("piece")
+
+
 def _in_pieces(lines: DataFrame, piece_lines: int) -> DataFrame:
     """Add ``piece``, the id of the first line of a line's piece, and its ``position`` there from 1."""
     window = Window.partitionBy("file_name", F.expr(f"(line_no - 1) div {piece_lines}")).orderBy("line_no", "line_id")

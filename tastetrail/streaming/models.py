@@ -34,7 +34,9 @@ class PredictionError(StreamJob):
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         dated = batch.withColumn("day_start", day_start(F.col("ts")))
         measures = {
-            "n_events": F.lit(1), "n_scored": F.isnotnull("prediction").cast("int"), "sq_error": squared_error()
+            "n_events": F.lit(1),
+            "n_scored": F.isnotnull("prediction").cast("int"),
+            "sq_error": squared_error(),
         }
         arrived = self._model.score(dated).withColumns(measures).select("day_start", *measures)
         days = arrived.unionByName(self.tables.read("daily_error", among=dated.select("day_start")))

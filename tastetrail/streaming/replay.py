@@ -10,20 +10,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tastetrail.operators.factor_model import MEAN_START, AlsParams, components
-from tastetrail.operators.factorization import fit_als_wr
 from tastetrail.operators.matrix import rating_cells
 from tastetrail.operators.ordering import dense_index
 from tastetrail.operators.skew import lookup
-from tastetrail.plans.inputs import serving_model
+from tastetrail.plans.inputs import stored_serving_model
 from tastetrail.sources.archive import archived_lines, restore_files
 from tastetrail.sources.feed import feed_batches, feed_stream
-from tastetrail.sources.models import save_model
 from tastetrail.sources.store import read_ratings, read_table
 from tastetrail.streaming.activity import DailyItemRatings, RatingSessions, UserSequences
 from tastetrail.streaming.base import StreamJob
 from tastetrail.streaming.ingestion import RatingHistory, RatingMatrix
 from tastetrail.streaming.models import OnlineFactors, PredictionError
-from tastetrail.workspace import hadoop_path, job_folder, materialize
+from tastetrail.workspace import job_folder
 
 DELIVERIES = 3
 
@@ -53,7 +51,7 @@ def stream_prediction_error(
 ) -> DataFrame:
     """Score live ratings with the stored model, to see from daily error and coverage when to retrain."""
     folder = job_folder(spark, "daily-error", output_dir)
-    save_model(serving_model(spark, data_dir, params), f"{folder}/model")
+    stored_serving_model(spark, data_dir, f"{folder}/model", params)
     return _replay_feed(spark, data_dir, folder, partial(PredictionError, model_dir=f"{folder}/model"))
 
 
@@ -61,19 +59,15 @@ def stream_online_factor_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = MEAN_START
 ) -> DataFrame:
     """Keep the model fresh by re-solving the users and movies that each batch of live ratings touches."""
-    folder, cells = job_folder(spark, "online-model", output_dir), materialize(
-        rating_cells(read_ratings(spark, data_dir))
-    )
-    OnlineFactors(spark, folder, params).seed(fit_als_wr(cells, params), cells)
+    folder = job_folder(spark, "online-model", output_dir)
+    model = stored_serving_model(spark, data_dir, f"{folder}/model", params)
+    OnlineFactors(spark, folder, params).seed(model, rating_cells(read_ratings(spark, data_dir)))
     return components(_replay_feed(spark, data_dir, folder, partial(OnlineFactors, params=params)))
 
 
 def stream_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch a folder for arriving CSV rating files and keep the averaged rating matrix up to date."""
     folder, lines = job_folder(spark, "matrix", output_dir), archived_lines(spark, data_dir, "csv", "ratings")
-    file_system, inbox = hadoop_path(spark, f"{folder}/inbox")
-    if file_system.exists(inbox):
-        raise FileExistsError(f"{folder} has received files before; lines have no ids, so they would count twice")
     names = dense_index(lines, "file_name", "index")
     for delivery in range(DELIVERIES):
         arriving = lookup(lines, names.where(f"index % {DELIVERIES} = {delivery}"), "file_name", "left_semi")

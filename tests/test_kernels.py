@@ -58,6 +58,19 @@ def test_distances_at_the_limits_of_narrow_integers_and_over_several_batches(mon
     assert distances(pairs, variant) == [brute_force.edit_distance(*pair, variant != "exact") for pair in pairs]
 
 
+@pytest.mark.parametrize("variant", ["exact", "single_pass"])
+@pytest.mark.parametrize("room", [300, 10**6])
+def test_skipping_idle_stretches_changes_no_distance(monkeypatch, variant, room):
+    monkeypatch.setattr(edit_distance, "VERY_LONG", 5)
+    monkeypatch.setattr(edit_distance, "MAX_COPIED_ENTRIES", room)
+    rng = np.random.default_rng(4)
+    sequences = [rng.integers(60, size=n).tolist() for n in (0, 1, 2, 3, 4, 6, 9, 30, 80, 150) * 3]
+    left, right = np.divmod(np.arange(len(sequences) ** 2), len(sequences))
+    found = edit_distance.distances_between(pa.array(sequences), left, right, variant)
+    expected = [brute_force.edit_distance(a, b, variant != "exact") for a in sequences for b in sequences]
+    assert found.tolist() == expected
+
+
 @pytest.mark.parametrize("rank", [1, 3, 12])
 def test_ridge_rows_weigh_cells_like_repeated_observations(rank):
     rng = np.random.default_rng(rank)

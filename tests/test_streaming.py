@@ -76,6 +76,12 @@ def test_each_arriving_file_counts_once_despite_stops(spark, tmp_path):
     assert_rows(job.tables.read("quarantine"), [(f"file:{inbox}/{ts}.csv", 3, "bad_fields", "broken") for ts in (8, 9)])
 
 
+def test_a_stopped_replay_delivers_no_file_twice(spark, store, tmp_path):
+    with stopping(after_commits=1), pytest.raises(StreamingQueryException, match="Stopped"):
+        replay.stream_rating_files(spark, store, str(tmp_path))
+    assert_matches_sql(replay.stream_rating_files(spark, store, str(tmp_path)), replay_sql.STREAM_RATING_FILES, store)
+
+
 def test_daily_prediction_error(spark, store, truth):
     scored = (
         (row.ts // 86_400 * 86_400, (row.rating, truth.whole.model.predict(row.user, row.item))) for row in truth.events
