@@ -1,6 +1,5 @@
 """Factor models as two tables of vectors, with their parameters, start vectors and scoring."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -90,9 +89,9 @@ def components(vectors: DataFrame) -> DataFrame:
     return vectors.selectExpr(*others, "posexplode(features) AS (component, weight)")
 
 
-def init_factors(cells: DataFrame, params: AlsParams = MEAN_START, by: Sequence[str] = ()) -> DataFrame:
+def init_factors(cells: DataFrame, params: AlsParams = MEAN_START) -> DataFrame:
     """``(user_id, features)``: the start vector of every user with a cell."""
-    means = cells.groupBy(*by, "user_id").agg(F.avg("rating").alias("mean_rating"))
+    means = cells.groupBy("user_id").agg(F.avg("rating").alias("mean_rating"))
     return with_start_vector(means, params).drop("mean_rating")
 
 

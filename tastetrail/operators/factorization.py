@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastetrail.operators.factor_model import MEAN_START, AlsParams, FactorModel, init_factors
+from tastetrail.operators.factor_model import MEAN_START, AlsParams, FactorModel, with_start_vector
 from tastetrail.operators.half_steps import BLOCK_CELLS, OTHER_SIDE, BlockedCells, HalfStep, Side
 from tastetrail.operators.skew import lookup
 from tastetrail.workspace import materialize
@@ -43,12 +43,11 @@ def iterate_als_wr(
     the last are computed again if they are read, unless ``keep_items`` has them checkpointed too.
     """
     blocked = BlockedCells(cells, params, by, block_cells)
-    users = init_factors(blocked.cells, params, by)
-    if start is not None:
-        given = start.selectExpr(*by, "user_id", "features AS given")
-        users = users.join(given, [*by, "user_id"], "left").withColumn("features", F.coalesce("given", "features"))
     with HalfStep(blocked, "item") as item_step, HalfStep(blocked, "user") as user_step:
-        users = item_step.address(users)
+        users = with_start_vector(user_step.means(), params)
+        if start is not None:
+            users = users.join(start.selectExpr(*by, "user_id", "features AS given"), [*by, "user_id"], "left")
+            users = users.withColumn("features", F.coalesce("given", "features"))
         for iteration in range(1, params.iterations + 1):
             items = item_step.solve(users)
             if keep_items or iteration == params.iterations:

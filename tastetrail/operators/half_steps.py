@@ -36,21 +36,20 @@ class BlockedCells:
 
     def __init__(self, cells: DataFrame, params: AlsParams, by: Sequence[str] = (), block_cells: int = BLOCK_CELLS):
         self.params, self.by = params, tuple(by)
-        self.cells = materialize(
-            cells.select(*by, "user_id", "item_id", "rating", params.cell_weight().alias("weight"))
-        )
-        self.n_cells = self.cells.count()
-        self.n_blocks = block_count(cells.sparkSession, self.n_cells, block_cells)
+        weight = params.cell_weight().alias("weight")
+        self._cells = materialize(cells.select(*by, "user_id", "item_id", "rating", weight))
+        self._n_cells = self._cells.count()
+        self.n_blocks = block_count(cells.sparkSession, self._n_cells, block_cells)
         self.spread_sides: set[Side] = set()
-        self.placed = self.cells
+        self.placed = self._cells
         for side in OTHER_SIDE:
             self._place(side, max(block_cells // 4, 1))
 
     def _place(self, side: Side, share_cells: int) -> None:
         keys = [*self.by, f"{side}_id"]
         shares = F.lit(1)
-        if self.n_cells > share_cells:
-            counts = self.cells.groupBy(*keys).agg(F.ceil(F.count("*") / share_cells).alias("_shares"))
+        if self._n_cells > share_cells:
+            counts = self._cells.groupBy(*keys).agg(F.ceil(F.count("*") / share_cells).alias("_shares"))
             hot = materialize_sized(counts.where("_shares > 1"))
             if not hot.isEmpty():
                 self.spread_sides.add(side)
@@ -80,6 +79,7 @@ class HalfStep:
                 "cells.weight AS weights",
             )
         )
+        self._every_block = f"sequence(0, {blocked.n_blocks - 1})"
         self._key_schema = ", ".join(f"{name} {kind}" for name, kind in placed.select(*self._keys).dtypes)
 
     def __enter__(self) -> "HalfStep":
@@ -89,6 +89,21 @@ class HalfStep:
     def __exit__(self, *_: object) -> None:
         self._rows.unpersist()
 
+    def means(self) -> DataFrame:
+        """This side's ids with their ``mean_rating`` and ``audience``, read off the blocks."""
+        sums = self._rows.selectExpr(
+            *self._keys,
+            "aggregate(ratings, 0D, (total, rating) -> total + rating) AS total",
+            "size(ratings) AS n_cells",
+            "if(whole, audience, NULL) AS audience",
+        )
+        if self._side in self._blocked.spread_sides:
+            sums = sums.groupBy(*self._keys).agg(
+                F.sum("total").alias("total"), F.sum("n_cells").alias("n_cells"), F.first("audience").alias("audience")
+            )
+        audience = f"coalesce(audience, {self._every_block}) AS audience"
+        return sums.selectExpr(*self._keys, "total / n_cells AS mean_rating", audience)
+
     def address(self, fixed: DataFrame) -> DataFrame:
         """Give plain vectors of the other side their audience. The results of a half-step have it already."""
         audience = F.collect_set(f"{self._side}_block").alias("audience")
@@ -130,7 +145,7 @@ class HalfStep:
             .groupBy(*keys)
             .agg(F.expr("sort_array(collect_list(struct(pos, term))).term AS summary"))
             .withColumn("solution", solution("summary"))
-            .selectExpr(*keys, f"sequence(0, {self._blocked.n_blocks - 1}) AS audience", "solution.*")
+            .selectExpr(*keys, f"{self._every_block} AS audience", "solution.*")
         )
 
 

@@ -30,3 +30,12 @@ def stopping(after_commits=0, once_committed=False):
 def counting(owner, method):
     """Record the calls of a method without changing it."""
     return mock.patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
+def lose_executor_data(spark):
+    """Make a local session forget all shuffle output and cached blocks, as if its executors had died."""
+    context = spark.sparkContext._jsc
+    blocks = context.sc().env().blockManager()
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(blocks.executorId())
+    for rdd_id in list(context.getPersistentRDDs().keys()):
+        blocks.master().removeRdd(rdd_id, True)
