@@ -5,12 +5,14 @@ import inspect
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
+
 from tastetrail.jobs import all_jobs
 from tastetrail.operators.factor_model import AlsParams
 from tastetrail.plans.experiments import EXPERIMENTS, run_experiment
 from tastetrail.session import build_session
 from tastetrail.sources.formats import FORMATS
-from tastetrail.sources.ingest import ingest
+from tastetrail.sources.ingest import RejectedLineError, ingest
 from tastetrail.sources.lines import ENCODINGS, TextFiles
 from tastetrail.sources.versions import publish
 
@@ -29,6 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(args)
     except UsageError as error:
         parser.error(str(error))
+    except (RejectedLineError, AnalysisException) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -78,6 +82,8 @@ def _model_params(args: argparse.Namespace, defaults: AlsParams) -> AlsParams:
 
 
 def _experiment(args: argparse.Namespace) -> None:
+    if not 0 <= args.min_similarity < 1:
+        raise UsageError("--min-similarity must be at least 0 and below 1")
     files = TextFiles(args.input, args.encoding, args.pattern)
     params = _model_params(args, EXPERIMENTS[args.name].params)
     neighbors = {"min_similarity": args.min_similarity, "variant": args.variant}

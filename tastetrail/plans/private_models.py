@@ -19,7 +19,7 @@ from tastetrail.sources.batch_tables import BatchTables, TableSpec
 from tastetrail.sources.models import fingerprint
 from tastetrail.sources.store import read_ratings
 from tastetrail.sources.versions import Draft, Version, latest_version, publish
-from tastetrail.workspace import job_folder, materialize
+from tastetrail.workspace import concurrently, job_folder, materialize
 
 USER_RESULTS = {
     "user_rmse": TableSpec(
@@ -50,9 +50,13 @@ def fallback_predictions(spark: SparkSession, data_dir: str, params: AlsParams =
     """Answer every request: from the user's own model where possible, else the global model, else a mean."""
     train, test = sides(materialize(weighted_split(read_ratings(spark, data_dir))))
     requests = test.select("user_id", "item_id").distinct()
-    private = neighborhood_models(train, params).score(own_requests(requests), "drop")
+    private, shared = concurrently(
+        spark,
+        lambda: materialize(neighborhood_models(train, params).score(own_requests(requests), "drop")),
+        lambda: fit_als_wr(rating_cells(train), params),
+    )
     options = (
-        with_means(fit_als_wr(rating_cells(train), params).score(requests), train)
+        with_means(shared.score(requests), train)
         .withColumnRenamed("prediction", "global")
         .join(private.withColumnRenamed("prediction", "neighborhood"), ["user_id", "item_id"], "left")
     )

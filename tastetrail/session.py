@@ -1,9 +1,12 @@
 """A Spark session with the settings that suit the library's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tastetrail.workspace import PARTITIONS_SETTING, shuffle_partitions
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,4 +31,20 @@ def build_session(
 ) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.conf.set(PARTITIONS_SETTING, shuffle_partitions(spark))
+    return spark
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change one setting for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -1,5 +1,6 @@
 """Load delivered files into a typed table, and set the lines that do not fit aside."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from tastetrail.sources.formats import ACCEPTED, LineFormat, is_rejected, parse_lines
 from tastetrail.sources.lines import TextFiles, number_lines
 from tastetrail.sources.versions import Draft
+from tastetrail.workspace import concurrently
 
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string"
 
+_log = logging.getLogger(__name__)
+
 
 class RejectedLineError(ValueError):
     """A strict load met a line that does not fit the format."""
@@ -42,7 +46,12 @@ def ingest(
     if strict and (first := rejected.orderBy("file_name", "line_no").first()):
         raise RejectedLineError(f"{first.file_name}, line {first.line_no}: {first.reason}")
     draft = Draft(spark, output_dir)
-    draft.write(QUARANTINE, rejected)
-    table = draft.write(line_format.table, finish(accepted) if finish else accepted)
-    draft.commit(source=files.path, encoding=files.encoding)
+    table, n_rejected = concurrently(
+        spark,
+        lambda: draft.write(line_format.table, finish(accepted) if finish else accepted),
+        lambda: draft.write(QUARANTINE, rejected).count(),
+    )
+    draft.commit(source=files.path, encoding=files.encoding, n_rejected=n_rejected)
+    if n_rejected:
+        _log.warning("%d lines do not fit the format; see %s/%s", n_rejected, draft.path, QUARANTINE)
     return table

@@ -7,8 +7,9 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tastetrail.session import session_setting
 from tastetrail.sources.batch_tables import BatchTables, TableSpec
-from tastetrail.workspace import materialize_sized, temporary_tables
+from tastetrail.workspace import PARTITIONS_SETTING, materialize_sized, shuffle_partitions, temporary_tables
 
 
 class StreamJob(ABC):
@@ -40,7 +41,9 @@ class StreamJob(ABC):
         """Start following ``stream``; ``trigger`` is passed to Spark, as in ``processingTime="1 minute"``."""
         writer = self.transform(stream).writeStream.outputMode(self.OUTPUT_MODE).foreachBatch(self._apply)
         writer = writer.option("checkpointLocation", self._checkpoint)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A stream divides its state by this setting when it first starts, and never coalesces it.
+        with session_setting(self.spark, PARTITIONS_SETTING, shuffle_partitions(self.spark)):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

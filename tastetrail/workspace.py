@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 6
 
 _tables_in_scope: ContextVar[list[tuple[JavaObject, JavaObject]]] = ContextVar("tables_in_scope")
@@ -97,9 +98,17 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions. Left unset on one machine, where Spark's 200 only add overhead: its cores."""
+    context = spark.sparkContext
+    if spark.conf.get(PARTITIONS_SETTING, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def wide_partitions(spark: SparkSession) -> int:
     """Task count for a stage whose work dwarfs its input, which Spark would coalesce by size."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
 def block_count(spark: SparkSession, total: int, block_size: int) -> int:

@@ -2,12 +2,13 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tastetrail.jobs import all_jobs
-from tastetrail.session import build_session
+from tastetrail.session import build_session, session_setting
 from tastetrail.workspace import materialize
 from tests.brute_force import BruteForce
 from tests.made_up_store import made_up_tables, write_store
@@ -37,19 +38,8 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: [stack.enter_context(session_setting(spark, *pair)) for pair in settings.items()]
 
 
 @pytest.fixture(scope="session")

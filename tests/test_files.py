@@ -27,10 +27,11 @@ def delivery(tmp_path):
     return TextFiles(str(folder), pattern="ratings*")
 
 
-def test_a_rerun_adds_no_rows_and_rejected_lines_can_be_found(spark, delivery, tmp_path):
+def test_a_rerun_adds_no_rows_and_rejected_lines_can_be_found(spark, delivery, tmp_path, caplog):
     for _ in range(2):
         ingest(spark, delivery, formats.RATINGS_CSV, f"{tmp_path}/out")
     loaded = current_version(spark, f"{tmp_path}/out")
+    assert loaded.notes["n_rejected"] == 3 and "3 lines do not fit" in caplog.text
     assert_rows(loaded.table("ratings").drop("file_name"), [(1, 2, 3.5, 4, 2), (5, 6, 1.0, 7, 7)])
     rejected = [(3, "bad_fields", ""), (5, "malformed", "x,2,3,4"), (6, "out_of_scale", "1,2,9,4")]
     assert_rows(loaded.table("quarantine"), [(f"file:{delivery.path}/ratings.csv", *row) for row in rejected])
