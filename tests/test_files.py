@@ -22,7 +22,7 @@ def delivery(tmp_path):
     """A made-up rating file with a byte order mark, mixed line ends and deliberately broken lines."""
     folder = tmp_path / "delivery"
     folder.mkdir()
-    (folder / "ratings.csv").write_bytes(f"﻿{HEADER}\r\n1,2,3.5,4\r\n\n{HEADER}\nx,2,3,4\n1,2,9,4\n5,6,1,7".encode())
+    (folder / "ratings.csv").write_bytes(f"\ufeff{HEADER}\r\n1,2,3.5,4\r\n\n{HEADER}\nx,2,3,4\n1,2,9,4\n5,6,1,7".encode())
     (folder / "notes.txt").write_text("not ratings")
     return TextFiles(str(folder), pattern="ratings*")
 
