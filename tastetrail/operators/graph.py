@@ -1,7 +1,10 @@
 """Components and communities of the graph whose edges are ``(user_a, user_b)`` pairs."""
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +15,34 @@ from tastetrail.workspace import materialize, materialize_sized
 # Moving stops once all pending moves together promise less modularity than this.
 MIN_MODULARITY_GAIN = 0.005
 MAX_SWEEPS, MAX_LEVELS = 20, 10
+# Links that one task may hold: 8 MB of ids.
+TASK_LINKS = 1 << 19
 
 
 def connected_components(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """Add ``label`` to the distinct ``users``; it is equal exactly for those whom a chain of pairs joins.
+    """Add ``label`` to the distinct ``users``; it is equal exactly for those whom a chain of pairs joins."""
+    return _follow([least_in_component(pairs.selectExpr("user_a AS node", "user_b AS other"))], users)
+
+
+def least_in_component(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+    """``(node, label)`` for both ends of the undirected ``(node, other)`` links: the least node that a chain reaches.
 
     Randomised contraction (Bögeholz, Brand and Todor 2020): every node merges into the node of least hash
-    around it. Whatever its shape, the graph shrinks by a constant share each time.
+    around it. Whatever its shape, the graph shrinks by a constant share each time. Once no more than
+    ``task_links`` links are left, one task finishes; the bound changes the cost, not the result.
     """
-    links, merges = _links(pairs), []
-    for level in itertools.count():
-        merged = materialize_sized(_least_around(links, level))
-        merges.append(merged)
-        links = materialize_sized(_contract(links, merged).where("node != other").distinct())
-        if links.isEmpty():
-            break
-    return _follow(merges, users)
+    links, merges = materialize_sized(links.select("node", "other")), []
+    while links.count() > task_links:
+        both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        merges.append(materialize_sized(_least_around(both_ways, len(merges))))
+        apart = _contract(links, merges[-1]).where("node != other")
+        links = materialize_sized(apart.selectExpr("least(node, other) node", "greatest(node, other) other").distinct())
+    labels = links.coalesce(1).mapInArrow(_label_in_task, "node bigint, label bigint")
+    if merges:
+        labels = materialize_sized(_chain([*merges, labels]))
+        least = labels.groupBy("label").agg(F.min("node").alias("least"))
+        labels = lookup(labels, least, "label").selectExpr("node", "least AS label")
+    return materialize_sized(labels)
 
 
 def modularity_communities(pairs: DataFrame, users: DataFrame, weight: str) -> DataFrame:
@@ -71,15 +86,34 @@ def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     return links
 
 
-def _follow(merges: list[DataFrame], users: DataFrame) -> DataFrame:
-    """Each user's label after all ``merges``. They are chained from the last, so that most joins are small."""
-    labels = users.selectExpr("user_id AS node", "user_id AS label").limit(0)
-    for merged in [*reversed(merges), users.selectExpr("*", "user_id AS label")]:
+def _label_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Components of a bounded number of links: roots hook onto smaller roots, and paths are halved in between."""
+    links = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    nodes, ends = np.unique(np.hstack([np.empty((2, 0), np.int64), *links]), return_inverse=True)
+    ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield pa.record_batch({"node": nodes, "label": nodes[parent]})
+
+
+def _chain(merges: list[DataFrame]) -> DataFrame:
+    """The first of the ``merges`` with its labels followed through the others, last first so that joins are small."""
+    labels = merges[-1]
+    for merged in reversed(merges[:-1]):
         onward = lookup(merged, labels.selectExpr("node AS label", "label AS final"), "label", "left")
         labels = onward.withColumn("label", F.coalesce("final", "label")).drop("final")
     return labels
 
 
+def _follow(merges: list[DataFrame], users: DataFrame) -> DataFrame:
+    """Each user's label after all ``merges``."""
+    return _chain([users.selectExpr("*", "user_id AS label"), *merges])
+
+
 def _least_around(links: DataFrame, seed: int) -> DataFrame:
     """``(node, label)``: of each node and those it links to, the one of least hash."""
     around = links.selectExpr("node", "explode(array(node, other)) AS label")

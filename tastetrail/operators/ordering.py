@@ -5,6 +5,7 @@ hot user, or many copies of one row, are spread over as many tasks as their size
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,21 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return ordered.select(*rows.columns, F.expr(f"_id + array({shifts})[int(_range)]").alias(name))
 
 
+def running_totals(rows: DataFrame, order: Sequence[str], **totals: str) -> DataFrame:
+    """For each ``name=column``, add ``name``: the sum of the column over all earlier rows in ascending ``order``."""
+    spread = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
+    ranged = materialize(spread.select(*rows.columns, F.spark_partition_id().alias("_range")))
+    # One row per partition, as in ``number_rows``.
+    sums = {index: values for index, *values in ranged.groupBy("_range").sum(*totals.values()).collect()}
+    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    added = []
+    for place, (name, column) in enumerate(totals.items()):
+        per_range = (sums[index][place] if index in sums else 0 for index in range(max(sums, default=0)))
+        shifts = ", ".join(f"{shift}L" for shift in accumulate(per_range, initial=0))
+        added.append((F.expr(f"array({shifts})[_range]") + F.zeroifnull(F.sum(column).over(earlier))).alias(name))
+    return ranged.select(*rows.columns, *added)
+
+
 def dense_index(rows: DataFrame, column: str, name: str) -> DataFrame:
     """The distinct values of ``column`` with their position from 0 in ascending order."""
     return number_rows(rows.select(column).distinct(), [column], name)

@@ -12,6 +12,13 @@ from tastetrail.workspace import materialize_sized, wide_partitions
 TILE_USERS = 1024
 # Rows of one key on each side of a many-to-many join that stay together, on average at most.
 PIECE_ROWS = 1024
+# Rows of a few fixed-width columns that may be sent to every executor: some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of narrow rows and mark it for broadcast if it is small; else its join shuffles."""
+    return F.broadcast(table) if table.count() <= max_rows else table
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
