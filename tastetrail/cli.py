@@ -9,11 +9,12 @@ from pyspark.errors import AnalysisException
 
 from tastetrail.jobs import all_jobs
 from tastetrail.operators.factor_model import AlsParams
-from tastetrail.plans.experiments import EXPERIMENTS, run_experiment
+from tastetrail.plans.experiments import EXPERIMENTS, line_counts, report_lines, run_experiment
 from tastetrail.session import build_session
 from tastetrail.sources.formats import FORMATS
 from tastetrail.sources.ingest import RejectedLineError, ingest
 from tastetrail.sources.lines import ENCODINGS, TextFiles
+from tastetrail.sources.release import publish_release, release_files
 from tastetrail.sources.versions import publish
 
 MODEL_OPTIONS = {"rank": int, "iterations": int, "reg": float, "seed": int}
@@ -31,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(args)
     except UsageError as error:
         parser.error(str(error))
-    except (RejectedLineError, AnalysisException) as error:
+    except (RejectedLineError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -42,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--input", required=True, help="a file, or a folder that is searched recursively")
     files.add_argument("--output", required=True, help="folder for the results")
-    files.add_argument("--format", choices=FORMATS, default="csv", help="comma-separated or '::' files")
+    files.add_argument("--format", choices=FORMATS, default="csv", help="comma-separated, '::', or CSV without times")
     files.add_argument("--pattern", default="*", help="read only files with such names, as in 'ratings*'")
     files.add_argument("--encoding", choices=ENCODINGS, default="UTF-8")
 
@@ -60,6 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="fail on a rejected line instead of quarantining it")
     load.set_defaults(command=_ingest)
 
+    release = commands.add_parser("publish", help="load a whole CSV release as a store")
+    release.add_argument("--input", required=True, help="folder of the ratings, movies, tags and links files")
+    release.add_argument("--output", required=True, help="folder for the store")
+    release.set_defaults(command=_publish)
+
     run = commands.add_parser("run", parents=[model], help="run a job on the store's tables")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see the 'jobs' command")
     run.add_argument("--data", required=True, help="folder of the store's tables")
@@ -84,10 +90,17 @@ def _model_params(args: argparse.Namespace, defaults: AlsParams) -> AlsParams:
 def _experiment(args: argparse.Namespace) -> None:
     if not 0 <= args.min_similarity < 1:
         raise UsageError("--min-similarity must be at least 0 and below 1")
+    if EXPERIMENTS[args.name].needs_times and "ts" not in FORMATS[args.format]["ratings"].columns:
+        raise UsageError(f"the {args.name} experiment needs the times of the ratings")
     files = TextFiles(args.input, args.encoding, args.pattern)
     params = _model_params(args, EXPERIMENTS[args.name].params)
     neighbors = {"min_similarity": args.min_similarity, "variant": args.variant}
-    run_experiment(build_session(), args.name, files, args.output, args.format, params, **neighbors).show()
+    spark = build_session()
+    metrics = run_experiment(spark, args.name, files, args.output, args.format, params, **neighbors)
+    if not line_counts(spark, args.output)["n_accepted"]:
+        raise RejectedLineError(f"no line of {args.input} fits --format {args.format}; see {args.output}/input")
+    metrics.show()
+    print(report_lines(spark, args.output))
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -97,6 +110,10 @@ def _ingest(args: argparse.Namespace) -> None:
     ingest(build_session(), files, FORMATS[args.format][args.table], args.output, args.strict).show()
 
 
+def _publish(args: argparse.Namespace) -> None:
+    publish_release(build_session(), release_files(args.input), args.output).groupBy("status").count().show()
+
+
 def _run(args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     accepted, options = inspect.signature(job).parameters, {}

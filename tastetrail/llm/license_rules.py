@@ -25,7 +25,8 @@ SHORTHANDS = {
     "<agpl>": "(?:gnu )?(?:affero (?:gnu )?(?:general public licen[sc]e|gpl)(?: agpl)?|agpl)<fsf>",
     "<fsf>": "(?: as published by the free software foundation)?(?: either)?",
     "<later>": "(?: of the licen[sc]e)? or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?",
-    "<v>": "(?: version | ver | ?v ?| ?)",
+    "<v>": "(?: version | ver | v | v?)",
+    "<glued v>": "(?: version | ver | v | ?v?)",
     "<cc>": "(?:cc|creative commons|creativecommons org licenses) (?:by|attribution)",
     "<nc>": "(?:nc|non ?commercial)",
     "<nd>": "(?:nd|no ?deriv(?:s|atives|ative works))",
@@ -82,21 +83,21 @@ cc-by-nc        ; any medium            ; permits (?:unrestricted )?non ?commerc
 
 # A licence's name or identifier with its version.
 VERSIONED_NAMES = r"""
-agpl-3.0-or-later ; affero,agpl,agpl3,agplv3    ; <agpl><v>3(?: 0)?<later>
-agpl-3.0        ; affero,agpl,agpl3,agplv3      ; <agpl><v>3(?: 0)?
-agpl-1.0        ; affero,agpl,agpl1,agplv1      ; <agpl><v>1(?: 0)?
-lgpl-3.0-or-later ; general public,gpl,gpl3,gplv3,lgpl,lgpl3,lgplv3 ; <lgpl><v>3(?: 0)?<later>
-lgpl-2.1-or-later ; general public,gpl,gpl2,gplv2,lgpl,lgpl2,lgplv2 ; <lgpl><v>2 1<later>
-lgpl-2.0-or-later ; general public,gpl,gpl2,gplv2,lgpl,lgpl2,lgplv2 ; <lgpl><v>2(?: 0)?<later>
-lgpl-3.0        ; general public,gpl,gpl3,gplv3,lgpl,lgpl3,lgplv3   ; <lgpl><v>3(?: 0)?
-lgpl-2.1        ; general public,gpl,gpl2,gplv2,lgpl,lgpl2,lgplv2   ; <lgpl><v>2 1
-lgpl-2.0        ; general public,gpl,gpl2,gplv2,lgpl,lgpl2,lgplv2   ; <lgpl><v>2(?: 0)?
-gpl-3.0-or-later ; general public,gpl,gpl3,gplv3 ; <gpl><v>3(?: 0)?<later>
-gpl-2.0-or-later ; general public,gpl,gpl2,gplv2 ; <gpl><v>2(?: 0)?<later>
-gpl-1.0-or-later ; general public,gpl,gpl1,gplv1 ; <gpl><v>1(?: 0)?<later>
-gpl-3.0         ; general public,gpl,gpl3,gplv3 ; <gpl><v>3(?: 0)?|version 3 of the <gpl>
-gpl-2.0         ; general public,gpl,gpl2,gplv2 ; <gpl><v>2(?: 0)?|version 2 of the <gpl>
-gpl-1.0         ; general public,gpl,gpl1,gplv1 ; <gpl><v>1(?: 0)?
+agpl-3.0-or-later ; affero,agpl,agpl3,agplv3    ; <agpl><glued v>3(?: 0)?<later>
+agpl-3.0        ; affero,agpl,agpl3,agplv3      ; <agpl><glued v>3(?: 0)?
+agpl-1.0        ; affero,agpl,agpl1,agplv1      ; <agpl><glued v>1(?: 0)?
+lgpl-3.0-or-later ; general public,gpl,gpl3,gplv3,lgpl,lgpl3,lgplv3 ; <lgpl><glued v>3(?: 0)?<later>
+lgpl-2.1-or-later ; general public,gpl,gpl2,gplv2,lgpl,lgpl2,lgplv2 ; <lgpl><glued v>2 1<later>
+lgpl-2.0-or-later ; general public,gpl,gpl2,gplv2,lgpl,lgpl2,lgplv2 ; <lgpl><glued v>2(?: 0)?<later>
+lgpl-3.0        ; general public,gpl,gpl3,gplv3,lgpl,lgpl3,lgplv3   ; <lgpl><glued v>3(?: 0)?
+lgpl-2.1        ; general public,gpl,gpl2,gplv2,lgpl,lgpl2,lgplv2   ; <lgpl><glued v>2 1
+lgpl-2.0        ; general public,gpl,gpl2,gplv2,lgpl,lgpl2,lgplv2   ; <lgpl><glued v>2(?: 0)?
+gpl-3.0-or-later ; general public,gpl,gpl3,gplv3 ; <gpl><glued v>3(?: 0)?<later>
+gpl-2.0-or-later ; general public,gpl,gpl2,gplv2 ; <gpl><glued v>2(?: 0)?<later>
+gpl-1.0-or-later ; general public,gpl,gpl1,gplv1 ; <gpl><glued v>1(?: 0)?<later>
+gpl-3.0         ; general public,gpl,gpl3,gplv3 ; <gpl><glued v>3(?: 0)?|version 3 of the <gpl>
+gpl-2.0         ; general public,gpl,gpl2,gplv2 ; <gpl><glued v>2(?: 0)?|version 2 of the <gpl>
+gpl-1.0         ; general public,gpl,gpl1,gplv1 ; <gpl><glued v>1(?: 0)?
 gfdl-1.3        ; free documentation,gfdl       ; (?:gnu )?free documentation <l><v>1 3|gfdl v?1 3
 gfdl-1.2        ; free documentation,gfdl       ; (?:gnu )?free documentation <l><v>1 2|gfdl v?1 2
 gfdl-1.1        ; free documentation,gfdl       ; (?:gnu )?free documentation <l><v>1 1|gfdl v?1 1

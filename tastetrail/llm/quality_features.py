@@ -37,6 +37,8 @@ FEATURES = (
     "line_length",
 )
 SHORT_WORD, LONG_WORD, PHRASE_WORDS = 3, 20, 5
+# Any long text repeats its words and word pairs, so their repeats are counted within segments of this many words.
+SEGMENT_WORDS = 200
 
 
 def quality_features(text: Column | str) -> Column:
@@ -65,17 +67,19 @@ def _word_features(texts: pa.Array) -> list[np.ndarray]:
     length = pc.utf8_length(words).to_numpy()
     has_letter = pc.match_substring_regex(words, r"\pL").to_numpy(False)
     hashes = tx.hash_strings(words)[codes]
-    singles, pairs, phrases = (tx.shingle_bags(hashes, n_words, width) for width in (1, 2, PHRASE_WORDS))
-    commonest = np.ones(len(texts), np.int64)
-    np.maximum.at(commonest, tx.owners(singles.sizes), singles.counts)
+    n_segments = -(-n_words // SEGMENT_WORDS)
+    words_left = np.repeat(n_words, n_segments) - ragged.ranges(np.zeros_like(n_words), n_segments) * SEGMENT_WORDS
+    singles, pairs = (tx.shingle_bags(hashes, np.minimum(words_left, SEGMENT_WORDS), width) for width in (1, 2))
+    commonest = np.maximum.reduceat(singles.counts, ragged.starts(singles.sizes))
     return [
         _magnitude(n_words),
         _mean(np.minimum(length, LONG_WORD)[codes], n_words) / LONG_WORD,
         _mean((has_letter & (length <= SHORT_WORD))[codes], n_words),
         _mean((length > LONG_WORD)[codes], n_words),
         _mean(~has_letter[codes], n_words),
-        (commonest - 1) / np.maximum(n_words, 1),
-        *map(_repeated_share, (singles, pairs, phrases)),
+        _total(commonest - 1, n_segments) / np.maximum(n_words, 1),
+        *(_repeated_share(bags._replace(sizes=_total(bags.sizes, n_segments))) for bags in (singles, pairs)),
+        _repeated_share(tx.shingle_bags(hashes, n_words, PHRASE_WORDS)),
     ]
 
 
@@ -89,8 +93,12 @@ def _line_features(texts: pa.Array) -> list[np.ndarray]:
     ]
 
 
+def _total(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.diff(tx.borders_of(counts)[tx.borders_of(sizes)])
+
+
 def _mean(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return np.diff(tx.borders_of(counts)[tx.borders_of(sizes)]) / np.maximum(sizes, 1)
+    return _total(counts, sizes) / np.maximum(sizes, 1)
 
 
 def _repeated_share(bags: tx.Bags) -> np.ndarray:

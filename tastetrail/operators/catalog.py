@@ -42,8 +42,13 @@ def duplicate_titles(movies: DataFrame) -> DataFrame:
     return lookup(titled, groups.where("n_entries > 1"), "title").drop("title")
 
 
-def top_tags(tags: DataFrame, k: int) -> DataFrame:
-    """Per item, the ``k`` tags that the most users gave it, apart from case and spacing."""
+def tag_counts(tags: DataFrame) -> DataFrame:
+    """``(item_id, tag, n_users)``: how many users gave each tag to each item, apart from case and spacing."""
     given = tags.select("item_id", "user_id", text.normalized(F.col("tag")).alias("tag")).where("tag IS NOT NULL")
-    counts = given.groupBy("item_id", "tag").agg(F.count_distinct("user_id").alias("n_users"))
-    return top_per_key(counts, ["item_id"], [F.desc("n_users"), "tag"], k).select("item_id", "place", "tag", "n_users")
+    return given.groupBy("item_id", "tag").agg(F.count_distinct("user_id").alias("n_users"))
+
+
+def top_tags(tags: DataFrame, k: int) -> DataFrame:
+    """Per item, the ``k`` tags that the most users gave it."""
+    best = top_per_key(tag_counts(tags), ["item_id"], [F.desc("n_users"), "tag"], k)
+    return best.select("item_id", "place", "tag", "n_users")

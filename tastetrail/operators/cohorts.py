@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.functions.edit_distance import Variant
+from tastetrail.operators.ordering import number_within
 from tastetrail.operators.sequences import user_sequences
 from tastetrail.operators.similarity import both_directions, neighbor_pairs, similarity_join
 from tastetrail.operators.skew import fan_out, lookup
 from tastetrail.operators.splits import Holdout
-from tastetrail.workspace import materialize
+from tastetrail.workspace import materialize, materialize_sized
 
 
 def cohort_members(train: DataFrame, min_similarity: float = 0.0, variant: Variant = "exact") -> DataFrame:
@@ -34,14 +35,29 @@ def cohort_ratings(members: DataFrame, train: DataFrame) -> DataFrame:
     return fan_out(members, train, "user_id")
 
 
-def cohort_matrices(members: DataFrame, aligned: DataFrame) -> DataFrame:
-    """Every target's private matrix as aligned cells: its cohort's train cells and its own test cells.
+def matrix_columns(members: DataFrame) -> DataFrame:
+    """``(target_id, index, user_id)``: the users of each target's matrix, numbered from 0 by id."""
+    return number_within(members, "target_id", ["user_id"]).selectExpr("target_id", "pos - 1 AS index", "user_id")
 
-    No job needs these spelled out, but they show what a private model sees.
+
+def matrix_rows(columns: DataFrame, train_cells: DataFrame, test_cells: DataFrame) -> DataFrame:
+    """Every target's private matrix in sparse rows: its cohort's train cells and its own test cells, item by item.
+
+    Items are numbered from 0 by id in ``row_index``. A row lists its train cells as ``col_indices`` and
+    ``train_ratings``; the ``test_rating``, 0 if there is none, belongs in ``target_column``.
     """
-    own = F.expr("int(user_id = target_id)")
-    hidden = {column: F.col(column) * own for column in ("test_rating", "test_mask")}
-    return cohort_ratings(members, aligned).withColumns(hidden).where("train_mask + test_mask > 0")
+    entries = fan_out(columns, train_cells, "user_id").selectExpr("target_id", "item_id", "struct(index, rating) AS cell")
+    own = columns.where("user_id = target_id").selectExpr("target_id", "index AS target_column")
+    held_out = test_cells.selectExpr("user_id AS target_id", "item_id", "rating AS test_rating")
+    rows = (
+        entries.unionByName(lookup(held_out, own, "target_id", "left_semi"), allowMissingColumns=True)
+        .groupBy("target_id", "item_id")
+        .agg(F.expr("sort_array(collect_list(cell)) AS cells"), F.expr("coalesce(max(test_rating), 0) AS test_rating"))
+        .selectExpr("target_id", "item_id", "cells.index AS col_indices", "cells.rating AS train_ratings", "test_rating")
+    )
+    return lookup(number_within(materialize_sized(rows), "target_id", ["item_id"]), own, "target_id").selectExpr(
+        "target_id", "item_id", "pos - 1 AS row_index", "col_indices", "train_ratings", "target_column", "test_rating"
+    )
 
 
 def target_holdout(holdout: Holdout) -> DataFrame:

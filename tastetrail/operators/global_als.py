@@ -19,20 +19,20 @@ def fit_als(train: DataFrame, params: AlsParams = RANDOM_START) -> FactorModel:
     return fit_als_wr(rating_cells(train), params)
 
 
-def fit_mllib_als(
-    train: DataFrame, params: AlsParams = RANDOM_START, max_rows_per_id: int = BLOCK_CELLS
-) -> FactorModel:
-    """The same objective as :func:`fit_als`, minimised by MLlib from its own start.
+def fit_mllib_als(train: DataFrame, params: AlsParams = RANDOM_START) -> FactorModel:
+    """The same objective as :func:`fit_als`, minimised by MLlib from its own start. No rows give an empty model.
 
     MLlib starts from vectors of either sign. Separate groups of users then settle in opposing directions, so
-    after few iterations its error is higher and varies with the number of cores. It also needs 32-bit ids,
-    for which positions stand in, and it keeps all rows of an id in one task. Data with too many ids, or with an
-    id of more than ``max_rows_per_id`` rows, is therefore left to :func:`fit_als`.
+    after few iterations its error is higher and varies with the number of cores. It needs 32-bit ids, for which
+    positions stand in, and it keeps all rows of an id in one task; :func:`fit_als` has neither limit.
     """
     ids = materialize(train.selectExpr(BOTH_SIDES).groupBy("side", "id").count())
-    n_ids, most_rows, n_rows = ids.selectExpr("count(*)", "max(count)", "sum(count) div 2").first()
-    if not 0 < n_ids <= MAX_MLLIB_IDS or most_rows > max_rows_per_id:
-        return fit_als(train, params)
+    n_ids, n_rows = ids.selectExpr("count(*)", "sum(count) div 2").first()
+    if n_ids > MAX_MLLIB_IDS:
+        raise ValueError(f"MLlib cannot index {n_ids} users and movies with 32 bits")
+    if not n_ids:
+        nothing = train.selectExpr("user_id", "item_id", "cast(NULL AS array<double>) AS features")
+        return FactorModel(nothing.drop("item_id"), nothing.drop("user_id"), params)
     index = number_rows(ids.drop("count"), ["side", "id"], "index")
 
     def positions(side: str) -> DataFrame:

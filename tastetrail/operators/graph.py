@@ -13,8 +13,9 @@ from tastetrail.operators.skew import lookup
 from tastetrail.workspace import materialize, materialize_sized
 
 # Moving stops once all pending moves together promise less modularity than this.
-MIN_MODULARITY_GAIN = 0.005
-MAX_SWEEPS, MAX_LEVELS = 20, 10
+MIN_PROMISED_GAIN = 0.005
+# A level, or ``PATIENCE`` sweeps in a row, that really gained less than this has converged.
+MIN_GAIN, PATIENCE = 0.0005, 3
 # Links that one task may hold: 8 MB of ids.
 TASK_LINKS = 1 << 19
 
@@ -50,14 +51,15 @@ def modularity_communities(pairs: DataFrame, users: DataFrame, weight: str) -> D
 
     Users first gather along their stronger links. Then, as in the Louvain method (Blondel et al. 2008), nodes
     move to the adjacent community that raises modularity most, and the communities become the nodes of the
-    next level. A community that has fallen apart is split at the end.
+    next level. Sweeps and levels go on for as long as they gain modularity. A community that has fallen apart is
+    split at the end.
     """
     links, merges = _links(pairs, f"{weight} AS weight"), []
     total_weight = links.agg(F.sum("weight")).first()[0]
-    for level in range(MAX_LEVELS if total_weight else 0):
+    for level in itertools.count() if total_weight else ():
         start = _gathered(links) if level == 0 else _degrees(links).withColumn("label", F.col("node"))
-        labels, n_sweeps = _move_nodes(links, materialize_sized(start), total_weight)
-        if level > 0 and n_sweeps == 0:
+        labels, gained = _move_nodes(links, materialize_sized(start), total_weight)
+        if level > 0 and gained < MIN_GAIN:
             break
         merges.append(labels)
         links = materialize_sized(_contract(links, labels).groupBy("node", "other").agg(F.expr("sum(weight) weight")))
@@ -131,19 +133,27 @@ def _gathered(links: DataFrame) -> DataFrame:
     return degrees.join(_least_around(strong, 0), "node")
 
 
-def _move_nodes(links: DataFrame, nodes: DataFrame, total_weight: float) -> tuple[DataFrame, int]:
-    """``(node, label)`` once further moves are not worthwhile, and the number of sweeps that it took."""
+def _move_nodes(links: DataFrame, nodes: DataFrame, total_weight: float) -> tuple[DataFrame, float]:
+    """``(node, label)`` once further moves are not worthwhile, and the modularity that the sweeps gained."""
+    # The highest modularity after each sweep, up to a constant of the level.
+    highest: list[float] = []
     for sweep in itertools.count():
         choices = materialize_sized(_best_moves(links, nodes, total_weight))
-        if sweep == MAX_SWEEPS or 2 * choices.agg(F.sum("gain")).first()[0] / total_weight < MIN_MODULARITY_GAIN:
-            return choices.selectExpr("node", "best AS label"), sweep
+        modularity, promised = (x / total_weight for x in choices.selectExpr("sum(worth)", "2 * sum(gain)").first())
+        if not highest or modularity > highest[-1]:
+            best = choices.select("node", "label")
+        highest.append(max([modularity, *highest[-1:]]))
+        if promised < MIN_PROMISED_GAIN:
+            return choices.selectExpr("node", "best AS label"), modularity - highest[0]
+        if sweep >= PATIENCE and highest[-1] - highest[-1 - PATIENCE] < MIN_GAIN:
+            return best, highest[-1] - highest[0]
         # If all nodes moved at once, two of them could swap places for ever.
         may_move = hash_bucket(8, F.lit(sweep), "node") > 0
         nodes = choices.select("node", "degree", F.coalesce(F.when(may_move, F.col("best")), "label").alias("label"))
 
 
 def _best_moves(links: DataFrame, nodes: DataFrame, total_weight: float) -> DataFrame:
-    """Per node: its ``label``, the ``best`` one for it, and the ``gain`` in link weight above chance from moving."""
+    """Per node: its ``label``, that one's ``worth`` in link weight above chance, the ``best`` one and its ``gain``."""
     adjacent = lookup(links.where("node != other"), nodes.selectExpr("node AS other", "label AS option"), "other")
     options = (
         adjacent.select("node", "option", "weight")
@@ -170,6 +180,7 @@ def _best_moves(links: DataFrame, nodes: DataFrame, total_weight: float) -> Data
             "label",
             # Of two lone nodes only one may go to the other (Lu, Halappanavar and Kalyanaraman 2015).
             "if(here.alone AND there.alone AND there.option > label, label, there.option) AS best",
+            "here.worth",
             "there.worth - here.worth AS gain",
         )
     )

@@ -3,7 +3,8 @@
 Targets with the same cohort have the same model, so it is fitted once. Cohorts up to a size limit are
 packed into blocks and fitted inside tasks. Cohorts that overlap tend to land in the same block, which
 receives each user's ratings only once, so cohorts are never spelled out row by row in a shuffle. Larger
-cohorts go through the distributed factorisation instead, which gives the same results.
+cohorts go through the distributed factorisation instead, which gives the same results. They are spelled out,
+and therefore fitted in waves of a bounded number of cells.
 """
 
 from collections import deque
@@ -31,11 +32,15 @@ from tastetrail.operators.factor_model import (
 )
 from tastetrail.operators.factorization import iterate_als_wr
 from tastetrail.operators.matrix import rating_cells
-from tastetrail.operators.skew import fan_out, lookup, top_per_key
+from tastetrail.operators.ordering import running_totals
+from tastetrail.operators.skew import lookup, top_per_key
+from tastetrail.operators.vector_search import NO_FLOOR, best_in_cells
 from tastetrail.workspace import block_count, concurrently, deal_blocks, materialize, wide_partitions
 
 # A cohort with more cells is not fitted inside a task.
 MAX_TASK_CELLS = 1_000_000
+# Cells of the larger cohorts that are fitted together, plus at most one cohort: some tens of gigabytes.
+WAVE_CELLS = 1_000_000_000
 # Cohort cells per block, on average at most.
 BLOCK_CELLS = 8_000_000
 # Overlapping cohorts stay together in bundles of about this many cells.
@@ -52,8 +57,14 @@ class PrivateModels:
     """
 
     def __init__(
-        self, members: DataFrame, cells: DataFrame, params: AlsParams = MEAN_START, max_task_cells: int = MAX_TASK_CELLS
+        self,
+        members: DataFrame,
+        cells: DataFrame,
+        params: AlsParams = MEAN_START,
+        max_task_cells: int = MAX_TASK_CELLS,
+        wave_cells: int = WAVE_CELLS,
     ):
+        self._wave_cells = wave_cells
         self._members, self._cells, self._params, self._max_task_cells = members, cells, params, max_task_cells
         self._user_sizes = cells.groupBy("user_id").agg(F.count("*").alias("n_cells"))
         self._cohorts = materialize(_describe_cohorts(members, self._user_sizes))
@@ -89,21 +100,32 @@ class PrivateModels:
         routed = materialize(self._routes.withColumnRenamed("target_id", "user_id"))
         readout = partial(_recommendations, params=self._params, k=k)
         best = self._in_tasks(routed, readout, "user_id bigint, place int, item_id bigint, score double")
-        for model in deque(self._fit_large(routed), maxlen=1):
-            askers = routed.where("block IS NULL").select("model_id", "user_id")
-            offered = fan_out(askers, model.items.select("model_id", "item_id"), "model_id")
-            unrated = offered.join(self._cells, ["user_id", "item_id"], "left_anti")
-            scored = model.score(unrated).selectExpr("user_id", "item_id", "prediction AS score")
-            best = best.unionByName(top_per_key(scored, ["user_id"], best_first("score", "item_id"), k))
+        for askers, models in self._waves(routed):
+            best = best.unionByName(materialize(self._best_unrated(askers, deque(models, maxlen=1).pop(), k)))
         return best
 
+    def _best_unrated(self, askers: DataFrame, model: FactorModel, k: int) -> DataFrame:
+        """Search each model's items in tiles. One more item is asked for per rated one, which a join then removes."""
+        vectors = askers.select("model_id", "user_id").join(model.users, ["model_id", "user_id"])
+        probes = vectors.join(self._user_sizes, "user_id").selectExpr(
+            "model_id AS cell", "user_id AS query_id", "features", f"{k} + n_cells AS depth"
+        )
+        items = model.items.withColumnRenamed("model_id", "cell")
+        found = best_in_cells(materialize(probes.withColumn("floor", F.lit(NO_FLOOR))), items)
+        unrated = found.withColumnRenamed("query_id", "user_id").join(self._cells, ["user_id", "item_id"], "left_anti")
+        return top_per_key(unrated, ["user_id"], best_first("score", "item_id"), k)
+
     def _predict(self, requests: DataFrame, first_iteration: int) -> DataFrame:
         routed = materialize(lookup(requests, self._routes, "target_id"))
         schema = routed.selectExpr("*", "int(NULL) AS iteration", "double(NULL) AS prediction").schema
         parts = [self._in_tasks(routed, partial(_predictions, params=self._params, first=first_iteration), schema)]
-        for iteration, model in enumerate(self._fit_large(routed), 1):
-            if iteration >= first_iteration:
-                parts.append(model.score(routed.where("block IS NULL").withColumn("iteration", F.lit(iteration))))
+        for asked, models in self._waves(routed):
+            answers = [
+                model.score(asked.withColumn("iteration", F.lit(iteration)))
+                for iteration, model in enumerate(models, 1)
+                if iteration >= first_iteration
+            ]
+            parts.append(materialize(reduce(DataFrame.unionByName, answers)))
         return reduce(DataFrame.unionByName, parts).drop("model_id", "block")
 
     def _members_asked(self, routed: DataFrame) -> DataFrame:
@@ -147,12 +169,21 @@ class PrivateModels:
             .applyInArrow(answer, schema)
         )
 
-    def _fit_large(self, routed: DataFrame) -> Iterator[FactorModel]:
-        """The large models that ``routed`` addresses, after each iteration; nothing if no cohort is large."""
-        if self._n_large:
-            members = self._members_asked(routed.where("block IS NULL")).drop("block")
-            cells = cohort_ratings(members, self._cells)
-            yield from iterate_als_wr(cells, self._params, by=["model_id"], keep_items=True)
+    def _waves(self, routed: DataFrame) -> Iterator[tuple[DataFrame, Iterator[FactorModel]]]:
+        """For each wave of the large models that ``routed`` addresses: its rows, and the models after each iteration.
+
+        Once a wave's answers are materialised, nothing refers to its cells and vectors, and Spark can drop them.
+        """
+        if not self._n_large:
+            return
+        asked = routed.where("block IS NULL")
+        large = self._cohorts.where("target_id = model_id").join(asked.select("model_id").distinct(), "model_id")
+        counted = running_totals(large.select("model_id", "n_cells"), ["model_id"], before="n_cells")
+        waves = materialize(counted.selectExpr("model_id", f"before div {self._wave_cells} AS wave"))
+        for (wave,) in waves.select("wave").distinct().collect():
+            rows = materialize(lookup(asked, waves.where(F.col("wave") == wave), "model_id", "left_semi"))
+            cells = cohort_ratings(self._members_asked(rows).drop("block"), self._cells)
+            yield rows, iterate_als_wr(cells, self._params, by=["model_id"], keep_items=True)
 
 
 def neighborhood_models(

@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from tastetrail.functions.edit_distance import Variant, similarity
 from tastetrail.operators.distances import pair_distances
-from tastetrail.operators.skew import TILE_USERS, lookup, matching_users, top_per_key
-from tastetrail.workspace import materialize
+from tastetrail.operators.skew import TILE_USERS, cut_into_tiles, lookup, matching_users, top_per_key
+from tastetrail.workspace import materialize, materialize_sized
 
+# The thresholds at which a search for nearest neighbours looks in turn.
+SEARCH_STEPS = (0.3, 0.1, 0.0)
 _A_LEADS = "a.length > b.length OR a.length = b.length AND a.user_id < b.user_id"
 # Names the users of two joined postings the same way, whichever of them is ``a``.
 LONGER_FIRST = (
@@ -95,11 +97,20 @@ def neighbor_pairs(sequences: DataFrame) -> DataFrame:
 
     A shared movie without overhang proves the pair, which spares most pairs the distance.
     """
-    candidates = materialize(candidate_pairs(sequences))
-    proven = candidates.where("proven").selectExpr(
-        "least(long_id, short_id) AS user_a", "greatest(long_id, short_id) AS user_b"
-    )
-    return proven.unionByName(verified_pairs(candidates.where("NOT proven"), sequences, 0).select("user_a", "user_b"))
+    neighbors = _neighbors_among(candidate_pairs(sequences), sequences)
+    return neighbors.selectExpr("least(long_id, short_id) AS user_a", "greatest(long_id, short_id) AS user_b")
+
+
+def neighbors_in_panel(sequences: DataFrame, postings: DataFrame, targets: DataFrame, in_panel: Column) -> DataFrame:
+    """``(target_id, neighbor_id)``: each of the ``targets`` with its other neighbours for whom ``in_panel`` holds.
+
+    ``postings`` are the materialised :func:`item_postings` of the sequences. No other pair is formed.
+    """
+    asking = lookup(postings, targets, "user_id", "left_semi")
+    asking, panel, tile = cut_into_tiles(asking, postings.where(in_panel), "item_id")
+    met = asking.alias("a").hint("merge").join(panel.alias("b"), tile).where("a.user_id != b.user_id")
+    candidates = _per_pair(met.where(_promising(0)), "a.user_id AS target_id", "b.user_id AS neighbor_id")
+    return _neighbors_among(candidates, sequences).select("target_id", "neighbor_id")
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -108,9 +119,24 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, user_a, user_b, user_b, user_a) AS (target_id, neighbor_id)", *rest)
 
 
-def nearest_neighbors(pairs: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` most similar other users with their ``place``; ties go to the smaller id."""
-    edges = with_similarity(both_directions(pairs)).select("target_id", "neighbor_id", "similarity")
+def nearest_neighbors(sequences: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` most similar other users with their ``place``; ties go to the smaller id.
+
+    The threshold falls in steps. Whoever has ``k`` neighbours above it is done, so their many weak ties, such as
+    those through a hit movie, are neither formed nor measured. No pair is measured twice.
+    """
+    searching, measured = None, None
+    for threshold in SEARCH_STEPS:
+        candidates = candidate_pairs(sequences, threshold, searching).drop("proven")
+        if measured is None:
+            measured = materialize_sized(pair_distances(candidates, sequences))
+        else:
+            new = candidates.join(measured, ["long_id", "short_id"], "left_anti")
+            measured = measured.unionByName(materialize_sized(pair_distances(new, sequences)))
+        above = measured.where(more_similar_than(threshold)).withColumnsRenamed({"long_id": "user_a", "short_id": "user_b"})
+        edges = with_similarity(both_directions(above)).select("target_id", "neighbor_id", "similarity")
+        done = edges.groupBy(F.col("target_id").alias("user_id")).count().where(F.col("count") >= k)
+        searching = sequences.select("user_id").join(done, "user_id", "left_anti")
     return top_per_key(edges, ["target_id"], [F.desc("similarity"), "neighbor_id"], k)
 
 
@@ -121,40 +147,28 @@ def candidate_pairs(
 
     ``proven`` is true where the similarity is certainly above 0.
     """
-    postings = _postings(sequences, involving).where(more_similar_than(min_similarity, "reach"))
-    best_case = f"least(a.reach, b.reach) - {_overhang('b.first - a.last', 'b.last - a.first')}"
-    promising = more_similar_than(min_similarity, best_case, "greatest(a.length, b.length)")
-    fits = " OR ".join(f"{_overhang(lead, lead)} = 0" for lead in ("b.first - a.first", "b.last - a.last"))
-    return (
-        matching_users(postings, "item_id", promising, tile_users)
-        .selectExpr(*LONGER_FIRST, f"{fits} AS proven")
-        .groupBy("long_id", "short_id", "length")
-        .agg(F.bool_or("proven").alias("proven"))
-    )
+    postings = item_postings(sequences, involving).where(more_similar_than(min_similarity, "reach"))
+    return _per_pair(matching_users(postings, "item_id", _promising(min_similarity), tile_users))
 
 
 def overlapping_pairs(sequences: DataFrame) -> DataFrame:
-    """``(long_id, short_id, length, n_shared, n_either)`` for users who share an item, counting distinct items."""
-    postings = sequences.selectExpr("user_id", "int(n_items) AS length", "array_distinct(items) AS items").selectExpr(
-        "user_id", "length", "size(items) AS n_distinct", "explode(items) AS item_id"
-    )
-    postings = lookup(postings, postings.groupBy("item_id").agg(F.count("*").alias("n_users")), "item_id")
-    return (
-        matching_users(postings, "item_id", F.lit(True))
-        .selectExpr(*LONGER_FIRST, "a.n_distinct + b.n_distinct AS n_both")
+    """``(length, distance, n_shared, n_either)`` for each two users who share an item, counting distinct items.
+
+    Only candidates are measured. The distance of all others is their length.
+    """
+    sizes = sequences.selectExpr("user_id", "size(array_distinct(items)) AS n_distinct")
+    met = matching_users(item_postings(sequences).join(sizes, "user_id"), "item_id", F.lit(True))
+    pairs = materialize(
+        met.select(*map(F.expr, LONGER_FIRST), F.expr("a.n_distinct + b.n_distinct AS n_both"), _promising(0).alias("may"))
         .groupBy("long_id", "short_id", "length", "n_both")
-        .agg(F.count("*").alias("n_shared"))
-        .selectExpr("long_id", "short_id", "length", "n_shared", "n_both - n_shared AS n_either")
+        .agg(F.count("*").alias("n_shared"), F.bool_or("may").alias("is_candidate"))
     )
+    apart = pairs.where("NOT is_candidate").withColumn("distance", F.col("length"))
+    scored = pair_distances(pairs.where("is_candidate"), sequences).drop("reverse_distance").unionByName(apart)
+    return scored.selectExpr("length", "distance", "n_shared", "n_both - n_shared AS n_either")
 
 
-def _overhang(least_lead: str, greatest_lead: str) -> str:
-    """The least overhang, given bounds on how much later a movie stands in sequence ``b`` than in ``a``."""
-    slack = "b.length - a.length"
-    return f"greatest(({least_lead}) - greatest({slack}, 0), least({slack}, 0) - ({greatest_lead}), 0)"
-
-
-def _postings(sequences: DataFrame, involving: DataFrame | None) -> DataFrame:
+def item_postings(sequences: DataFrame, involving: DataFrame | None = None) -> DataFrame:
     """A row per user and distinct item: its ``first`` and ``last`` position, its popularity and the reach."""
     user, counts = ["user_id", "length"], [F.count("*").alias("n_users")]
     sequences = sequences.withColumn("length", F.col("n_items").cast("int"))
@@ -172,3 +186,28 @@ def _postings(sequences: DataFrame, involving: DataFrame | None) -> DataFrame:
     no_rarer = Window.partitionBy("user_id").orderBy(F.desc("n_users"), "item_id")
     reach = F.sum("copies").over(no_rarer.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return lookup(entries, popularity, "item_id").withColumn("reach", reach).drop("copies")
+
+
+def _promising(min_similarity: float) -> Column:
+    """Whether two joined postings leave room for a similarity above the threshold."""
+    best_case = f"least(a.reach, b.reach) - {_overhang('b.first - a.last', 'b.last - a.first')}"
+    return more_similar_than(min_similarity, best_case, "greatest(a.length, b.length)")
+
+
+def _per_pair(met: DataFrame, *columns: str) -> DataFrame:
+    """Joined postings as one candidate per pair of users."""
+    fits = " OR ".join(f"{_overhang(lead, lead)} = 0" for lead in ("b.first - a.first", "b.last - a.last"))
+    rows = met.selectExpr(*LONGER_FIRST, *columns, f"{fits} AS proven")
+    return rows.groupBy(rows.columns[:-1]).agg(F.bool_or("proven").alias("proven"))
+
+
+def _neighbors_among(candidates: DataFrame, sequences: DataFrame) -> DataFrame:
+    candidates = materialize(candidates)
+    measured = pair_distances(candidates.where("NOT proven"), sequences).where("distance < length")
+    return candidates.where("proven").unionByName(measured.select(candidates.columns))
+
+
+def _overhang(least_lead: str, greatest_lead: str) -> str:
+    """The least overhang, given bounds on how much later a movie stands in sequence ``b`` than in ``a``."""
+    slack = "b.length - a.length"
+    return f"greatest(({least_lead}) - greatest({slack}, 0), least({slack}, 0) - ({greatest_lead}), 0)"

@@ -83,11 +83,6 @@ def temporal_split(ratings: DataFrame, fraction: float = 0.7) -> DataFrame:
     return numbered.select(*ratings.columns, _label(early).alias("split"))
 
 
-def holdout_complement(ratings: DataFrame, train: DataFrame) -> DataFrame:
-    """The rows left once a sample drawn elsewhere is taken out, copy by copy."""
-    return ratings.exceptAll(train.select(*ratings.columns))
-
-
 def _label(is_train: Column) -> Column:
     return F.when(is_train, TRAIN).otherwise(TEST)
 

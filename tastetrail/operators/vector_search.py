@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tastetrail.functions import ragged
 from tastetrail.functions.ranking import SCORE_DECIMALS, SCORE_STEP, best_first
 from tastetrail.functions.vectors import dot, unit_vector
+from tastetrail.operators.clustering import UNLIMITED_ITERATIONS
 from tastetrail.operators.factor_model import FactorModel
 from tastetrail.operators.ordering import number_rows
 from tastetrail.operators.skew import cut_into_tiles, lookup, top_per_key
@@ -20,13 +21,14 @@ from tastetrail.workspace import materialize
 
 # Items in the first tier of a recommendation search, and the factor by which the tiers grow.
 FIRST_TIER_ITEMS, TIER_GROWTH = 4096, 4
-# Items per cluster of a similarity search, and the most clusters, whose centres every task holds.
-CLUSTER_ITEMS, MAX_CLUSTERS = 1024, 1 << 16
-_SAMPLE_PER_CLUSTER = 100
+# Items per cluster of a similarity search, and how far a unit-length centre may still move when its fit ends.
+CLUSTER_ITEMS, CENTRE_TOLERANCE = 1024, 0.01
+# Items whose lists are also made by brute force, to measure recall.
+AUDIT_ITEMS = 256
 PIECE_VECTORS = 4096
 # Scores computed at a time; sized to stay in the processor's cache.
 _BATCH_SCORES = 1 << 17
-_NO_FLOOR = float("-inf")
+NO_FLOOR = float("-inf")
 
 
 def top_unrated(
@@ -44,7 +46,7 @@ def top_unrated(
     items = ranked.withColumn("cell", F.expr(f"int(ceil(log({TIER_GROWTH}, rank div {first_tier} + 1)))"))
     longest = dict(items.groupBy("cell").agg(-F.min("key")).collect())
     rated = rated.select("user_id", "item_id")
-    searching = model.users.select("user_id", "features", length.alias("length"), F.lit(_NO_FLOOR).alias("floor"))
+    searching = model.users.select("user_id", "features", length.alias("length"), F.lit(NO_FLOOR).alias("floor"))
     users, best = searching.drop("floor"), rated.selectExpr("*", "double(0) AS score", "0 AS place").limit(0)
     tiers = sorted(longest)
     for tier, following in zip(tiers, [*tiers[1:], None]):
@@ -68,28 +70,31 @@ def top_unrated(
     return best.select("user_id", "place", "item_id", "score")
 
 
-def similar_items(items: DataFrame, rank: int, k: int, seed: int = 0, cluster_items: int = CLUSTER_ITEMS) -> DataFrame:
+def similar_items(
+    items: DataFrame, rank: int, k: int, seed: int = 0, cluster_items: int = CLUSTER_ITEMS, min_recall: float = 0.97
+) -> DataFrame:
     """``(item_id, similar_id, cosine)``: for each item ``k`` others, nearly always those of the highest cosine.
 
-    The vectors are clustered by direction. An item first searches its own cluster. It then visits the next
-    nearest, about the square root of their number, and takes from them only what beats its list.
+    All vectors are clustered by direction. An item first searches its own cluster. It then visits the next
+    nearest, as many as a measured recall of ``min_recall`` takes, and takes from them only what beats its list.
     """
     units = materialize(items.select("item_id", unit_vector("features", rank).alias("features")))
-    placed = materialize(_with_nearest_clusters(units, _cluster_centres(units, rank, seed, cluster_items)))
+    centres = _cluster_centres(units, rank, seed, cluster_items)
+    placed = materialize(_with_nearest_clusters(units, centres, _probes_needed(units, centres, k, seed, min_recall)))
     offered = placed.selectExpr("cells[0] AS cell", "item_id", "features")
     queries = placed.selectExpr("item_id AS query_id", "features", "cells", "n_cells", f"{k + 1} AS depth")
 
     def ranking(found: DataFrame) -> DataFrame:
         return top_per_key(found.where("query_id != item_id"), ["query_id"], [F.desc("score"), "item_id"], k)
 
-    at_home = queries.withColumns({"cell": F.expr("cells[0]"), "floor": F.lit(_NO_FLOOR)})
+    at_home = queries.withColumns({"cell": F.expr("cells[0]"), "floor": F.lit(NO_FLOOR)})
     first = materialize(ranking(best_in_cells(at_home, offered)))
     # An item whose own cluster cannot fill its list searches everywhere.
     further = "array_remove(if(floor IS NULL, sequence(0, n_cells - 1), cells), cells[0])"
     visits = (
         queries.join(first.where(f"place = {k}").selectExpr("query_id", "score AS floor"), "query_id", "left")
         .withColumn("cell", F.explode(F.expr(further)))
-        .fillna({"floor": _NO_FLOOR})
+        .fillna({"floor": NO_FLOOR})
     )
     best = ranking(best_in_cells(visits, offered).unionByName(first.drop("place")))
     return best.selectExpr("query_id AS item_id", "item_id AS similar_id", "score AS cosine")
@@ -114,7 +119,7 @@ def _tile_hits(probes: pa.Table, items: pa.Table, schema: pa.Schema) -> Iterator
     for batch in probes.sort_by("depth").to_batches(max(_BATCH_SCORES // len(items), 1)):
         scores, depths = ragged.to_matrix(batch["features"]) @ vectors, batch["depth"].to_numpy()
         floors = batch["floor"].to_numpy().copy()
-        unbounded, nth = floors == _NO_FLOOR, max(len(items) - depths[-1], 0)
+        unbounded, nth = floors == NO_FLOOR, max(len(items) - depths[-1], 0)
         floors[unbounded] = np.partition(scores[unbounded], nth)[:, nth]
         rows, columns = np.divmod(np.flatnonzero(scores >= floors[:, None] - SCORE_STEP), len(items))
         order = np.lexsort([item_ids[columns], -scores[rows, columns].round(SCORE_DECIMALS), rows])
@@ -132,24 +137,40 @@ def _standing(users: DataFrame, best: DataFrame, k: int, longest_left: float) ->
         *users.columns,
         F.size(scores).alias("listed"),
         F.size(F.filter(scores, lambda score: score > out_of_reach)).alias("proven"),
-        F.when(F.size(scores) == k, F.array_min(scores)).otherwise(_NO_FLOOR).alias("floor"),
+        F.when(F.size(scores) == k, F.array_min(scores)).otherwise(NO_FLOOR).alias("floor"),
     )
 
 
 def _cluster_centres(units: DataFrame, rank: int, seed: int, cluster_items: int) -> np.ndarray:
-    """Rough centres from a sample. They only route the search, in which every item takes part."""
+    """Centres fitted on all vectors.
+
+    Every item is compared with every centre, so more than four times the square root of the items would cost more
+    than they save. That also keeps the centres, which each task holds, to 40 MB for ten billion items of rank 12.
+    """
     n_items = units.count()
-    n_clusters = min(n_items // cluster_items, MAX_CLUSTERS)
+    n_clusters = min(n_items // cluster_items, 4 * math.isqrt(n_items))
     if n_clusters < 2:
         return np.zeros((1, rank))
-    sample = units.sample(min(1.0, _SAMPLE_PER_CLUSTER * n_clusters / n_items), seed)
-    kmeans = KMeans(k=n_clusters, initMode="random", maxIter=5, seed=seed)
-    return np.array(kmeans.fit(sample.select(array_to_vector("features").alias("features"))).clusterCenters())
-
-
-def _with_nearest_clusters(units: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add ``cells``, the clusters to search, nearest first, and the number of all clusters."""
-    n_probes = min(len(centres), math.isqrt(len(centres)) + 3)
+    kmeans = KMeans(k=n_clusters, initMode="random", maxIter=UNLIMITED_ITERATIONS, tol=CENTRE_TOLERANCE, seed=seed)
+    return np.array(kmeans.fit(units.select(array_to_vector("features").alias("features"))).clusterCenters())
+
+
+def _probes_needed(units: DataFrame, centres: np.ndarray, k: int, seed: int, min_recall: float) -> int:
+    """The least number of nearest clusters that holds ``min_recall`` of the audit items' true lists."""
+    if len(centres) == 1:
+        return 1
+    audited = units.where("exists(features, x -> x != 0)").orderBy(F.xxhash64(F.lit(seed), "item_id")).limit(AUDIT_ITEMS)
+    queries = materialize(_with_nearest_clusters(audited, centres, len(centres)).withColumnRenamed("item_id", "query_id"))
+    probes = queries.withColumns({"cell": F.lit(0), "floor": F.lit(NO_FLOOR), "depth": F.lit(k + 1)})
+    found = best_in_cells(probes, units.withColumn("cell", F.lit(0))).where("query_id != item_id")
+    true = top_per_key(found, ["query_id"], [F.desc("score"), "item_id"], k).join(units, "item_id")
+    homes = _with_nearest_clusters(true, centres, 1).selectExpr("query_id", "cells[0] AS home")
+    needed = f"percentile_disc({min_recall}) WITHIN GROUP (ORDER BY array_position(cells, home))"
+    return int(homes.join(queries, "query_id").selectExpr(needed).first()[0] or 1)
+
+
+def _with_nearest_clusters(units: DataFrame, centres: np.ndarray, n_probes: int) -> DataFrame:
+    """Add ``cells``, the ``n_probes`` nearest clusters in order, and the number of all clusters."""
 
     @F.arrow_udf("array<int>")
     def nearest_clusters(features: pa.Array) -> pa.Array:

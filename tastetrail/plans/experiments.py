@@ -4,6 +4,7 @@ Their errors follow different rules and cannot be compared with each other; for
 :func:`tastetrail.plans.comparisons.global_vs_neighborhood`.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetrail.functions.edit_distance import Variant
-from tastetrail.operators.cleaning import RATING_COLUMNS
 from tastetrail.operators.cohorts import own_requests
 from tastetrail.operators.evaluation import (
     macro_rmse,
@@ -34,9 +34,11 @@ from tastetrail.sources.archive import archived_lines, restore_files
 from tastetrail.sources.formats import FORMATS
 from tastetrail.sources.ingest import ingest
 from tastetrail.sources.lines import TextFiles
-from tastetrail.sources.versions import Draft
+from tastetrail.sources.versions import Draft, current_version
 from tastetrail.workspace import job_folder, materialize
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -111,15 +113,16 @@ def _both(trial: Trial) -> DataFrame:
 
 
 class Experiment(NamedTuple):
-    """How an experiment turns a trial into figures, and its usual parameters."""
+    """How an experiment turns a trial into figures, its usual parameters, and whether it needs rating times."""
 
     measure: Callable[[Trial], DataFrame]
     params: AlsParams
+    needs_times: bool = True
 
 
 EXPERIMENTS = {
-    "global": Experiment(_global, RANDOM_START),
-    "mllib": Experiment(partial(_global, fit=fit_mllib_als), RANDOM_START),
+    "global": Experiment(_global, RANDOM_START, needs_times=False),
+    "mllib": Experiment(partial(_global, fit=fit_mllib_als), RANDOM_START, needs_times=False),
     "neighborhood": Experiment(_neighborhood, RANDOM_START),
     "strict": Experiment(_strict, MEAN_START),
     "both": Experiment(_both, RANDOM_START),
@@ -141,8 +144,10 @@ def run_experiment(
     ``output_dir/input`` receives the typed ratings and the quarantined lines. A new version of ``output_dir``
     receives the table ``report``, with the parameters and elapsed seconds, and any per-user errors.
     """
-    watch, experiment = Stopwatch(), EXPERIMENTS[name]
-    ratings = ingest(spark, files, FORMATS[file_format]["ratings"], f"{output_dir}/input").select(*RATING_COLUMNS)
+    watch, experiment, line_format = Stopwatch(), EXPERIMENTS[name], FORMATS[file_format]["ratings"]
+    ratings = ingest(spark, files, line_format, f"{output_dir}/input").select(*line_format.columns)
+    if not line_counts(spark, output_dir)["n_accepted"]:
+        _log.warning("no line of %s fits the %s format, so there is nothing to measure", files.path, file_format)
     trial = Trial(ratings, params or experiment.params, min_similarity, variant, Draft(spark, output_dir))
     metrics = materialize(experiment.measure(trial))
     settings = {"experiment": name, "file_format": file_format, "min_similarity": min_similarity, "variant": variant}
@@ -151,6 +156,19 @@ def run_experiment(
     return metrics
 
 
+def line_counts(spark: SparkSession, output_dir: str) -> dict[str, int]:
+    """``n_accepted``, ``n_header`` and ``n_rejected`` of the last experiment in ``output_dir``."""
+    notes = current_version(spark, f"{output_dir}/input").notes
+    return {name: count for name, count in notes.items() if name.startswith("n_")}
+
+
+def report_lines(spark: SparkSession, output_dir: str) -> str:
+    """The last report in ``output_dir`` for the console: a line per model with rank, errors and elapsed seconds."""
+    report = current_version(spark, output_dir).table("report")
+    shown = [name for name in report.columns if name in ("model", "model_rank", "elapsed_seconds") or "rmse" in name]
+    return "\n".join(", ".join(f"{name} {row[name]}" for name in shown) for row in report.collect())
+
+
 def global_als_experiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = RANDOM_START
 ) -> DataFrame:
@@ -158,6 +176,17 @@ def global_als_experiment(
     return _run_on_archive(spark, data_dir, "global", "csv", output_dir, params)
 
 
+def untimed_ratings_experiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = RANDOM_START
+) -> DataFrame:
+    """The control experiment on files with any header and with or without times; it also prints its report."""
+    folder = job_folder(spark, "experiment", output_dir)
+    metrics = _run_on_archive(spark, data_dir, "global", "untimed", folder, params)
+    print(report_lines(spark, folder))
+    counts = (f"{line_counts(spark, folder)[name]}L AS {name}" for name in ("n_header", "n_rejected"))
+    return metrics.selectExpr("model_rank", *counts, "* EXCEPT (model_rank)")
+
+
 def mllib_als_experiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = RANDOM_START
 ) -> DataFrame:
@@ -197,12 +226,13 @@ def _run_on_archive(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    release: str,
+    file_format: str,
     output_dir: str | None,
     params: AlsParams,
     variant: Variant = "exact",
 ) -> DataFrame:
+    release = "dat" if file_format == "dat" else "csv"
     files = restore_files(archived_lines(spark, data_dir, release, "ratings"), job_folder(spark, "delivery"))
     return run_experiment(
-        spark, name, files, job_folder(spark, "experiment", output_dir), release, params, variant=variant
+        spark, name, files, job_folder(spark, "experiment", output_dir), file_format, params, variant=variant
     )

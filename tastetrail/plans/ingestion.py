@@ -1,7 +1,7 @@
 """Load the two text releases, and write ratings back out as one.
 
 The store archives each delivered file line by line. These jobs restore the files and load them like a fresh
-delivery, with a quarantine for rejected lines. Each row is then traced to the ``line_id`` it came from.
+delivery, with a quarantine for rejected lines. Every row keeps the ``line_id`` that it came from.
 """
 
 from collections.abc import Callable
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tastetrail.operators.catalog import decode_profiles
 from tastetrail.sources import formats
-from tastetrail.sources.archive import archived_lines, restore_files, with_line_ids
+from tastetrail.sources.archive import archived_lines, restore_files
 from tastetrail.sources.export import export_ratings
 from tastetrail.sources.ingest import ingest
+from tastetrail.sources.release import LOADED_TABLES, publish_release
 from tastetrail.sources.store import read_ratings, read_table
 from tastetrail.workspace import job_folder
 
@@ -62,6 +63,15 @@ def ingest_users_dat(spark: SparkSession, data_dir: str, output_dir: str | None
     return users.select("line_id", "user_id", "gender", "age_band", "occupation", "zip")
 
 
+def publish_csv_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the whole CSV release as a store for the other jobs, and tell where its files disagree on movie ids."""
+    files = {
+        kind: restore_files(archived_lines(spark, data_dir, "csv", kind), job_folder(spark, "delivery"))
+        for kind in LOADED_TABLES
+    }
+    return publish_release(spark, files, job_folder(spark, "release", output_dir))
+
+
 def rating_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each CSV rating file how many lines load, why the others do not, and where the first bad one is."""
     statuses = {
@@ -97,4 +107,4 @@ def _load(
     lines = archived_lines(spark, data_dir, release, table)
     files = restore_files(lines, job_folder(spark, "delivery"), encoding)
     loaded = ingest(spark, files, formats.FORMATS[release][table], job_folder(spark, table, output_dir), strict, finish)
-    return with_line_ids(loaded, lines)
+    return loaded.drop("file_name", "line_no")

@@ -4,8 +4,6 @@ Unless a job says otherwise, it uses the stored ratings that are complete and on
 included, and divides them 7 to 3 by :func:`weighted_split`.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tastetrail.operators.factor_model import MEAN_START, AlsParams, FactorModel
@@ -13,7 +11,7 @@ from tastetrail.operators.factorization import fit_als_wr
 from tastetrail.operators.matrix import rating_cells
 from tastetrail.operators.sequences import user_sequences
 from tastetrail.operators.splits import Holdout, sides, weighted_split
-from tastetrail.sources.models import load_model, save_model
+from tastetrail.sources.models import load_model, model_origin, save_model
 from tastetrail.sources.store import read_ratings
 from tastetrail.sources.versions import latest_version
 from tastetrail.workspace import materialize
@@ -40,13 +38,17 @@ def serving_model(spark: SparkSession, data_dir: str, params: AlsParams = MEAN_S
 
 
 def stored_serving_model(spark: SparkSession, data_dir: str, folder: str, params: AlsParams) -> FactorModel:
-    """The model in ``folder``, where :func:`serving_model` is saved first if there is none yet."""
-    if latest_version(spark, folder) is None:
-        save_model(serving_model(spark, data_dir, params), folder)
-    model = load_model(spark, folder)
-    if replace(model.params, iterations=params.iterations) != params:
-        raise ValueError(f"{folder} holds a model with other parameters: {model.params}")
-    return model
+    """The model in ``folder``, where :func:`serving_model` is saved first if there is none yet.
+
+    A model that began on other ratings or with other parameters, iterations included, is refused.
+    """
+    cells = materialize(rating_cells(read_ratings(spark, data_dir)))
+    origin, stored = model_origin(cells, params), latest_version(spark, folder)
+    if stored is None:
+        return save_model(fit_als_wr(cells, params), folder, origin=origin)
+    if stored.notes.get("origin") != origin:
+        raise ValueError(f"{folder} holds a model of other ratings or with other parameters: {stored.notes}")
+    return load_model(spark, folder)
 
 
 def scored_test_cells(spark: SparkSession, data_dir: str, params: AlsParams = MEAN_START) -> DataFrame:

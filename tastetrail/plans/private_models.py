@@ -1,5 +1,6 @@
 """A private model for every user, trained on the ratings of their sequence neighbours."""
 
+import math
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastetrail.functions.hashing import hash_bucket
 from tastetrail.operators.cohorts import cohort_members, own_requests
-from tastetrail.operators.evaluation import rmse, user_rmse, with_means
+from tastetrail.operators.evaluation import rmse, total, user_rmse, with_means
 from tastetrail.operators.factor_model import MEAN_START, AlsParams
 from tastetrail.operators.factorization import fit_als_wr
 from tastetrail.operators.matrix import rating_cells
@@ -26,6 +27,8 @@ USER_RESULTS = {
         "target_id bigint, n_neighbors bigint, n_cells bigint, n_scored bigint, rmse double, rmse_scored double"
     )
 }
+# Cohort cells in one part of a resumable evaluation, on average at most: a few minutes on a hundred cores.
+PART_CELLS = 2_000_000_000
 # The sources of a prediction, from the most to the least personal.
 FALLBACK_ORDER = ("neighborhood", "global", "item_mean", "user_mean", "global_mean")
 
@@ -65,11 +68,16 @@ def fallback_predictions(spark: SparkSession, data_dir: str, params: AlsParams =
 
 
 def resumable_user_rmse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: AlsParams = MEAN_START, n_parts: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    params: AlsParams = MEAN_START,
+    n_parts: int | None = None,
 ) -> DataFrame:
     """Judge every user's private model in parts, so that a stopped run loses at most one, and keep each user's error.
 
-    Every part starts from what ``output_dir`` holds, exactly as after a restart.
+    Every part starts from what ``output_dir`` holds, exactly as after a restart. Unless ``n_parts`` is given,
+    there is one for every ``PART_CELLS`` cohort cells, and at least two.
     """
     folder = job_folder(spark, "evaluation", output_dir)
     prepare_evaluation(weighted_split(read_ratings(spark, data_dir)), folder, params, n_parts)
@@ -78,22 +86,25 @@ def resumable_user_rmse(
     return evaluation_results(spark, folder)
 
 
-def prepare_evaluation(labelled: DataFrame, folder: str, params: AlsParams, n_parts: int) -> None:
+def prepare_evaluation(labelled: DataFrame, folder: str, params: AlsParams, n_parts: int | None = None) -> None:
     """Store the cohorts and cells of a split in ``folder`` and divide the targets into parts, unless that is done."""
-    run = {"ratings": fingerprint(labelled), "params": asdict(params), "n_parts": n_parts}
+    run = {"ratings": fingerprint(labelled), "params": asdict(params)}
     if prepared := _prepared(labelled.sparkSession, folder):
-        if prepared.notes != run:
+        if prepared.notes != {**run, "n_parts": n_parts or prepared.notes["n_parts"]}:
             raise ValueError(f"{folder} holds an evaluation of other ratings or with other parameters")
         return
     holdout = sides(labelled)
     draft = Draft(labelled.sparkSession, f"{folder}/inputs")
     members = draft.write("members", cohort_members(holdout.train))
-    draft.write("train_cells", rating_cells(holdout.train))
+    cells = draft.write("train_cells", rating_cells(holdout.train))
     draft.write("test_cells", rating_cells(holdout.test))
+    if n_parts is None:
+        n_cells = lookup(members, cells.groupBy("user_id").count(), "user_id").agg(total("count")).first()[0]
+        n_parts = max(2, math.ceil(n_cells / PART_CELLS))
     # Equal cohorts fall into the same part, where they share a model.
     part = hash_bucket(n_parts, F.min(F.xxhash64("user_id")), F.lit("part")).alias("part")
     draft.write("targets", members.groupBy("target_id").agg(F.count("*").alias("n_neighbors"), part))
-    draft.commit(**run)
+    draft.commit(**run, n_parts=n_parts)
 
 
 def evaluate_next_part(spark: SparkSession, folder: str) -> bool:

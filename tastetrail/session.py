@@ -14,16 +14,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # An experiment generates more classes than the default cache holds, and would compile them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams remember every event id, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterative jobs leave a checkpoint per step; let Spark drop those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Streams remember every event id, which is too much for the heap.
+STREAM_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(

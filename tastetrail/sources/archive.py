@@ -1,15 +1,40 @@
-"""The store's line tables, which keep delivered files line by line, turned back into files."""
+"""The store's line tables, which keep delivered files line by line, turned back into text files.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+Each restored line is tagged with where it was archived: its id, its number and the name of the delivered file. So
+any task can write any line without a shuffle, and nothing in one line can shift the identity of another.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tastetrail.sources.lines import TextFiles
 from tastetrail.sources.store import read_table
 from tastetrail.workspace import hadoop_path
 
-# A longer file is restored as several pieces, each written by its own task.
+# Lines in one restored file at most.
 PIECE_LINES = 2_000_000
-_LINE_END = "\r\n"
+# What would break a tagged line apart is escaped as in URLs.
+_ESCAPES = {"%": "%25", "\t": "%09", "\n": "%0A", "\r": "%0D"}
+_BEYOND_ENCODING = {"ISO-8859-1": r"[^\x00-\xFF]", "US-ASCII": r"[^\x00-\x7F]"}
+
+
+@dataclass(frozen=True)
+class RestoredFiles(TextFiles):
+    """The files that :func:`restore_files` wrote."""
+
+    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The archive's own ``line_id``, ``file_name``, ``line_no`` and ``line``, and whether it was ``encodable``."""
+        line_id, line_no, file_name, encodable, line = (F.col("parts")[place] for place in range(5))
+        return super().scan(reader).select(F.split("line", "\t").alias("parts")).select(
+            line_id.cast("bigint").alias("line_id"),
+            F.url_decode(file_name).alias("file_name"),
+            line_no.cast("bigint").alias("line_no"),
+            (encodable == "1").alias("encodable"),
+            F.when(encodable == "1", _unescaped(line)).otherwise(F.url_decode(line)).alias("line"),
+        )
 
 
 def archived_lines(spark: SparkSession, data_dir: str, release: str, table: str) -> DataFrame:
@@ -20,31 +45,35 @@ def archived_lines(spark: SparkSession, data_dir: str, release: str, table: str)
     return read_table(spark, data_dir, archive).where(F.col("kind") == table).drop("kind")
 
 
-def restore_files(lines: DataFrame, folder: str, encoding: str = "UTF-8", piece_lines: int = PIECE_LINES) -> TextFiles:
-    """Add the files of archived ``lines`` that ``folder`` does not hold yet, unchanged and in order."""
-    spark, pieces = lines.sparkSession, _in_pieces(lines, piece_lines)
+def restore_files(
+    lines: DataFrame, folder: str, encoding: str = "UTF-8", piece_lines: int = PIECE_LINES
+) -> RestoredFiles:
+    """Add the archived ``lines`` that ``folder`` does not hold yet.
+
+    A line that the encoding cannot hold is marked, and a load quarantines it.
+    """
+    spark, n_lines = lines.sparkSession, 0
     file_system, path = hadoop_path(spark, folder)
     if file_system.exists(path):
-        present = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(_piece_of("path"))
-        pieces = pieces.join(present, "piece", "left_anti").repartition("piece")
-    pieces = pieces.sortWithinPartitions("file_name", "piece", "position")
-    encoded = pieces.select("file_name", "piece", F.encode("line", encoding).cast("string").alias("line"))
-    encoded.write.mode("append").partitionBy("file_name", "piece").text(folder, lineSep=_LINE_END)
-    return TextFiles(folder, encoding, line_end=_LINE_END)
-
-
-def with_line_ids(loaded: DataFrame, lines: DataFrame, piece_lines: int = PIECE_LINES) -> DataFrame:
-    """Trace rows loaded from restored files back to the archive: ``line_id`` replaces file and line number."""
-    located = loaded.select("*", _piece_of("file_name"))
-    ids = _in_pieces(lines, piece_lines).selectExpr("piece", "position AS line_no", "line_id")
-    return ids.join(located, ["piece", "line_no"]).drop("piece", "line_no", "file_name")
+        present = RestoredFiles(folder, encoding).scan(spark.read)
+        lines, n_lines = lines.join(present, "line_id", "left_anti"), present.count()
+    n_lines += lines.count()
+    beyond = _BEYOND_ENCODING.get(encoding.upper())
+    encodable = ~F.col("line").rlike(beyond) if beyond else F.lit(True)
+    encoded = F.encode(_escaped(F.col("line")), encoding).cast("string") if beyond else _escaped(F.col("line"))
+    text = F.when(encodable, encoded).otherwise(F.url_encode("line"))
+    tagged = lines.select(F.concat_ws("\t", "line_id", "line_no", F.url_encode("file_name"), encodable.cast("int"), text))
+    tagged.write.mode("append").option("maxRecordsPerFile", piece_lines).text(folder)
+    return RestoredFiles(folder, encoding, n_lines=n_lines)
 
 
-def _piece_of(path: str) -> Column:
-    return F.regexp_extract(path, "/piece=(-?[0-9]+)/[^/]+$", 1).cast("bigint").alias("piece")
+def _escaped(text: Column) -> Column:
+    for character, escape in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
 
 
-def _in_pieces(lines: DataFrame, piece_lines: int) -> DataFrame:
-    """Add ``piece``, the id of the first line of a line's piece, and its ``position`` there from 1."""
-    window = Window.partitionBy("file_name", F.expr(f"(line_no - 1) div {piece_lines}")).orderBy("line_no", "line_id")
-    return lines.withColumns({"piece": F.first("line_id").over(window), "position": F.row_number().over(window)})
+def _unescaped(text: Column) -> Column:
+    for character, escape in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(escape), F.lit(character))
+    return text

@@ -1,5 +1,7 @@
 """Write ratings as the CSV files that the experiments read."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,23 +9,35 @@ from tastetrail.operators.cleaning import MIN_ITEMS_PER_USER, RATING_COLUMNS, la
 from tastetrail.operators.ordering import number_rows
 from tastetrail.operators.skew import lookup
 from tastetrail.sources.formats import RATINGS_CSV
-from tastetrail.sources.versions import Draft
-from tastetrail.workspace import materialize
+from tastetrail.sources.versions import rename
+from tastetrail.workspace import hadoop_path, materialize
+
+# Marks a folder as an export, and so as one that a later export may set aside.
+_MARKER = "_EXPORT"
 
 
 def export_ratings(ratings: DataFrame, output_dir: str, min_items: int = MIN_ITEMS_PER_USER) -> DataFrame:
     """Publish the latest rating of each user and movie, for users with ``min_items`` movies.
 
-    The files go to the ``ratings`` folder of a new version of ``output_dir``, which replaces any earlier
-    export. Each has the header, and in name order they are sorted by user and movie. Returns the lines
-    with their ``line_no`` over the whole export.
+    The files go to ``output_dir/ratings``. Each has the header, and in name order they are sorted by user and movie.
+    Returns the lines with their ``line_no`` over the whole export.
+
+    Exports are read by tools that know no manifest. So unfinished and superseded ones lie in hidden folders, which
+    readers skip, and two renames swap them. Nothing is deleted.
     """
+    spark, visible, run = ratings.sparkSession, f"{output_dir}/{RATINGS_CSV.table}", uuid.uuid4().hex
+    file_system, folder = hadoop_path(spark, visible)
+    if file_system.exists(folder) and not file_system.exists(folder.suffix(f"/{_MARKER}")):
+        raise FileExistsError(f"{visible} is not an earlier export")
     latest = materialize(latest_ratings(ratings))
     active = latest.groupBy("user_id").count().where(F.col("count") >= min_items).select("user_id")
     numbered = number_rows(lookup(latest, active, "user_id", "left_semi"), ["user_id", "item_id"], "position")
-    draft = Draft(ratings.sparkSession, output_dir)
     # Numbering leaves the rows sorted within and across partitions, and each partition becomes a file.
     named = numbered.select(*RATING_COLUMNS).toDF(*RATINGS_CSV.header.split(","))
-    named.write.csv(f"{draft.path}/{RATINGS_CSV.table}", header=True, encoding="UTF-8")
-    draft.commit(min_items=min_items)
+    unfinished = f"{output_dir}/.unfinished-{run}"
+    named.write.csv(unfinished, header=True, encoding="UTF-8")
+    file_system.createNewFile(hadoop_path(spark, f"{unfinished}/{_MARKER}")[1])
+    if file_system.exists(folder):
+        rename(spark, visible, f"{output_dir}/.superseded-{run}")
+    rename(spark, unfinished, visible)
     return numbered.select((F.col("position") + 1).alias("line_no"), F.concat_ws(",", *RATING_COLUMNS).alias("line"))

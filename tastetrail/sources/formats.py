@@ -16,7 +16,7 @@ from tastetrail.operators.cleaning import on_scale
 
 ACCEPTED, HEADER = "accepted", "header"
 # Why a line is rejected.
-BAD_FIELDS, MALFORMED, OUT_OF_SCALE = "bad_fields", "malformed", "out_of_scale"
+BAD_FIELDS, MALFORMED, OUT_OF_SCALE, UNENCODABLE = "bad_fields", "malformed", "out_of_scale", "unencodable"
 
 # A CSV field is free of commas and quotes, or wholly quoted with inner quotes doubled.
 # Possessive repeats keep very long fields from overflowing the stack.
@@ -45,6 +45,8 @@ class LineFormat:
     header: str | None = None
     # A further SQL condition on the raw ``fields`` and the typed columns, without which a line is malformed.
     check: str = "true"
+    # Whether each file's first line is its header, whatever it says. Lines then come with the column ``header``.
+    own_headers: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -60,7 +62,8 @@ def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     )
     complete = " AND ".join(f"{field.name} IS NOT NULL" for field in line_format.fields if field.required)
     status = (
-        F.when(line == F.lit(line_format.header), HEADER)
+        F.when(line == (F.col("header") if line_format.own_headers else F.lit(line_format.header)), HEADER)
+        .when(~F.col("encodable") if "encodable" in lines.columns else F.lit(False), UNENCODABLE)
         .when(F.isnull("fields"), BAD_FIELDS)
         .when(F.expr(f"NOT (is_valid_utf8(line) AND {complete} AND ({line_format.check}))"), MALFORMED)
     )
@@ -119,6 +122,7 @@ def _rating_fields(rating: Callable[[Column], Column]) -> tuple[Field, ...]:
 RATINGS_CSV = LineFormat(
     "ratings", _separated(",", 4, allow_more=True), _rating_fields(_padded_decimal), "userId,movieId,rating,timestamp"
 )
+RATINGS_UNTIMED = LineFormat("ratings", _separated(",", 3, allow_more=True), RATINGS_CSV.fields[:3], own_headers=True)
 RATINGS_DAT = LineFormat("ratings", _separated("::", 4, allow_more=True), _rating_fields(_padded_number))
 MOVIES_CSV = LineFormat(
     "movies",
@@ -169,4 +173,5 @@ USERS_DAT = LineFormat(
 FORMATS = {
     "csv": {each.table: each for each in (RATINGS_CSV, MOVIES_CSV, TAGS_CSV, LINKS_CSV)},
     "dat": {each.table: each for each in (RATINGS_DAT, MOVIES_DAT, USERS_DAT)},
+    "untimed": {RATINGS_UNTIMED.table: RATINGS_UNTIMED},
 }

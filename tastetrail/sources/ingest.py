@@ -2,17 +2,19 @@
 
 import logging
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetrail.sources.formats import ACCEPTED, LineFormat, is_rejected, parse_lines
+from tastetrail.operators.skew import lookup
+from tastetrail.sources.formats import ACCEPTED, HEADER, LineFormat, is_rejected, parse_lines
 from tastetrail.sources.lines import TextFiles, number_lines
 from tastetrail.sources.versions import Draft
-from tastetrail.workspace import concurrently
 
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string"
+QUARANTINE_COLUMNS = ["file_name", "line_no", "reason", "line"]
 
 _log = logging.getLogger(__name__)
 
@@ -21,12 +23,54 @@ class RejectedLineError(ValueError):
     """A strict load met a line that does not fit the format."""
 
 
-def sort_out(scanned: DataFrame, line_format: LineFormat) -> tuple[DataFrame, DataFrame]:
-    """The typed rows and the rejected lines, each with file and line number. Headers go, wherever they stand."""
-    parsed = parse_lines(scanned, line_format).withColumn("line", F.when(is_rejected(), F.make_valid_utf8("line")))
-    numbered = number_lines(parsed)
-    accepted = numbered.where(F.col("status") == ACCEPTED).select(*line_format.columns, "file_name", "line_no")
-    return accepted, numbered.where(is_rejected()).selectExpr("file_name", "line_no", "status AS reason", "line")
+class Load(NamedTuple):
+    """The written tables of a load, and its numbers of lines: ``n_accepted``, ``n_header`` and ``n_rejected``."""
+
+    table: DataFrame
+    quarantine: DataFrame
+    counts: dict[str, int]
+
+
+def classify_lines(scanned: DataFrame, line_format: LineFormat) -> DataFrame:
+    """Every line with its file and number, typed columns and ``status``; a rejected one with ``reason`` and text."""
+    lines = scanned if "line_no" in scanned.columns else number_lines(scanned)
+    if line_format.own_headers:
+        place = F.struct(*(name for name in ("line_no", "line_id") if name in lines.columns))
+        lines = lookup(lines, lines.groupBy("file_name").agg(F.min_by("line", place).alias("header")), "file_name")
+    parsed = parse_lines(lines, line_format).drop("header", "encodable")
+    return parsed.withColumns(
+        {"reason": F.when(is_rejected(), F.col("status")), "line": F.when(is_rejected(), F.make_valid_utf8("line"))}
+    )
+
+
+def load_into(
+    draft: Draft,
+    files: TextFiles,
+    line_format: LineFormat,
+    table: str,
+    quarantine: str = QUARANTINE,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> Load:
+    """Parse the files once, into a single write of the draft's ``table`` and ``quarantine``.
+
+    ``finish`` may change columns of the typed rows. If the files' number of lines is known, the accepted, header
+    and rejected lines must add up to it.
+    """
+    lines = classify_lines(files.scan(draft.spark.read), line_format)
+    lines = finish(lines) if finish else lines
+    typed = [name for name in lines.columns if name not in ("status", *QUARANTINE_COLUMNS)]
+    headers = f"{table}_headers"
+    tables = {table: [*typed, "file_name", "line_no"], headers: ["file_name", "line_no"], quarantine: QUARANTINE_COLUMNS}
+    status = F.col("status")
+    sizes = draft.write_apart(
+        lines, F.when(status == ACCEPTED, table).when(status == HEADER, headers).otherwise(quarantine), tables
+    )
+    if files.n_lines not in (None, sum(sizes.values())):
+        raise OSError(f"{files.path} should hold {files.n_lines} lines, but {sum(sizes.values())} were read")
+    if sizes[quarantine]:
+        _log.warning("%d lines do not fit the format; see the table %s of %s", sizes[quarantine], quarantine, draft.path)
+    counts = {"n_accepted": sizes[table], "n_header": sizes[headers], "n_rejected": sizes[quarantine]}
+    return Load(draft.table(table), draft.table(quarantine), counts)
 
 
 def ingest(
@@ -39,19 +83,12 @@ def ingest(
 ) -> DataFrame:
     """Publish the typed table and its quarantine in ``output_dir``, in place of any earlier load, and return the table.
 
-    With ``strict``, a rejected line raises :class:`RejectedLineError` and nothing is published.
-    ``finish`` may change the typed rows before they are written.
+    With ``strict``, a rejected line raises :class:`RejectedLineError` and nothing is published. The version's notes
+    hold the counts of :class:`Load`.
     """
-    accepted, rejected = sort_out(files.scan(spark.read), line_format)
-    if strict and (first := rejected.orderBy("file_name", "line_no").first()):
-        raise RejectedLineError(f"{first.file_name}, line {first.line_no}: {first.reason}")
     draft = Draft(spark, output_dir)
-    table, n_rejected = concurrently(
-        spark,
-        lambda: draft.write(line_format.table, finish(accepted) if finish else accepted),
-        lambda: draft.write(QUARANTINE, rejected).count(),
-    )
-    draft.commit(source=files.path, encoding=files.encoding, n_rejected=n_rejected)
-    if n_rejected:
-        _log.warning("%d lines do not fit the format; see %s/%s", n_rejected, draft.path, QUARANTINE)
-    return table
+    load = load_into(draft, files, line_format, line_format.table, finish=finish)
+    if strict and (first := load.quarantine.orderBy("file_name", "line_no").first()):
+        raise RejectedLineError(f"{first.file_name}, line {first.line_no}: {first.reason}")
+    draft.commit(source=files.path, encoding=files.encoding, **load.counts)
+    return load.table

@@ -16,13 +16,13 @@ ENCODINGS = ("UTF-8", "ISO-8859-1", "US-ASCII")
 class TextFiles:
     """The files at or below ``path`` whose names match the glob ``pattern``.
 
-    Lines end in LF, CRLF or CR, unless ``line_end`` names one ending.
+    Lines end in LF, CRLF or CR. ``n_lines`` is their number, if the sender stated it.
     """
 
     path: str
     encoding: str = "UTF-8"
     pattern: str = "*"
-    line_end: str | None = None
+    n_lines: int | None = None
 
     def __post_init__(self) -> None:
         if self.encoding.upper() not in ENCODINGS:
@@ -30,9 +30,7 @@ class TextFiles:
 
     def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """``(file_name, split_start, line)`` from ``spark.read`` or ``spark.readStream``, in file order."""
-        raw = reader.schema("value string").text(
-            self.path, lineSep=self.line_end, pathGlobFilter=self.pattern, recursiveFileLookup=True
-        )
+        raw = reader.schema("value string").text(self.path, pathGlobFilter=self.pattern, recursiveFileLookup=True)
         line = "decode(binary(value), 'ISO-8859-1')" if self.encoding.upper() == "ISO-8859-1" else "value"
         return raw.selectExpr(
             "_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start", f"{line} AS line"

@@ -19,6 +19,16 @@ def save_model(model: FactorModel, folder: str, **notes: Any) -> FactorModel:
     return _model_in(draft.commit(params=asdict(model.params), **notes))
 
 
+def update_model(model: FactorModel, folder: str) -> FactorModel:
+    """Like :func:`save_model`, for a model derived from the one in ``folder``, whose origin it inherits."""
+    return save_model(model, folder, origin=current_version(model.users.sparkSession, folder).notes.get("origin"))
+
+
+def model_origin(cells: DataFrame, params: AlsParams) -> dict[str, Any]:
+    """What a model is first fitted on, and how. It is saved as the note ``origin``."""
+    return {"cells": fingerprint(cells), **asdict(params)}
+
+
 def load_model(spark: SparkSession, folder: str) -> FactorModel:
     """The model last saved in ``folder``."""
     return _model_in(current_version(spark, folder))
@@ -32,7 +42,8 @@ def fit_and_save(cells: DataFrame, params: AlsParams, folder: str) -> FactorMode
     """
     spark, progress = cells.sparkSession, f"{folder}/progress"
     cells = materialize(cells)
-    run = {"cells": fingerprint(cells), **asdict(params), "iterations": None}
+    origin = model_origin(cells, params)
+    run = {**origin, "iterations": None}
     saved = latest_version(spark, folder)
     if saved and saved.notes.get("run") == run and saved.notes["params"] == asdict(params):
         return _model_in(saved)
@@ -47,7 +58,7 @@ def fit_and_save(cells: DataFrame, params: AlsParams, folder: str) -> FactorMode
             draft = Draft(spark, progress)
             draft.write("user_factors", model.users.select("user_id", "features"))
             draft.commit(run=run, iteration=iteration)
-    return save_model(replace(model, params=params), folder, run=run)
+    return save_model(replace(model, params=params), folder, run=run, origin=origin)
 
 
 def fingerprint(rows: DataFrame) -> str:

@@ -1,8 +1,15 @@
-"""The store: one Parquet table per name in a folder, each read with a declared schema."""
+"""The store: one Parquet table per name in a folder, each read with a declared schema.
+
+The output folder of a load is a store too, with the tables of its current version.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastetrail.operators.cleaning import rating_events, usable_ratings
+from tastetrail.sources.versions import latest_version
+from tastetrail.workspace import hadoop_path
 
 SCHEMAS = {
     "ratings": "user_id bigint, item_id bigint, rating double, ts bigint",
@@ -22,7 +29,14 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the store, as it is."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    location = f"{data_dir}/{name}.parquet"
+    file_system, path = hadoop_path(spark, location)
+    if file_system.exists(path) or (version := latest_version(spark, data_dir)) is None:
+        return spark.read.schema(SCHEMAS[name]).parquet(location)
+    table = version.table(name)
+    if name == "movies":
+        table = table.withColumn("genres", F.array_join("genres", "|"))
+    return table.select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ complete one readable. Nothing is overwritten or deleted. A folder has one write
 
 import json
 import uuid
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tastetrail.workspace import hadoop_path, job_folder
@@ -42,6 +43,8 @@ class Version:
 
     def table(self, name: str) -> DataFrame:
         """One of the version's tables."""
+        if name not in self._manifest["schemas"]:
+            raise FileNotFoundError(f"{self.path} has no table {name}")
         schema = StructType.fromJson(self._manifest["schemas"][name])
         return self._spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
@@ -53,28 +56,50 @@ class Draft:
         if number is None:
             latest = latest_version(spark, folder)
             number = latest.number + 1 if latest else 1
-        self._spark, self._folder, self._name = spark, folder, f"v{number:08d}-{uuid.uuid4().hex[:8]}"
+        self.spark, self._folder, self.name = spark, folder, f"v{number:08d}-{uuid.uuid4().hex[:8]}"
         self._schemas: dict[str, Any] = {}
-        self.path = f"{folder}/{self._name}"
+        self.path = f"{folder}/{self.name}"
 
     def write(self, name: str, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write a Parquet table and return it as read back."""
         rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
         self._schemas[name] = rows.schema.jsonValue()
-        return self._spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+        return self.table(name)
+
+    def write_apart(self, rows: DataFrame, table_name: Column, columns: Mapping[str, Sequence[str]]) -> dict[str, int]:
+        """Divide rows among several tables, each with its own ``columns``, in one pass; return the tables' sizes."""
+        named, parts = rows.withColumn("_table", table_name), f"{self.path}/parts-{uuid.uuid4().hex}"
+        named.write.parquet(parts, partitionBy="_table")
+        sizes = dict(self.spark.read.schema(named.schema).parquet(parts).groupBy("_table").count().collect())
+        for name, own in columns.items():
+            file_system, part = hadoop_path(self.spark, f"{parts}/_table={name}")
+            file_system.mkdirs(part)
+            rename(self.spark, f"{parts}/_table={name}", f"{self.path}/{name}")
+            self._schemas[name] = rows.select(*own).schema.jsonValue()
+        return {name: sizes.get(name, 0) for name in columns}
+
+    def table(self, name: str) -> DataFrame:
+        """A table that has been written."""
+        return self.spark.read.schema(StructType.fromJson(self._schemas[name])).parquet(f"{self.path}/{name}")
 
     def commit(self, **notes: Any) -> Version:
         """Make the version current by giving its finished manifest its final name."""
-        target = f"{self._folder}/{_COMMITS}/{self._name}.json"
-        file_system, pending = hadoop_path(self._spark, f"{target}.pending")
+        target = f"{self._folder}/{_COMMITS}/{self.name}.json"
+        file_system, pending = hadoop_path(self.spark, f"{target}.pending")
         stream = file_system.create(pending, False)
         try:
             stream.write(json.dumps({"schemas": self._schemas, "notes": notes}).encode())
         finally:
             stream.close()
-        if not file_system.rename(pending, hadoop_path(self._spark, target)[1]):
-            raise OSError(f"could not commit {target}")
-        return Version(self._spark, self._folder, self._name)
+        rename(self.spark, f"{target}.pending", target)
+        return Version(self.spark, self._folder, self.name)
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file or folder a name that is still free."""
+    file_system, path = hadoop_path(spark, old)
+    if not file_system.rename(path, hadoop_path(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
 
 
 def list_versions(spark: SparkSession, folder: str) -> list[Version]:

@@ -2,12 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import ExitStack
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tastetrail.session import session_setting
+from tastetrail.session import STREAM_STATE_SETTINGS, session_setting
 from tastetrail.sources.batch_tables import BatchTables, TableSpec
 from tastetrail.workspace import PARTITIONS_SETTING, materialize_sized, shuffle_partitions, temporary_tables
 
@@ -41,8 +42,11 @@ class StreamJob(ABC):
         """Start following ``stream``; ``trigger`` is passed to Spark, as in ``processingTime="1 minute"``."""
         writer = self.transform(stream).writeStream.outputMode(self.OUTPUT_MODE).foreachBatch(self._apply)
         writer = writer.option("checkpointLocation", self._checkpoint)
-        # A stream divides its state by this setting when it first starts, and never coalesces it.
-        with session_setting(self.spark, PARTITIONS_SETTING, shuffle_partitions(self.spark)):
+        # A stream divides its state into this many parts when it first starts, and never coalesces them.
+        settings = {**STREAM_STATE_SETTINGS, PARTITIONS_SETTING: shuffle_partitions(self.spark)}
+        with ExitStack() as stack:
+            for key, value in settings.items():
+                stack.enter_context(session_setting(self.spark, key, value))
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

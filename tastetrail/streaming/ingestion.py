@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tastetrail.operators.cleaning import RATING_COLUMNS, defective_events, is_rating_event
 from tastetrail.sources.batch_tables import TableSpec
-from tastetrail.sources.formats import RATINGS_CSV
-from tastetrail.sources.ingest import QUARANTINE, QUARANTINE_SCHEMA, sort_out
+from tastetrail.sources.formats import ACCEPTED, RATINGS_CSV, is_rejected
+from tastetrail.sources.ingest import QUARANTINE, QUARANTINE_SCHEMA, classify_lines
 from tastetrail.sources.store import SCHEMAS
 from tastetrail.streaming.base import StreamJob
+from tastetrail.workspace import materialize_sized
 
 
 class RatingHistory(StreamJob):
@@ -47,7 +48,8 @@ class RatingMatrix(StreamJob):
         return stream
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        accepted, rejected = sort_out(batch, RATINGS_CSV)
+        lines = materialize_sized(classify_lines(batch, RATINGS_CSV), self.spark)
+        accepted, rejected = lines.where(F.col("status") == ACCEPTED), lines.where(is_rejected())
         arrived = accepted.selectExpr("user_id", "item_id", "1L AS n_ratings", "rating AS total", "ts AS last_ts")
         cells = (
             self.tables.read("matrix", among=arrived.select("user_id", "item_id"))

@@ -16,6 +16,8 @@ from tastetrail.sources.models import load_model
 from tastetrail.streaming.base import StreamJob
 from tastetrail.workspace import materialize
 
+_CELLS = "user_id bigint, item_id bigint, rating double, n_ratings bigint"
+
 
 class PredictionError(StreamJob):
     """Scores live ratings with the frozen model in ``model_dir`` and tracks its coverage and error per UTC day."""
@@ -54,7 +56,9 @@ class OnlineFactors(StreamJob):
     """
 
     TABLES = {
-        "cells": TableSpec("user_id bigint, item_id bigint, rating double, n_ratings bigint", ("user_id", "item_id")),
+        # The matrix is kept both ways round, so that either side's cells can be looked up by bucket.
+        "user_cells": TableSpec(_CELLS, ("user_id", "item_id")),
+        "item_cells": TableSpec(_CELLS, ("item_id", "user_id")),
         "user_factors": TableSpec("user_id bigint, features array<double>", ("user_id",)),
         "item_factors": TableSpec("item_id bigint, features array<double>", ("item_id",)),
     }
@@ -65,25 +69,30 @@ class OnlineFactors(StreamJob):
 
     def seed(self, model: FactorModel, cells: DataFrame) -> None:
         """Begin with a fitted model and its cells. Tables that are already in use stay as they are."""
-        self.tables.commit(0, {"cells": cells, "user_factors": model.users, "item_factors": model.items})
+        vectors = {"user_factors": model.users, "item_factors": model.items}
+        self.tables.commit(0, {"user_cells": cells, "item_cells": cells, **vectors})
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return rating_events(stream)
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        model, arrived = self.model(), materialize(rating_cells(batch))
-        user_cells = materialize(self._cells_of("user_id", arrived))
-        solved = solve_factors(user_cells, "user", model.items, self._params).withColumnRenamed("features", "solved")
+        arrived = materialize(rating_cells(batch))
+        user_cells, item_cells = (materialize(self._cells_of(side, arrived)) for side in ("user", "item"))
+        rated = self.tables.read("item_factors", among=user_cells.select("item_id"))
+        solved = solve_factors(user_cells, "user", rated, self._params).withColumnRenamed("features", "solved")
         users = materialize(
             init_factors(user_cells, self._params)
             .join(solved, "user_id", "left")
             .selectExpr("user_id", "coalesce(solved, features) AS features")
         )
-        all_users = model.users.join(users, "user_id", "left_anti").unionByName(users)
+        raters = self.tables.read("user_factors", among=item_cells.select("user_id"))
+        raters = raters.join(users, "user_id", "left_anti").unionByName(users)
+        changed = user_cells.join(arrived, ["user_id", "item_id"], "left_semi")
         return {
-            "cells": user_cells.join(arrived, ["user_id", "item_id"], "left_semi"),
+            "user_cells": changed,
+            "item_cells": changed,
             "user_factors": users,
-            "item_factors": solve_factors(self._cells_of("item_id", arrived), "item", all_users, self._params),
+            "item_factors": solve_factors(item_cells, "item", raters, self._params),
         }
 
     def model(self) -> FactorModel:
@@ -93,10 +102,10 @@ class OnlineFactors(StreamJob):
     def result(self) -> DataFrame:
         return self.model().vectors()
 
-    def _cells_of(self, key: str, arrived: DataFrame) -> DataFrame:
+    def _cells_of(self, side: str, arrived: DataFrame) -> DataFrame:
         """All cells, stored and arrived, of the users or movies that ``arrived`` touches."""
         return (
-            self.tables.read("cells", among=arrived.select(key))
+            self.tables.read(f"{side}_cells", among=arrived.select(f"{side}_id"))
             .unionByName(arrived)
             .groupBy("user_id", "item_id")
             .agg(F.expr("sum(rating * n_ratings) / sum(n_ratings) AS rating"), F.sum("n_ratings").alias("n_ratings"))

@@ -97,7 +97,7 @@ def test_taste_clusters_are_tight(spark, store, truth):
     nearest = {
         user: min(np.linalg.norm(vector - centre) for centre in centres.values()) for user, vector in vectors.items()
     }
-    assert mean(row.distance <= nearest[row.user_id] + 1e-8 for row in found) >= 0.95
+    assert mean(row.distance <= nearest[row.user_id] + 1e-8 for row in found) >= 0.99
     assert mean(row.distance**2 for row in found) < 0.85 * np.var(list(vectors.values()), axis=0).sum()
 
 

@@ -1,10 +1,9 @@
 """Cohorts as written, and the routes that very active users and very large cohorts take."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastetrail.operators import cohort_items
-from tastetrail.operators.cohorts import cohort_matrices
-from tastetrail.operators.matrix import align_matrices
 from tastetrail.plans import cohorts, cohorts_sql, recommendations, recommendations_sql
 from tastetrail.sources.versions import current_version
 from tests.compare import assert_matches_sql, assert_rows
@@ -16,12 +15,17 @@ def test_all_cohort_rows_are_written(spark, made_up_store, tmp_path):
     assert_matches_sql(written, f"WITH {cohorts_sql.COHORTS} SELECT * FROM cohorts", made_up_store)
 
 
-def test_a_private_matrix_hides_the_neighbors_test_cells(spark):
-    rows = [(1, 10, 4.0, "train"), (1, 20, 2.0, "test"), (2, 10, 5.0, "train"), (2, 10, 1.0, "test")]
-    labelled = spark.createDataFrame([*rows, (2, 30, 3.0, "test")], ["user_id", "item_id", "rating", "split"])
-    members = spark.createDataFrame([(1, 1), (1, 2)], ["target_id", "user_id"])
-    cells = cohort_matrices(members, align_matrices(labelled)).drop("target_id")
-    assert_rows(cells, [(1, 10, 4.0, 0.0, 1, 0), (1, 20, 0.0, 2.0, 0, 1), (2, 10, 5.0, 0.0, 1, 0)])
+def test_private_matrices_hold_the_cohort_and_only_the_targets_test_cells(spark, store, truth, tmp_path):
+    split, rows, labels = truth.hashed, [], []
+    for target in split.targets:
+        users, held_out = sorted(split.neighbors[target]), dict(split.requests[target])
+        labels += [(target, *label) for label in enumerate(users)]
+        for index, item in enumerate(sorted({item for _, item in split.cohort_cells(users)} | held_out.keys())):
+            cells = {n: round(split.cells[user, item], 9) for n, user in enumerate(users) if (user, item) in split.cells}
+            rows.append((target, item, index, [*cells], [*cells.values()], users.index(target), held_out.get(item, 0.0)))
+    found = cohorts.cohort_matrices(spark, store, str(tmp_path))
+    assert_rows(found.withColumn("train_ratings", F.transform("train_ratings", lambda x: F.round(x, 9))), rows)
+    assert_rows(current_version(spark, str(tmp_path)).table("matrix_columns"), labels)
 
 
 @pytest.mark.parametrize(

@@ -21,7 +21,9 @@ EMPTY_REPORTS = {
     "global_vs_neighborhood": [(model, *NO_ERRORS, 0) for model in ("global", "neighborhood")],
     "temporal_holdout_experiment": [(model, *NO_ERRORS) for model in ("global", "neighborhood")],
     "nearest_cohort_experiment": [(k, *NO_ERRORS) for k in (5, 20)],
-    "approx_neighborhood_experiment": [(0, 0, *NO_ERRORS, None)],
+    "approx_neighborhood_experiment": [(0, 0, *NO_ERRORS, None, None)],
+    "untimed_ratings_experiment": [(12, 0, 0, 0, *NO_ERRORS)],
+    "next_movie_experiment": [(name, 0, 0, 0, None) for name in ("everyone", "neighbors")],
     "approx_activity_quantiles": [(name, pct, 0, None) for name in MEASURES for pct in (10, 25, 50, 75, 90, 99)],
     "als_wr_learning_curve": [(iteration, None, None, None) for iteration in range(1, 6)],
     "als_cross_validation": [(fold, 0, *NO_ERRORS) for fold in range(5)],

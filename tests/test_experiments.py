@@ -1,9 +1,12 @@
 """The end-to-end experiments and the randomly started models: exact counts, and accuracy on held-out ratings."""
 
+import re
 from collections import Counter
+from operator import itemgetter
 from statistics import pstdev
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tastetrail.plans import experiments, global_model
@@ -48,6 +51,20 @@ def test_global_experiment(spark, store, tmp_path, job):
     assert current_version(spark, f"{tmp_path}/input").table("quarantine").count() > 0
 
 
+def test_untimed_experiment(spark, store, capsys):
+    lines = sorted(pq.read_table(f"{store}/rating_lines.parquet").to_pylist(), key=itemgetter("line_no", "line_id"))
+    files = grouped((row["file_name"], row["line"]) for row in lines).values()
+    data = [line for file in files for line in file if line != file[0]]
+    fields = (re.fullmatch(r"(?sa) *(\d{1,18}) *, *(\d{1,18}) *, *(\d+(?:\.\d+)?) *(?:,.*)?", line) for line in data)
+    rows = [Rating(int(m[1]), int(m[2]), float(m[3]), 0) for m in fields if m and 0.5 <= float(m[3]) <= 5]
+    split = Split.hashed(rows)
+    known = known_globally(split)
+    (row,) = experiments.untimed_ratings_experiment(spark, store).collect()
+    counts = len(lines) - len(data), len(data) - len(rows), len(split.train), len(split.test), len(known)
+    assert_rows([row[:7]], [(12, *counts, rms(baseline_errors(split, known)))])
+    assert row.rmse < 0.9 * row.baseline_rmse and f" rmse {row.rmse}, elapsed_seconds" in capsys.readouterr().out
+
+
 def test_neighborhood_experiment(spark, store, tmp_path):
     split = Split.hashed(loaded_rows(INGEST_RATINGS_CSV, store))
     known = known_privately(split)

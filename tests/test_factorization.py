@@ -4,18 +4,19 @@ from dataclasses import replace
 
 import pytest
 
-from tastetrail.operators import private_models
+from tastetrail.operators import global_als, private_models
 from tastetrail.operators.cohorts import cohort_members, own_requests
 from tastetrail.operators.evaluation import error_conventions, pooled_rmse
 from tastetrail.operators.factor_model import MEAN_START, RANDOM_START, AlsParams, components
 from tastetrail.operators.factorization import fit_als_wr, iterate_als_wr, training_loss
-from tastetrail.operators.global_als import fit_als, fit_mllib_als
+from tastetrail.operators.global_als import fit_mllib_als
 from tastetrail.operators.half_steps import BlockedCells
 from tastetrail.operators.matrix import rating_cells
 from tastetrail.operators.private_models import PrivateModels
 from tastetrail.plans.inputs import read_holdout
 from tastetrail.workspace import materialize
 from tests.compare import assert_rows, rows_of
+from tests.faults import counting
 
 TRIPLES = "user_id long, item_id long, rating double"
 SHORT_RUNS = [replace(params, iterations=2, rank=5, reg=0.3, seed=8) for params in (MEAN_START, RANDOM_START)]
@@ -78,10 +79,15 @@ def test_the_objective_never_rises(cells):
     assert objectives == sorted(objectives, reverse=True)
 
 
-def test_mllib_leaves_hot_ids_to_the_block_solver(holdout):
-    params = replace(RANDOM_START, iterations=1)
-    fallen_back = fit_mllib_als(holdout.train, params, max_rows_per_id=20)
-    assert_rows(components(fallen_back.vectors()), rows_of(components(fit_als(holdout.train, params).vectors())))
+def test_mllib_is_used_however_hot_an_id_is(holdout, monkeypatch):
+    monkeypatch.setattr(global_als, "BLOCK_CELLS", 500)
+    hot = holdout.train.unionByName(holdout.train.selectExpr("* EXCEPT (item_id)", "-1L AS item_id"))
+    with counting(global_als.ALS, "fit") as calls:
+        fit_mllib_als(hot, replace(RANDOM_START, iterations=1))
+    assert calls.call_count == 1 and hot.where("item_id = -1").count() > 500
+    monkeypatch.setattr(global_als, "MAX_MLLIB_IDS", 10)
+    with pytest.raises(ValueError, match="32 bits"):
+        fit_mllib_als(hot)
 
 
 @pytest.mark.parametrize("params", SHORT_RUNS)
@@ -97,6 +103,15 @@ def test_large_cohorts_get_the_same_recommendations(members, cells):
     assert_rows(mixed.recommend(4), rows_of(in_tasks.recommend(4)))
 
 
+def test_large_cohorts_are_fitted_in_bounded_waves(holdout, members, cells):
+    params, requests = replace(MEAN_START, rank=3, iterations=1), own_requests(holdout.test)
+    in_tasks, in_waves = PrivateModels(members, cells, params), PrivateModels(members, cells, params, 220, 1500)
+    with counting(private_models, "iterate_als_wr") as calls:
+        assert_rows(in_waves.score(requests), rows_of(in_tasks.score(requests)))
+    sizes = [call.args[0].count() for call in calls.call_args_list]
+    assert len(sizes) > 1 and max(sizes) < 1500 + cells.count()
+
+
 def test_the_number_of_blocks_changes_no_private_prediction(monkeypatch, holdout, members, cells):
     expected = rows_of(PrivateModels(members, cells).score(own_requests(holdout.test)))
     monkeypatch.setattr(private_models, "BLOCK_CELLS", 50)

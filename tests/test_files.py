@@ -1,18 +1,24 @@
 """Reading and writing text files, and the command line."""
 
-from pathlib import Path
+from dataclasses import replace
+from unittest import mock
 
 import pytest
 
 from tastetrail import cli
+from tastetrail.plans import ingestion, preparation
 from tastetrail.plans.ingestion import export_ratings_csv
-from tastetrail.plans.ingestion_sql import INGEST_RATINGS_CSV
-from tastetrail.sources import formats
-from tastetrail.sources.archive import archived_lines, restore_files, with_line_ids
+from tastetrail.plans.ingestion_sql import INGEST_RATINGS_CSV, INGEST_RATINGS_DAT
+from tastetrail.sources import export, formats
+from tastetrail.sources.archive import archived_lines, restore_files
 from tastetrail.sources.ingest import RejectedLineError, ingest
 from tastetrail.sources.lines import TextFiles, number_lines
+from tastetrail.sources.store import read_table
 from tastetrail.sources.versions import current_version, latest_version
-from tests.compare import assert_matches_sql, assert_rows
+from tests.brute_force import Rating, Split
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.faults import Stopped, stopping
+from tests.made_up_store import write_store
 
 HEADER = "userId,movieId,rating,timestamp"
 
@@ -59,21 +65,80 @@ def test_text_in_another_encoding_is_decoded_or_rejected(spark, tmp_path, encodi
     assert_rows(ingest(spark, files, formats.MOVIES_DAT, f"{tmp_path}/out").select("title"), titles)
 
 
-def test_long_files_are_restored_in_pieces(spark, made_up_store, tmp_path):
+def test_lines_restored_in_pieces_keep_their_archived_file_and_number(spark, made_up_store, tmp_path):
     lines = archived_lines(spark, made_up_store, "csv", "ratings")
     files = restore_files(lines, f"{tmp_path}/in", piece_lines=100)
+    assert len(list(tmp_path.glob("in/part-*"))) > 10
     loaded = ingest(spark, files, formats.RATINGS_CSV, f"{tmp_path}/out")
-    assert_matches_sql(with_line_ids(loaded, lines, piece_lines=100), INGEST_RATINGS_CSV, made_up_store)
-
-
-def test_exported_files_hold_the_lines_in_order_and_feed_an_experiment(spark, configure, made_up_store, tmp_path):
+    assert_matches_sql(loaded.drop("file_name", "line_no"), INGEST_RATINGS_CSV, made_up_store)
+    rejected = lines.join(loaded, "line_id", "left_anti").where(f"line != '{HEADER}'").drop("line_id")
+    assert_rows(current_version(spark, f"{tmp_path}/out").table("quarantine").drop("reason"), rows_of(rejected))
+    with pytest.raises(OSError, match="should hold"):
+        ingest(spark, replace(files, n_lines=files.n_lines + 1), formats.RATINGS_CSV, f"{tmp_path}/out")
+
+
+def test_line_ends_and_byte_order_marks_in_a_line_change_no_other_row(spark, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    texts = ["\ufeff1,1,1,1", "2,2,2,2\r\n9,9,1,9", "3,3,3,3,%0A\r\n\t", "4,4,4,4"]
+    store = write_store(tmp_path, {"rating_lines": [(10 * n, "a.csv", n, text) for n, text in enumerate(texts, 1)]})
+    assert_rows(ingestion.ingest_ratings_csv(spark, store), [(30, 3, 3, 3.0, 3), (40, 4, 4, 4.0, 4)])
+
+
+def test_lines_that_the_encoding_cannot_hold_are_quarantined(spark, tmp_path):
+    lines = [(1, "movies", "語.dat", 1, "1::Café::Drama"), (2, "movies", "語.dat", 2, "2::語 + 1::Drama")]
+    movies = ingestion.ingest_movies_dat(spark, write_store(tmp_path, {"dat_lines": lines}), f"{tmp_path}/out", "ISO-8859-1")
+    assert_rows(movies.select("title"), [("Café",)])
+    quarantine = current_version(spark, f"{tmp_path}/out").table("quarantine")
+    assert_rows(quarantine, [("語.dat", 2, "unencodable", "2::語 + 1::Drama")])
+
+
+def test_jobs_run_on_the_output_of_a_load(spark, made_up_store, tmp_path):
+    ingestion.ingest_ratings_dat(spark, made_up_store, str(tmp_path))
+    split = Split.hashed([Rating(*row[1:]) for row in run_sql(INGEST_RATINGS_DAT, made_up_store)[0]])
+    assert_rows(preparation.user_sequences(spark, str(tmp_path)).select("user_id", "items"), split.sequences.items())
+
+
+def test_a_release_is_published_whole_or_not_at_all_and_is_a_store(spark, tmp_path):
+    files = {
+        "ratings.csv": f"{HEADER}\n1,1,4,9\n2,1,3,9\n1,3,5,9",
+        "movies.csv": "1,First (1999),A|B\n1,Second,C\n2,Unrated,\n4,Unlinked,A",
+        "tags.csv": "1,4,fun,9\nbroken",
+        "links.csv": "1,007,\n1,008,8",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    store = f"{tmp_path}/store"
+    command = ["publish", "--input", str(tmp_path), "--output", store]
+    with stopping(), pytest.raises(Stopped):
+        cli.main(command)
+    assert latest_version(spark, store) is None
+    cli.main(command)
+    expected = [
+        (1, "First (1999)", 1999, ["A", "B"], "007", None, 2, 0, 3.5, "ok"),
+        (2, "Unrated", None, [], None, None, 0, 0, None, "unused"),
+        (3, None, None, None, None, None, 1, 0, 5.0, "no_movie"),
+        (4, "Unlinked", None, ["A"], None, None, 0, 1, None, "no_link"),
+    ]
+    assert_rows(current_version(spark, store).table("id_check"), expected)
+    assert_rows(current_version(spark, store).table("quarantine"), [(f"file:{tmp_path}/tags.csv", 2, "bad_fields", "broken")])
+    assert_rows(read_table(spark, store, "movies"), [(1, "First (1999)", "A|B"), (2, "Unrated", ""), (4, "Unlinked", "A")])
+    assert_rows(read_table(spark, store, "movie_tags"), [(1, 4, "fun", 9)])
+
+
+def test_an_export_does_not_displace_other_data(spark, made_up_store, tmp_path):
+    (tmp_path / "ratings").mkdir()
+    with pytest.raises(FileExistsError):
+        export_ratings_csv(spark, made_up_store, str(tmp_path))
+
+
+def test_exported_files_hold_each_line_once_in_order_after_reruns_and_stops(spark, configure, made_up_store, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    folder = tmp_path / "export"
     for _ in range(2):
-        lines = [
-            row.line for row in export_ratings_csv(spark, made_up_store, str(tmp_path)).orderBy("line_no").collect()
-        ]
-    folder = Path(current_version(spark, str(tmp_path)).path, "ratings")
-    files = [path.read_text("utf-8").splitlines() for path in sorted(folder.glob("*.csv"))]
+        lines = [row.line for row in export_ratings_csv(spark, made_up_store, str(folder)).orderBy("line_no").collect()]
+    with mock.patch.object(export, "rename", side_effect=Stopped), pytest.raises(Stopped):
+        export_ratings_csv(spark, made_up_store, str(folder))
+    files = [path.read_text("utf-8").splitlines() for path in sorted(folder.glob("ratings/*.csv"))]
     assert len(files) > 1 and all(file[0] == HEADER for file in files)
     assert [line for file in files for line in file[1:]] == lines
 
@@ -88,6 +153,18 @@ def test_exported_files_hold_the_lines_in_order_and_feed_an_experiment(spark, co
     assert_rows(settings, [((7 * (len(lines) - 1) + 5) // 10, 3, 2, 0.2, 1, 0.1, "single_pass")])
 
 
+def test_files_without_times_need_their_own_format(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("who,what,stars\n1,1,4\n1,2,3\nwho,what,stars\n2,1,5,x\n2,2")
+    (tmp_path / "b.csv").write_text("3,1,4\n3,2,2\n3,1,4\nwho,what,stars")
+    command = f"experiment global --input {tmp_path} --pattern *.csv --output {tmp_path}/run --iterations 1".split()
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    assert "no line of" in capsys.readouterr().err
+    cli.main([*command, "--format", "untimed"])
+    assert "elapsed_seconds" in capsys.readouterr().out
+    assert cli.line_counts(spark, f"{tmp_path}/run") == {"n_accepted": 4, "n_header": 4, "n_rejected": 2}
+
+
 def test_command_line_loads_files_and_runs_jobs(spark, delivery, made_up_store, tmp_path, capsys):
     cli.main(["ingest", "ratings", "--input", delivery.path, "--pattern", "*.csv", "--output", f"{tmp_path}/a"])
     assert current_version(spark, f"{tmp_path}/a").table("ratings").count() == 2
@@ -99,7 +176,12 @@ def test_command_line_loads_files_and_runs_jobs(spark, delivery, made_up_store,
 
 @pytest.mark.parametrize(
     "command",
-    ["run dataset_summary --data x --rank 3", "ingest users --input x --output y", "run user_rmse --data x --reg 0"],
+    [
+        "run dataset_summary --data x --rank 3",
+        "ingest users --input x --output y",
+        "run user_rmse --data x --reg 0",
+        "experiment strict --format untimed --input x --output y",
+    ],
 )
 def test_command_line_explains_arguments_that_do_not_fit(command, capsys):
     with pytest.raises(SystemExit):

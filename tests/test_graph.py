@@ -3,7 +3,8 @@
 from collections import Counter
 from itertools import combinations, pairwise
 
-from tastetrail.operators.graph import connected_components, modularity_communities, name_groups
+from tastetrail.operators import graph
+from tastetrail.operators.graph import connected_components, least_in_component, modularity_communities, name_groups
 from tastetrail.plans import neighbors
 from tests.brute_force import grouped
 from tests.compare import assert_rows
@@ -56,6 +57,21 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     assert_rows(name_groups(labelled, "component"), expected)
 
 
+def test_a_graph_too_large_for_one_task_gets_the_same_labels(spark):
+    links = [*pairwise(range(100)), *((n, 200) for n in range(100, 200)), (301, 300), (301, 300), (302, 302)]
+    labels = least_in_component(spark.createDataFrame(links, "node long, other long"), task_links=20)
+    assert_rows(labels, [(n, 0 if n < 100 else 100) for n in range(201)] + [(300, 300), (301, 300), (302, 302)])
+
+
+def test_sweeps_end_when_they_no_longer_gain_modularity(spark, monkeypatch):
+    """Promises are not heeded here, so only the measured modularity can end the search."""
+    monkeypatch.setattr(graph, "MIN_PROMISED_GAIN", -1)
+    triangles = [(a, b, 1.0) for start in (0, 3) for a, b in combinations(range(start, start + 3), 2)]
+    pairs = spark.createDataFrame([*triangles, (2, 3, 0.1)], "user_a long, user_b long, w double")
+    labelled = modularity_communities(pairs, spark.range(6).toDF("user_id"), "w")
+    assert_rows(name_groups(labelled, "community"), [(n, n - n % 3, 3) for n in range(6)])
+
+
 def test_weakly_linked_cliques_become_communities(spark):
     cliques = [(a, b, 1.0) for start in range(0, 24, 6) for a, b in combinations(range(start, start + 6), 2)]
     pairs = spark.createDataFrame(

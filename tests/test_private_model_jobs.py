@@ -2,9 +2,15 @@
 
 from fractions import Fraction
 
-from tastetrail.plans import comparisons, private_models, recommendations
-from tests.brute_force import Split, fit, grouped, mean, pooled_and_macro, rms
-from tests.compare import assert_rows
+import pytest
+
+from tastetrail.operators.private_models import PrivateModels
+from tastetrail.plans import comparisons, private_models, recommendations, updates
+from tastetrail.plans.updates_sql import MERGE_RATING_FEED
+from tastetrail.sources.versions import current_version, list_versions
+from tests.brute_force import Rating, Split, fit, grouped, mean, pooled_and_macro, rms
+from tests.compare import assert_rows, run_sql
+from tests.faults import Stopped, counting, stopping
 
 
 def contest_row(split, model):
@@ -124,3 +130,42 @@ def test_nearest_cohorts(spark, store, truth):
         n_cells = sum(len(split.requests[user]) for user in split.targets)
         expected.append((k, n_cells, len(found), *pooled_and_macro(grouped(found))))
     assert_rows(comparisons.nearest_cohort_experiment(spark, store), expected)
+
+
+def test_community_models(spark, store, truth, tmp_path):
+    split, found = truth.hashed, comparisons.community_model_experiment(spark, store, str(tmp_path)).collect()
+    counted = grouped((user, cell) for user, *cell, prediction in split.privately_scored if prediction is not None)
+    communities, expected = grouped((row.community_id, row.user_id) for row in found), []
+    for users in communities.values():
+        model = fit(split.cohort_cells(users))
+        for user in users:
+            cells = counted.get(user, [])
+            own = [rating - (model if item in model.items else split.model).predict(user, item) for item, rating in cells]
+            errors = map(rms, [*(errors.get(user, []) for errors in split.contest.values()), own])
+            expected.append((user, min(users), len(cells), sum(item not in model.items for item, _ in cells), *errors))
+    assert_rows(found, expected)
+    report = current_version(spark, str(tmp_path)).table("report").select("model", "n_models")
+    assert_rows(report, [("global", 1), ("neighborhood", len(split.sequences)), ("community", len(communities))])
+
+
+def test_refreshed_lists_equal_rebuilt_ones_and_only_changed_cohorts_are_fitted(spark, store, truth, tmp_path):
+    def lists_of(rows):
+        whole = Split(list(rows), [])
+        cohorts = {user: whole.cohort_cells(others) for user, others in whole.neighbors.items()}
+        return whole.neighbors, cohorts, {user: [*dict(fit(own).ranking(user, own))] for user, own in cohorts.items()}
+
+    _, old_cohorts, old = lists_of({row[:2]: row for row in sorted(truth.ratings, key=lambda row: row[:1:-1])}.values())
+    neighbors, cohorts, new = lists_of(Rating(*row[:4]) for row in run_sql(MERGE_RATING_FEED, store)[0])
+    expected = [(user, "removed", 0, [], 0) for user in old.keys() - new.keys()]
+    for user, items in new.items():
+        status = "added" if user not in old else "kept" if cohorts[user] == old_cohorts[user] else "refitted"
+        expected.append((user, status, len(neighbors[user]), items, len(set(items) - set(old.get(user, [])))))
+
+    with stopping(after_commits=3), pytest.raises(Stopped):
+        updates.refresh_private_models(spark, store, str(tmp_path))
+    with counting(PrivateModels, "__init__") as calls:
+        assert_rows(updates.refresh_private_models(spark, store, str(tmp_path)), expected)
+    fitted = calls.call_args.args[1].select("target_id").distinct()
+    assert_rows(fitted, [row[:1] for row in expected if row[1] in ("added", "refitted")])
+    assert updates.refresh_private_models(spark, store, str(tmp_path)).where("status != 'kept'").isEmpty()
+    assert len(list_versions(spark, f"{tmp_path}/lists")) == 2

@@ -29,7 +29,7 @@ def test_exact_split_of_identical_rows(spark, fraction, n_train):
     copies = spark.range(15).selectExpr("1L AS user_id", "2L AS item_id", "3D AS rating", "4L AS ts")
     train, test = splits.sides(splits.exact_split(copies, fraction))
     assert (train.count(), test.count()) == (n_train, 15 - n_train)
-    assert_rows(splits.holdout_complement(copies, train), rows_of(test))
+    assert_rows(copies.exceptAll(train), rows_of(test))
 
 
 def test_impossible_shares_are_refused(ratings):

@@ -51,6 +51,8 @@ def test_a_late_event_joins_two_sittings_of_a_running_stream(spark, tmp_path):
     try:
         assert_rows(deliver(0, 3600, 5401), [(0, 0, 1), (3600, 3600, 1), (5401, 5401, 1)])
         assert_rows(deliver(1800, -1800), [(-1800, 3600, 4), (5401, 5401, 1)])
+        assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+        assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     finally:
         query.stop()
 

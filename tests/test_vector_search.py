@@ -67,3 +67,13 @@ def test_similar_items_fill_every_list_mostly_with_the_nearest(spark, vectors, c
     assert_rows(found, [(item, other, float(cosines[item, other])) for item, other in {row[:2] for row in found}])
     assert [len(others) for others in grouped(row[:2] for row in found).values()] == [K] * len(units)
     assert mean(cosine >= np.sort(cosines[item])[-K] - 1e-6 for item, _, cosine in found) > 0.95
+
+
+def test_probes_widen_until_the_recall_is_met(spark):
+    """In 24 random dimensions the nearest items lie in many clusters."""
+    units = np.random.default_rng(0).normal(size=(600, 24))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    worst = np.sort(units @ units.T)[:, -K - 1]
+    items = vector_table(spark, "item_id", dict(enumerate(units)))
+    found = rows_of(vector_search.similar_items(items, 24, K, cluster_items=10, min_recall=0.98))
+    assert 0.96 < mean(cosine >= worst[item] - 1e-6 for item, _, cosine in found) < 1
