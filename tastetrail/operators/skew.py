@@ -72,18 +72,19 @@ def cut_into_tiles(
     """Prepare a many-to-many match on ``key``: both tables, partitioned alike, and the columns to match on.
 
     Such a match is far more work than its inputs' sizes show, and those are all that adaptive execution
-    looks at. So both sides of a large key are cut into pieces, and every two pieces form a tile.
+    looks at. So both sides of a large key are cut into pieces, and every two pieces form a tile. A large key
+    that only one side has matches nothing, and forms no tile.
     """
     both = askers.selectExpr(key, "true AS asks").unionByName(rows.selectExpr(key, "false AS asks"))
     pieces = both.groupBy(key).agg(
         F.expr(f"int(ceil(count_if(asks) / {piece_rows})) AS _asker_pieces"),
         F.expr(f"int(ceil(count_if(NOT asks) / {piece_rows})) AS _row_pieces"),
     )
-    large = materialize_sized(pieces.where("_asker_pieces * bigint(_row_pieces) > 1"))
+    large = materialize_sized(pieces.where("greatest(_asker_pieces, _row_pieces) > 1"))
     tile = [key, "_asker_piece", "_row_piece"]
 
     def cut(table: DataFrame, own: str, other: str) -> DataFrame:
-        sized = table.join(large, key, "left").fillna(1, ["_asker_pieces", "_row_pieces"])
+        sized = table.join(large, key, "left").fillna(1, ["_asker_pieces", "_row_pieces"]).where(f"{other}s > 0")
         # The source partition spreads copies of one row, and does so the same way when a task is retried.
         own_piece = hash_bucket(F.col(f"{own}s"), F.spark_partition_id(), *table.columns).alias(own)
         tiled = sized.select(*table.columns, own_piece, F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"))

@@ -47,6 +47,11 @@ def test_fan_out_spreads_a_key_that_is_hot_on_both_sides(spark):
     assert_rows(joined, askers.join(rows, "key").collect())
 
 
+def test_a_hot_key_that_nobody_asks_for_fills_no_tile(spark):
+    _, rows, tile = skew.cut_into_tiles(skewed(spark, 400).where("key > 0"), skewed(spark, 300), "key", piece_rows=16)
+    assert [row["count"] for row in rows.groupBy(tile).count().collect()] == [1] * 150
+
+
 def test_top_per_key_is_limited_before_the_shuffle(spark, capsys):
     skew.top_per_key(skewed(spark, 100), ["key"], ["id"], 3).explain()
     assert "Partial" in capsys.readouterr().out
