@@ -1,6 +1,6 @@
 """Approximate search for the largest inner products through learned partitions.
 
-The classifier of ``routing`` puts every row into its most probable part. A query goes to its several most probable
+The classifiers of ``routing`` put every row into its most probable part. A query goes to its several most probable
 parts and is scored exactly against all rows there. How many parts that takes is measured, not guessed: some queries
 are answered by brute force over all rows, and the number is the least that finds enough of their neighbours.
 """
@@ -16,25 +16,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.functions import ragged
-from tastetrail.functions.hashing import hash_bucket
 from tastetrail.llm import vectors as vx
-from tastetrail.llm.routing import Router, fit_router
+from tastetrail.llm.routing import Router, RouterTree, fit_router
 from tastetrail.llm.texts import as_lists
 from tastetrail.llm.vectors import SCORING_ROWS, as_doubles, is_usable
+from tastetrail.operators.skew import cut_into_tiles
 from tastetrail.workspace import materialize_sized, wide_partitions
 
 log = logging.getLogger(__name__)
 
 # A part is learnt from at least this many sampled rows.
 MIN_PART_SAMPLE = 32
+# Scores of queries for parts that are held at once.
+_ROUTING_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
 class SearchParams:
     """Sizes of the index and the recall that a search must reach.
 
-    Only ``sample_rows`` rows, to fit the router, and ``audit_queries`` queries, to measure recall, are ever collected;
-    both are picked by a seeded hash. A task scores about ``tile_rows`` queries against as many rows at a time.
+    Each router is fitted in a task on at most ``sample_rows`` rows, and ``audit_queries`` queries are collected to
+    measure recall; both are picked by a seeded hash. A task scores about ``tile_rows`` queries against as many rows
+    at a time.
     """
 
     recall: float = 0.95
@@ -46,10 +49,10 @@ class SearchParams:
 
 @dataclass(frozen=True)
 class LearnedIndex:
-    """The stored ``rows`` with their ``part``, the router, and the number of rows in each part."""
+    """The stored ``rows`` with their ``part``, the routers, and the number of rows in each part."""
 
     rows: DataFrame
-    router: Router
+    router: RouterTree
     part_sizes: np.ndarray
     params: SearchParams
 
@@ -61,7 +64,7 @@ class LearnedIndex:
         probes further parts until it has ``k`` candidates, or all. Unless ``probes`` is given, it is the least
         number whose measured recall reaches that of the parameters.
         """
-        queries = materialize_sized(_usable_rows(queries, len(self.router.weights)))
+        queries = materialize_sized(_usable_rows(queries, len(self.router.top.weights)))
         if probes is None:
             recalls = self.recall_by_probes(queries, k)
             probes = int(np.argmax(recalls >= self.params.recall)) + 1
@@ -69,52 +72,43 @@ class LearnedIndex:
         routed = materialize_sized(queries.withColumn("parts", self._routes(k, probes)))
         asked = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
 
-        # Both sides of a crowded part are cut into pieces, and every two pieces meet in a tile.
-        asker_pieces, row_pieces = (
-            F.lit(np.maximum(-(-counts // self.params.tile_rows), 1).tolist())[F.col("part")]
-            for counts in (_count_parts(asked, len(self.part_sizes)), self.part_sizes)
-        )
-        tile, n_tasks = ["part", "asker_piece", "row_piece"], wide_partitions(queries.sparkSession)
-
-        def tiled(side: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
-            pieces = {own: hash_bucket(n_own, "vec_id"), other: F.explode(F.sequence(F.lit(0), n_other - 1))}
-            return side.withColumns(pieces).repartition(n_tasks, *tile)
-
         def rerank(askers: pa.Table, rows: pa.Table) -> pa.Table:
-            return _shortlists(askers, rows, k)
+            return vx.scored_lists(_best_rows(askers, rows, k))
 
-        askers = tiled(asked, "asker_piece", asker_pieces, "row_piece", row_pieces).groupBy(tile)
-        rows = tiled(self.rows, "row_piece", row_pieces, "asker_piece", asker_pieces).groupBy(tile)
-        return _ranked(askers.cogroup(rows).applyInArrow(rerank, vx.SCORED_LISTS), k)
+        askers, rows, tile = cut_into_tiles(asked, self.rows, "part", self.params.tile_rows)
+        return _ranked(askers.groupBy(tile).cogroup(rows.groupBy(tile)).applyInArrow(rerank, vx.SCORED_LISTS), k)
 
     def recall_by_probes(self, queries: DataFrame, k: int) -> np.ndarray:
         """The share of the audit queries' true ``k`` best rows that lies within 1, 2, 3... probes."""
-        usable = _usable_rows(queries, len(self.router.weights))
-        audited = _sample(usable, self.params.audit_queries, self.params.seed + 1)
+        usable, n_audited = _usable_rows(queries, len(self.router.top.weights)), self.params.audit_queries
+        # A filter comes first, so that not every task offers that many.
+        draw = _draw(self.params.seed + 1)
+        likely = usable.where(draw * usable.count() < 2 * n_audited + 100)
+        audited = likely.orderBy(draw, "vec_id").limit(n_audited).toArrow()
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _shortlists(audited, pa.table(batch), k).to_batches()
+                yield from vx.scored_lists(_best_rows(audited, pa.table(batch), k)).to_batches()
 
         best = _ranked(self.rows.mapInArrow(brute_force, vx.SCORED_LISTS), k)
         # At most ``audit_queries * k`` rows.
         truth = self.rows.join(F.broadcast(best), "vec_id").select("query_id", "part").toArrow()
         if not len(truth):
             return np.ones(len(self.part_sizes))
-        probe_of_part = np.argsort(self.router.ranked_parts(as_doubles(audited["embedding"])), axis=1)
         query = ragged.locate([truth["query_id"].to_numpy()], [audited["vec_id"].to_numpy()])
-        needed = probe_of_part[query, truth["part"].to_numpy()]
+        ranks = (np.argsort(ranked).astype(np.int32) for ranked in _rankings(self.router, audited["embedding"]))
+        needed = np.vstack(list(ranks))[query, truth["part"].to_numpy()]
         return np.bincount(needed, minlength=len(self.part_sizes)).cumsum() / len(needed)
 
     def _routes(self, k: int, probes: int) -> Column:
         router, part_sizes = self.router, self.part_sizes
 
         @F.arrow_udf("array<int>")
-        def route(vectors: pa.Array) -> pa.Array:
-            parts = router.ranked_parts(as_doubles(vectors)).astype(np.int32)
-            sizes = part_sizes[parts]
-            wanted = ((np.arange(parts.shape[1]) < probes) | (sizes.cumsum(axis=1) - sizes <= k)) & (sizes > 0)
-            return as_lists(parts[wanted], wanted.sum(axis=1))
+        def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ranked in (ranked for vectors in batches for ranked in _rankings(router, vectors)):
+                sizes = part_sizes[ranked]
+                wanted = ((np.arange(len(part_sizes)) < probes) | (sizes.cumsum(axis=1) - sizes <= k)) & (sizes > 0)
+                yield as_lists(ranked[wanted].astype(np.int32), wanted.sum(axis=1))
 
         return route("embedding")
 
@@ -124,22 +118,27 @@ def build_index(vectors: DataFrame, params: SearchParams = SearchParams(), n_par
 
     A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite component, or
     has another than the commonest length. Rows that share an id count once, with the least vector. An index of no
-    rows finds nothing. By default there are half as many parts as the square root of the rows, or as many as the
-    sample can teach; raise ``sample_rows`` for more.
+    rows finds nothing.
+
+    There are about ``n_parts``, by default half the square root of the rows. The first router makes as many regions
+    as its sample can teach, and a region with the rows of several parts is divided by a router of its own. Tasks
+    receive all routers, which hold one vector for each part: 50,000 for ten billion rows.
     """
     lengths = vectors.where(is_usable("embedding")).select(F.size("embedding").alias("length"))
     dimension = lengths.agg(F.mode("length", deterministic=True)).first()[0] or 1
-    rows = materialize_sized(_usable_rows(vectors, dimension))
-    sample = _sample(rows, params.sample_rows, params.seed)
-    n_parts = max(1, min(n_parts or math.isqrt(rows.count()) // 2, len(sample) // MIN_PART_SAMPLE))
-    router = fit_router(ragged.values(sample["embedding"]).reshape(-1, dimension).astype(float), n_parts, params.seed)
+    rows = materialize_sized(_usable_rows(vectors, dimension)).withColumn("part", F.lit(0))
+    n_rows = max(rows.count(), 1)
+    n_parts = n_parts or math.isqrt(n_rows) // 2
 
-    @F.arrow_udf("int")
-    def part_of(embeddings: pa.Array) -> pa.Array:
-        return pa.array(router.logits(as_doubles(embeddings)).argmax(axis=1), pa.int32())
+    def divide(parted: DataFrame, sizes: np.ndarray) -> dict[int, Router]:
+        return _fit_routers(parted, sizes, sizes * n_parts // n_rows, params)
 
-    indexed = materialize_sized(rows.withColumn("part", part_of("embedding")))
-    return LearnedIndex(indexed, router, _count_parts(indexed, n_parts), params)
+    undivided = Router(np.zeros((dimension, 1)), np.zeros(1))
+    top = divide(rows, np.array([n_rows])).get(0, undivided)
+    by_region = _assign(rows, RouterTree(top, {}))
+    router = RouterTree(top, divide(by_region, _count_parts(by_region, len(top.intercepts))))
+    indexed = materialize_sized(_assign(rows, router))
+    return LearnedIndex(indexed, router, _count_parts(indexed, router.fan_outs.sum()), params)
 
 
 def _usable_rows(vectors: DataFrame, dimension: int) -> DataFrame:
@@ -148,11 +147,39 @@ def _usable_rows(vectors: DataFrame, dimension: int) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
-    """The ``size`` rows of least hash. A filter comes first, so that not every task offers that many."""
-    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "vec_id"), 11) / 2.0**53)
-    likely = drawn.where(F.col("draw") * rows.count() < 2 * size + 100)
-    return likely.orderBy("draw", "vec_id").limit(size).drop("draw").toArrow()
+def _draw(seed: int) -> Column:
+    """A hash of the id, spread evenly over [0, 1)."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "vec_id"), 11) / 2.0**53
+
+
+def _fit_routers(rows: DataFrame, sizes: np.ndarray, fan_outs: np.ndarray, params: SearchParams) -> dict[int, Router]:
+    """A router for each ``part`` whose fan-out is above one, all fitted side by side on samples of their rows."""
+    if fan_outs.max() < 2:
+        return {}
+    shares = np.where(fan_outs > 1, params.sample_rows / np.maximum(sizes, 1), 0.0)
+    drawn = rows.withColumn("draw", _draw(params.seed))
+    sampled = drawn.where(F.col("draw") < F.lit(shares.tolist())[F.col("part")])
+
+    def fit(sample: pa.Table) -> pa.Table:
+        part, sample = sample["part"][0].as_py(), sample.sort_by("draw")[: params.sample_rows]
+        n_parts = max(1, min(int(fan_outs[part]), len(sample) // MIN_PART_SAMPLE))
+        router = fit_router(as_doubles(sample["embedding"]), n_parts, params.seed)
+        return pa.table({"part": [part], "weights": [router.weights.ravel()], "intercepts": [router.intercepts]})
+
+    by_part = sampled.repartition(wide_partitions(rows.sparkSession), "part").groupBy("part")
+    fitted = by_part.applyInArrow(fit, "part long, weights array<double>, intercepts array<double>").toArrow()
+    return {
+        int(part): Router(weights.reshape(-1, len(intercepts)), intercepts)
+        for part, weights, intercepts in zip(*(column.to_numpy() for column in fitted.columns))
+    }
+
+
+def _assign(rows: DataFrame, router: RouterTree) -> DataFrame:
+    @F.arrow_udf("int")
+    def part_of(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.part_of(as_doubles(embeddings)), pa.int32())
+
+    return rows.withColumn("part", part_of("embedding"))
 
 
 def _count_parts(rows: DataFrame, n_parts: int) -> np.ndarray:
@@ -160,7 +187,13 @@ def _count_parts(rows: DataFrame, n_parts: int) -> np.ndarray:
     return np.array([counts.get(part, 0) for part in range(n_parts)])
 
 
-def _shortlists(askers: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+def _rankings(router: RouterTree, vectors: ragged.ArrowColumn) -> Iterator[np.ndarray]:
+    """The ranked parts of all vectors, a few vectors at a time."""
+    for some in ragged.batches(np.full(len(vectors), router.fan_outs.sum()), _ROUTING_CELLS):
+        yield router.ranked_parts(as_doubles(vectors[some]))
+
+
+def _best_rows(askers: pa.Table, rows: pa.Table, k: int) -> vx.Finds:
     """Each asker's ``k`` best among ``rows``."""
     found = []
     if len(askers) and len(rows):
@@ -176,7 +209,7 @@ def _shortlists(askers: pa.Table, rows: pa.Table, k: int) -> pa.Table:
             scores = (asking[asker] * distinct[copy_of[row]]).sum(axis=1)
             other = asker_ids[begin + asker] != ids[row]
             found.append((asker_ids[begin + asker][other], ids[row][other], scores[other]))
-    return vx.scored_lists(_best(vx.pooled(found), k))
+    return _best(vx.pooled(found), k)
 
 
 def _leading(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,14 +1,17 @@
 """Learn a partition of vector space from a bounded sample (Dong, Indyk, Razenshteyn and Wagner 2020).
 
 The sample's nearest-neighbour graph is cut into equally large parts with few edges between them. A softmax
-classifier then learns these parts, which extends them to every vector and ranks them for a query.
+classifier then learns these parts, which extends them to every vector and ranks them for a query. A sample can
+teach only so many parts, so large ones are divided again in the same way.
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
+from tastetrail.functions import ragged
 from tastetrail.llm.vectors import SCORING_ROWS, directions, places_in_runs
 
 GRAPH_DEGREE = 10
@@ -28,9 +31,37 @@ class Router:
         """A row per vector; the higher a part's entry, the more probable it is."""
         return directions(vectors) @ self.weights + self.intercepts
 
+
+@dataclass(frozen=True)
+class RouterTree:
+    """The ``top`` router's parts are *regions*, and those with a router ``below`` consist of that one's parts."""
+
+    top: Router
+    below: Mapping[int, Router]
+
+    @property
+    def fan_outs(self) -> np.ndarray:
+        """The number of parts in each region. Parts are numbered region by region."""
+        counts = np.ones(len(self.top.intercepts), np.int64)
+        counts[list(self.below)] = [len(router.intercepts) for router in self.below.values()]
+        return counts
+
+    def part_of(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, the most probable part of its most probable region."""
+        regions = self.top.logits(vectors).argmax(axis=1)
+        parts = ragged.starts(self.fan_outs)[regions]
+        for region in self.below.keys() & set(regions.tolist()):
+            inside = regions == region
+            parts[inside] += self.below[region].logits(vectors[inside]).argmax(axis=1)
+        return parts
+
     def ranked_parts(self, vectors: np.ndarray) -> np.ndarray:
-        """All parts for each vector, the most probable first."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
+        """All parts for each vector, by the probability of their region times their odds against its best part."""
+        scores, firsts = np.repeat(self.top.logits(vectors), self.fan_outs, axis=1), ragged.starts(self.fan_outs)
+        for region, router in self.below.items():
+            within = router.logits(vectors)
+            scores[:, firsts[region] : firsts[region] + within.shape[1]] += within - within.max(axis=1, keepdims=True)
+        return np.argsort(-scores, axis=1, kind="stable")
 
 
 def fit_router(sample: np.ndarray, n_parts: int, seed: int) -> Router:

@@ -29,7 +29,7 @@ def test_parts_are_even_cut_few_edges_and_are_learnt():
     neighbors = routing.neighbor_graph(points, 10)
     parts = routing.balanced_parts(neighbors, 6, np.random.default_rng(0))
     assert np.bincount(parts).tolist() == [200] * 6 and np.mean(parts[neighbors] == parts[:, None]) > 0.9
-    routed = routing.fit_router(points, 6, seed=0).ranked_parts(points)[:, 0]
+    routed = routing.fit_router(points, 6, seed=0).logits(points).argmax(axis=1)
     assert np.mean(routed == parts) > 0.9
 
 
@@ -44,6 +44,18 @@ def test_few_probes_reach_the_recall_on_vectors_of_unequal_length(spark):
     assert len(found) == len(exact) and 0.9 < len(found & exact) / len(exact) < 1
 
 
+def test_regions_are_divided_again_where_one_sample_cannot_teach_all_parts(spark):
+    vectors = clustered(3000, 40, 0.6)
+    rows = frame(spark, "embeddings", enumerate(vectors.tolist()))
+    index = build_index(rows, SearchParams(sample_rows=250, audit_queries=100), n_parts=40)
+    assert len(index.router.below) == len(index.router.fan_outs) < 8 and 30 < len(index.part_sizes) <= 40
+    assert dict(index.rows.select("vec_id", "part").collect()) == dict(enumerate(index.router.part_of(vectors)))
+    assert np.array_equal(index.router.ranked_parts(vectors)[:, 0], index.router.part_of(vectors))
+    found = {(row.query_id, row.vec_id) for row in index.search(rows.where("vec_id % 7 = 0"), 10).collect()}
+    exact = {(query, n) for query, _, n, _ in brute_force(vectors, range(0, 3000, 7), 10)}
+    assert len(found) == len(exact) and len(found & exact) / len(exact) > 0.9
+
+
 def test_probing_everything_is_exact_with_a_third_of_the_rows_equal(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     vectors = clustered(300, 5, 1.0)
