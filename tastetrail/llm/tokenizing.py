@@ -1,15 +1,16 @@
 """Token ids of whole texts by a published ``tokenizers`` vocabulary."""
 
 import os
+import string
 from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tastetrail.llm.texts import cut_at, flat_bytes, slices
+from tastetrail.llm.texts import borders_of, cut_at, flat_bytes, slices
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
@@ -17,6 +18,10 @@ ID_TYPE = np.dtype("<u4")
 ENCODING_BYTES, REMEMBERED_BYTES = 8 << 20, 64 << 20
 # First bytes of the UTF-8 forms of white space outside ASCII.
 WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_SPACE, _LINE_FEED, _STOP, _COMMA = b" \n.,"
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# New words that the tokenizer gets as one string; a call per word costs as much as the word itself.
+_FUSED_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -40,8 +45,9 @@ class Vocabulary:
 class Encoder:
     """Encodes slices of texts within one worker, adding no special tokens.
 
-    A byte-level tokenizer never merges across the space before a word. For those, texts are cut there and each
-    distinct word is encoded once, which gives the same ids many times faster. Others get whole texts.
+    A byte-level tokenizer never merges across the space before a word, the line feed before one, or the stop or
+    comma after one. For those, texts are cut there and each distinct word is encoded once, which gives the same
+    ids many times faster. Others get whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -51,14 +57,13 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = vocabulary.specials_as_text
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-        )
+        self._by_word = _encodes_words_apart(tokenizer)
+        added = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
+        # Byte-level tokens are spelt with one character for each byte.
+        spelling = {number: token for token, number in tokenizer.get_vocab().items()} | added
+        self._token_bytes = np.array([len(spelling.get(number, "")) for number in range(max(spelling) + 1)])
+        unsure = [*range(_SPACE + 1), *WIDE_SPACE_LEADS, *(content[0] for content in added.values())]
+        self._opens_word = ~np.isin(np.arange(256), unsure)
         self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,8 +72,11 @@ class Encoder:
         is_border = np.zeros(len(data) + 1, bool)
         is_border[text_borders] = True
         if self._by_word:
-            spaces = np.flatnonzero((data[:-1] == ord(" ")) & (data[1:] > ord(" ")) & ~is_border[1:-1])
-            is_border[spaces[~np.isin(data[spaces + 1], WIDE_SPACE_LEADS)]] = True
+            starts = np.flatnonzero((data[:-1] == _SPACE) | (data[:-1] == _LINE_FEED)) + 1
+            starts = starts[self._opens_word[data[starts]] & ~is_border[starts]]
+            stops = np.flatnonzero((data[1:] == _STOP) | (data[1:] == _COMMA)) + 1
+            for cuts in (starts - 1, starts[data[starts - 1] == _LINE_FEED], stops[_IS_LETTER[data[stops - 1]]]):
+                is_border[cuts] = True
         borders = np.flatnonzero(is_border)
         words = cut_at(data, borders).dictionary_encode()
         ids, id_borders = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
@@ -91,7 +99,33 @@ class Encoder:
         return ids
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        strings = words.cast(pa.large_string()).to_numpy(False).tolist()
+        """The ids of each word. Words that begin with a space are strung together, and parted again by their bytes."""
+        if not self._by_word:
+            return cut_at(*self._encode_each(words))
+        data, borders = flat_bytes(words)
+        spaced = np.flatnonzero(np.diff(borders) > 1)
+        spaced = spaced[(data[borders[spaced]] == _SPACE) & self._opens_word[data[borders[spaced] + 1]]]
+        ids, _ = self._encode_each(cut_at(data, np.delete(borders, spaced[spaced % _FUSED_WORDS > 0])))
+        return cut_at(ids, borders_of(self._token_bytes[ids]).searchsorted(borders))
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.cast(pa.large_string()).to_numpy(False).tolist()
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         lists = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
-        return cut_at(lists.values.to_numpy(), lists.offsets.to_numpy())
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
+
+
+def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether this is plain byte-level BPE: it splits by the usual pattern, and its tokens spell out every byte."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(mark in token.content for token in added for mark in " \n.,")
+    )

@@ -1,5 +1,6 @@
 """Tokenising word by word against the tokenizer itself, the tree against plain first fit, and the round trip."""
 
+import os
 import zlib
 
 import numpy as np
@@ -16,6 +17,7 @@ from tests.brute_force import grouped
 from tests.llm.corpus import frame, prose
 
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "　", "\x1c", "a", "é", "語", "'s", "'", "1", "!", "<|endoftext|>"]
+FRAGMENTS += ["\n\n", ".", "..", ",", " a"]
 
 
 def plain_tokenizer(vocabulary):
@@ -38,6 +40,13 @@ def test_ids_are_those_of_the_whole_texts(encoders, texts):
     assert [part.tolist() for part in np.split(ids, sizes.cumsum()[:-1])] == list(map(plain, texts))
 
 
+def test_other_kinds_of_tokenizer_get_whole_texts():
+    vocabulary = Vocabulary.load(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    texts = [prose(1), "", " ", prose(2, lang="bb")]
+    ids, sizes = Encoder(vocabulary).encode(pa.array(texts), 0)
+    assert [part.tolist() for part in np.split(ids, sizes.cumsum()[:-1])] == [*map(plain_tokenizer(vocabulary), texts)]
+
+
 def test_forgetting_words_changes_no_id(encoders, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 500)
     for seed in range(5):
