@@ -6,13 +6,13 @@ such a crowd are instead counted exactly, in tiles that return only counts.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.llm.neighbor_descent import DescentParams, count_links, neighbor_links
 from tastetrail.llm.vectors import is_usable
 from tastetrail.operators.graph import least_in_component
-from tastetrail.operators.skew import cut_into_tiles, lookup
+from tastetrail.operators.skew import broadcast_if_small, cut_into_tiles, lookup
 from tastetrail.workspace import materialize_sized
 
 
@@ -21,15 +21,16 @@ def duplicate_vectors(vectors: DataFrame, params: DescentParams = DescentParams(
 
     Vectors are compared, by cosine in double precision, only if their ``label`` is equal and not null and they are
     equally long. One that is null, zero or holds a null or non-finite component links with nothing, and neither
-    does the null id. Rows that share an id count once, with the greatest usable label and vector. Other columns
-    are ignored, and no rows give no rows.
+    does the null id. Rows that share an id count once; the usable one of greatest label, length and hash stands for
+    them. Other columns are ignored, and no rows give no rows.
     """
-    takes_part = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable("embedding")
-    rows = vectors.select(F.col("vec_id").cast("bigint"), F.when(takes_part, F.struct("label", "embedding")).alias("row"))
-    rows = materialize_sized(rows.groupBy("vec_id").agg(F.max("row").alias("row")))
-    usable = rows.where("row IS NOT NULL")
-    distinct = materialize_sized(usable.groupBy("row").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    nodes = _grouped(distinct)
+    rows = vectors.select(F.col("vec_id").cast("bigint"), _content().alias("content"), "embedding")
+    ids = materialize_sized(rows.groupBy("vec_id").agg(F.max("content").alias("content")))
+    usable = ids.where("content IS NOT NULL")
+    distinct = usable.groupBy("content").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    distinct = materialize_sized(distinct)
+    embeddings = rows.select("content", "embedding").where("content IS NOT NULL").dropDuplicates(["content"])
+    nodes = materialize_sized(embeddings.join(_grouped(distinct), "content").drop("content"))
 
     links = neighbor_links(nodes, params)
     edges = links.select("node", F.explode("links").alias("other"))
@@ -37,18 +38,25 @@ def duplicate_vectors(vectors: DataFrame, params: DescentParams = DescentParams(
     per_node = (
         distinct.join(components, "node", "left")
         .join(_linked_copies(nodes, links, edges, components, params), "node", "left")
-        .selectExpr("row", "copies - 1 + zeroifnull(n) AS n_links", "coalesce(label, node) AS component_id")
+        .selectExpr("content", "copies - 1 + zeroifnull(n) AS n_links", "coalesce(label, node) AS component_id")
     )
-    linked = usable.join(materialize_sized(per_node), "row").drop("row")
-    alone = rows.where("row IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+    linked = lookup(usable, per_node, "content").drop("content")
+    alone = ids.where("content IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
+def _content() -> Column:
+    """What exact copies share: the label, the length and a 128-bit hash. Null for a row that takes no part."""
+    takes_part = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable("embedding")
+    hashes = (F.xxhash64(F.lit(half), "embedding").alias(f"hash_{half}") for half in range(2))
+    return F.when(takes_part, F.struct("label", F.size("embedding").alias("length"), *hashes))
+
+
 def _grouped(distinct: DataFrame) -> DataFrame:
     """The nodes that have others to be compared with, each with its ``group`` and the ``group_size``."""
-    nodes = distinct.selectExpr("node", "copies", "row.label", "row.embedding", "size(row.embedding) AS length")
+    nodes = distinct.select("*", "content.label", "content.length")
     groups = nodes.groupBy("label", "length").agg(F.min("node").alias("group"), F.count("*").alias("group_size"))
-    return materialize_sized(lookup(nodes, groups.where("group_size > 1"), ["label", "length"]).drop("label", "length"))
+    return lookup(nodes, groups.where("group_size > 1"), ["label", "length"]).drop("label", "length")
 
 
 def _linked_copies(
@@ -56,17 +64,20 @@ def _linked_copies(
 ) -> DataFrame:
     """``(node, n)``: the number of vectors in the other nodes that it links to."""
     crowds = links.where("crowded").join(components, "node").select("label", "crowded").distinct()
-    members = materialize_sized(lookup(nodes.join(components, "node"), crowds, "label", "left"))
+    members = nodes.select("node", "copies").join(components, "node")
+    members = materialize_sized(lookup(members, crowds, "label", "left"))
 
-    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)").distinct()
-    listed = lookup(both_ways, members.where("crowded IS NULL").selectExpr("node AS other", "copies AS n"), "other")
+    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    uncrowded = members.where("crowded IS NULL").selectExpr("node AS other", "copies AS n")
+    listed = lookup(both_ways, uncrowded, "other").distinct()
 
     def count_tile(askers: pa.Table, others: pa.Table) -> pa.Table:
         askers = askers[: len(askers) if len(others) else 0]
         counts = count_links(askers, others, params.threshold) if len(askers) else []
         return pa.table({"node": askers["node"], "n": pa.array(counts, pa.int64())})
 
-    crowded = members.where("crowded").select("label", "node", "embedding", "copies")
+    crowded = nodes.select("node", "embedding").join(broadcast_if_small(members.where("crowded")), "node")
+    crowded = materialize_sized(crowded.drop("crowded"))
     askers, others, tile = cut_into_tiles(crowded, crowded, "label", params.block_nodes)
     counted = askers.groupBy(tile).cogroup(others.groupBy(tile)).applyInArrow(count_tile, "node long, n long")
     return listed.drop("other").unionByName(counted).groupBy("node").agg(F.sum("n").alias("n"))
