@@ -6,11 +6,14 @@ likely a neighbour. Leaves of random projections act as further hubs; they give
 out of local minima.
 
 A *link* is a neighbour at or above the threshold. A list that holds nothing but links is saturated and doubles in
-length. Hubs are dealt to blocks, and a vector travels once to each block that needs it.
+length. Hubs are dealt to blocks, and a vector travels once to each block that needs it, as one byte per component.
+The descent lowers the threshold by the most that this rounding can cost, and the original vectors settle the links
+that it leaves in doubt.
 """
 
 import itertools
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +28,7 @@ from tastetrail.functions.hashing import hash_bucket
 from tastetrail.llm import vectors as vx
 from tastetrail.llm.texts import GOLDEN, scramble
 from tastetrail.llm.vectors import SCORING_ROWS, as_doubles, directions, places_in_runs
-from tastetrail.operators.skew import broadcast_if_small
+from tastetrail.operators.skew import broadcast_if_small, lookup
 from tastetrail.workspace import materialize_sized, wide_partitions
 
 log = logging.getLogger(__name__)
@@ -58,26 +61,30 @@ class DescentParams:
 
 
 def neighbor_links(nodes: DataFrame, params: DescentParams) -> DataFrame:
-    """``node``, the list of nodes that it ``links`` to, and whether it is ``crowded``: saturated at full length.
+    """A stored row of ``node`` and ``other`` for each link in a list, ``crowded`` if that is saturated at full length.
 
     ``nodes`` is a stored table of a unique ``node``, a usable ``embedding``, its ``group`` and the ``group_size``.
-    Nodes without links are left out. A crowded node may have more links than it lists.
+    A crowded node may have more links than it lists.
     """
-    audited = _audit(nodes, params)
-    lists, n_links = None, 0
+    rounded = nodes.withColumn("coarse", vx.coarse("embedding")).withColumn("fit", vx.cosine("coarse", "embedding"))
+    rounded = materialize_sized(rounded.selectExpr("node", "group", "group_size", "coarse AS embedding", "fit"))
+    floor, ceiling = _doubtful_cosines(params.threshold, rounded.agg(F.min("fit")).first()[0] or 1.0)
+    audited = _audit(rounded, floor, params)
+    lists, before, n_links = None, None, 0
     for iteration in itertools.count():
-        meetings = _leaves(nodes, iteration, params)
-        if lists is not None:
-            meetings = meetings.unionByName(_hubs(lists))
-        proposals = _local_joins(materialize_sized(meetings), nodes, params)
+        meetings = _leaves(rounded, iteration, params)
+        meetings = materialize_sized(meetings if lists is None else meetings.unionByName(_hubs(lists, before)))
+        proposals = _local_joins(meetings, rounded, floor, params)
         known = proposals if lists is None else proposals.unionByName(lists)
-        lists = materialize_sized(vx.merge_lists(known, lambda finds: _best(finds, params)))
+        before, lists = lists, materialize_sized(vx.merge_lists(known, lambda finds: _best(finds, floor, params)))
 
-        links = lists.selectExpr("node", f"filter(neighbors, (_, i) -> scores[i] >= {params.threshold!r}D) AS links")
+        links = lists.selectExpr("node", f"filter(arrays_zip(neighbors, scores), x -> x.scores >= {floor!r}D) AS links")
         n_before, (n_links, recall) = n_links, _progress(links, audited, params)
         log.info("iteration %d: %d links, audited recall %.4f", iteration, n_links, recall)
         if iteration > 0 and n_links - n_before <= params.tolerance * n_links and recall >= params.recall:
-            return links.where("size(links) > 0").withColumn("crowded", F.size("links") >= params.max_neighbors)
+            return _settled(links, nodes, ceiling, params)
+        if iteration > 0 and meetings.isEmpty():
+            raise RuntimeError(f"the descent is stuck at a recall of {recall:.3f}; it needs later_projections")
 
 
 def count_links(askers: pa.Table, rows: pa.Table, threshold: float) -> np.ndarray:
@@ -91,7 +98,26 @@ def count_links(askers: pa.Table, rows: pa.Table, threshold: float) -> np.ndarra
     return counts
 
 
-def _audit(nodes: DataFrame, params: DescentParams) -> DataFrame:
+def _doubtful_cosines(threshold: float, worst_fit: float) -> tuple[float, float]:
+    """Between which cosines two rounded vectors may or may not be linked, if none was turned beyond ``worst_fit``."""
+    angle, error = math.acos(threshold), 2 * math.acos(min(worst_fit, 1)) + 1e-6
+    return math.cos(min(angle + error, math.pi)), math.cos(angle - error) if angle > error else math.inf
+
+
+def _settled(links: DataFrame, nodes: DataFrame, ceiling: float, params: DescentParams) -> DataFrame:
+    """The listed links that are beyond doubt or that the original vectors confirm."""
+    crowded = f"size(links) >= {params.max_neighbors} AS crowded"
+    listed = links.selectExpr("node", crowded, "inline(links) AS (other, score)")
+    doubtful = listed.where(F.col("score") < ceiling)
+    wanted = materialize_sized(doubtful.selectExpr("explode(array(node, other)) AS node").distinct())
+    originals = nodes.join(broadcast_if_small(wanted), "node")
+    for end in ("node", "other"):
+        doubtful = lookup(doubtful, originals.selectExpr(f"node AS {end}", f"embedding AS of_{end}"), end)
+    confirmed = doubtful.where(vx.cosine("of_node", "of_other") >= params.threshold).select(listed.columns)
+    return materialize_sized(listed.where(F.col("score") >= ceiling).unionByName(confirmed).drop("score"))
+
+
+def _audit(nodes: DataFrame, floor: float, params: DescentParams) -> DataFrame:
     """Those of the audit nodes that have links, with their true number ``n_true``."""
     columns = nodes.selectExpr("node", "group", "embedding", "1L AS copies")
     picked = nodes.select("node").orderBy(F.xxhash64(F.lit(params.seed), "node")).limit(params.audit_nodes)
@@ -101,7 +127,7 @@ def _audit(nodes: DataFrame, params: DescentParams) -> DataFrame:
         for batch in batches:
             for group in np.intersect1d(batch["group"], audited["group"]):
                 askers, rows = (side.filter(pc.equal(side["group"], group)) for side in (audited, batch))
-                counts = count_links(askers, rows, params.threshold)
+                counts = count_links(askers, rows, floor)
                 yield pa.record_batch({"node": askers["node"].to_numpy()[counts > 0], "n": counts[counts > 0]})
 
     partial = columns.mapInArrow(compare, "node long, n long")
@@ -135,14 +161,22 @@ def _leaves(nodes: DataFrame, iteration: int, params: DescentParams) -> DataFram
     return coded.select(F.xxhash64("group", "pos", "col", F.lit(iteration)).alias("hub"), "node")
 
 
-def _hubs(lists: DataFrame) -> DataFrame:
-    """``(hub, node)``: each node gathers itself, its neighbours, and the nodes whose neighbour it is."""
+def _hubs(lists: DataFrame, before: DataFrame | None) -> DataFrame:
+    """``(hub, node)``: each node gathers itself, its neighbours, and the nodes whose neighbour it is.
+
+    A hub that has gained nobody since the lists ``before`` would find nothing new, and is left out.
+    """
     edges = lists.select("node", F.explode("neighbors").alias("other"))
     both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (hub, node)")
-    return both_ways.unionByName(lists.selectExpr("node AS hub", "node"))
+    meetings = both_ways.unionByName(lists.selectExpr("node AS hub", "node"))
+    if before is None:
+        return meetings
+    compared = lists.join(before.selectExpr("node", "neighbors AS earlier"), "node", "left")
+    gains = compared.selectExpr("node", "array_except(neighbors, nvl(earlier, array())) AS new").where("size(new) > 0")
+    return lookup(meetings, gains.selectExpr("explode(array_append(new, node)) AS hub").distinct(), "hub", "left_semi")
 
 
-def _local_joins(meetings: DataFrame, nodes: DataFrame, params: DescentParams) -> DataFrame:
+def _local_joins(meetings: DataFrame, nodes: DataFrame, floor: float, params: DescentParams) -> DataFrame:
     """Compare the nodes of each hub; return each node's best finds per block. A crowded hub is split at random."""
     pieces = meetings.groupBy("hub").agg(F.ceil(F.count("*") / params.hub_nodes).alias("n_pieces"))
     split = meetings.join(broadcast_if_small(materialize_sized(pieces.where("n_pieces > 1"))), "hub", "left")
@@ -154,13 +188,13 @@ def _local_joins(meetings: DataFrame, nodes: DataFrame, params: DescentParams) -
     shipped = routed.join(nodes.select("node", "group", "embedding"), "node")
 
     def join_block(block: pa.Table) -> pa.Table:
-        return _join_block(block, params)
+        return _join_block(block, floor, params)
 
     spread = shipped.repartition(wide_partitions(nodes.sparkSession), "group", "block")
     return spread.groupBy("group", "block").applyInArrow(join_block, vx.SCORED_LISTS)
 
 
-def _join_block(block: pa.Table, params: DescentParams) -> pa.Table:
+def _join_block(block: pa.Table, floor: float, params: DescentParams) -> pa.Table:
     ids, unit = block["node"].to_numpy(), directions(as_doubles(block["embedding"]))
     hubs = ragged.values(block["hubs"])
     order = np.argsort(hubs)
@@ -178,15 +212,15 @@ def _join_block(block: pa.Table, params: DescentParams) -> pa.Table:
             cosines[:, np.arange(size), np.arange(size)] = -np.inf
             if size > params.neighbors:
                 last = np.partition(cosines, -params.neighbors, axis=2)[:, :, -params.neighbors]
-                np.maximum.at(bar, met, np.minimum(last, params.threshold))
+                np.maximum.at(bar, met, np.minimum(last, floor))
             hub, one, other = np.nonzero(cosines >= bar[met][:, :, None])
             found.append((ids[met[hub, one]], ids[met[hub, other]], cosines[hub, one, other]))
             if sum(len(finds[0]) for finds in found[1:]) > _JOIN_CELLS:
-                found = [_best(vx.pooled(found), params)]
-    return vx.scored_lists(_best(vx.pooled(found), params))
+                found = [_best(vx.pooled(found), floor, params)]
+    return vx.scored_lists(_best(vx.pooled(found), floor, params))
 
 
-def _best(finds: vx.Finds, params: DescentParams) -> vx.Finds:
+def _best(finds: vx.Finds, floor: float, params: DescentParams) -> vx.Finds:
     """Each node's list from its finds, by node. Saturated lists double until they have room beyond their links.
 
     Links rank by a hash rather than by cosine. A crowded node thus lists a random choice of its links, which
@@ -199,7 +233,7 @@ def _best(finds: vx.Finds, params: DescentParams) -> vx.Finds:
     nodes, others, cosines = nodes[order], others[order], cosines[order]
     place = places_in_runs(nodes)
     first = np.arange(len(nodes)) - place
-    n_links = np.bincount(first, cosines >= params.threshold)[first]
+    n_links = np.bincount(first, cosines >= floor)[first]
     doublings = np.ceil(np.log2(np.maximum((n_links + 1) / params.neighbors, 1)))
     kept = place < np.minimum(params.neighbors * 2**doublings, params.max_neighbors)
     return nodes[kept], others[kept], cosines[kept]

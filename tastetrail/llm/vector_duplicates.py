@@ -33,11 +33,10 @@ def duplicate_vectors(vectors: DataFrame, params: DescentParams = DescentParams(
     nodes = materialize_sized(embeddings.join(_grouped(distinct), "content").drop("content"))
 
     links = neighbor_links(nodes, params)
-    edges = links.select("node", F.explode("links").alias("other"))
-    components = least_in_component(edges)
+    components = least_in_component(links)
     per_node = (
         distinct.join(components, "node", "left")
-        .join(_linked_copies(nodes, links, edges, components, params), "node", "left")
+        .join(_linked_copies(nodes, links, components, params), "node", "left")
         .selectExpr("content", "copies - 1 + zeroifnull(n) AS n_links", "coalesce(label, node) AS component_id")
     )
     linked = lookup(usable, per_node, "content").drop("content")
@@ -59,15 +58,14 @@ def _grouped(distinct: DataFrame) -> DataFrame:
     return lookup(nodes, groups.where("group_size > 1"), ["label", "length"]).drop("label", "length")
 
 
-def _linked_copies(
-    nodes: DataFrame, links: DataFrame, edges: DataFrame, components: DataFrame, params: DescentParams
-) -> DataFrame:
+def _linked_copies(nodes: DataFrame, links: DataFrame, components: DataFrame, params: DescentParams) -> DataFrame:
     """``(node, n)``: the number of vectors in the other nodes that it links to."""
-    crowds = links.where("crowded").join(components, "node").select("label", "crowded").distinct()
+    saturated = links.where("crowded").select("node", "crowded").distinct()
+    crowds = saturated.join(components, "node").select("label", "crowded").distinct()
     members = nodes.select("node", "copies").join(components, "node")
     members = materialize_sized(lookup(members, crowds, "label", "left"))
 
-    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
     uncrowded = members.where("crowded IS NULL").selectExpr("node AS other", "copies AS n")
     listed = lookup(both_ways, uncrowded, "other").distinct()
 

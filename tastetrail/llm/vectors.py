@@ -36,6 +36,28 @@ def directions(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def coarse(vector: Column | str) -> Column:
+    """A usable vector's direction, rounded to one byte for each component."""
+
+    @F.arrow_udf("array<tinyint>")
+    def rounded(vectors: pa.Array) -> pa.Array:
+        return as_lists(np.rint(127 * _scaled(vectors)).astype(np.int8), ragged.lengths(vectors))
+
+    return rounded(vector)
+
+
+def cosine(one: Column | str, other: Column | str) -> Column:
+    """The cosine of two equally long, usable vectors in double precision."""
+
+    @F.arrow_udf("double")
+    def of_rows(ones: pa.Array, others: pa.Array) -> pa.Array:
+        x, y, starts = _scaled(ones), _scaled(others), ragged.starts(ragged.lengths(ones))
+        product, x_squared, y_squared = (np.add.reduceat(terms, starts) for terms in (x * y, x * x, y * y))
+        return pa.array(product / np.sqrt(x_squared * y_squared))
+
+    return of_rows(one, other)
+
+
 def places_in_runs(keys: np.ndarray) -> np.ndarray:
     """For sorted keys, each one's position from 0 among its equals."""
     return np.arange(len(keys)) - keys.searchsorted(keys)
@@ -72,3 +94,9 @@ def merge_lists(lists: DataFrame, best: Callable[[Finds], Finds]) -> DataFrame:
         yield from unfinished
 
     return lists.repartition("node").sortWithinPartitions("node").mapInArrow(merge, SCORED_LISTS)
+
+
+def _scaled(vectors: pa.Array) -> np.ndarray:
+    """The components of vectors of any lengths, one after another, each divided by its vector's largest."""
+    values, lengths = ragged.values(vectors).astype(np.float64), ragged.lengths(vectors)
+    return values / np.repeat(np.maximum.reduceat(np.abs(values), ragged.starts(lengths)), lengths)

@@ -43,6 +43,17 @@ def test_pairs_chains_crowds_and_odd_rows(spark):
     assert_rows(found, brute_force(vectors, labels) + [(row[0], 0, row[0], True) for row in odd_rows])
 
 
+def test_rounding_decides_no_link_next_to_the_threshold(spark):
+    rng = np.random.default_rng(2)
+    planes = np.linalg.qr(rng.normal(size=(200, 24, 2))).Q
+    angles = np.arccos(0.98 + np.linspace(-2e-4, 2e-4, 200))[:, None]
+    vectors = np.vstack([planes[..., 0], np.cos(angles) * planes[..., 0] + np.sin(angles) * planes[..., 1]])
+    vectors, labels = (vectors * 10.0 ** rng.integers(-30, 30, (400, 1))).astype("f4"), np.arange(400) % 20
+    found = duplicate_vectors(frame(spark, "embeddings", zip(range(400), vectors.tolist(), labels.tolist())))
+    assert_rows(found, brute_force(vectors, labels))
+    assert found.where("n_links = 1").count() == 200
+
+
 def test_neighbors_of_neighbors_find_what_a_poor_start_missed(spark, caplog):
     vectors = np.random.default_rng(1).normal(size=(500, 3)).astype("f4")
     params = DescentParams(first_projections=2, later_projections=0, leaf_nodes=500, hub_nodes=30, audit_nodes=100)
