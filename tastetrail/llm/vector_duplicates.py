@@ -2,15 +2,18 @@
 
 Exact copies become one node first. ``neighbor_descent`` finds the links between nodes. Its lists have a greatest
 length, so that a crowd of near copies never becomes a table of all its pairs. The links within a component that has
-such a crowd are instead counted exactly, in tiles that return only counts.
+such a crowd are instead counted exactly. Its *core*, the nodes within half the threshold's angle of its centre, are
+all linked to each other and need no comparison. Only pairs with a node of the fringe meet, in tiles that return counts.
 """
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.llm.neighbor_descent import DescentParams, count_links, neighbor_links
-from tastetrail.llm.vectors import is_usable
+from tastetrail.llm.vectors import coarse, cosine, is_usable
 from tastetrail.operators.graph import least_in_component
 from tastetrail.operators.skew import broadcast_if_small, cut_into_tiles, lookup
 from tastetrail.workspace import materialize_sized
@@ -69,13 +72,36 @@ def _linked_copies(nodes: DataFrame, links: DataFrame, components: DataFrame, pa
     uncrowded = members.where("crowded IS NULL").selectExpr("node AS other", "copies AS n")
     listed = lookup(both_ways, uncrowded, "other").distinct()
 
+    crowded = nodes.select("node", "embedding").join(broadcast_if_small(members.where("crowded")), "node")
+    counted = _count_in_crowds(_with_core(materialize_sized(crowded.drop("crowded")), params.threshold), params)
+    return listed.drop("other").unionByName(counted).groupBy("node").agg(F.sum("n").alias("n"))
+
+
+def _with_core(members: DataFrame, threshold: float) -> DataFrame:
+    """The stored members, each with whether it is ``in_core`` of its component, which ``label`` names."""
+    components = members.select("label", F.posexplode(coarse("embedding")))
+    totals = components.groupBy("label", "pos").agg(F.sum("col").alias("total"))
+    centres = totals.groupBy("label").agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS centre"))
+    centred = lookup(members, centres, "label")
+    # The cosine of half the angle, with room for rounding.
+    is_near = cosine("embedding", "centre") > math.sqrt((1 + threshold) / 2) + 1e-9
+    return materialize_sized(centred.withColumn("in_core", is_usable("centre") & is_near).drop("centre"))
+
+
+def _count_in_crowds(members: DataFrame, params: DescentParams) -> DataFrame:
+    """Rows of ``(node, n)`` that add up to each member's exact links."""
+
     def count_tile(askers: pa.Table, others: pa.Table) -> pa.Table:
         askers = askers[: len(askers) if len(others) else 0]
         counts = count_links(askers, others, params.threshold) if len(askers) else []
         return pa.table({"node": askers["node"], "n": pa.array(counts, pa.int64())})
 
-    crowded = nodes.select("node", "embedding").join(broadcast_if_small(members.where("crowded")), "node")
-    crowded = materialize_sized(crowded.drop("crowded"))
-    askers, others, tile = cut_into_tiles(crowded, crowded, "label", params.block_nodes)
-    counted = askers.groupBy(tile).cogroup(others.groupBy(tile)).applyInArrow(count_tile, "node long, n long")
-    return listed.drop("other").unionByName(counted).groupBy("node").agg(F.sum("n").alias("n"))
+    # The fringe asks everybody, and the core only the fringe.
+    asking = members.withColumn("by_core", F.col("in_core"))
+    asked = members.withColumn("by_core", F.expr("explode(if(in_core, array(false), array(false, true)))"))
+    sides = (side.withColumn("match", F.struct("label", "by_core")) for side in (asking, asked))
+    askers, others, tile = cut_into_tiles(*sides, "match", params.block_nodes)
+    compared = askers.groupBy(tile).cogroup(others.groupBy(tile)).applyInArrow(count_tile, "node long, n long")
+    core = members.where("in_core").select("label", "node", "copies")
+    within_core = lookup(core, core.groupBy("label").agg(F.sum("copies").alias("total")), "label")
+    return compared.unionByName(within_core.selectExpr("node", "total - copies AS n"))

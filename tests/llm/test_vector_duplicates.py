@@ -5,9 +5,11 @@ import re
 
 import numpy as np
 
+from tastetrail.llm import vector_duplicates
 from tastetrail.llm.neighbor_descent import DescentParams
 from tastetrail.llm.vector_duplicates import duplicate_vectors
 from tests.compare import assert_rows
+from tests.faults import counting
 from tests.llm.corpus import frame, least_reachable
 
 NAN, INF = float("nan"), float("inf")
@@ -54,6 +56,18 @@ def test_rounding_decides_no_link_next_to_the_threshold(spark):
     assert found.where("n_links = 1").count() == 200
 
 
+def test_a_tight_crowd_of_a_third_of_the_rows_is_counted_without_comparing_its_pairs(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(900, 16)).astype("f4")
+    vectors[:300] = 1 + rng.normal(0, 0.03, (300, 16))
+    vectors[300:305] = 1 + rng.normal(0, 0.19, (5, 16))
+    with counting(vector_duplicates, "cut_into_tiles") as tiling:
+        found = duplicate_vectors(frame(spark, "embeddings", [(n, v, 0) for n, v in enumerate(vectors.tolist())]))
+    assert_rows(found, brute_force(vectors, np.zeros(900)))
+    askers, others, key, _ = tiling.call_args.args
+    assert 0 < askers.join(others, key).count() <= 2 * 5 * 305
+
+
 def test_neighbors_of_neighbors_find_what_a_poor_start_missed(spark, caplog):
     vectors = np.random.default_rng(1).normal(size=(500, 3)).astype("f4")
     params = DescentParams(first_projections=2, later_projections=0, leaf_nodes=500, hub_nodes=30, audit_nodes=100)
