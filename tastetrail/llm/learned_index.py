@@ -3,6 +3,7 @@
 The classifiers of ``routing`` put every row into its most probable part. A query goes to its several most probable
 parts and is scored exactly against all rows there. How many parts that takes is measured, not guessed: some queries
 are answered by brute force over all rows, and the number is the least that finds enough of their neighbours.
+Small parts share a block, to which a query travels once however many of them it probes.
 """
 
 import logging
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tastetrail.functions import ragged
 from tastetrail.llm import vectors as vx
 from tastetrail.llm.routing import Router, RouterTree, fit_router
-from tastetrail.llm.texts import as_lists
+from tastetrail.llm.texts import as_lists, owners
 from tastetrail.llm.vectors import SCORING_ROWS, as_doubles, is_usable
 from tastetrail.operators.skew import cut_into_tiles
 from tastetrail.workspace import materialize_sized, wide_partitions
@@ -29,6 +30,7 @@ log = logging.getLogger(__name__)
 MIN_PART_SAMPLE = 32
 # Scores of queries for parts that are held at once.
 _ROUTING_CELLS = 1 << 20
+_BLOCK_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -69,13 +71,20 @@ class LearnedIndex:
             recalls = self.recall_by_probes(queries, k)
             probes = int(np.argmax(recalls >= self.params.recall)) + 1
             log.info("probing %d of %d parts for a measured recall of %.3f", probes, len(recalls), recalls[probes - 1])
-        routed = materialize_sized(queries.withColumn("parts", self._routes(k, probes)))
-        asked = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
+        # Blocks are smaller than tiles, so that few have to be cut.
+        block_parts = max(1, int(_BLOCK_SHARE * self.params.tile_rows / max(self.part_sizes.mean(), 1)))
+        routed = materialize_sized(queries.withColumn("visits", self._visits(k, probes, block_parts)))
+        asked = routed.select("vec_id", "embedding", F.explode("visits").alias("parts"))
+        askers, rows, tile = cut_into_tiles(
+            asked.withColumn("block", F.expr(f"parts[0] div {block_parts}")),
+            self.rows.withColumn("block", F.expr(f"part div {block_parts}")),
+            "block",
+            self.params.tile_rows,
+        )
 
         def rerank(askers: pa.Table, rows: pa.Table) -> pa.Table:
-            return vx.scored_lists(_best_rows(askers, rows, k))
+            return vx.scored_lists(_best_in_parts(askers, rows, k))
 
-        askers, rows, tile = cut_into_tiles(asked, self.rows, "part", self.params.tile_rows)
         return _ranked(askers.groupBy(tile).cogroup(rows.groupBy(tile)).applyInArrow(rerank, vx.SCORED_LISTS), k)
 
     def recall_by_probes(self, queries: DataFrame, k: int) -> np.ndarray:
@@ -100,15 +109,19 @@ class LearnedIndex:
         needed = np.vstack(list(ranks))[query, truth["part"].to_numpy()]
         return np.bincount(needed, minlength=len(self.part_sizes)).cumsum() / len(needed)
 
-    def _routes(self, k: int, probes: int) -> Column:
+    def _visits(self, k: int, probes: int, block_parts: int) -> Column:
+        """The parts that a query probes, as one list for each block."""
         router, part_sizes = self.router, self.part_sizes
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("array<array<int>>")
         def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for ranked in (ranked for vectors in batches for ranked in _rankings(router, vectors)):
                 sizes = part_sizes[ranked]
                 wanted = ((np.arange(len(part_sizes)) < probes) | (sizes.cumsum(axis=1) - sizes <= k)) & (sizes > 0)
-                yield as_lists(ranked[wanted].astype(np.int32), wanted.sum(axis=1))
+                query, part = np.nonzero(np.take_along_axis(wanted, np.argsort(ranked), axis=1))
+                visits, n_parts = np.unique(query * len(part_sizes) + part // block_parts, return_counts=True)
+                n_visits = np.bincount(visits // len(part_sizes), minlength=len(ranked))
+                yield as_lists(as_lists(part.astype(np.int32), n_parts), n_visits)
 
         return route("embedding")
 
@@ -193,6 +206,17 @@ def _rankings(router: RouterTree, vectors: ragged.ArrowColumn) -> Iterator[np.nd
         yield router.ranked_parts(as_doubles(vectors[some]))
 
 
+def _best_in_parts(askers: pa.Table, rows: pa.Table, k: int) -> vx.Finds:
+    """Each asker's ``k`` best among the ``rows`` of its ``parts``."""
+    asker, probed = owners(ragged.lengths(askers["parts"])), ragged.values(askers["parts"])
+    held = rows["part"].to_numpy()
+    found = [
+        _best_rows(askers.take(asker[probed == part]), rows.filter(held == part), k)
+        for part in np.intersect1d(probed, held)
+    ]
+    return _best(vx.pooled(found), k)
+
+
 def _best_rows(askers: pa.Table, rows: pa.Table, k: int) -> vx.Finds:
     """Each asker's ``k`` best among ``rows``."""
     found = []
