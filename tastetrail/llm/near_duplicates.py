@@ -68,10 +68,17 @@ def near_duplicate_classes(docs: DataFrame, params: NearDuplicateParams = NearDu
 
 
 def drop_near_duplicates(docs: DataFrame, params: NearDuplicateParams = NearDuplicateParams()) -> DataFrame:
-    """Exactly one row, with all its columns, of each class of :func:`near_duplicate_classes`: the ``kept`` one."""
-    kept = _classes(docs, params).where("kept").select(F.struct("doc_id", "fingerprint").alias("key"))
+    """Exactly one row, with all its columns, of each class of :func:`near_duplicate_classes`: the ``kept`` one.
+
+    The rows that go are removed by an anti-join, which moves no text while they are few enough to broadcast.
+    """
+    shared = _classes(docs, params).where("class_size > 1")
+    verdicts = materialize_sized(shared.groupBy(F.struct("doc_id", "fingerprint").alias("key"), "kept").count())
     rows = boxed(docs, key=F.struct("doc_id", _fingerprint().alias("fingerprint")))
-    return rows.dropDuplicates(["key"]).join(kept.distinct(), "key").select("row.*")
+    staying = rows.join(broadcast_if_small(verdicts.where("NOT kept OR count > 1")), "key", "left_anti")
+    if not (repeated := verdicts.where("kept AND count > 1")).isEmpty():
+        staying = staying.union(rows.join(broadcast_if_small(repeated), "key", "left_semi").dropDuplicates(["key"]))
+    return staying.select("row.*")
 
 
 def _fingerprint() -> Column:
