@@ -32,8 +32,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, up to three times, until the sources have their target weights."""
-    return mixing.plan_mixture(docs).whole_documents().select("row.*")
+    """Take each whole document as often, up to three times, as the schedule of the sources' target weights does."""
+    return mixing.plan_mixture(docs).unordered_documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

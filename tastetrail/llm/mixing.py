@@ -102,7 +102,7 @@ class Mixture:
         )
 
     def usage(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, its ``source`` with ``source_size`` and ``target``, and the words ``taken``."""
+        """Per row: ``doc_id``, ``size``, the words ``taken``, and its ``source``, ``source_size`` and ``target``."""
         columns = self.documents.columns
         taken = self.pieces().groupBy(columns).agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
         left_out = self._placed().where("size = 0 OR offset >= quota").selectExpr(*columns, "0L AS taken")
@@ -117,20 +117,37 @@ class Mixture:
 
         Texts are not cut here, so a source may exceed its target by less than one document.
         """
-        begun = self.pieces().where("first_word = 0").select("slot", "position", F.struct("doc_id", "draw").alias("key"))
+        begun = self.pieces().where("first_word = 0").selectExpr("slot", "position", "struct(doc_id, draw) AS key")
         rows = boxed(self.docs, key=F.struct("doc_id", _draw(self.docs, self.params.seed).alias("draw")))
         return rows.dropDuplicates(["key"]).join(begun.hint("merge"), "key").select("slot", "position", "row")
 
+    def unordered_documents(self) -> DataFrame:
+        """The rows of :meth:`whole_documents`, for a consumer that shuffles them anyway. No text is moved.
+
+        A source's documents are begun in the order of their hashes, so the last one that the schedule begins tells
+        each row how often it is taken. Only if a source ends amid equal rows are the texts joined after all.
+        """
+        begun = self.pieces().where("first_word = 0").groupBy("source_key")
+        ends = materialize_sized(begun.agg(F.expr("max(struct(epoch, draw)) AS last"), F.count("*").alias("n_begun")))
+
+        def repeated(rows: DataFrame) -> DataFrame:
+            repeats = F.expr("explode(array_repeat(0, int(last.epoch) + int(draw <= last.draw)))")
+            return rows.join(broadcast_if_small(ends), "source_key").withColumn("repeat", repeats)
+
+        if repeated(self.documents.where("size > 0")).count() != ends.agg(F.zeroifnull(F.sum("n_begun"))).first()[0]:
+            return self.whole_documents().select("row.*")
+        with_words = self.docs.where(F.col("text").rlike(WORD))
+        rows = boxed(with_words, source_key=_source_key(), draw=_draw(with_words, self.params.seed))
+        return repeated(rows).select("row.*")
+
     def _placed(self) -> DataFrame:
         return self.documents.join(broadcast_if_small(self.sources), "source_key")
 
 
 def plan_mixture(docs: DataFrame, params: MixParams = MixParams()) -> Mixture:
     """Size the documents by ``text``, set the target of each ``source``, and shuffle each source's documents."""
-    # Never null, so that it joins, and it sorts by code point with the null source last.
-    source_key = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint")
-    sized = docs.select("doc_id", source_key, size, _draw(docs, params.seed))
+    sized = docs.select("doc_id", _source_key(), size, _draw(docs, params.seed))
     sized = materialize_sized(sized.toDF("doc_id", "source_key", "size", "draw"))
 
     sources = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
@@ -143,11 +160,17 @@ def plan_mixture(docs: DataFrame, params: MixParams = MixParams()) -> Mixture:
     sources = running_totals(sources, ["source_key"], first_point="n_blocks", words_before="source_size")
     sources = materialize_sized(sources)
 
-    laid_out = running_totals(sized, ["source_key", "draw"], word="size").join(broadcast_if_small(sources), "source_key")
+    laid_out = running_totals(sized, ["source_key", "draw"], word="size")
+    laid_out = laid_out.join(broadcast_if_small(sources), "source_key")
     documents = materialize_sized(laid_out.selectExpr(*sized.columns, "word - words_before AS offset"))
     return Mixture(docs, sources, documents, params)
 
 
+def _source_key() -> Column:
+    """Never null, so that it joins, and it sorts by code point with the null source last."""
+    return F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
+
+
 def _draw(docs: DataFrame, seed: int) -> Column:
     """A seeded hash of the whole row. JSON stands in for the other columns, since not every type can be hashed."""
     return F.xxhash64(F.lit(seed), "text", F.isnull("text"), F.to_json(F.struct(docs["*"]).dropFields("text")))

@@ -63,6 +63,14 @@ def test_whole_documents_are_repeated_or_left_out(mixture):
     assert Counter(row.source for row in mixed.collect()) == {"": 3, "B": 90, "a": 139, None: 3}
 
 
+@pytest.mark.parametrize("share, moves_texts", [(1.0, False), (0.2, True)])
+def test_texts_stay_in_place_unless_a_source_ends_amid_equal_rows(spark, share, moves_texts):
+    mixture = plan_mixture(frame(spark, "documents", ROWS), MixParams(share=share, block_words=8))
+    unordered = mixture.unordered_documents()
+    assert ("hashpartitioning" in unordered._jdf.queryExecution().toString()) == moves_texts
+    assert_rows(unordered, rows_of(mixture.whole_documents().select("row.*")))
+
+
 def test_named_weights_and_a_smaller_mix(spark):
     usage = plan_mixture(frame(spark, "documents", ROWS), MixParams({"a": 3, None: 1}, share=0.1)).usage()
     assert dict(usage.where("taken > 0").groupBy("source").sum("taken").collect()) == {"a": 450, None: 150}
