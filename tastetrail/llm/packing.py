@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructType
 from tastetrail.functions import ragged
 from tastetrail.functions.hashing import hash_bucket
 from tastetrail.llm.tables import boxed
-from tastetrail.llm.texts import cut_at, once_per_worker, owners, slices, whole_text
+from tastetrail.llm.texts import cut_at, once_per_worker, owners, release_memory, slices, whole_text
 from tastetrail.llm.tokenizing import ENCODING_BYTES, ID_TYPE, Encoder, Vocabulary
 
 SEQUENCE_TOKENS = 1024
@@ -91,6 +91,7 @@ def cut_documents(
                     }
                 )
                 first_row += len(texts)
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text")).mapInArrow(cut, _PIECES)
 

@@ -59,16 +59,23 @@ def once_per_worker(make: Callable[[], Made]) -> Callable[[], Made]:
     return made
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Spark reuses Python workers, and each would keep the most that it ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(
     text: Column | str, make_kernel: Callable[[], Kernel], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
-    """Apply a kernel to slices of a text column. Only the text travels to Python; the rest of a row waits in the JVM."""
+    """Apply a kernel to slices of a text column. Only the text travels to Python; other columns wait in the JVM."""
     kernel = once_per_worker(make_kernel)
 
     @F.arrow_udf(returns)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel(), slices(batch, slice_bytes))
+        release_memory()
 
     return per_text(whole_text(text))
 
