@@ -177,7 +177,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the model's languages with a score of at least ``min_score``."""
+    """The rows, unchanged, whose text is in one of the model's languages with a score of at least ``min_score``.
+
+    A model without languages has no ground to reject a text, and keeps all that have a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     labels = language_labels(model)
     return docs.where((labels["lang"] != UNDETERMINED) & (labels["score"] >= min_score))
 

@@ -57,6 +57,7 @@ def test_odd_rows(spark, model):
     expected = [(n, "und", 0.0) for n in (1, 2, 3)] + [(4, model.languages[0], 0.0), (5, "bb", 1.0)]
     assert [(row.doc_id, row.lang, round(row.score, 6)) for row in found] == expected + [(None, "aa", 1.0)] * 2
     assert language.keep_identified(docs, model).collect() == docs.collect()[4:]
+    assert language.keep_identified(docs, language.fit_language_model(docs)).collect() == docs.collect()[3:]
 
 
 def test_nothing_is_learnt_from_held_out_or_missing_rows(spark, tmp_path):
