@@ -47,7 +47,8 @@ def running_totals(rows: DataFrame, order: Sequence[str], **totals: str) -> Data
         per_range = (sums[index][place] if index in sums else 0 for index in range(max(sums, default=0)))
         shifts = ", ".join(f"{shift}L" for shift in accumulate(per_range, initial=0))
         added.append((F.expr(f"array({shifts})[_range]") + F.zeroifnull(F.sum(column).over(earlier))).alias(name))
-    return ranged.select(*rows.columns, *added)
+    # Hashing the ranges would give some tasks several and others none.
+    return ranged.repartitionById(max(sums, default=0) + 1, "_range").select(*rows.columns, *added)
 
 
 def dense_index(rows: DataFrame, column: str, name: str) -> DataFrame:
