@@ -105,11 +105,12 @@ def test_large_cohorts_get_the_same_recommendations(members, cells):
 
 def test_large_cohorts_are_fitted_in_bounded_waves(holdout, members, cells):
     params, requests = replace(MEAN_START, rank=3, iterations=1), own_requests(holdout.test)
-    in_tasks, in_waves = PrivateModels(members, cells, params), PrivateModels(members, cells, params, 220, 1500)
+    in_tasks, in_waves = PrivateModels(members, cells, params), PrivateModels(members, cells, params, 220, 300)
     with counting(private_models, "iterate_als_wr") as calls:
         assert_rows(in_waves.score(requests), rows_of(in_tasks.score(requests)))
     sizes = [call.args[0].count() for call in calls.call_args_list]
-    assert len(sizes) > 1 and max(sizes) < 1500 + cells.count()
+    largest = max(row["count"] for row in members.join(cells, "user_id").groupBy("target_id").count().collect())
+    assert len(sizes) > 1 and max(sizes) < 300 + largest < sum(sizes)
 
 
 def test_the_number_of_blocks_changes_no_private_prediction(monkeypatch, holdout, members, cells):
