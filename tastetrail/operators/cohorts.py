@@ -46,14 +46,16 @@ def matrix_rows(columns: DataFrame, train_cells: DataFrame, test_cells: DataFram
     Items are numbered from 0 by id in ``row_index``. A row lists its train cells as ``col_indices`` and
     ``train_ratings``; the ``test_rating``, 0 if there is none, belongs in ``target_column``.
     """
-    entries = fan_out(columns, train_cells, "user_id").selectExpr("target_id", "item_id", "struct(index, rating) AS cell")
+    entries = fan_out(columns, train_cells, "user_id").selectExpr(
+        "target_id", "item_id", "struct(index, rating) AS cell"
+    )
     own = columns.where("user_id = target_id").selectExpr("target_id", "index AS target_column")
     held_out = test_cells.selectExpr("user_id AS target_id", "item_id", "rating AS test_rating")
     rows = (
         entries.unionByName(lookup(held_out, own, "target_id", "left_semi"), allowMissingColumns=True)
         .groupBy("target_id", "item_id")
         .agg(F.expr("sort_array(collect_list(cell)) AS cells"), F.expr("coalesce(max(test_rating), 0) AS test_rating"))
-        .selectExpr("target_id", "item_id", "cells.index AS col_indices", "cells.rating AS train_ratings", "test_rating")
+        .selectExpr("* EXCEPT (cells)", "cells.index AS col_indices", "cells.rating AS train_ratings")
     )
     return lookup(number_within(materialize_sized(rows), "target_id", ["item_id"]), own, "target_id").selectExpr(
         "target_id", "item_id", "pos - 1 AS row_index", "col_indices", "train_ratings", "target_column", "test_rating"

@@ -32,10 +32,14 @@ def next_item_lists(histories: DataFrame, k: int) -> DataFrame:
     meet through that one movie, in tiles if it is a hit, and only pairs with a proposal are measured.
     """
     users = histories.withColumn("length", F.size("items"))
-    targets = users.where("held_out IS NOT NULL").selectExpr("user_id", "length", "items", "element_at(items, -1) AS met")
+    targets = users.where("held_out IS NOT NULL").selectExpr(
+        "user_id", "length", "items", "element_at(items, -1) AS met"
+    )
     passing = users.selectExpr("user_id", "posexplode(slice(items, 1, length - 1)) AS (pos, met)")
     passing = lookup(passing, targets.select("met").distinct(), "met", "left_semi")
-    others = passing.join(users, "user_id").selectExpr("user_id", "length", "slice(items, pos + 2, length) AS later", "met")
+    others = passing.join(users, "user_id").selectExpr(
+        "user_id", "length", "slice(items, pos + 2, length) AS later", "met"
+    )
     targets, others, tile = cut_into_tiles(targets, materialize(others), "met")
     proposal = "if(array_contains(items, later[0]), get(array_except(later, items), 0), later[0]) AS item_id"
     pairs = targets.alias("a").hint("merge").join(others.alias("b"), tile)

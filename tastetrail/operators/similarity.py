@@ -133,7 +133,8 @@ def nearest_neighbors(sequences: DataFrame, k: int) -> DataFrame:
         else:
             new = candidates.join(measured, ["long_id", "short_id"], "left_anti")
             measured = measured.unionByName(materialize_sized(pair_distances(new, sequences)))
-        above = measured.where(more_similar_than(threshold)).withColumnsRenamed({"long_id": "user_a", "short_id": "user_b"})
+        pairs = measured.withColumnsRenamed({"long_id": "user_a", "short_id": "user_b"})
+        above = pairs.where(more_similar_than(threshold))
         edges = with_similarity(both_directions(above)).select("target_id", "neighbor_id", "similarity")
         done = edges.groupBy(F.col("target_id").alias("user_id")).count().where(F.col("count") >= k)
         searching = sequences.select("user_id").join(done, "user_id", "left_anti")
@@ -159,7 +160,7 @@ def overlapping_pairs(sequences: DataFrame) -> DataFrame:
     sizes = sequences.selectExpr("user_id", "size(array_distinct(items)) AS n_distinct")
     met = matching_users(item_postings(sequences).join(sizes, "user_id"), "item_id", F.lit(True))
     pairs = materialize(
-        met.select(*map(F.expr, LONGER_FIRST), F.expr("a.n_distinct + b.n_distinct AS n_both"), _promising(0).alias("may"))
+        met.select(*map(F.expr, [*LONGER_FIRST, "a.n_distinct + b.n_distinct AS n_both"]), _promising(0).alias("may"))
         .groupBy("long_id", "short_id", "length", "n_both")
         .agg(F.count("*").alias("n_shared"), F.bool_or("may").alias("is_candidate"))
     )

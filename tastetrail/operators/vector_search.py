@@ -159,8 +159,9 @@ def _probes_needed(units: DataFrame, centres: np.ndarray, k: int, seed: int, min
     """The least number of nearest clusters that holds ``min_recall`` of the audit items' true lists."""
     if len(centres) == 1:
         return 1
-    audited = units.where("exists(features, x -> x != 0)").orderBy(F.xxhash64(F.lit(seed), "item_id")).limit(AUDIT_ITEMS)
-    queries = materialize(_with_nearest_clusters(audited, centres, len(centres)).withColumnRenamed("item_id", "query_id"))
+    directed = units.where("exists(features, x -> x != 0)").withColumnRenamed("item_id", "query_id")
+    audited = directed.orderBy(F.xxhash64(F.lit(seed), "query_id")).limit(AUDIT_ITEMS)
+    queries = materialize(_with_nearest_clusters(audited, centres, len(centres)))
     probes = queries.withColumns({"cell": F.lit(0), "floor": F.lit(NO_FLOOR), "depth": F.lit(k + 1)})
     found = best_in_cells(probes, units.withColumn("cell", F.lit(0))).where("query_id != item_id")
     true = top_per_key(found, ["query_id"], [F.desc("score"), "item_id"], k).join(units, "item_id")

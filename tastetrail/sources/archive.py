@@ -62,7 +62,8 @@ def restore_files(
     encodable = ~F.col("line").rlike(beyond) if beyond else F.lit(True)
     encoded = F.encode(_escaped(F.col("line")), encoding).cast("string") if beyond else _escaped(F.col("line"))
     text = F.when(encodable, encoded).otherwise(F.url_encode("line"))
-    tagged = lines.select(F.concat_ws("\t", "line_id", "line_no", F.url_encode("file_name"), encodable.cast("int"), text))
+    tags = "line_id", "line_no", F.url_encode("file_name"), encodable.cast("int")
+    tagged = lines.select(F.concat_ws("\t", *tags, text))
     tagged.write.mode("append").option("maxRecordsPerFile", piece_lines).text(folder)
     return RestoredFiles(folder, encoding, n_lines=n_lines)
 

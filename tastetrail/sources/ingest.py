@@ -60,7 +60,8 @@ def load_into(
     lines = finish(lines) if finish else lines
     typed = [name for name in lines.columns if name not in ("status", *QUARANTINE_COLUMNS)]
     headers = f"{table}_headers"
-    tables = {table: [*typed, "file_name", "line_no"], headers: ["file_name", "line_no"], quarantine: QUARANTINE_COLUMNS}
+    place = ["file_name", "line_no"]
+    tables = {table: [*typed, *place], headers: place, quarantine: QUARANTINE_COLUMNS}
     status = F.col("status")
     sizes = draft.write_apart(
         lines, F.when(status == ACCEPTED, table).when(status == HEADER, headers).otherwise(quarantine), tables
@@ -68,7 +69,7 @@ def load_into(
     if files.n_lines not in (None, sum(sizes.values())):
         raise OSError(f"{files.path} should hold {files.n_lines} lines, but {sum(sizes.values())} were read")
     if sizes[quarantine]:
-        _log.warning("%d lines do not fit the format; see the table %s of %s", sizes[quarantine], quarantine, draft.path)
+        _log.warning("%d lines do not fit the format; see %s/%s", sizes[quarantine], draft.path, quarantine)
     counts = {"n_accepted": sizes[table], "n_header": sizes[headers], "n_rejected": sizes[quarantine]}
     return Load(draft.table(table), draft.table(quarantine), counts)
 

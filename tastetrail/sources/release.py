@@ -61,4 +61,5 @@ def _id_check(ratings: DataFrame, movies: DataFrame, tags: DataFrame, links: Dat
         .when(F.isnull("imdb_id"), "no_link")
         .otherwise("ok")
     )
-    return items.select(*movies.columns, *links.columns[1:], "n_ratings", "n_tags", "mean_rating", status.alias("status"))
+    figures = "n_ratings", "n_tags", "mean_rating"
+    return items.select(*movies.columns, *links.columns[1:], *figures, status.alias("status"))

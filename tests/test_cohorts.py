@@ -21,8 +21,10 @@ def test_private_matrices_hold_the_cohort_and_only_the_targets_test_cells(spark,
         users, held_out = sorted(split.neighbors[target]), dict(split.requests[target])
         labels += [(target, *label) for label in enumerate(users)]
         for index, item in enumerate(sorted({item for _, item in split.cohort_cells(users)} | held_out.keys())):
-            cells = {n: round(split.cells[user, item], 9) for n, user in enumerate(users) if (user, item) in split.cells}
-            rows.append((target, item, index, [*cells], [*cells.values()], users.index(target), held_out.get(item, 0.0)))
+            raters = {n: user for n, user in enumerate(users) if (user, item) in split.cells}
+            cells = {n: round(split.cells[user, item], 9) for n, user in raters.items()}
+            own = users.index(target), held_out.get(item, 0.0)
+            rows.append((target, item, index, [*cells], [*cells.values()], *own))
     found = cohorts.cohort_matrices(spark, store, str(tmp_path))
     assert_rows(found.withColumn("train_ratings", F.transform("train_ratings", lambda x: F.round(x, 9))), rows)
     assert_rows(current_version(spark, str(tmp_path)).table("matrix_columns"), labels)

@@ -28,7 +28,8 @@ def delivery(tmp_path):
     """A made-up rating file with a byte order mark, mixed line ends and deliberately broken lines."""
     folder = tmp_path / "delivery"
     folder.mkdir()
-    (folder / "ratings.csv").write_bytes(f"\ufeff{HEADER}\r\n1,2,3.5,4\r\n\n{HEADER}\nx,2,3,4\n1,2,9,4\n5,6,1,7".encode())
+    content = f"\ufeff{HEADER}\r\n1,2,3.5,4\r\n\n{HEADER}\nx,2,3,4\n1,2,9,4\n5,6,1,7"
+    (folder / "ratings.csv").write_bytes(content.encode())
     (folder / "notes.txt").write_text("not ratings")
     return TextFiles(str(folder), pattern="ratings*")
 
@@ -86,7 +87,8 @@ def test_line_ends_and_byte_order_marks_in_a_line_change_no_other_row(spark, tmp
 
 def test_lines_that_the_encoding_cannot_hold_are_quarantined(spark, tmp_path):
     lines = [(1, "movies", "語.dat", 1, "1::Café::Drama"), (2, "movies", "語.dat", 2, "2::語 + 1::Drama")]
-    movies = ingestion.ingest_movies_dat(spark, write_store(tmp_path, {"dat_lines": lines}), f"{tmp_path}/out", "ISO-8859-1")
+    store = write_store(tmp_path, {"dat_lines": lines})
+    movies = ingestion.ingest_movies_dat(spark, store, f"{tmp_path}/out", "ISO-8859-1")
     assert_rows(movies.select("title"), [("Café",)])
     quarantine = current_version(spark, f"{tmp_path}/out").table("quarantine")
     assert_rows(quarantine, [("語.dat", 2, "unencodable", "2::語 + 1::Drama")])
@@ -120,8 +122,10 @@ def test_a_release_is_published_whole_or_not_at_all_and_is_a_store(spark, tmp_pa
         (4, "Unlinked", None, ["A"], None, None, 0, 1, None, "no_link"),
     ]
     assert_rows(current_version(spark, store).table("id_check"), expected)
-    assert_rows(current_version(spark, store).table("quarantine"), [(f"file:{tmp_path}/tags.csv", 2, "bad_fields", "broken")])
-    assert_rows(read_table(spark, store, "movies"), [(1, "First (1999)", "A|B"), (2, "Unrated", ""), (4, "Unlinked", "A")])
+    quarantine = current_version(spark, store).table("quarantine")
+    assert_rows(quarantine, [(f"file:{tmp_path}/tags.csv", 2, "bad_fields", "broken")])
+    movies = read_table(spark, store, "movies")
+    assert_rows(movies, [(1, "First (1999)", "A|B"), (2, "Unrated", ""), (4, "Unlinked", "A")])
     assert_rows(read_table(spark, store, "movie_tags"), [(1, 4, "fun", 9)])
 
 

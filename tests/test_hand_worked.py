@@ -93,7 +93,12 @@ def test_merge_rating_feed(spark, tmp_path):
 @pytest.mark.parametrize(
     "job, kind, line, expected",
     [
-        (ingestion.ingest_movies_csv, "movies", '07," A, ""B"" (1999) ",X| Y|X', (7, 'A, "B" (1999)', 1999, ["X", "Y"])),
+        (
+            ingestion.ingest_movies_csv,
+            "movies",
+            '07," A, ""B"" (1999) ",X| Y|X',
+            (7, 'A, "B" (1999)', 1999, ["X", "Y"]),
+        ),
         (ingestion.ingest_movies_dat, "movies", "7::A: B (2001-)::(no genres listed)", (7, "A: B (2001-)", None, [])),
         (ingestion.ingest_tags_csv, "tags", '1,2," So, slów ",03', (1, 2, " So, slów ", 3)),
         (ingestion.ingest_links_csv, "links", "7,0012,", (7, "0012", None)),

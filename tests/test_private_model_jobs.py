@@ -140,7 +140,9 @@ def test_community_models(spark, store, truth, tmp_path):
         model = fit(split.cohort_cells(users))
         for user in users:
             cells = counted.get(user, [])
-            own = [rating - (model if item in model.items else split.model).predict(user, item) for item, rating in cells]
+            own = [
+                rating - (model if item in model.items else split.model).predict(user, item) for item, rating in cells
+            ]
             errors = map(rms, [*(errors.get(user, []) for errors in split.contest.values()), own])
             expected.append((user, min(users), len(cells), sum(item not in model.items for item, _ in cells), *errors))
     assert_rows(found, expected)
