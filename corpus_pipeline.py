@@ -2,17 +2,25 @@
 
 Each stage takes the session, all documents that the stage before it kept, and the folder of the tables. All but the
 last return rows with the columns that they were given. A null text counts as empty, and so leaves at the first
-stage; nulls elsewhere, repeated rows and further columns pass through, and no documents give no documents.
+stage. Long texts are judged whole. Nulls elsewhere and further columns, whatever their names, pass through. Repeated
+rows are judged alike until near-deduplication keeps one of them, and no documents give no documents.
+
+Run it as ``python corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetrail.llm import language, mixing, near_duplicates, packing, quality
 from tastetrail.llm.queries import held_out_of_language, trusted_documents
-from tastetrail.llm.tables import read_corpus_table
+from tastetrail.llm.tables import read_corpus_table, table_files
 from tastetrail.llm.tokenizing import Vocabulary
-from tastetrail.workspace import materialize_sized
+from tastetrail.session import build_session
+from tastetrail.sources.models import fingerprint
+from tastetrail.sources.versions import current_version, latest_version, publish
+from tastetrail.workspace import job_folder, temporary_tables
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +59,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage as Parquet and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_sized(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is published in ``output_dir`` as Parquet and reread.
+
+    A stage is skipped if its published result came from the same input, so a stopped run continues after its last
+    finished stage, and changed files start it anew. A stage's scratch tables go as soon as it has finished.
+    """
+    folder, docs = job_folder(spark, "pipeline", output_dir), read_corpus_table(spark, sf_dir, "documents")
+    origin = fingerprint(table_files(spark, sf_dir, ["documents", "labels"]))
+    for name, stage in STAGES:
+        version = latest_version(spark, f"{folder}/{name}")
+        if version is None or version.notes.get("origin") != origin:
+            with temporary_tables():
+                publish(stage(spark, docs, sf_dir), name, f"{folder}/{name}", origin=origin)
+            version = current_version(spark, f"{folder}/{name}")
+        docs, origin = version.table(name), version.path
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and tell what it packed."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of every stage")
+    args = parser.parse_args()
+    pieces = run(build_session("corpus-pipeline"), args.tables, args.output)
+    pieces.selectExpr("count_if(offset = 0) AS sequences", "sum(length) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

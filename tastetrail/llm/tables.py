@@ -1,5 +1,7 @@
 """The corpus tables of a folder, and helpers for passing their rows through an operator untouched."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_files(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
+    """The path, length and modification time of every file of some tables. No content is read."""
+    files = spark.read.load([f"{data_dir}/{name}.parquet" for name in names], "binaryFile", recursiveFileLookup=True)
+    return files.drop("content")
+
+
 def fold(n_folds: int, id_column: str = "doc_id") -> Column:
     """The CRC-32 of an id's decimal text modulo ``n_folds``; null for a null id."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % n_folds

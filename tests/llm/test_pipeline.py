@@ -2,9 +2,11 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tastetrail.workspace import materialize_sized
-from tests.faults import lose_executor_data
+from tests.faults import Stopped, lose_executor_data, stopping
 from tests.llm.corpus import frame, junk, prose, write_tables
 
 
@@ -35,5 +37,23 @@ def test_each_stage_takes_effect_on_odd_rows_and_survives_lost_executors(spark,
     assert Counter(piece.doc_id for piece in kept[4] if piece.start == 0) == Counter(row.doc_id for row in kept[3])
 
 
+def test_a_stopped_run_continues_and_changed_files_start_it_anew(spark, tmp_path, monkeypatch):
+    applied = []
+
+    def without(doc_id):
+        return f"without_{doc_id}", lambda _, docs, __: applied.append(doc_id) or docs.where(f"doc_id != {doc_id}")
+
+    def run():
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, store, f"{tmp_path}/out").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(0), without(1), without(2)])
+    store = write_tables(tmp_path / "store", documents=[(n,) for n in range(4)])
+    with stopping(after_commits=1), pytest.raises(Stopped):
+        run()
+    assert run() == run() == [3] and applied == [0, 1, 1, 2]
+    write_tables(tmp_path / "store", documents=[(n,) for n in range(6)])
+    assert run() == [3, 4, 5] and applied[4:] == [0, 1, 2]
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
