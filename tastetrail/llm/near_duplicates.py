@@ -106,7 +106,8 @@ def _classes(docs: DataFrame, params: NearDuplicateParams) -> DataFrame:
     # Node numbers are arbitrary but fixed once written; no result depends on them.
     nodes = materialize_sized(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    labelled = nodes.select("node", "fingerprint", "least_id", "n_rows").join(_link(docs, nodes, params), "node", "left")
+    labels = _link(docs, nodes, params)
+    labelled = nodes.select("node", "fingerprint", "least_id", "n_rows").join(labels, "node", "left")
     first = F.struct(F.isnull("least_id").alias("no_id"), "least_id", "fingerprint")
     linked = labelled.where("label IS NOT NULL").groupBy("label")
     classes = linked.agg(F.min(first).alias("first"), F.sum("n_rows").alias("class_size"))
@@ -148,7 +149,7 @@ def _link(docs: DataFrame, nodes: DataFrame, params: NearDuplicateParams) -> Dat
 def _pools(nodes: DataFrame, params: NearDuplicateParams) -> DataFrame:
     """A row for each node and ``pool`` that it is in. Any two nodes that agree in a band share a pool."""
     size = params.band_size
-    bands = ", ".join(f"xxhash64({band}, substring(signature, {band * size + 1}, {size}))" for band in range(params.bands))
+    bands = ", ".join(f"xxhash64({n}, substring(signature, {n * size + 1}, {size}))" for n in range(params.bands))
     postings = nodes.where("length(signature) > 0").selectExpr("node", f"explode(array({bands})) AS bucket")
     shared = postings.groupBy("bucket").agg(F.min("node").alias("pool"), F.count("*").alias("n")).where("n > 1")
     members = lookup(postings, shared.drop("n"), "bucket").select("pool", "node").distinct()

@@ -34,7 +34,8 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's text for quality, learning from the trusted documents and the unlabelled corpus."""
-    scored = quality.score_documents(read_corpus_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = quality.score_documents(docs, trusted_documents(spark, data_dir))
     predicted = (F.col("score") >= quality.MIN_SCORE).cast("int")
     return scored.select("doc_id", held_out_of_quality().alias("held_out"), "score", predicted.alias("predicted"))
 

@@ -128,7 +128,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     held = ["payload_bytes", "payload_digest", "payload"]
     responses, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
-    originals = responses.select(F.col("record_id").alias("refers_to_record"), F.struct("page_id", *held).alias("original"))
+    original = F.struct("page_id", *held).alias("original")
+    originals = responses.select(F.col("record_id").alias("refers_to_record"), original)
     resolved = lookup(revisits, originals.dropDuplicates(["refers_to_record"]), "refers_to_record", "left").withColumns(
         {"refers_to": F.col("original.page_id"), **{name: F.coalesce(f"original.{name}", name) for name in held}}
     )
@@ -218,6 +219,7 @@ def _parse(record: bytes, where: str) -> dict[str, object]:
     }
     if row["record_type"] == "revisit":
         return {**row, "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None}
-    payload = block.partition(b"\r\n\r\n")[2] if fields.get("content-type", "").startswith("application/http") else block
+    is_http = fields.get("content-type", "").startswith("application/http")
+    payload = block.partition(b"\r\n\r\n")[2] if is_http else block
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     return {**row, "payload_bytes": len(payload), "payload_digest": digest, "payload": payload}

@@ -41,7 +41,8 @@ def test_known_notices(text, labels):
 
 def test_containment_and_priority_suppress_but_partial_overlap_does_not():
     patterns = {"inner": "b c", "first": "a b c", "second": "a b c", "overlapping": "c d"}
-    rules = [Rule(label, ("c",), pattern, 1.0) for label, pattern in patterns.items()] + [Rule("base", ("b",), "b", 1, True)]
+    rules = [Rule(label, ("c",), pattern, 1.0) for label, pattern in patterns.items()]
+    rules.append(Rule("base", ("b",), "b", 1, True))
     expected = [("first", 1, 3), ("base", 2, 2), ("overlapping", 3, 4), ("inner", 5, 6), ("base", 5, 5)]
     assert detections("x a b c d b c", Scanner(rules)) == expected
 

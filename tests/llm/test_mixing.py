@@ -33,7 +33,8 @@ def test_every_source_gives_its_target_and_no_document_too_much(mixture):
     assert Counter(row.doc_id for row in usage) == Counter(row[0] for row in ROWS)
     assert {row.source: row.source_size for row in usage} == SIZES
     assert {row.source: row.target for row in usage} == pytest.approx(TARGETS)
-    assert {source: sum(taken) for source, taken in grouped((row.source, row.taken) for row in usage).items()} == TARGETS
+    by_source = grouped((row.source, row.taken) for row in usage)
+    assert {source: sum(taken) for source, taken in by_source.items()} == TARGETS
     assert all(row.taken <= row.size * (1 if row.source == "a" else 3) for row in usage)
     assert 250 < sum(row.doc_id for row in usage if row.source == "a" and row.taken) / 139 < 390
 
@@ -54,7 +55,8 @@ def test_a_rerun_agrees_however_the_rows_are_partitioned(spark, configure, mixtu
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     usage = plan_mixture(frame(spark, "documents", ROWS[::-1]).repartition(3), PARAMS).usage()
     assert_rows(usage, rows_of(mixture.usage()))
-    assert not any(word in usage._jdf.queryExecution().toString() for word in ("Python", "Pandas", "Arrow", "NestedLoop"))
+    plan = usage._jdf.queryExecution().toString()
+    assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "NestedLoop"))
 
 
 def test_whole_documents_are_repeated_or_left_out(mixture):

@@ -66,12 +66,14 @@ def test_classes_are_those_of_comparing_all_pairs(spark, stripe_texts):
         chain.append(edited(chain[-1], 2, step))
     crowd = [edited(words(2, 150), 1 + n % 4, n) for n in range(60)]
     sharing_a_passage = [words(3, 60) + words(100 + n, 2 + n) for n in range(30)]
-    texts = [" ".join(found) for found in [*chain, *crowd, *sharing_a_passage, *(words(n, 50) for n in range(200, 230))]]
+    unrelated = [words(n, 50) for n in range(200, 230)]
+    texts = [" ".join(found) for found in [*chain, *crowd, *sharing_a_passage, *unrelated]]
     texts += [texts[20]] * 60 + [texts[-1].upper().replace(" ", "\n ")]
     random.Random(0).shuffle(texts)
 
     weights = list(map(plain_weights, texts))
-    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if plain_similarity(weights[a], weights[b]) > 0.79999]
+    pairs = combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if plain_similarity(weights[a], weights[b]) > 0.79999]
     least = least_reachable(range(len(texts)), links)
     sizes = Counter(least.values())
     params = replace(NearDuplicateParams(), stripe_texts=stripe_texts)
@@ -81,7 +83,8 @@ def test_classes_are_those_of_comparing_all_pairs(spark, stripe_texts):
 
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long = words(9, 150_000)
-    staying = [(1, None), (3, "  "), (4, "two words"), (6, prose(1)), (6, prose(2)), (7, " ".join(long)), (None, prose(3))]
+    staying = [(1, None), (3, "  "), (4, "two words"), (6, prose(1)), (6, prose(2))]
+    staying += [(7, " ".join(long)), (None, prose(3))]
     going = [(2, ""), (5, "Two  Words"), (6, prose(1)), (None, prose(1)), (8, " ".join(edited(long, 500, 0)))]
     docs = frame(spark, "documents", staying + going)
     assert_rows(drop_near_duplicates(docs), [tuple(row) for row in docs.collect()[: len(staying)]])

@@ -63,7 +63,8 @@ def test_the_tree_picks_the_first_bin_that_fits(lengths):
 
 
 def test_sequences_hold_every_token_of_odd_rows_once(spark):
-    rows = [*((n, prose(n, n)) for n in range(60)), (None, "no id"), (7, prose(7, 7)), (70, None), (71, prose(0, 20_000))]
+    rows = [(n, prose(n, n)) for n in range(60)]
+    rows += [(None, "no id"), (7, prose(7, 7)), (70, None), (71, prose(0, 20_000))]
     pieces = packing.cut_documents(frame(spark, "documents", rows), Vocabulary.load(), capacity=64)
     placed = packing.pack_pieces(pieces.selectExpr("*", "'x' AS group", "'x' AS offset", "'x' AS row"), 3, capacity=64)
     found = []
@@ -73,7 +74,7 @@ def test_sequences_hold_every_token_of_odd_rows_once(spark):
         found += [(part.doc_id, part.start, ids[part.offset : part.offset + part.length]) for part in sequence.pieces]
     plain = plain_tokenizer(Vocabulary.load())
     documents = [(doc_id, plain(text)) for doc_id, text in rows]
-    expected = [(doc_id, start, ids[start : start + 64]) for doc_id, ids in documents for start in range(0, len(ids), 64)]
+    expected = [(doc_id, at, ids[at : at + 64]) for doc_id, ids in documents for at in range(0, len(ids), 64)]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 

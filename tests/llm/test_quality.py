@@ -14,7 +14,8 @@ from tests.llm.corpus import frame, junk, prose, write_tables
 
 
 def test_features_worked_by_hand():
-    rows = measure(pa.array(["", "Go go go 42\nGo go go 42\nStop.", " "]), character_classes(*CHARACTER_CLASSES.values()))
+    texts = pa.array(["", "Go go go 42\nGo go go 42\nStop.", " "])
+    rows = measure(texts, character_classes(*CHARACTER_CLASSES.values()))
     found = dict(zip(FEATURES, rows[1]))
     expected = {
         "capitals": (3 / 30) ** 0.5,
@@ -81,5 +82,6 @@ def test_one_trusted_document_is_enough_to_run(spark):
 def test_held_out_accuracy(spark, data_root):
     store = str(data_root / "sf0.01")
     rows = queries.quality_scores(spark, store).join(read_corpus_table(spark, store, "labels"), "doc_id")
-    recalls = rows.where("held_out").selectExpr("quality", "int(predicted = quality) AS hit").groupBy("quality").avg("hit")
+    judged = rows.where("held_out").selectExpr("quality", "int(predicted = quality) AS hit")
+    recalls = judged.groupBy("quality").avg("hit")
     assert [recall > 0.95 for _, recall in recalls.collect()] == [True, True]

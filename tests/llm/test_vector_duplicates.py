@@ -71,8 +71,9 @@ def test_a_tight_crowd_of_a_third_of_the_rows_is_counted_without_comparing_its_p
 def test_neighbors_of_neighbors_find_what_a_poor_start_missed(spark, caplog):
     vectors = np.random.default_rng(1).normal(size=(500, 3)).astype("f4")
     params = DescentParams(first_projections=2, later_projections=0, leaf_nodes=500, hub_nodes=30, audit_nodes=100)
+    rows = frame(spark, "embeddings", [(n, v, 0) for n, v in enumerate(vectors.tolist())])
     with caplog.at_level(logging.INFO, "tastetrail"):
-        found = duplicate_vectors(frame(spark, "embeddings", [(n, v, 0) for n, v in enumerate(vectors.tolist())]), params)
+        found = duplicate_vectors(rows, params)
     recalls = [float(recall) for recall in re.findall(r"audited recall (\S+)", caplog.text)]
     assert recalls[0] < 0.3 and recalls[-1] >= params.recall
     assert_rows(found, brute_force(vectors, np.zeros(500)))
