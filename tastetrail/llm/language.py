@@ -134,6 +134,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     Rows with a null ``lang`` or no letter teach nothing, repeated rows count each time, and other columns are
     ignored. With nothing to learn from, the model has no languages. More than ``MAX_LANGUAGES`` are an error.
     """
+    tx.limit_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), tx.whole_text("text"))
     partial = labelled.toDF("lang", "text").mapInArrow(_count_features, "lang string, feature long, n long")
     counts = partial.groupBy("lang", "feature").agg(F.sum("n").alias("n"))

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructType
 from tastetrail.functions import ragged
 from tastetrail.functions.hashing import hash_bucket
 from tastetrail.llm.tables import boxed
-from tastetrail.llm.texts import cut_at, once_per_worker, owners, release_memory, slices, whole_text
+from tastetrail.llm.texts import cut_at, limit_batches, once_per_worker, owners, release_memory, slices, whole_text
 from tastetrail.llm.tokenizing import ENCODING_BYTES, ID_TYPE, Encoder, Vocabulary
 
 SEQUENCE_TOKENS = 1024
@@ -70,6 +70,7 @@ def cut_documents(
     ``ids`` (little-endian unsigned 32-bit). A null or empty text is the end id alone, and a long text is tokenised
     whole. Every row is a document, also if its id is null or repeated. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     encoder = once_per_worker(lambda: Encoder(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,8 @@ from tastetrail.functions import ragged
 
 # Text that a kernel works on at once. Its arrays are a few dozen times as large.
 SLICE_BYTES = 1 << 20
+# Text that travels to Python at once. A batch is copied several times on its way, outside the JVM's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 # 2^64 divided by the golden ratio: an odd multiplier that spreads bits well.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -59,6 +61,12 @@ def once_per_worker(make: Callable[[], Made]) -> Callable[[], Made]:
     return made
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make the session send ``BATCH_BYTES`` to Python at once, unless it has set a limit of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed memory back. Spark reuses Python workers, and each would keep the most that it ever needed."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
@@ -69,6 +77,7 @@ def map_texts(
     text: Column | str, make_kernel: Callable[[], Kernel], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """Apply a kernel to slices of a text column. Only the text travels to Python; other columns wait in the JVM."""
+    limit_batches(SparkSession.active())
     kernel = once_per_worker(make_kernel)
 
     @F.arrow_udf(returns)
