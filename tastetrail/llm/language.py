@@ -60,6 +60,8 @@ MAX_LANGUAGES = 256
 SWITCH_PENALTY, MAX_WORD_EVIDENCE = 14.0, 8.0
 RULED_OUT = -1e6
 MIN_SCORE = 0.3
+# The Viterbi search enters a text at up to so many places at once, at least so many words apart.
+MAX_ENTRIES, STRETCH_WORDS = 64, 200
 
 _LABELS = "struct<lang string, score double, spans array<struct<start long, end long, lang string, confidence double>>>"
 
@@ -153,7 +155,9 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     return LanguageModel(found["lang"].take(order).to_pylist(), gram_scores, scripts >= MIN_SCRIPT_SHARE)
 
 
-def language_labels(model: LanguageModel, text: Column | str = "text", switch_penalty: float = SWITCH_PENALTY) -> Column:
+def language_labels(
+    model: LanguageModel, text: Column | str = "text", switch_penalty: float = SWITCH_PENALTY
+) -> Column:
     """A struct of ``lang``, ``score`` and ``spans`` for each whole text, however long.
 
     A span has ``start`` and ``end`` in code points from 0, a ``lang`` and its posterior as ``confidence``. The
@@ -188,33 +192,36 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MI
     return docs.where((labels["lang"] != UNDETERMINED) & (labels["score"] >= min_score))
 
 
-def best_spans(scores: np.ndarray, n_words: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def best_spans(
+    scores: np.ndarray, n_words: np.ndarray, penalty: float, stretch_words: int = STRETCH_WORDS
+) -> tuple[np.ndarray, np.ndarray]:
     """Viterbi over ``scores[language, word]`` for several texts: the first word and the language of each span.
 
-    All texts advance together, a word per step. Ties keep the language, or else take the first.
+    Stretches of all texts advance together, a word per step. Each runs on into the next and corrects it until both
+    agree (Maleki, Musuvathi and Mytkowicz 2014), so the result is that of one pass over the whole text. Ties keep
+    the language, or else take the first.
     """
     n_words = n_words[n_words > 0]
-    firsts = ragged.starts(n_words)
-    # The lattice is laid out step by step with the longest texts first, so that each step is one slice.
-    n_active = np.bincount(n_words)[:0:-1].cumsum()[::-1]
-    place = np.argsort(np.argsort(-n_words, kind="stable"))
-    column = ragged.starts(n_active)[ragged.ranges(np.zeros_like(n_words), n_words)] + np.repeat(place, n_words)
-    word = np.empty_like(column)
-    word[column] = np.arange(len(column))
-    lattice = scores.take(word, axis=1)
-    previous = np.zeros((len(scores), len(n_words)), scores.dtype)
-    for begin, n in zip(ragged.starts(n_active).tolist(), n_active.tolist()):
-        step = lattice[:, begin : begin + n]
-        step += np.maximum(previous[:, :n], -penalty)
-        step -= np.maximum.reduce(step)
-        previous = step
-    behind = lattice.take(column, axis=1)
+    firsts, stretch = ragged.starts(n_words), np.maximum(-(-n_words // MAX_ENTRIES), stretch_words)
+    n_stretches, lasts = -(-n_words // stretch), firsts + n_words - 1
+    text = tx.owners(n_stretches)
+    fronts = firsts[text] + ragged.ranges(np.zeros_like(n_words), n_stretches) * stretch[text]
+    goes_on = np.ones(scores.shape[1], bool)
+    goes_on[lasts] = False
+    # How far the best path into each language lies behind the best of all.
+    behind = np.full_like(scores, -np.inf)
+    while len(fronts):
+        step = scores.take(fronts, axis=1) + np.maximum(behind.take(fronts - 1, axis=1), -penalty)
+        step -= step.max(axis=0)
+        is_news = (step != behind.take(fronts, axis=1)).any(axis=0)
+        behind[:, fronts] = step
+        fronts = fronts[is_news & goes_on[fronts]] + 1
 
     # The best path into a language last changed where that language lay more than the penalty behind.
     changed = np.roll(behind < -penalty, 1, axis=1)
     changed[:, firsts] = True
-    entered = np.maximum.accumulate(changed * np.arange(len(column), dtype=np.int32), axis=1)
-    language_at, lasts = np.full(len(column), -1, np.int16), firsts + n_words - 1
+    entered = np.maximum.accumulate(changed * np.arange(len(goes_on), dtype=np.int32), axis=1)
+    language_at = np.full(len(goes_on), -1, np.int16)
     while len(lasts):
         language = behind[:, lasts].argmax(axis=0)
         begins = entered[language, lasts]
@@ -245,7 +252,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _word_scores(words: _Words, model: LanguageModel) -> np.ndarray:
     """``[language, distinct word]``: log-likelihoods below the best candidate's; all 0 if there is no candidate."""
     grams, n_grams = words.grams()
-    scores = np.stack([np.add.reduceat(row.take(grams).sum(axis=0), ragged.starts(n_grams)) for row in model.gram_scores])
+    firsts = ragged.starts(n_grams)
+    scores = np.stack([np.add.reduceat(row.take(grams).sum(axis=0), firsts) for row in model.gram_scores])
     candidate = model.writes[:, words.script]
     best = scores.max(axis=0, where=candidate, initial=-np.inf)
     scores = np.where(candidate, np.maximum(scores - best, -MAX_WORD_EVIDENCE), RULED_OUT)

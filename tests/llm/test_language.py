@@ -35,6 +35,13 @@ def test_viterbi_finds_a_best_labelling(lengths, seed, penalty):
         assert begin in firsts and worth(labels[begin:end], begin) == best
 
 
+@pytest.mark.parametrize("evidence", [0.01, 1, 10])
+def test_the_number_of_stretches_changes_no_span(evidence):
+    lengths = np.array([700, 0, 1, 299])
+    scores = np.random.default_rng(0).normal(0, evidence, (3, 1000)).astype(np.float32)
+    assert np.array_equal(language.best_spans(scores, lengths, 5, 3), language.best_spans(scores, lengths, 5, 1000))
+
+
 def test_only_labelled_letters_are_learnt(model):
     assert sorted(model.languages) == ["aa", "bb", "cc"]
     assert model.writes.sum(axis=1).tolist() == [1, 1, 1]
