@@ -13,7 +13,7 @@ such links. No bucket is capped, and no table of candidate pairs is made:
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 
 from tastetrail.functions.hashing import hash_bucket
 from tastetrail.llm import texts as tx
-from tastetrail.llm.probminhash import probability_jaccard, signatures, weighted_shingles
+from tastetrail.llm.probminhash import probability_jaccard, signatures, similarity_bounds, weighted_shingles
 from tastetrail.llm.tables import boxed
 from tastetrail.operators.graph import least_in_component
 from tastetrail.operators.skew import broadcast_if_small, lookup
 from tastetrail.workspace import materialize_sized, wide_partitions
 
+# Failed verifications that cost about as much as bounding all pairs of a tile.
+_FAILURES_PER_TEXT = 2
+
 
 @dataclass(frozen=True)
 class NearDuplicateParams:
@@ -202,21 +205,27 @@ def _verify(tiles: DataFrame, texts: DataFrame, params: NearDuplicateParams) ->
 
 
 def _spanning_links(tile: pa.Table, params: NearDuplicateParams) -> list[tuple[int, int]]:
+    """Row numbers of the tile's links. Texts are shingled only once a pair's signatures call for it."""
     places = tx.flat_bytes(tile["signature"].combine_chunks())[0].reshape(len(tile), -1)
     label, waiting = tile["label"].to_numpy().copy(), tile["answers"].to_numpy().copy()
-    shingles, links = [], []
+    shingles = cache(lambda: weighted_shingles(tile["text"].combine_chunks(), params.shingle_words))
+    of_text = cache(lambda: shingles().split())
+    # A similarity exactly at the threshold must not be lost to rounding.
+    least = params.threshold - 1e-9
+    possible, links, n_failed = np.ones((len(tile), 1), bool), [], 0
     for asker in np.flatnonzero(tile["asks"].to_numpy()):
         waiting[asker] = False
-        others = np.flatnonzero(waiting & (label != label[asker]))
+        others = np.flatnonzero(waiting & possible[asker] & (label != label[asker]))
         agrees = places[others] == places[asker]
         likely = agrees.sum(axis=1, dtype=np.int32) >= params.min_agreement
         in_a_band = agrees[likely].reshape(-1, params.bands, params.band_size).all(axis=2).any(axis=1)
         for other in others[likely][in_a_band]:
             if label[other] == label[asker]:
                 continue
-            shingles = shingles or weighted_shingles(tile["text"].combine_chunks(), params.shingle_words).split()
-            # A similarity exactly at the threshold must not be lost to rounding.
-            if probability_jaccard(shingles[asker], shingles[other]) >= params.threshold - 1e-9:
+            if probability_jaccard(of_text()[asker], of_text()[other]) >= least:
                 label[label == label[other]] = label[asker]
                 links.append((asker, other))
+            elif (n_failed := n_failed + 1) == _FAILURES_PER_TEXT * len(tile):
+                # Pages of one template nearly match each other. Most such pairs can be ruled out at once.
+                possible = similarity_bounds(shingles()) >= least
     return links

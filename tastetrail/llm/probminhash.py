@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 from tastetrail.llm import texts as tx
 
+# A shingle of more than this share of some texts is common among them.
+_COMMON_SHARE = 1 / 8
+
 
 class Shingles(NamedTuple):
     """The ascending shingle hashes of one or more texts, their ``weights``, and their number per text."""
@@ -49,6 +52,21 @@ def probability_jaccard(one: Shingles, other: Shingles) -> float:
     return float((1 / (up_to / x + after / y)).sum())
 
 
+def similarity_bounds(shingles: Shingles) -> np.ndarray:
+    """For every two of some texts with words, an upper bound of their probability Jaccard similarity.
+
+    If shared shingles hold the shares ``a`` and ``b`` of their weights, that is ``1 / (1 / a + 1 / b - 1)``. One
+    matrix product finds the shares of the common shingles. Any other that two texts have is assumed to be shared.
+    """
+    _, shingle, n_texts = np.unique(shingles.keys, return_inverse=True, return_counts=True)
+    text, is_common = tx.owners(shingles.sizes), n_texts > max(1, _COMMON_SHARE * len(shingles.sizes))
+    share, common = shingles.weights / np.bincount(text, shingles.weights)[text], is_common[shingle]
+    held = np.zeros((len(shingles.sizes), is_common.sum()))
+    held[text[common], is_common.cumsum()[shingle[common]] - 1] = share[common]
+    shared = held @ np.sign(held).T + np.bincount(text, share * (~common & (n_texts[shingle] > 1)))[:, None] + 1e-9
+    return 1 / (1 / shared + 1 / shared.T - 1)
+
+
 def signatures(shingles: Shingles, size: int, seed: int) -> np.ndarray:
     """A row of ``size`` bytes per text. Two rows agree in a place with the probability Jaccard similarity.
 

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastetrail.llm.near_duplicates import NearDuplicateParams, drop_near_duplicates, near_duplicate_classes
-from tastetrail.llm.probminhash import Shingles, probability_jaccard, signatures, weighted_shingles
+from tastetrail.llm.probminhash import Shingles, probability_jaccard, signatures, similarity_bounds, weighted_shingles
 from tastetrail.llm.texts import GOLDEN, scramble
 from tests.compare import assert_rows
 from tests.llm.corpus import frame, least_reachable, prose, words
@@ -42,6 +42,19 @@ def test_similarity_follows_its_definition(one, other):
     assert found == pytest.approx(plain_similarity(plain_weights(one, 2), plain_weights(other, 2)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from("abcde"), min_size=1, max_size=20).map(" ".join), min_size=2, max_size=30))
+def test_no_similarity_exceeds_its_bound(texts):
+    shingles = weighted_shingles(pa.array(texts), 2)
+    exact = [[probability_jaccard(one, other) for other in shingles.split()] for one in shingles.split()]
+    assert (np.triu(exact, 1) <= similarity_bounds(shingles)).all()
+
+
+def test_the_bound_is_tight_for_pages_of_one_template():
+    shingles = weighted_shingles(pa.array([" ".join(words(0, 90) + words(n, 15)) for n in range(1, 40)]), 5)
+    assert similarity_bounds(shingles)[0, 1] == pytest.approx(probability_jaccard(*shingles.split()[:2]), abs=0.02)
+
+
 def test_signatures_estimate_the_weighted_and_not_the_plain_similarity():
     keys, weights = np.tile(np.arange(40, dtype=np.uint64), 2), np.array([1.0] * 60 + [9.0] * 20)
     both = Shingles(keys, weights, np.array([40, 40]))
