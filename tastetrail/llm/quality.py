@@ -31,7 +31,7 @@ RIDGE_FLOOR, RIDGE_PER_DOCUMENT = 1e-4, 0.05
 # Newton's method stops when a step promises to lower the risk by less than this.
 RISK_TOLERANCE = 1e-4
 RANKING_BINS = 1000
-# Tasks of one pass over the features; with the size of their sums it bounds what is collected, to about 40 MB.
+# Tasks of one pass over the features; with the size of their sums it bounds what is collected, to about 55 MB.
 MAX_TASKS = 4096
 _WIDTH = len(FEATURES) + 1
 
