@@ -172,7 +172,7 @@ def language_labels(
         return lambda texts: _label(_Words(texts, alphabet), model, switch_penalty)
 
     # The lattice has a row per language, so many languages get shorter slices.
-    return tx.map_texts(text, make_kernel, _LABELS, 16 * tx.SLICE_BYTES // max(len(model.languages), 8))
+    return tx.map_texts(text, make_kernel, _LABELS, 8 * tx.SLICE_BYTES // max(len(model.languages), 8))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:

@@ -18,7 +18,7 @@ from tastetrail.functions import ragged
 # Text that a kernel works on at once. Its arrays are a few dozen times as large.
 SLICE_BYTES = 1 << 20
 # Text that travels to Python at once. A batch is copied several times on its way, outside the JVM's heap.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 # 2^64 divided by the golden ratio: an odd multiplier that spreads bits well.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 

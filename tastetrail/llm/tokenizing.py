@@ -15,7 +15,7 @@ from tastetrail.llm.texts import borders_of, cut_at, flat_bytes, slices
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 # Text that is encoded at once, and the size of the words and ids that a worker remembers.
-ENCODING_BYTES, REMEMBERED_BYTES = 8 << 20, 64 << 20
+ENCODING_BYTES, REMEMBERED_BYTES = 4 << 20, 32 << 20
 # First bytes of the UTF-8 forms of white space outside ASCII.
 WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _SPACE, _LINE_FEED, _STOP, _COMMA = b" \n.,"
