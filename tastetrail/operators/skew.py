@@ -12,13 +12,19 @@ from tastetrail.workspace import materialize_sized, wide_partitions
 TILE_USERS = 1024
 # Rows of one key on each side of a many-to-many join that stay together, on average at most.
 PIECE_ROWS = 1024
-# Rows of a few fixed-width columns that may be sent to every executor: some tens of megabytes.
-BROADCAST_ROWS = 500_000
+# What may be sent to every executor: rows of a few columns, and the bytes of their strings and binaries.
+BROADCAST_ROWS, BROADCAST_BYTES = 500_000, 32 << 20
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table of narrow rows and mark it for broadcast if it is small; else its join shuffles."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table and mark it for broadcast if it is small; else its join shuffles.
+
+    Its columns must be strings, binaries or of a fixed width. Spark's own estimate is the size of the compressed
+    files, which can be a small part of that in memory, so a large table is marked too.
+    """
+    lengths = (F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary"))
+    n_rows, *n_bytes = table.agg(F.count("*"), *map(F.zeroifnull, lengths)).first()
+    return table.hint("broadcast" if n_rows <= BROADCAST_ROWS and sum(n_bytes) <= BROADCAST_BYTES else "merge")
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:

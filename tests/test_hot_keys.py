@@ -40,6 +40,15 @@ def test_lookup_of_an_aggregate_splits_the_hot_key(spark):
     assert largest_share(joined) < 0.1
 
 
+@pytest.mark.parametrize("n_rows, width, is_sent", [(0, 1, True), (100, 1, True), (101, 1, False), (40, 2**20, False)])
+def test_a_broadcast_is_bounded_in_rows_and_in_bytes(spark, configure, monkeypatch, capsys, n_rows, width, is_sent):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 100)
+    names = spark.range(n_rows).selectExpr("id AS key", f"repeat('x', {width}) AS name")
+    skewed(spark, 100).join(skew.broadcast_if_small(names), "key", "left").explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_sent
+
+
 def test_fan_out_spreads_a_key_that_is_hot_on_both_sides(spark):
     askers, rows = skewed(spark, 400, "asker"), skewed(spark, 300)
     joined = skew.fan_out(askers, rows, "key", piece_rows=16)
