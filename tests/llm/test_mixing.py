@@ -51,12 +51,12 @@ def test_blocks_are_equal_and_every_stretch_is_in_proportion(mixture):
         assert all(abs(seen[key] - n * total / len(order)) < 3 for key, total in totals.items())
 
 
-def test_a_rerun_agrees_however_the_rows_are_partitioned(spark, configure, mixture):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_a_rerun_agrees_however_the_rows_are_partitioned_and_joined(spark, configure, mixture, no_broadcasts):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     usage = plan_mixture(frame(spark, "documents", ROWS[::-1]).repartition(3), PARAMS).usage()
     assert_rows(usage, rows_of(mixture.usage()))
     plan = usage._jdf.queryExecution().toString()
-    assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "NestedLoop"))
+    assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "NestedLoop", "Broadcast"))
 
 
 def test_whole_documents_are_repeated_or_left_out(mixture):

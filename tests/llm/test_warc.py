@@ -37,7 +37,7 @@ def expected_records(min_bytes=0):
         yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind, payload
 
 
-def test_every_page_is_a_response_or_revisits_the_last_of_its_copies(spark, tmp_path):
+def test_every_page_is_a_response_or_revisits_the_last_of_its_copies(spark, tmp_path, either_join):
     found = queries.archived_captures(spark, write_tables(tmp_path, pages=PAGES))
     assert_rows(found.select(found.columns[:5]), [row[:5] for row in expected_records()])
 
