@@ -8,12 +8,14 @@ such links. No bucket is capped, and no table of candidate pairs is made:
 2. The buckets that have the same least node are merged into one *pool*, since near copies meet in many bands.
 3. Pools are cut into stripes of bounded size. A task compares the texts of a stripe, skipping those that it has
    already connected, and returns only the links that join two classes.
-4. In a pool of several stripes, the texts outside its largest class then meet all its others, in bounded tiles.
+4. In a pool of several stripes, the texts outside its largest class are *strays*. A pool with many, as the pages of
+   one template form, is split by ``rare_shingles``, and the finer pools go through step 3.
+5. The strays that are left meet all others of their pool, in bounded tiles.
 """
 
 import math
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from tastetrail.functions.hashing import hash_bucket
 from tastetrail.llm import texts as tx
 from tastetrail.llm.probminhash import probability_jaccard, signatures, similarity_bounds, weighted_shingles
+from tastetrail.llm.rare_shingles import split_pools
 from tastetrail.llm.tables import boxed
 from tastetrail.operators.graph import least_in_component
 from tastetrail.operators.skew import broadcast_if_small, lookup
@@ -30,6 +33,7 @@ from tastetrail.workspace import materialize_sized, wide_partitions
 
 # Failed verifications that cost about as much as bounding all pairs of a tile.
 _FAILURES_PER_TEXT = 2
+_MEMBER = ["pool", "node", "label", "leads", "n_bytes", "signature"]
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,8 @@ class NearDuplicateParams:
     """What counts as a near duplicate, and how much a task compares at once.
 
     32 bands of 7 places find a pair at similarity 0.8 with probability 0.9994, and one at 0.85 with 0.999996.
-    The stripe sizes are averages, and change the cost but not the result.
+    The stripe sizes are averages. Splitting pools pays once the strays of one fill more than ``stray_stripes``.
+    These three change the cost but not the result.
     """
 
     shingle_words: int = 5
@@ -47,6 +52,7 @@ class NearDuplicateParams:
     seed: int = 0
     stripe_texts: int = 512
     stripe_bytes: int = 4 << 20
+    stray_stripes: int = 8
 
     @property
     def signature_size(self) -> int:
@@ -77,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, params: NearDuplicateParams = NearDupl
     """
     shared = _classes(docs, params).where("class_size > 1")
     verdicts = materialize_sized(shared.groupBy(F.struct("doc_id", "fingerprint").alias("key"), "kept").count())
-    rows = boxed(docs, key=F.struct("doc_id", _fingerprint().alias("fingerprint")))
+    rows = boxed(docs, key=_key())
     staying = rows.join(broadcast_if_small(verdicts.where("NOT kept OR count > 1")), "key", "left_anti")
     if not (repeated := verdicts.where("kept AND count > 1")).isEmpty():
         staying = staying.union(rows.join(broadcast_if_small(repeated), "key", "left_semi").dropDuplicates(["key"]))
@@ -88,6 +94,11 @@ def _fingerprint() -> Column:
     return F.unhex(F.substring(F.sha2(tx.whole_text("text"), 256), 1, 32))
 
 
+def _key() -> Column:
+    """What rows are joined on. Unlike the fingerprint alone, it spreads the copies of a text over all tasks."""
+    return F.struct("doc_id", _fingerprint().alias("fingerprint"))
+
+
 def _signature(params: NearDuplicateParams) -> Column:
     """The text's signature; empty if it has no words."""
 
@@ -129,24 +140,26 @@ def _classes(docs: DataFrame, params: NearDuplicateParams) -> DataFrame:
 def _link(docs: DataFrame, nodes: DataFrame, params: NearDuplicateParams) -> DataFrame:
     """``(node, label)`` for the nodes that have a near duplicate."""
     members = materialize_sized(_pools(nodes, params))
-    wanted = materialize_sized(members.select("fingerprint", "node").distinct())
-    all_texts = docs.select(_fingerprint().alias("fingerprint"), tx.whole_text("text").alias("text"))
-    texts = all_texts.join(broadcast_if_small(wanted), "fingerprint").select("node", "text")
-    verify = partial(_verify, texts=materialize_sized(texts.dropDuplicates(["node"])), params=params)
+    wanted = broadcast_if_small(materialize_sized(members.select("key", "node").distinct()))
+    texts = docs.select(_key().alias("key"), tx.whole_text("text").alias("text")).join(wanted, "key")
+    texts = materialize_sized(texts.select("node", "text").dropDuplicates(["node"]))
 
-    pools = members.groupBy("pool").agg(_stripes(F.lit(True), params).alias("n_stripes"))
-    large = materialize_sized(pools.where("n_stripes > 1"))
-    sized = lookup(members, large, "pool", "left").fillna(1, ["n_stripes"])
-    # A pool's least node joins every stripe, and so connects them if they hold its near copies.
-    own_stripe = F.array(hash_bucket(F.col("n_stripes"), "pool", "node"))
-    stripes = F.when(F.expr("node = pool"), F.expr("sequence(0, n_stripes - 1)")).otherwise(own_stripe)
-    striped = sized.withColumn("tile", F.explode(stripes))
-    labels = least_in_component(verify(striped.selectExpr("*", "node AS label", "true AS asks", "true AS answers")))
+    def extended(labels: DataFrame, tiles: DataFrame) -> DataFrame:
+        known = labels.selectExpr("node", "label AS other")
+        return least_in_component(_verify(tiles, texts, params).unionByName(known))
+
+    large = _large_pools(members, params)
+    labels = least_in_component(_verify(_stripe_tiles(members, large), texts, params))
     if large.isEmpty():
         return labels
-    crowded = lookup(members.join(large, "pool", "left_semi"), labels, "node", "left")
-    tiles = _remaining_tiles(materialize_sized(crowded.withColumn("label", F.coalesce("label", "node"))), params)
-    return least_in_component(verify(tiles).unionByName(labels.selectExpr("node", "label AS other")))
+    crowded = _with_strays(members.join(large, "pool", "left_semi"), labels, params)
+    if not crowded.where(F.col("n_stray") > params.stray_stripes).isEmpty():
+        tight, loose = (crowded.where(part).select(_MEMBER) for part in ("n_stray = 1", "n_stray > 1"))
+        finer = split_pools(loose, texts, params.shingle_words, params.threshold)
+        large = _large_pools(finer, params)
+        labels = extended(labels, _stripe_tiles(finer, large))
+        crowded = _with_strays(tight.unionByName(finer.join(large, "pool", "left_semi")), labels, params)
+    return extended(labels, _stray_tiles(crowded))
 
 
 def _pools(nodes: DataFrame, params: NearDuplicateParams) -> DataFrame:
@@ -156,7 +169,8 @@ def _pools(nodes: DataFrame, params: NearDuplicateParams) -> DataFrame:
     postings = nodes.where("length(signature) > 0").selectExpr("node", f"explode(array({bands})) AS bucket")
     shared = postings.groupBy("bucket").agg(F.min("node").alias("pool"), F.count("*").alias("n")).where("n > 1")
     members = lookup(postings, shared.drop("n"), "bucket").select("pool", "node").distinct()
-    return members.join(nodes.select("node", "fingerprint", "n_bytes", "signature"), "node")
+    described = members.join(nodes, "node").selectExpr("*", "node AS label", "node = pool AS leads")
+    return described.selectExpr(*_MEMBER, "struct(least_id AS doc_id, fingerprint) AS key")
 
 
 def _stripes(counted: Column, params: NearDuplicateParams) -> Column:
@@ -165,23 +179,43 @@ def _stripes(counted: Column, params: NearDuplicateParams) -> Column:
     return F.ceil(F.sum(F.when(counted, load).otherwise(0).cast("decimal(18, 9)"))).cast("int")
 
 
-def _remaining_tiles(members: DataFrame, params: NearDuplicateParams) -> DataFrame:
-    """Tiles in which every two members of a pool meet, unless both are in its largest class.
+def _large_pools(members: DataFrame, params: NearDuplicateParams) -> DataFrame:
+    """A stored row of ``pool`` and ``n_stripes`` for each pool that needs several."""
+    pools = members.groupBy("pool").agg(_stripes(F.lit(True), params).alias("n_stripes"))
+    return materialize_sized(pools.where("n_stripes > 1"))
+
 
-    The others, the strays, fill the first stripes. A tile pairs a stripe of strays with itself or a later stripe.
-    """
+def _stripe_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
+    """A tile for each stripe. Who leads a pool joins all its stripes, and so connects those with its near copies."""
+    sized = lookup(members, large, "pool", "left").fillna(1, ["n_stripes"])
+    own_stripe = F.array(hash_bucket(F.col("n_stripes"), "pool", "node"))
+    stripes = F.when(F.col("leads"), F.expr("sequence(0, n_stripes - 1)")).otherwise(own_stripe)
+    return sized.withColumn("tile", F.explode(stripes)).selectExpr("*", "true AS asks", "true AS answers")
+
+
+def _with_strays(members: DataFrame, labels: DataFrame, params: NearDuplicateParams) -> DataFrame:
+    """The relabelled members of the pools that have a ``stray``, and the stripes ``n_stray`` and ``n_settled``."""
+    relabelled = lookup(members.drop("label"), labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    members = materialize_sized(relabelled.select(_MEMBER))
     sizes = members.groupBy("pool", "label").count()
     largest = sizes.groupBy("pool").agg(F.expr("max(struct(count, label)).label AS largest"))
     marked = lookup(members, materialize_sized(largest), "pool").withColumn("stray", F.expr("label != largest"))
     layout = marked.groupBy("pool").agg(
         _stripes(F.col("stray"), params).alias("n_stray"), _stripes(~F.col("stray"), params).alias("n_settled")
     )
+    return lookup(marked, materialize_sized(layout.where("n_stray > 0")), "pool")
+
+
+def _stray_tiles(crowded: DataFrame) -> DataFrame:
+    """Tiles in which every two members of a pool meet, unless neither is a stray.
+
+    The strays fill the first stripes. A tile pairs a stripe of strays with itself or a later stripe.
+    """
     stripe = F.when(F.col("stray"), hash_bucket(F.col("n_stray"), "node")).otherwise(
         F.col("n_stray") + hash_bucket(F.col("n_settled"), "node")
     )
     return (
-        lookup(marked, materialize_sized(layout.where("n_stray > 0")), "pool")
-        .withColumn("stripe", stripe)
+        crowded.withColumn("stripe", stripe)
         .withColumn("partner", F.expr("explode(sequence(0, n_stray + if(stray, n_settled, 0) - 1))"))
         .selectExpr(
             "*",

@@ -3,8 +3,7 @@
 import math
 import random
 from collections import Counter
-from dataclasses import replace
-from itertools import combinations
+from itertools import accumulate, combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tastetrail.llm import near_duplicates
 from tastetrail.llm.near_duplicates import NearDuplicateParams, drop_near_duplicates, near_duplicate_classes
 from tastetrail.llm.probminhash import Shingles, probability_jaccard, signatures, similarity_bounds, weighted_shingles
+from tastetrail.llm.rare_shingles import split_pools
 from tastetrail.llm.texts import GOLDEN, scramble
+from tests.brute_force import grouped
 from tests.compare import assert_rows
 from tests.llm.corpus import frame, least_reachable, prose, words
 
@@ -30,6 +32,18 @@ def plain_similarity(x, y):
     return sum(n / sum(m * max(u / a, v / b) for (u, v), m in kinds) for (a, b), n in kinds if a and b)
 
 
+def plain_prefix_filter(texts):
+    """The texts that share a shingle with another while enough of both remains for a similarity of 0.8."""
+    bags = weighted_shingles(pa.array(texts), 5).split()
+    counts, remains = Counter(key for bag in bags for key in bag.keys.view(np.int64)), []
+    for bag in bags:
+        shares = dict(zip(bag.keys.view(np.int64), bag.weights / bag.weights.sum()))
+        commonest_first = sorted(shares, key=lambda key: (-counts[key], key))
+        remains.append(dict(zip(commonest_first, accumulate(map(shares.get, commonest_first)))))
+    pairs = permutations(enumerate(remains), 2)
+    return {n for (n, x), (_, y) in pairs if any(1 / (1 / x[key] + 1 / y[key] - 1) > 0.799999 for key in x.keys() & y)}
+
+
 def edited(found, n_edits, seed):
     places = random.Random(seed).sample(range(len(found)), n_edits)
     return [f"edit{seed}" if place in places else word for place, word in enumerate(found)]
@@ -72,8 +86,8 @@ def test_stopping_early_changes_no_signature():
         assert list(found) == [bits[places == place][times[places == place].argmin()] % 256 for place in range(16)]
 
 
-@pytest.mark.parametrize("stripe_texts", [512, 4])
-def test_classes_are_those_of_comparing_all_pairs(spark, stripe_texts):
+@pytest.mark.parametrize("stripe_texts, stray_stripes", [(512, 8), (4, 1000), (4, 2)])
+def test_classes_are_those_of_comparing_all_pairs(spark, stripe_texts, stray_stripes):
     chain = [words(1, 150)]
     for step in range(12):
         chain.append(edited(chain[-1], 2, step))
@@ -89,12 +103,47 @@ def test_classes_are_those_of_comparing_all_pairs(spark, stripe_texts):
     links = [(a, b) for a, b in pairs if plain_similarity(weights[a], weights[b]) > 0.79999]
     least = least_reachable(range(len(texts)), links)
     sizes = Counter(least.values())
-    params = replace(NearDuplicateParams(), stripe_texts=stripe_texts)
+    params = NearDuplicateParams(stripe_texts=stripe_texts, stray_stripes=stray_stripes)
     found = near_duplicate_classes(frame(spark, "documents", enumerate(texts)), params)
     assert_rows(found, [(n, first, sizes[first], n == first) for n, first in least.items()])
 
 
-def test_one_row_of_each_class_stays_among_odd_rows(spark):
+def test_splitting_a_pool_parts_no_similar_texts(spark):
+    template = words(0, 100)
+    texts = [template + words(n, n % 30) * (1 + n % 3) for n in range(1, 50)]
+    texts += [edited(template, 1 + n % 3, n) for n in range(20)]
+    # These two are exactly at the threshold: 40 shingles of 50.
+    texts = [" ".join(found) for found in [*texts, words(99, 44), words(99, 54)]]
+    nodes = spark.createDataFrame(enumerate(texts), "node long, text string")
+    members = nodes.selectExpr("0L AS pool", "node", "node AS label", "node = 0 AS leads")
+    pools = grouped((row.pool, row) for row in split_pools(members, nodes, 5, 0.8).collect()).values()
+
+    met = {pair for pool in pools for pair in combinations(sorted(row.node for row in pool), 2)}
+    weights = list(map(plain_weights, texts))
+    pairs = list(combinations(range(len(texts)), 2))
+    similar = {(a, b) for a, b in pairs if plain_similarity(weights[a], weights[b]) > 0.8 - 1e-9}
+    assert pairs[-1] in similar and similar <= met
+    assert {node for pair in met for node in pair} == plain_prefix_filter(texts) < set(range(len(texts)))
+    assert all(sum(row.leads for row in pool) == 1 for pool in pools)
+
+
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    verify, n_sent = near_duplicates._verify, []
+
+    def counting(tiles, *others):
+        n_sent.append(tiles.count())
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    # Any two pages have a similarity of 0.74.
+    pages = [" ".join(words(0, 90) + [f"page{n}word{place}" for place in range(15)]) for n in range(600)]
+    docs = frame(spark, "documents", enumerate([*pages, pages[7] + " again"]))
+    found = near_duplicate_classes(docs, NearDuplicateParams(stripe_texts=8))
+    assert_rows(found.where("class_size > 1"), [(7, 7, 2, True), (600, 7, 2, False)])
+    assert sum(n_sent[1:]) < len(pages)
+
+
+def test_one_row_of_each_class_stays_among_odd_rows(spark, either_join):
     long = words(9, 150_000)
     staying = [(1, None), (3, "  "), (4, "two words"), (6, prose(1)), (6, prose(2))]
     staying += [(7, " ".join(long)), (None, prose(3))]
