@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from tastetrail.functions.hashing import hash_bucket
 from tastetrail.llm import texts as tx
-from tastetrail.llm.probminhash import probability_jaccard, signatures, similarity_bounds, weighted_shingles
+from tastetrail.llm.probminhash import (
+    CHECK_BYTES,
+    packed_bands,
+    probability_jaccard,
+    signatures,
+    similarity_bounds,
+    weighted_shingles,
+)
 from tastetrail.llm.rare_shingles import split_pools
 from tastetrail.llm.tables import boxed
 from tastetrail.operators.graph import least_in_component
@@ -59,6 +66,11 @@ class NearDuplicateParams:
         """Places in a signature."""
         return self.bands * self.band_size
 
+    @property
+    def band_bytes(self) -> int:
+        """The stored size of a band."""
+        return self.band_size + CHECK_BYTES
+
     @property
     def min_agreement(self) -> float:
         """Agreeing places that make a pair worth verifying: five standard deviations below those at the threshold."""
@@ -105,7 +117,8 @@ def _signature(params: NearDuplicateParams) -> Column:
     def sign(texts: pa.Array) -> pa.Array:
         shingles = weighted_shingles(texts, params.shingle_words)
         rows = signatures(shingles, params.signature_size, params.seed)[shingles.sizes > 0]
-        return tx.cut_at(rows.ravel(), tx.borders_of((shingles.sizes > 0) * params.signature_size)).cast(pa.binary())
+        borders = tx.borders_of((shingles.sizes > 0) * params.bands * params.band_bytes)
+        return tx.cut_at(packed_bands(rows, params.band_size).ravel(), borders).cast(pa.binary())
 
     return tx.map_texts("text", lambda: sign, "binary")
 
@@ -164,7 +177,7 @@ def _link(docs: DataFrame, nodes: DataFrame, params: NearDuplicateParams) -> Dat
 
 def _pools(nodes: DataFrame, params: NearDuplicateParams) -> DataFrame:
     """A row for each node and ``pool`` that it is in. Any two nodes that agree in a band share a pool."""
-    size = params.band_size
+    size = params.band_bytes
     bands = ", ".join(f"xxhash64({n}, substring(signature, {n * size + 1}, {size}))" for n in range(params.bands))
     postings = nodes.where("length(signature) > 0").selectExpr("node", f"explode(array({bands})) AS bucket")
     shared = postings.groupBy("bucket").agg(F.min("node").alias("pool"), F.count("*").alias("n")).where("n > 1")
@@ -240,7 +253,8 @@ def _verify(tiles: DataFrame, texts: DataFrame, params: NearDuplicateParams) ->
 
 def _spanning_links(tile: pa.Table, params: NearDuplicateParams) -> list[tuple[int, int]]:
     """Row numbers of the tile's links. Texts are shingled only once a pair's signatures call for it."""
-    places = tx.flat_bytes(tile["signature"].combine_chunks())[0].reshape(len(tile), -1)
+    bands = tx.flat_bytes(tile["signature"].combine_chunks())[0].reshape(len(tile), params.bands, -1)
+    places = bands[:, :, : params.band_size].reshape(len(tile), -1)
     label, waiting = tile["label"].to_numpy().copy(), tile["answers"].to_numpy().copy()
     shingles = cache(lambda: weighted_shingles(tile["text"].combine_chunks(), params.shingle_words))
     of_text = cache(lambda: shingles().split())
@@ -250,10 +264,8 @@ def _spanning_links(tile: pa.Table, params: NearDuplicateParams) -> list[tuple[i
     for asker in np.flatnonzero(tile["asks"].to_numpy()):
         waiting[asker] = False
         others = np.flatnonzero(waiting & possible[asker] & (label != label[asker]))
-        agrees = places[others] == places[asker]
-        likely = agrees.sum(axis=1, dtype=np.int32) >= params.min_agreement
-        in_a_band = agrees[likely].reshape(-1, params.bands, params.band_size).all(axis=2).any(axis=1)
-        for other in others[likely][in_a_band]:
+        likely = others[(places[others] == places[asker]).sum(axis=1, dtype=np.int32) >= params.min_agreement]
+        for other in likely[(bands[likely] == bands[asker]).all(axis=2).any(axis=1)]:
             if label[other] == label[asker]:
                 continue
             if probability_jaccard(of_text()[asker], of_text()[other]) >= least:

@@ -10,6 +10,7 @@ from tastetrail.llm import texts as tx
 
 # A shingle of more than this share of some texts is common among them.
 _COMMON_SHARE = 1 / 8
+CHECK_BYTES = 2
 
 
 class Shingles(NamedTuple):
@@ -68,15 +69,15 @@ def similarity_bounds(shingles: Shingles) -> np.ndarray:
 
 
 def signatures(shingles: Shingles, size: int, seed: int) -> np.ndarray:
-    """A row of ``size`` bytes per text. Two rows agree in a place with the probability Jaccard similarity.
+    """A row of ``size`` places per text. Two rows agree in a place with the probability Jaccard similarity.
 
     ProbMinHash (Ertl 2020): each shingle seeds a Poisson process whose rate is its weight, each arrival falls on a
     random place, and a place keeps its earliest arrival. A shingle stops as soon as its clock passes the latest
     of its text's places, since it can win none after that; in a long text most stop at their first arrival. A
-    place keeps eight random bits of its winner, so unequal winners also agree one time in 256.
+    place keeps 24 random bits of its winner.
     """
-    tag_mask = np.uint64(0xFF)
-    # Positive doubles sort like their bits, so one minimum finds an arrival's time and, in its last byte, its tag.
+    tag_mask = np.uint64(0xFFFFFF)
+    # Positive doubles sort like their bits, so one minimum finds an arrival's time and, in its last bits, its tag.
     earliest = np.full((len(shingles.sizes), size), np.inf).view(np.uint64)
     streams = tx.scramble(shingles.keys + np.uint64(seed))
     text, mean_gap, clock = tx.owners(shingles.sizes), 1 / shingles.weights, np.zeros(len(streams))
@@ -95,4 +96,15 @@ def signatures(shingles: Shingles, size: int, seed: int) -> np.ndarray:
         np.minimum.at(earliest.ravel(), (text * size + places).ravel(), tagged.ravel())
         going = np.flatnonzero(times[-1] < earliest.max(axis=1).view(np.float64)[text])
         streams, text, mean_gap, clock = streams[going], text[going], mean_gap[going], times[-1, going]
-    return earliest.astype(np.uint8)
+    return (earliest & tag_mask).astype(np.uint32)
+
+
+def packed_bands(rows: np.ndarray, band_size: int) -> np.ndarray:
+    """Signatures as bytes by ``[text, band]``: one of each place, and then ``CHECK_BYTES`` of their other bits.
+
+    A byte is enough to count agreeing places. But pages of one template often differ in a single place of a band,
+    and without the check one such pair in 256 would share its bucket.
+    """
+    bands = rows.reshape(len(rows), rows.shape[1] // band_size, band_size)
+    checks = np.bitwise_xor.reduce(bands >> 8, axis=2, keepdims=True).astype(f"<u{CHECK_BYTES}")
+    return np.concatenate([bands.astype(np.uint8), checks.view(np.uint8)], axis=2)

@@ -13,7 +13,14 @@ from hypothesis import strategies as st
 
 from tastetrail.llm import near_duplicates
 from tastetrail.llm.near_duplicates import NearDuplicateParams, drop_near_duplicates, near_duplicate_classes
-from tastetrail.llm.probminhash import Shingles, probability_jaccard, signatures, similarity_bounds, weighted_shingles
+from tastetrail.llm.probminhash import (
+    Shingles,
+    packed_bands,
+    probability_jaccard,
+    signatures,
+    similarity_bounds,
+    weighted_shingles,
+)
 from tastetrail.llm.rare_shingles import split_pools
 from tastetrail.llm.texts import GOLDEN, scramble
 from tests.brute_force import grouped
@@ -83,7 +90,15 @@ def test_stopping_early_changes_no_signature():
         bits = scramble(scramble(text.keys) + np.arange(400, dtype=np.uint64)[:, None] * GOLDEN)
         times = np.cumsum(-np.log(((bits >> 32) + 0.5) / 2**32) / text.weights, axis=0)
         places = (bits >> 28) % 16
-        assert list(found) == [bits[places == place][times[places == place].argmin()] % 256 for place in range(16)]
+        assert list(found) == [bits[places == place][times[places == place].argmin()] % 2**24 for place in range(16)]
+
+
+def test_bands_that_differ_in_one_place_share_no_bucket():
+    rows = np.full((1000, 14), 0xABCDEF, np.uint32)
+    rows[:, 3] = random.Random(0).sample(range(2**24), len(rows))
+    bands = packed_bands(rows, 7)
+    assert [len(np.unique(bands[:, band], axis=0)) for band in range(2)] == [1000, 1]
+    assert packed_bands(rows[:0], 7).shape == (0, 2, 9)
 
 
 @pytest.mark.parametrize("stripe_texts, stray_stripes", [(512, 8), (4, 1000), (4, 2)])
