@@ -4,20 +4,28 @@ Exact copies become one node first. ``neighbor_descent`` finds the links between
 length, so that a crowd of near copies never becomes a table of all its pairs. The links within a component that has
 such a crowd are instead counted exactly. Its *core*, the nodes within half the threshold's angle of its centre, are
 all linked to each other and need no comparison. Only pairs with a node of the fringe meet, in tiles that return counts.
+
+A full list may also have dropped the only link out of a crowd. So before the count, each crowd is compared exactly
+with the rest of its group, as far as the angles to its centre allow a link, and the components that it links to merge.
 """
 
 import math
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.llm.neighbor_descent import DescentParams, count_links, neighbor_links
-from tastetrail.llm.vectors import coarse, cosine, is_usable
+from tastetrail.llm.vectors import as_doubles, cosine, directions, is_usable
 from tastetrail.operators.graph import least_in_component
 from tastetrail.operators.skew import broadcast_if_small, cut_into_tiles, lookup
 from tastetrail.workspace import materialize_sized
 
+# Room for rounding in angles, which are least precise next to zero.
+_ANGLE_SLACK = 1e-6
+
 
 def duplicate_vectors(vectors: DataFrame, params: DescentParams = DescentParams()) -> DataFrame:
     """Per ``vec_id``: ``n_links`` to other vectors, ``component_id`` (the least id that links reach) and ``kept``.
@@ -36,7 +44,7 @@ def duplicate_vectors(vectors: DataFrame, params: DescentParams = DescentParams(
     nodes = materialize_sized(embeddings.join(_grouped(distinct), "content").drop("content"))
 
     links = neighbor_links(nodes, params)
-    components = least_in_component(links)
+    components = _components(nodes, links, links.where("crowded").select("node").distinct(), params)
     per_node = (
         distinct.join(components, "node", "left")
         .join(_linked_copies(nodes, links, components, params), "node", "left")
@@ -61,31 +69,98 @@ def _grouped(distinct: DataFrame) -> DataFrame:
     return lookup(nodes, groups.where("group_size > 1"), ["label", "length"]).drop("label", "length")
 
 
+def _components(nodes: DataFrame, links: DataFrame, crowded: DataFrame, params: DescentParams) -> DataFrame:
+    """Stored rows of ``node`` and its component's ``label``; ``crowded`` is null unless that has a crowded node."""
+
+    def connect(edges: DataFrame) -> DataFrame:
+        components = least_in_component(edges)
+        crowds = crowded.join(components, "node").selectExpr("label", "true AS crowded").distinct()
+        return materialize_sized(lookup(components, crowds, "label", "left"))
+
+    listed = connect(links)
+    if crowded.isEmpty():
+        return listed
+    bridges = _bridges(nodes, listed, params)
+    return listed if bridges.isEmpty() else connect(listed.selectExpr("node", "label AS other").unionByName(bridges))
+
+
+def _bridges(nodes: DataFrame, components: DataFrame, params: DescentParams) -> DataFrame:
+    """Stored ``(node, other)``: the label of a crowd, and that of each other component or lone node that it links to.
+
+    The angles of two linked nodes to any centre differ by no more than the threshold's angle.
+    """
+    reach = math.acos(params.threshold) + _ANGLE_SLACK
+
+    def within_reach(crowds: pa.Table, rows: pa.Table) -> pa.Table:
+        cosines = np.empty((len(crowds), len(rows)))
+        if cosines.size:
+            cosines = directions(as_doubles(crowds["centre"])) @ directions(as_doubles(rows["embedding"])).T
+        farthest = crowds["radius"].to_numpy() + reach
+        crowd, row = np.nonzero(cosines >= np.where(farthest < math.pi, np.cos(farthest), -np.inf)[:, None])
+        angles = np.arccos(cosines[crowd, row].clip(-1, 1))
+        return pa.table({"label": crowds["label"].take(crowd), "node": rows["node"].take(row), "angle": angles})
+
+    def linked(askers: pa.Table, crowd: pa.Table) -> pa.Table:
+        askers = askers[: len(askers) if len(crowd) else 0]
+        if len(askers):
+            askers = askers.filter(count_links(askers, crowd, params.threshold) > 0)
+        return pa.table({"node": askers["label"], "other": askers["other"]})
+
+    members, centres = _around_centres(nodes, components)
+    crowds = members.groupBy("group", "label").agg(F.max("angle").alias("radius")).join(centres, "label")
+    vectors = nodes.select("group", "node", "embedding")
+    near = _in_tiles(crowds, vectors, "group", within_reach, "label long, node long, angle double", params)
+    near = lookup(near, components.withColumnRenamed("label", "other"), "node", "left")
+    # Two crowds need to meet only once.
+    outside = near.where("crowded IS NULL OR other > label")
+    outside = materialize_sized(outside.selectExpr("label", "node", "angle", "coalesce(other, node) AS other"))
+    if outside.isEmpty():
+        return outside.select("node", "other")
+
+    nearest = outside.groupBy("label").agg(F.min("angle").alias("nearest"))
+    exposed = lookup(members, nearest, "label").where(F.col("angle") + reach >= F.col("nearest"))
+    askers = lookup(outside, vectors.drop("group"), "node")
+    return materialize_sized(_in_tiles(askers, exposed, "label", linked, "node long, other long", params).distinct())
+
+
 def _linked_copies(nodes: DataFrame, links: DataFrame, components: DataFrame, params: DescentParams) -> DataFrame:
     """``(node, n)``: the number of vectors in the other nodes that it links to."""
-    saturated = links.where("crowded").select("node", "crowded").distinct()
-    crowds = saturated.join(components, "node").select("label", "crowded").distinct()
-    members = nodes.select("node", "copies").join(components, "node")
-    members = materialize_sized(lookup(members, crowds, "label", "left"))
-
     both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    uncrowded = members.where("crowded IS NULL").selectExpr("node AS other", "copies AS n")
+    uncrowded = nodes.join(components.where("crowded IS NULL"), "node").selectExpr("node AS other", "copies AS n")
     listed = lookup(both_ways, uncrowded, "other").distinct()
 
-    crowded = nodes.select("node", "embedding").join(broadcast_if_small(members.where("crowded")), "node")
-    counted = _count_in_crowds(_with_core(materialize_sized(crowded.drop("crowded")), params.threshold), params)
+    members, _ = _around_centres(nodes, components)
+    in_core = F.col("angle") < math.acos(params.threshold) / 2 - _ANGLE_SLACK
+    counted = _count_in_crowds(members.withColumn("in_core", in_core).drop("group", "angle"), params)
     return listed.drop("other").unionByName(counted).groupBy("node").agg(F.sum("n").alias("n"))
 
 
-def _with_core(members: DataFrame, threshold: float) -> DataFrame:
-    """The stored members, each with whether it is ``in_core`` of its component, which ``label`` names."""
-    components = members.select("label", F.posexplode(coarse("embedding")))
-    totals = components.groupBy("label", "pos").agg(F.sum("col").alias("total"))
+def _around_centres(nodes: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: the members of crowds, each with its ``angle`` to the centre, and ``(label, centre)``."""
+    crowded = broadcast_if_small(components.where("crowded").drop("crowded"))
+    members = nodes.select("node", "group", "copies", "embedding").join(crowded, "node")
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    parts = members.withColumn("largest", largest).select("label", "largest", F.posexplode("embedding"))
+    totals = parts.groupBy("label", "pos").agg(F.expr("sum(col / largest) AS total"))
     centres = totals.groupBy("label").agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS centre"))
-    centred = lookup(members, centres, "label")
-    # The cosine of half the angle, with room for rounding.
-    is_near = cosine("embedding", "centre") > math.sqrt((1 + threshold) / 2) + 1e-9
-    return materialize_sized(centred.withColumn("in_core", is_usable("centre") & is_near).drop("centre"))
+    # Members may cancel out. The bounds on angles hold around any direction.
+    usable = F.when(is_usable("centre"), F.col("centre")).otherwise(F.expr("array_repeat(1D, size(centre))"))
+    centres = materialize_sized(centres.withColumn("centre", usable))
+    angle = F.acos(F.greatest(F.least(cosine("embedding", "centre"), F.lit(1)), F.lit(-1)))
+    return materialize_sized(lookup(members, centres, "label").withColumn("angle", angle).drop("centre")), centres
+
+
+def _in_tiles(
+    askers: DataFrame,
+    others: DataFrame,
+    key: str,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    params: DescentParams,
+) -> DataFrame:
+    """Compare the askers with all others of their ``key``, a tile at a time. One side of a tile may be empty."""
+    askers, others, tile = cut_into_tiles(askers, others, key, params.block_nodes)
+    return askers.groupBy(tile).cogroup(others.groupBy(tile)).applyInArrow(compare, schema)
 
 
 def _count_in_crowds(members: DataFrame, params: DescentParams) -> DataFrame:
@@ -100,8 +175,7 @@ def _count_in_crowds(members: DataFrame, params: DescentParams) -> DataFrame:
     asking = members.withColumn("by_core", F.col("in_core"))
     asked = members.withColumn("by_core", F.expr("explode(if(in_core, array(false), array(false, true)))"))
     sides = (side.withColumn("match", F.struct("label", "by_core")) for side in (asking, asked))
-    askers, others, tile = cut_into_tiles(*sides, "match", params.block_nodes)
-    compared = askers.groupBy(tile).cogroup(others.groupBy(tile)).applyInArrow(count_tile, "node long, n long")
+    compared = _in_tiles(*sides, "match", count_tile, "node long, n long", params)
     core = members.where("in_core").select("label", "node", "copies")
     within_core = lookup(core, core.groupBy("label").agg(F.sum("copies").alias("total")), "label")
     return compared.unionByName(within_core.selectExpr("node", "total - copies AS n"))

@@ -68,6 +68,18 @@ def test_a_tight_crowd_of_a_third_of_the_rows_is_counted_without_comparing_its_p
     assert 0 < askers.join(others, key).count() <= 2 * 5 * 305
 
 
+def test_a_single_link_joins_two_crowds(spark, either_join):
+    # Only the two vectors between the crowds link them, and in the last label those are just too far apart.
+    angles = np.concatenate([np.repeat([0, 0.05, far, 0.29], [200, 1, 1, 200]) for far in (0.24, 0.248, 0.252)])
+    vectors = np.cos(angles)[:, None] * np.eye(16)[0] + np.sin(angles)[:, None] * np.eye(16)[1]
+    vectors = (vectors + np.random.default_rng(4).normal(0, 2e-4, vectors.shape)).astype("f4")
+    labels = np.repeat(np.arange(3), 402)
+    rows = frame(spark, "embeddings", zip(range(len(labels)), vectors.tolist(), labels.tolist()))
+    expected = brute_force(vectors, labels)
+    assert sum(kept for *_, kept in expected) == 4
+    assert_rows(duplicate_vectors(rows, DescentParams(block_nodes=128)), expected)
+
+
 def test_neighbors_of_neighbors_find_what_a_poor_start_missed(spark, caplog):
     vectors = np.random.default_rng(1).normal(size=(500, 3)).astype("f4")
     params = DescentParams(first_projections=2, later_projections=0, leaf_nodes=500, hub_nodes=30, audit_nodes=100)
