@@ -41,9 +41,10 @@ _JOIN_CELLS = 1 << 19
 class DescentParams:
     """The graph to build and when it is good enough.
 
-    Lists start at ``neighbors`` entries and double up to ``max_neighbors``. The descent ends when an iteration adds
-    no more than ``tolerance`` of the links and ``audit_nodes`` nodes, picked by a seeded hash and compared with their
-    whole groups, have on average ``recall`` of their links. It has no other limit on its iterations.
+    Lists start at ``neighbors`` entries and double up to ``max_neighbors``; a node whose list is saturated at that
+    length is *crowded*. The descent is judged by the true links among the other nodes. It ends when an iteration adds
+    no more than ``tolerance`` of those and ``audit_nodes`` such nodes, picked by a seeded hash and compared with all
+    the rest in their groups, have on average ``recall`` of theirs. It has no other limit on its iterations.
     """
 
     threshold: float = 0.98
@@ -60,17 +61,16 @@ class DescentParams:
     seed: int = 0
 
 
-def neighbor_links(nodes: DataFrame, params: DescentParams) -> DataFrame:
-    """A stored row of ``node`` and ``other`` for each link in a list, ``crowded`` if that is saturated at full length.
+def neighbor_links(nodes: DataFrame, params: DescentParams) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: ``node`` and ``other`` for each link in a list, and each crowded ``node``.
 
     ``nodes`` is a stored table of a unique ``node``, a usable ``embedding``, its ``group`` and the ``group_size``.
-    A crowded node may have more links than it lists.
+    The caller must find the links of crowded nodes: they may have more than they list, and may list only near misses.
     """
     rounded = nodes.withColumn("coarse", vx.coarse("embedding")).withColumn("fit", vx.cosine("coarse", "embedding"))
     rounded = materialize_sized(rounded.selectExpr("node", "group", "group_size", "coarse AS embedding", "fit"))
     floor, ceiling = _doubtful_cosines(params.threshold, rounded.agg(F.min("fit")).first()[0] or 1.0)
-    audited = _audit(rounded, floor, params)
-    lists, before, n_links = None, None, 0
+    lists, before, links, n_crowded = None, None, None, None
     for iteration in itertools.count():
         meetings = _leaves(rounded, iteration, params)
         meetings = materialize_sized(meetings if lists is None else meetings.unionByName(_hubs(lists, before)))
@@ -78,11 +78,16 @@ def neighbor_links(nodes: DataFrame, params: DescentParams) -> DataFrame:
         known = proposals if lists is None else proposals.unionByName(lists)
         before, lists = lists, materialize_sized(vx.merge_lists(known, lambda finds: _best(finds, floor, params)))
 
-        links = lists.selectExpr("node", f"filter(arrays_zip(neighbors, scores), x -> x.scores >= {floor!r}D) AS links")
-        n_before, (n_links, recall) = n_links, _progress(links, audited, params)
-        log.info("iteration %d: %d links, audited recall %.4f", iteration, n_links, recall)
-        if iteration > 0 and n_links - n_before <= params.tolerance * n_links and recall >= params.recall:
-            return _settled(links, nodes, ceiling, params)
+        near = lists.selectExpr("node", f"filter(arrays_zip(neighbors, scores), x -> x.scores >= {floor!r}D) AS links")
+        crowded = near.where(F.size("links") >= params.max_neighbors).select("node")
+        earlier, links = links, _settled(near, nodes, ceiling, params)
+        # Crowded nodes stay so, and the audit therefore holds for as long as their number does.
+        if n_crowded != (n_crowded := crowded.count()):
+            audited = _audit(nodes.join(crowded, "node", "left_anti"), params)
+        n_links, n_new, recall = _progress(links, earlier, crowded, audited)
+        log.info("iteration %d: %d crowded, %d other links, audited recall %.4f", iteration, n_crowded, n_links, recall)
+        if iteration > 0 and n_new <= params.tolerance * n_links and recall >= params.recall:
+            return links, materialize_sized(crowded)
         if iteration > 0 and meetings.isEmpty():
             raise RuntimeError(f"the descent is stuck at a recall of {recall:.3f}; it needs later_projections")
 
@@ -106,9 +111,10 @@ def _doubtful_cosines(threshold: float, worst_fit: float) -> tuple[float, float]
 
 def _settled(links: DataFrame, nodes: DataFrame, ceiling: float, params: DescentParams) -> DataFrame:
     """The listed links that are beyond doubt or that the original vectors confirm."""
-    crowded = f"size(links) >= {params.max_neighbors} AS crowded"
-    listed = links.selectExpr("node", crowded, "inline(links) AS (other, score)")
+    listed = links.selectExpr("node", "inline(links) AS (other, score)")
     doubtful = listed.where(F.col("score") < ceiling)
+    if doubtful.isEmpty():
+        return materialize_sized(listed.drop("score"))
     wanted = materialize_sized(doubtful.selectExpr("explode(array(node, other)) AS node").distinct())
     originals = nodes.join(broadcast_if_small(wanted), "node")
     for end in ("node", "other"):
@@ -117,8 +123,8 @@ def _settled(links: DataFrame, nodes: DataFrame, ceiling: float, params: Descent
     return materialize_sized(listed.where(F.col("score") >= ceiling).unionByName(confirmed).drop("score"))
 
 
-def _audit(nodes: DataFrame, floor: float, params: DescentParams) -> DataFrame:
-    """Those of the audit nodes that have links, with their true number ``n_true``."""
+def _audit(nodes: DataFrame, params: DescentParams) -> DataFrame:
+    """Those of the audit nodes that have links among ``nodes``, with their true number ``n_true``."""
     columns = nodes.selectExpr("node", "group", "embedding", "1L AS copies")
     picked = nodes.select("node").orderBy(F.xxhash64(F.lit(params.seed), "node")).limit(params.audit_nodes)
     audited = columns.join(F.broadcast(picked), "node").toArrow()
@@ -127,18 +133,25 @@ def _audit(nodes: DataFrame, floor: float, params: DescentParams) -> DataFrame:
         for batch in batches:
             for group in np.intersect1d(batch["group"], audited["group"]):
                 askers, rows = (side.filter(pc.equal(side["group"], group)) for side in (audited, batch))
-                counts = count_links(askers, rows, floor)
+                counts = count_links(askers, rows, params.threshold)
                 yield pa.record_batch({"node": askers["node"].to_numpy()[counts > 0], "n": counts[counts > 0]})
 
     partial = columns.mapInArrow(compare, "node long, n long")
     return materialize_sized(partial.groupBy("node").agg(F.sum("n").alias("n_true")))
 
 
-def _progress(links: DataFrame, audited: DataFrame, params: DescentParams) -> tuple[int, float]:
-    """The number of listed links, and the audit nodes' mean share of the links that their lists could hold."""
-    share = f"if(n_true IS NULL, NULL, least(size(links) / least(n_true, {params.max_neighbors}), 1))"
-    joined = links.join(F.broadcast(audited), "node", "left")
-    return joined.selectExpr("zeroifnull(sum(size(links)))", f"coalesce(avg({share}), 1D)").first()
+def _progress(
+    links: DataFrame, earlier: DataFrame | None, crowded: DataFrame, audited: DataFrame
+) -> tuple[int, int, float]:
+    """Of the links between uncrowded nodes: how many are listed, how many are new, and the audit nodes' mean share."""
+    both = links.selectExpr("*", "true AS is_current")
+    if earlier is not None:
+        both = both.unionByName(earlier.selectExpr("*", "false AS is_current"))
+    for end in ("other", "node"):
+        both = lookup(both, crowded.toDF(end), end, "left_anti")
+    listed = both.groupBy("node").agg(F.expr("count_if(is_current) AS n"), F.expr("count_if(NOT is_current) AS n_old"))
+    joined = listed.join(audited, "node", "full").fillna(0, ["n", "n_old"])
+    return joined.selectExpr("zeroifnull(sum(n))", "zeroifnull(sum(n - n_old))", "nvl(avg(n / n_true), 1D)").first()
 
 
 def _leaves(nodes: DataFrame, iteration: int, params: DescentParams) -> DataFrame:

@@ -43,8 +43,8 @@ def duplicate_vectors(vectors: DataFrame, params: DescentParams = DescentParams(
     embeddings = rows.select("content", "embedding").where("content IS NOT NULL").dropDuplicates(["content"])
     nodes = materialize_sized(embeddings.join(_grouped(distinct), "content").drop("content"))
 
-    links = neighbor_links(nodes, params)
-    components = _components(nodes, links, links.where("crowded").select("node").distinct(), params)
+    links, crowded = neighbor_links(nodes, params)
+    components = _components(nodes, links, crowded, params)
     per_node = (
         distinct.join(components, "node", "left")
         .join(_linked_copies(nodes, links, components, params), "node", "left")
@@ -77,7 +77,8 @@ def _components(nodes: DataFrame, links: DataFrame, crowded: DataFrame, params:
         crowds = crowded.join(components, "node").selectExpr("label", "true AS crowded").distinct()
         return materialize_sized(lookup(components, crowds, "label", "left"))
 
-    listed = connect(links)
+    # A crowded node that lists only near misses is a crowd of its own.
+    listed = connect(links.unionByName(crowded.selectExpr("node", "node AS other")))
     if crowded.isEmpty():
         return listed
     bridges = _bridges(nodes, listed, params)

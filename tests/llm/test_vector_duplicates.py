@@ -80,6 +80,17 @@ def test_a_single_link_joins_two_crowds(spark, either_join):
     assert_rows(duplicate_vectors(rows, DescentParams(block_nodes=128)), expected)
 
 
+def test_lists_full_of_near_misses_lose_no_link(spark):
+    # Each end of the one link just misses a crowd, whose members look nearer than the other end once they are rounded.
+    vectors = np.random.default_rng(5).uniform(-0.1, 0.1, (82, 16)).astype("f4")
+    places = [[127, 0, 0, 0], [127, 25.6, 0, 0], [127, -25.4, 4.4, 1.4], [127, 53.9, 0, 0]]
+    vectors[:, :4] = np.repeat(places, [1, 1, 40, 40], axis=0)
+    expected = brute_force(vectors, np.zeros(82))
+    assert sorted(expected)[:2] == [(0, 1, 0, True), (1, 1, 0, False)]
+    rows = frame(spark, "embeddings", [(n, v, 0) for n, v in enumerate(vectors.tolist())])
+    assert_rows(duplicate_vectors(rows), expected)
+
+
 def test_neighbors_of_neighbors_find_what_a_poor_start_missed(spark, caplog):
     vectors = np.random.default_rng(1).normal(size=(500, 3)).astype("f4")
     params = DescentParams(first_projections=2, later_projections=0, leaf_nodes=500, hub_nodes=30, audit_nodes=100)
@@ -91,5 +102,18 @@ def test_neighbors_of_neighbors_find_what_a_poor_start_missed(spark, caplog):
     assert_rows(found, brute_force(vectors, np.zeros(500)))
 
 
+def test_a_crowd_does_not_hide_the_poor_recall_of_the_rest(spark, caplog):
+    rng = np.random.default_rng(1)
+    vectors = np.vstack([rng.normal(size=(500, 3)), 1 + rng.normal(0, 0.01, (700, 3))]).astype("f4")
+    labels = np.repeat([0, 1], [500, 700])
+    params = DescentParams(first_projections=2, later_projections=0, leaf_nodes=500, hub_nodes=30, audit_nodes=100)
+    rows = frame(spark, "embeddings", zip(range(1200), vectors.tolist(), labels.tolist()))
+    with caplog.at_level(logging.INFO, "tastetrail"):
+        found = duplicate_vectors(rows, params)
+    recalls = [float(recall) for recall in re.findall(r"audited recall (\S+)", caplog.text)]
+    assert recalls[0] < 0.3 and recalls[-1] >= params.recall
+    assert_rows(found, brute_force(vectors, labels))
+
+
 def test_no_vectors(spark):
     assert duplicate_vectors(frame(spark, "embeddings", [])).collect() == []
