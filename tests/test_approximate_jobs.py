@@ -7,6 +7,8 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from tastetrail.operators.sequences import user_sequences
+from tastetrail.operators.sketches import likely_similar_pairs
 from tastetrail.plans import comparisons, discovery, neighbors, profiling, recommendations
 from tastetrail.plans.inputs_sql import ITEM_GENRES, USABLE
 from tastetrail.plans.neighbors_sql import CLOSE_SEQUENCE_PAIRS
@@ -22,6 +24,17 @@ def test_close_pairs_are_true_and_nearly_complete(spark, store):
     assert len(found) >= 0.95 * len(exact) > 0
 
 
+def test_pairs_with_scattered_substitutions_are_found_next_to_the_threshold(spark):
+    rng, rows = np.random.default_rng(0), []
+    for pair in range(300):
+        items = 1000 * pair + np.arange(100)
+        for user, own in enumerate([items, items + 500 * (rng.permutation(100) < 49)], 2 * pair):
+            rows += [(user, item, 3.0, ts) for ts, item in enumerate(own.tolist(), 1)]
+    sequences = user_sequences(spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long"))
+    found = likely_similar_pairs(sequences, 0.5).select("user_a", "user_b").collect()
+    assert all(a // 2 == b // 2 for a, b in found) and len(found) >= 0.94 * 300
+
+
 def test_candidate_counts(spark, store, truth):
     raters = grouped((item, user) for user, item in truth.hashed.cells)
     items = grouped(truth.hashed.cells.keys())
