@@ -5,16 +5,21 @@ stored model. These operators can, and they take 64-bit ids and hot keys.
 """
 
 from collections import deque
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.operators.factor_model import MEAN_START, AlsParams, FactorModel, with_start_vector
 from tastetrail.operators.half_steps import BLOCK_CELLS, OTHER_SIDE, BlockedCells, HalfStep, Side
+from tastetrail.operators.homes import with_homes
 from tastetrail.operators.skew import lookup
-from tastetrail.workspace import materialize
+from tastetrail.workspace import materialize, materialize_sized, temporary_tables
+
+# Trials are fitted together while their number times the cells is at most this.
+JOINT_CELLS = 4_000_000
 
 
 class Convergence(NamedTuple):
@@ -67,6 +72,23 @@ def fit_als_wr(
     return deque(iterate_als_wr(cells, params, start, by, block_cells), maxlen=1).pop()
 
 
+def run_trials(cells: DataFrame, trials: Sequence[Any], run: Callable[[DataFrame, list[Any]], DataFrame]) -> DataFrame:
+    """The union of ``run(cells, some trials)`` over all trials, each of which fits a model to materialised ``cells``.
+
+    Small trials are run all at once. Large ones take turns, so that scratch space holds the cells of one trial only,
+    and they share the search for homes.
+    """
+    if cells.count() * len(trials) <= JOINT_CELLS:
+        return run(cells, list(trials))
+    results = []
+    with temporary_tables():
+        housed = materialize_sized(with_homes(cells))
+        for trial in trials:
+            with temporary_tables():
+                results.append(materialize(run(housed, [trial])))
+    return reduce(DataFrame.unionByName, results)
+
+
 def fit_until_converged(cells: DataFrame, params: AlsParams, tolerance: float) -> Convergence:
     """Stop once an iteration lowers the objective by less than ``tolerance`` of it, or at ``params.iterations``."""
     previous = None

@@ -4,6 +4,8 @@ The cells are shuffled into blocks once per side and stay there. A half-step is
 fixed vector goes to the blocks that hold one of its cells, its *audience*, and every block solves its
 own users or items. The cells of a hot user or item are spread over several blocks, which each sum
 their share of its equations; only those sums are brought together.
+
+In a large matrix, users and items go to the block of their *home*, which keeps audiences small.
 """
 
 from collections.abc import Sequence
@@ -18,6 +20,7 @@ from tastetrail.functions import ragged
 from tastetrail.functions.hashing import hash_bucket
 from tastetrail.functions.ridge import RidgeRows, solve_summaries
 from tastetrail.operators.factor_model import AlsParams
+from tastetrail.operators.homes import HOME_CELLS, HOME_COLUMNS, with_homes
 from tastetrail.operators.skew import lookup
 from tastetrail.workspace import block_count, deal_blocks, materialize, materialize_sized
 
@@ -32,18 +35,26 @@ _SOLUTION = "features array<double>, support double, sq_error double, penalty do
 
 
 class BlockedCells:
-    """Cells with the block of their user and of their item. Columns in ``by`` tell several models apart."""
+    """Cells with the block of their user and of their item. Columns in ``by`` tell several models apart.
+
+    Cells that have their homes already keep them, so several fits can share that work.
+    """
 
     def __init__(self, cells: DataFrame, params: AlsParams, by: Sequence[str] = (), block_cells: int = BLOCK_CELLS):
         self.params, self.by = params, tuple(by)
         weight = params.cell_weight().alias("weight")
-        self._cells = materialize(cells.select(*by, "user_id", "item_id", "rating", weight))
+        homes = [name for name in HOME_COLUMNS if name in cells.columns]
+        self._cells = cells.select(*by, "user_id", "item_id", "rating", weight, *homes)
+        self._cells = materialize_sized(self._cells) if homes else materialize(self._cells)
         self._n_cells = self._cells.count()
         self.n_blocks = block_count(cells.sparkSession, self._n_cells, block_cells)
         self.spread_sides: set[Side] = set()
+        share_cells = max(block_cells // 4, 1)
+        if not homes and self._n_cells > share_cells:
+            self._cells = materialize(with_homes(self._cells, by, min(HOME_CELLS, max(share_cells // 10, 1))))
         self.placed = self._cells
         for side in OTHER_SIDE:
-            self._place(side, max(block_cells // 4, 1))
+            self._place(side, share_cells)
 
     def _place(self, side: Side, share_cells: int) -> None:
         keys = [*self.by, f"{side}_id"]
@@ -54,7 +65,8 @@ class BlockedCells:
             if not hot.isEmpty():
                 self.spread_sides.add(side)
                 self.placed, shares = lookup(self.placed, hot, keys, "left"), F.coalesce("_shares", shares)
-        block = hash_bucket(self.n_blocks, *keys) + hash_bucket(shares, f"{OTHER_SIDE[side]}_id", *keys)
+        home = [f"{side}_home"] if f"{side}_home" in self._cells.columns else keys
+        block = hash_bucket(self.n_blocks, *home) + hash_bucket(shares, f"{OTHER_SIDE[side]}_id", *keys)
         self.placed = self.placed.withColumns({f"{side}_block": block % self.n_blocks, f"{side}_whole": shares == 1})
         self.placed = self.placed.drop("_shares")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastetrail.operators.evaluation import pooled_rmse
 from tastetrail.operators.factor_model import RANDOM_START, AlsParams
-from tastetrail.operators.factorization import fit_als_wr
+from tastetrail.operators.factorization import fit_als_wr, run_trials
 from tastetrail.operators.global_als import fit_als
 from tastetrail.operators.matrix import BOTH_SIDES, rating_cells
 from tastetrail.operators.skew import lookup
@@ -17,7 +17,7 @@ from tastetrail.plans.inputs import read_holdout
 from tastetrail.sources.models import load_model, save_model
 from tastetrail.sources.store import read_ratings
 from tastetrail.sources.versions import publish
-from tastetrail.workspace import job_folder, materialize, union_concurrently
+from tastetrail.workspace import job_folder, materialize, materialize_sized, union_concurrently
 
 GRID_RANKS, GRID_REGS = (4, 12), (0.01, 0.1, 1.0)
 # Of the train rows, those in the lowest 60% of all hashes are fitted and the rest validate.
@@ -45,20 +45,25 @@ def global_als_predictions(
 def als_cross_validation(
     spark: SparkSession, data_dir: str, params: AlsParams = RANDOM_START, n_folds: int = 5
 ) -> DataFrame:
-    """Hold out each fold in turn, to see how much the error depends on the split. All folds are fitted together."""
-    ratings = materialize(read_ratings(spark, data_dir).drop("ts").withColumn("fold", fold_of(n_folds)))
-    other_folds = F.array_remove(F.lit(list(range(n_folds))), fold_of(n_folds))
-    train_cells = materialize(rating_cells(ratings)).withColumn("fold", F.explode(other_folds))
-    folds = train_cells.groupBy("fold").agg(
-        F.sum("n_ratings").alias("n_train"), F.expr("sum(rating * n_ratings) / sum(n_ratings) AS train_mean")
-    )
-    scored = lookup(fit_als_wr(train_cells, params, by=["fold"]).score(ratings), folds, "fold", "left")
-    errors = pooled_rmse(scored.withColumn("baseline", F.expr("nvl2(prediction, train_mean, NULL)")), ["fold"])
+    """Hold out each fold in turn, to see how much the error depends on the split."""
+    ratings = read_ratings(spark, data_dir).drop("ts")
+    cells = materialize_sized(rating_cells(ratings).withColumn("fold", fold_of(n_folds)))
+    ratings = materialize_sized(ratings.withColumn("fold", fold_of(n_folds)))
+
+    def validate(cells: DataFrame, chosen: list[int]) -> DataFrame:
+        train_cells = cells.withColumn("fold", F.explode(F.array_remove(F.lit(chosen), F.col("fold"))))
+        folds = train_cells.groupBy("fold").agg(
+            F.sum("n_ratings").alias("n_train"), F.expr("sum(rating * n_ratings) / sum(n_ratings) AS train_mean")
+        )
+        scored = fit_als_wr(train_cells, params, by=["fold"]).score(ratings.where(F.col("fold").isin(chosen)))
+        scored = lookup(scored, folds, "fold", "left")
+        errors = pooled_rmse(scored.withColumn("baseline", F.expr("nvl2(prediction, train_mean, NULL)")), ["fold"])
+        return folds.drop("train_mean").join(errors, "fold", "full")
+
     return (
         spark.range(n_folds, numPartitions=1)
         .selectExpr("int(id) AS fold")
-        .join(folds.drop("train_mean"), "fold", "left")
-        .join(errors, "fold", "left")
+        .join(run_trials(cells, range(n_folds), validate), "fold", "left")
         .fillna(0, ["n_train", "n_test", "n_scored"])
     )
 

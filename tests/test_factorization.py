@@ -2,9 +2,11 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 
-from tastetrail.operators import global_als, private_models
+from tastetrail.functions.ridge import RidgeRows
+from tastetrail.operators import factorization, global_als, half_steps, private_models
 from tastetrail.operators.cohorts import cohort_members, own_requests
 from tastetrail.operators.evaluation import error_conventions, pooled_rmse
 from tastetrail.operators.factor_model import MEAN_START, RANDOM_START, AlsParams, components
@@ -13,6 +15,7 @@ from tastetrail.operators.global_als import fit_mllib_als
 from tastetrail.operators.half_steps import BlockedCells
 from tastetrail.operators.matrix import rating_cells
 from tastetrail.operators.private_models import PrivateModels
+from tastetrail.plans import global_model
 from tastetrail.plans.inputs import read_holdout
 from tastetrail.workspace import materialize
 from tests.compare import assert_rows, rows_of
@@ -123,3 +126,33 @@ def test_the_number_of_blocks_changes_no_private_prediction(monkeypatch, holdout
 def test_impossible_parameters_are_refused(wrong):
     with pytest.raises(ValueError):
         AlsParams(**wrong)
+
+
+def test_vectors_stay_among_users_who_rate_the_same_movies(spark):
+    cells = spark.range(12_000).selectExpr(
+        "xxhash64(id div 15) AS user_id", "xxhash64(id div 150, id % 19) AS item_id", "3D AS rating"
+    )
+    blocked = BlockedCells(cells, MEAN_START, block_cells=8000)
+    for key, block in (("user_id", "item_block"), ("item_id", "user_block")):
+        assert blocked.placed.select(key, block).distinct().count() < 1.5 * cells.select(key).distinct().count()
+        assert max(row["count"] for row in blocked.placed.groupBy(block).count().collect()) < 6000
+
+
+def fits_in_turn(job, spark, store, monkeypatch):
+    """How many models each fit of ``job`` holds once its cells count as large. Its rows must not change."""
+    params = replace(RANDOM_START, iterations=1)
+    together = rows_of(job(spark, store, params))
+    monkeypatch.setattr(factorization, "JOINT_CELLS", 10)
+    n_models = []
+
+    def counted_fit(cells, params, by):
+        n_models.append(cells.select(by).distinct().count())
+        return fit_als_wr(cells, params, by=by)
+
+    monkeypatch.setattr(global_model, "fit_als_wr", counted_fit)
+    assert_rows(job(spark, store, params), together)
+    return n_models
+
+
+def test_large_folds_are_fitted_in_turn(spark, made_up_store, monkeypatch):
+    assert fits_in_turn(global_model.als_cross_validation, spark, made_up_store, monkeypatch) == [1] * 5
