@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from fractions import Fraction
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tastetrail.plans.inputs import read_holdout
 from tastetrail.sources.models import load_model, save_model
 from tastetrail.sources.store import read_ratings
 from tastetrail.sources.versions import publish
-from tastetrail.workspace import job_folder, materialize, materialize_sized, union_concurrently
+from tastetrail.workspace import job_folder, materialize_sized, union_concurrently
 
 GRID_RANKS, GRID_REGS = (4, 12), (0.01, 0.1, 1.0)
 # Of the train rows, those in the lowest 60% of all hashes are fitted and the rest validate.
@@ -71,21 +72,22 @@ def als_cross_validation(
 def als_grid_search(spark: SparkSession, data_dir: str, params: AlsParams = RANDOM_START) -> DataFrame:
     """Choose rank and regularisation on a validation set, then refit the winner and judge it on the holdout."""
     train, test = read_holdout(spark, data_dir)
-    train = materialize(train.drop("ts").withColumn("fitted", in_first_share(FIT_SHARE)))
-    each_reg = F.explode(F.lit(list(GRID_REGS))).alias("reg")
-    fit_cells = materialize(rating_cells(train.where("fitted"))).select("*", each_reg)
-    validation = train.where("NOT fitted").select("*", each_reg)
-
-    def validate(rank: int) -> DataFrame:
-        errors = pooled_rmse(fit_als_wr(fit_cells, replace(params, rank=rank), by=["reg"]).score(validation), ["reg"])
-        return (
-            spark.range(1, numPartitions=1)
-            .select(each_reg)
-            .join(errors, "reg", "left")
-            .selectExpr(f"{rank} AS model_rank", "reg", "coalesce(n_scored, 0) AS n_scored", "rmse AS validation_rmse")
-        )
-
-    grid = union_concurrently(spark, validate, GRID_RANKS)
+    train = materialize_sized(train.drop("ts").withColumn("fitted", in_first_share(FIT_SHARE)))
+
+    def validate(cells: DataFrame, points: list[tuple[int, float]]) -> DataFrame:
+        def at_rank(rank: int) -> DataFrame:
+            each_reg = F.explode(F.lit([reg for own, reg in points if own == rank])).alias("reg")
+            models = fit_als_wr(cells.select("*", each_reg), replace(params, rank=rank), by=["reg"])
+            errors = pooled_rmse(models.score(train.where("NOT fitted").select("*", each_reg)), ["reg"])
+            columns = f"{rank} AS model_rank", "reg", "coalesce(n_scored, 0) AS n_scored", "rmse AS validation_rmse"
+            return spark.range(1, numPartitions=1).select(each_reg).join(errors, "reg", "left").selectExpr(*columns)
+
+        ranks = sorted({rank for rank, _ in points})
+        # Tables made in another thread would outlast the trial's turn.
+        return at_rank(ranks[0]) if len(ranks) == 1 else union_concurrently(spark, at_rank, ranks)
+
+    fit_cells = materialize_sized(rating_cells(train.where("fitted")))
+    grid = run_trials(fit_cells, list(product(GRID_RANKS, GRID_REGS)), validate)
     winner = grid.orderBy(F.asc_nulls_last("validation_rmse"), "model_rank", F.desc("reg")).first()
     refitted = fit_als(train, replace(params, rank=winner.model_rank, reg=winner.reg))
     best = (F.col("model_rank") == winner.model_rank) & (F.col("reg") == winner.reg)

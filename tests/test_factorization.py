@@ -156,3 +156,7 @@ def fits_in_turn(job, spark, store, monkeypatch):
 
 def test_large_folds_are_fitted_in_turn(spark, made_up_store, monkeypatch):
     assert fits_in_turn(global_model.als_cross_validation, spark, made_up_store, monkeypatch) == [1] * 5
+
+
+def test_large_grid_points_are_fitted_in_turn(spark, made_up_store, monkeypatch):
+    assert fits_in_turn(global_model.als_grid_search, spark, made_up_store, monkeypatch) == [1] * 6
