@@ -39,3 +39,10 @@ def lose_executor_data(spark):
     context.sc().env().mapOutputTracker().removeOutputsOnExecutor(blocks.executorId())
     for rdd_id in list(context.getPersistentRDDs().keys()):
         blocks.master().removeRdd(rdd_id, True)
+
+
+def shuffled_bytes(spark):
+    """The bytes that a local session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

@@ -15,6 +15,7 @@ from tastetrail.plans.neighbors_sql import CLOSE_SEQUENCE_PAIRS
 from tastetrail.sources.versions import current_version
 from tests.brute_force import grouped, mean, pooled_and_macro
 from tests.compare import assert_rows, rows_of, run_sql
+from tests.faults import shuffled_bytes
 
 
 def test_close_pairs_are_true_and_nearly_complete(spark, store):
@@ -35,6 +36,15 @@ def test_pairs_with_scattered_substitutions_are_found_next_to_the_threshold(spar
     assert all(a // 2 == b // 2 for a, b in found) and len(found) >= 0.94 * 300
 
 
+def test_no_partial_signatures_are_shuffled(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    items = "sequence(100 * id, 100 * id + 29) AS items"
+    sequences = spark.range(500).selectExpr("xxhash64(id) AS user_id", items, "30L AS n_items")
+    before = shuffled_bytes(spark)
+    assert likely_similar_pairs(sequences, 0.5).count() == 0
+    assert shuffled_bytes(spark) - before < 500 * 12_000
+
+
 def test_candidate_counts(spark, store, truth):
     raters = grouped((item, user) for user, item in truth.hashed.cells)
     items = grouped(truth.hashed.cells.keys())
