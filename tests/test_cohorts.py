@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastetrail.operators import cohort_items
+from tastetrail.operators.cohorts import matrix_rows
 from tastetrail.plans import cohorts, cohorts_sql, recommendations, recommendations_sql
 from tastetrail.sources.versions import current_version
-from tests.compare import assert_matches_sql, assert_rows
+from tastetrail.workspace import materialize
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.faults import shuffled_bytes
 
 
 def test_all_cohort_rows_are_written(spark, made_up_store, tmp_path):
@@ -42,3 +45,18 @@ def test_results_are_whole_when_users_and_cohorts_exceed_an_array(spark, made_up
     monkeypatch.setattr(cohort_items, "PACK_ITEMS", 3)
     monkeypatch.setattr(cohort_items, "MAX_BAG_CELLS", 200)
     assert_matches_sql(job(spark, made_up_store), statement, made_up_store)
+
+
+def test_matrices_too_large_for_a_block_get_the_same_rows(spark, made_up_store, monkeypatch):
+    expected = rows_of(cohorts.cohort_matrices(spark, made_up_store))
+    monkeypatch.setattr("tastetrail.operators.cohorts.BLOCK_CELLS", 220)
+    assert_rows(cohorts.cohort_matrices(spark, made_up_store), expected)
+
+
+def test_overlapping_matrices_are_not_shuffled_cell_by_cell(spark):
+    columns = spark.range(3600).selectExpr("id div 60 AS target_id", "id % 60 AS index", "id % 60 AS user_id")
+    cells = materialize(spark.range(6000).selectExpr("id % 60 AS user_id", "id div 60 AS item_id", "sin(id) AS rating"))
+    before = shuffled_bytes(spark)
+    rows = matrix_rows(columns, cells, cells.where("item_id = 0"))
+    assert_rows(rows.selectExpr("count(*)", "sum(size(train_ratings))"), [(6000, 360_000)])
+    assert shuffled_bytes(spark) - before < 2 * 360_000
