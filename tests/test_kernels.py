@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastetrail.functions import edit_distance, ragged
+from tastetrail.functions import edit_distance, ragged, run_distance
 from tastetrail.functions.ridge import RidgeRows, solve_summaries
 from tests import brute_force
 from tests.compare import assert_rows
+from tests.faults import counting
 
 ITEMS = st.sampled_from([0, 1, 2, -1, 2**40, 2**40 + 2**32])
 # Lengths around the word size are where carries go wrong.
@@ -93,3 +94,31 @@ def test_ridge_rows_weigh_cells_like_repeated_observations(rank):
 def test_locate_finds_keys_of_several_columns():
     known = [np.array([1, 1, 2**40]), np.array([5, 6, 5])]
     assert ragged.locate([np.array([2**40, 1, 2**40]), np.array([5, 6, 6])], known).tolist() == [2, 1, -1]
+
+
+def repetitive_sequences(rng, n_sequences, longest_run):
+    """Made-up histories: runs of a few favourite movies, broken by single ratings of others."""
+    sequences = []
+    for _ in range(n_sequences):
+        items = rng.choice([0, 0, 0, 0, 1, *rng.integers(2, 12, 3)], rng.integers(1, 12))
+        sequences.append(np.repeat(items, np.where(items < 2, rng.integers(1, longest_run, len(items)), 1)).tolist())
+    return sequences
+
+
+def test_distances_by_runs_equal_those_by_table(monkeypatch):
+    sequences = pa.array(repetitive_sequences(np.random.default_rng(0), 90, 7))
+    left, right = np.triu_indices(len(sequences))
+    expected = edit_distance.distances_between(sequences, left, right, "exact")
+    monkeypatch.setattr(edit_distance, "REPETITIVE_LENGTH", 1)
+    monkeypatch.setattr(edit_distance, "REPETITIVE_RUN", 1)
+    for cells_per_step in (1e-4, 4):
+        monkeypatch.setattr(run_distance, "_CELLS_PER_STEP", cells_per_step)
+        assert (edit_distance.distances_between(sequences, left, right, "exact") == expected).all()
+
+
+def test_histories_of_repeat_voters_fill_no_table():
+    sequences = [[0] * (900 + 50 * user) + [user, 99] + [0] * 3000 + [-user] for user in range(1, 9)]
+    left, right = np.triu_indices(len(sequences), 1)
+    with counting(edit_distance, "_levenshtein") as calls:
+        found = edit_distance.distances_between(pa.array(sequences), left, right, "exact")
+    assert (found == 50 * (right - left) + 2).all() and not calls.called

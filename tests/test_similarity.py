@@ -11,6 +11,7 @@ from tastetrail.plans.neighbors import single_pass_similarity_join
 from tastetrail.workspace import materialize
 from tests.brute_force import edges_of, edit_distance
 from tests.compare import assert_rows, rows_of
+from tests.faults import counting
 
 
 def sequence_table(spark, sequences):
@@ -84,3 +85,18 @@ def test_a_movie_that_everybody_rated_pairs_up_only_true_neighbors(spark):
 def test_thresholds_outside_the_scale_are_refused(spark, threshold):
     with pytest.raises(ValueError, match="min_similarity"):
         similarity.more_similar_than(threshold)
+
+
+def repeat_voters():
+    """Made-up users who rate one movie hundreds of times, and two who do not."""
+    voters = {n: [*range(100 * n, 100 * n + 2 * n), *[7] * 260, *range(-100 * n, -102 * n + 10)] for n in range(1, 5)}
+    return {**voters, 8: [100, 7, 7, 200], 9: list(range(300))}
+
+
+@pytest.mark.parametrize("variant", ["exact", "single_pass"])
+def test_histories_that_travel_as_runs_keep_their_distances(spark, monkeypatch, variant):
+    monkeypatch.setattr(distances, "ENTRIES_PER_SHARE", 100)
+    table = sequence_table(spark, repeat_voters())
+    assert distances._as_runs(table).where("size(items) < 20").count() == 5
+    expected = all_edges(repeat_voters(), single_pass=variant != "exact")
+    assert_rows(similarity.similarity_join(table, variant=variant), expected)
