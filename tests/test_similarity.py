@@ -100,3 +100,11 @@ def test_histories_that_travel_as_runs_keep_their_distances(spark, monkeypatch,
     assert distances._as_runs(table).where("size(items) < 20").count() == 5
     expected = all_edges(repeat_voters(), single_pass=variant != "exact")
     assert_rows(similarity.similarity_join(table, variant=variant), expected)
+
+
+def test_repeat_voters_of_one_movie_are_neighbors_without_a_distance(spark):
+    voters = {user: items for user, items in repeat_voters().items() if user < 5}
+    with counting(similarity, "pair_distances") as calls:
+        found = similarity.neighbor_pairs(sequence_table(spark, voters))
+    assert_rows(found, [edge[:2] for edge in all_edges(voters) if edge[0] < edge[1]])
+    assert calls.call_args.args[0].isEmpty()
