@@ -177,7 +177,10 @@ def _solve_block(
     for batch in ragged.batches(sizes + params.rank, _BATCH_CELLS):
         cells = slice(bounds[batch.start], bounds[batch.stop])
         reg = rows["reg"][batch].to_numpy() if "reg" in keys else params.reg
-        summaries = RidgeRows(sizes[batch], partners[cells], ratings[cells], weights[cells]).summaries(vectors, reg)
+        # A batch copies the vectors that it is given, so it gets only those of its own partners.
+        used = pa.array(partners[cells]).dictionary_encode()
+        equations = RidgeRows(sizes[batch], used.indices.to_numpy(), ratings[cells], weights[cells])
+        summaries = equations.summaries(vectors[used.dictionary.to_numpy()], reg)
         shares = ragged.from_matrix(summaries).take(pa.array(np.arange(len(summaries)), mask=whole[batch]))
         kept = {name: rows[name][batch] for name in (*keys, "audience")}
         results.append(pa.table({**kept, "summary": shares, **_solutions(summaries)}))

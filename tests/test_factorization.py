@@ -160,3 +160,14 @@ def test_large_folds_are_fitted_in_turn(spark, made_up_store, monkeypatch):
 
 def test_large_grid_points_are_fitted_in_turn(spark, made_up_store, monkeypatch):
     assert fits_in_turn(global_model.als_grid_search, spark, made_up_store, monkeypatch) == [1] * 6
+
+
+def test_a_batch_of_equations_copies_only_the_vectors_of_its_partners(monkeypatch):
+    monkeypatch.setattr(half_steps, "_BATCH_CELLS", 20)
+    cell = {"whole": True, "audience": [0], "ratings": [3.0], "weights": [1.0]}
+    rows = pa.Table.from_pylist([{"item_id": n, "partners": [n], **cell} for n in range(100)])
+    fixed = pa.Table.from_pylist([{"user_id": n, "features": [float(n)]} for n in reversed(range(100))])
+    with counting(RidgeRows, "summaries") as calls:
+        solved = half_steps._solve_block(rows, fixed, ["item_id"], ["user_id"], AlsParams(rank=1))
+    assert [x for (x,) in solved["features"].to_pylist()] == pytest.approx([3 * n / (n * n + 0.1) for n in range(100)])
+    assert max(len(call.args[1]) for call in calls.call_args_list) == 10
