@@ -1,15 +1,19 @@
 """Predictions from a user's own ratings of similar movies, alike by their raters or by their genres and tags."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastetrail.functions import text
+from tastetrail.functions import ragged, text
 from tastetrail.operators.catalog import tag_counts
-from tastetrail.operators.skew import fan_out, lookup
-from tastetrail.workspace import materialize
+from tastetrail.operators.skew import fan_out, lookup, route_to_blocks
+from tastetrail.workspace import deal_blocks, materialize, materialize_sized, wide_partitions
 
 # Norms and cosines up to this are rounding noise.
 NEGLIGIBLE = 1e-6
+# Pairs of movies per block, on average at most. A movie with more is not compared inside one task.
+BLOCK_PAIRS = 1_000_000
 _CELL = ["user_id", "item_id"]
 
 
@@ -17,11 +21,67 @@ def item_votes(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """Add ``n_similar`` and ``prediction`` to distinct requests: the user's cells, weighted by adjusted cosine.
 
     A movie's vector holds each rater's deviation from their own mean. Only movies with a common rater are compared,
-    and only if one of them is requested; a heavy rater's pairs are spread over tiles.
+    and only if one of them is requested. Movies with common raters tend to share a block, which receives each user's
+    history once, so their pairs are not shuffled. The pairs of a movie too popular for a block are spread over tiles.
     """
-    means = cells.groupBy("user_id").agg(F.avg("rating").alias("mean"))
-    deviations = lookup(cells, means, "user_id").selectExpr(*_CELL, "rating - mean AS weight").where("weight != 0")
+    users = materialize_sized(cells.groupBy("user_id").agg(F.avg("rating").alias("mean"), F.count("*").alias("size")))
+    deviations = lookup(cells, users, "user_id").selectExpr(*_CELL, "rating - mean AS weight").where("weight != 0")
     units = materialize(_unit_vectors(deviations, NEGLIGIBLE))
+    # A movie needs the histories of its raters and of those who ask about it, who have no weight.
+    ties = units.unionByName(requests.selectExpr(*_CELL, "0D AS weight"))
+    work = lookup(ties, users, "user_id").groupBy("item_id").agg(
+        F.expr("sum(size) AS size"), F.expr("min(xxhash64(user_id)) AS anchor"), F.expr("bool_or(weight = 0) AS asked")
+    )
+    routes, n_blocks, popular = route_to_blocks(work.where("asked"), "item_id", BLOCK_PAIRS)
+    # A user with more cells than a block may hold has only popular movies and must not be collected.
+    light = lookup(cells, users.where(F.col("size") > BLOCK_PAIRS), "user_id", "left_anti")
+    tallies = _tallies_in_blocks(lookup(ties, routes, "item_id"), light.join(units, _CELL, "left"), n_blocks)
+    if popular is not None:
+        tallies = tallies.unionByName(_tallies_by_pair(lookup(requests, popular, "item_id", "left_semi"), cells, units))
+    return requests.join(tallies, _CELL, "left").fillna({"n_similar": 0})
+
+
+def _tallies_in_blocks(ties: DataFrame, weighted_cells: DataFrame, n_blocks: int) -> DataFrame:
+    uses = (
+        ties.repartition(wide_partitions(ties.sparkSession), "block", "user_id")
+        .groupBy("block", "user_id")
+        .agg(F.expr("collect_list(struct(item_id, weight)) AS ties"))
+        .selectExpr("block", "user_id", "ties.item_id AS tied_items", "ties.weight AS tied_weights")
+    )
+    histories = (
+        weighted_cells.repartition(wide_partitions(ties.sparkSession), "user_id")
+        .groupBy("user_id")
+        .agg(F.expr("collect_list(struct(item_id, double(rating) AS rating, nvl(weight, 0) AS weight)) AS cells"))
+        .selectExpr("user_id", "cells.item_id AS items", "cells.rating AS ratings", "cells.weight AS weights")
+    )
+    blocks = deal_blocks(lookup(uses, histories, "user_id"), n_blocks).groupBy("block")
+    return blocks.applyInArrow(_tally_block, "user_id bigint, item_id bigint, n_similar bigint, prediction double")
+
+
+def _tally_block(users: pa.Table) -> pa.Table:
+    """Pair each tie with every cell of its user. Raters' pairs add up to the cosines that askers' pairs then read."""
+    owners = np.repeat(np.arange(len(users)), ragged.lengths(users["tied_items"]))
+    tied_items, tied_weights = ragged.values(users["tied_items"]), ragged.values(users["tied_weights"])
+    sizes = ragged.lengths(users["items"])
+    cells = ragged.ranges(ragged.starts(sizes)[owners], sizes[owners])
+    ties = np.repeat(np.arange(len(owners)), sizes[owners])
+    item_ids, codes = np.unique(np.append(tied_items, ragged.values(users["items"])), return_inverse=True)
+    pairs = pa.array(codes[ties] * len(item_ids) + codes[len(owners) + cells]).dictionary_encode().indices.to_numpy()
+    cosines = np.bincount(pairs, tied_weights[ties] * ragged.values(users["weights"])[cells])[pairs]
+    votes = (tied_weights == 0)[ties] & (cosines > NEGLIGIBLE)
+    served, asker, n_similar = np.unique(ties[votes], return_inverse=True, return_counts=True)
+    cosines, ratings = cosines[votes], ragged.values(users["ratings"])[cells[votes]]
+    return pa.table(
+        {
+            "user_id": users["user_id"].take(owners[served]).cast(pa.int64()),
+            "item_id": tied_items[served].astype(np.int64),
+            "n_similar": n_similar,
+            "prediction": np.bincount(asker, cosines * ratings) / np.bincount(asker, cosines),
+        }
+    )
+
+
+def _tallies_by_pair(requests: DataFrame, cells: DataFrame, units: DataFrame) -> DataFrame:
     asked = lookup(units, requests.select("item_id").distinct(), "item_id", "left_semi")
     similar = (
         fan_out(materialize(asked), units.selectExpr("user_id", "item_id AS other_id", "weight AS other"), "user_id")
@@ -30,10 +90,9 @@ def item_votes(requests: DataFrame, cells: DataFrame) -> DataFrame:
         .where(F.col("similarity") > NEGLIGIBLE)
     )
     own = fan_out(requests.select(_CELL), cells.selectExpr("user_id", "item_id AS other_id", "rating"), "user_id")
-    tallies = lookup(own, similar, ["item_id", "other_id"]).groupBy(_CELL).agg(
+    return lookup(own, similar, ["item_id", "other_id"]).groupBy(_CELL).agg(
         F.count("*").alias("n_similar"), F.expr("sum(similarity * rating) / sum(similarity) AS prediction")
     )
-    return requests.join(tallies, _CELL, "left").fillna({"n_similar": 0})
 
 
 def term_vectors(movies: DataFrame, tags: DataFrame) -> DataFrame:

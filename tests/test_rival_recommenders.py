@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
+from tastetrail.operators import item_neighbors
 from tastetrail.plans import recommendations
 from tastetrail.sources.versions import current_version
 from tests.brute_force import edit_distance, grouped, mean
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
+from tests.faults import shuffled_bytes
 
 
 def cosine(one, other):
@@ -68,3 +70,15 @@ def test_next_movie_experiment(spark, store, truth, tmp_path):
         expected.append((name, len(held_out), len({user for user, _, _ in own}), len(hits), sum(hits) / len(held_out)))
     assert_rows(recommendations.next_movie_experiment(spark, store, str(tmp_path)), expected)
     assert_rows(current_version(spark, str(tmp_path)).table("next_movies"), picks)
+
+
+def test_only_movies_too_popular_for_a_block_shuffle_their_pairs(spark, monkeypatch):
+    rows = spark.range(8000).selectExpr("id % 40 AS user_id", "id div 40 AS item_id", "3 + sin(id * id) AS rating")
+    rows = rows.where("item_id > 3 * user_id")
+    requests, cells = rows.where("(user_id + item_id) % 4 = 0"), rows.where("(user_id + item_id) % 4 > 0")
+    before = shuffled_bytes(spark)
+    in_blocks = rows_of(item_neighbors.item_votes(requests, cells))
+    between = shuffled_bytes(spark)
+    monkeypatch.setattr(item_neighbors, "BLOCK_PAIRS", 1000)
+    assert_rows(item_neighbors.item_votes(requests, cells), in_blocks)
+    assert between - before < (shuffled_bytes(spark) - between) / 2
