@@ -54,7 +54,7 @@ class RidgeRows:
         rank = fixed.shape[1]
         vectors, ridge = np.empty((len(self.support), rank)), reg * self.support
         long_rows, moments = [], []
-        for rows, design in self._designs(fixed):
+        for stack, (rows, design) in enumerate(self._designs(fixed), 1):
             partners = design[:, :, :-1]
             if 2 * design.shape[1] <= rank:
                 # With few cells the dual system is much smaller and has the same answer.
@@ -63,9 +63,10 @@ class RidgeRows:
             else:
                 long_rows.append(rows)
                 moments.append(partners.transpose(0, 2, 1) @ design)
-        if long_rows:
-            rows, stacked = np.concatenate(long_rows), np.concatenate(moments)
-            vectors[rows] = _solve(stacked[:, :, :-1], stacked[:, :, -1], ridge[rows])
+            if long_rows and (stack == len(self._stacks) or sum(map(len, long_rows)) >= BATCH_SYSTEMS):
+                waiting, stacked = np.concatenate(long_rows), np.concatenate(moments)
+                vectors[waiting] = _solve(stacked[:, :, :-1], stacked[:, :, -1], ridge[waiting])
+                long_rows, moments = [], []
         return vectors
 
     def summaries(self, fixed: np.ndarray, reg: np.ndarray | float) -> np.ndarray:
