@@ -29,6 +29,8 @@ OTHER_SIDE: dict[Side, Side] = {"user": "item", "item": "user"}
 
 # Cells per block on average at most. A user or item with over a quarter of that is spread.
 BLOCK_CELLS = 2_000_000
+# From this many iterations on, a second vote on the homes saves more vectors than it shuffles cells.
+LONG_RUN_ITERATIONS = 10
 # Cells whose equations a task holds at one time.
 _BATCH_CELLS = 1 << 16
 _SOLUTION = "features array<double>, support double, sq_error double, penalty double"
@@ -51,7 +53,8 @@ class BlockedCells:
         self.spread_sides: set[Side] = set()
         share_cells = max(block_cells // 4, 1)
         if not homes and self._n_cells > share_cells:
-            self._cells = materialize(with_homes(self._cells, by, min(HOME_CELLS, max(share_cells // 10, 1))))
+            votes = list(OTHER_SIDE) * (2 if params.iterations >= LONG_RUN_ITERATIONS else 1)
+            self._cells = materialize(with_homes(self._cells, by, min(HOME_CELLS, max(share_cells // 10, 1)), votes))
         self.placed = self._cells
         for side in OTHER_SIDE:
             self._place(side, share_cells)

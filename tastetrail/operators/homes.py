@@ -17,22 +17,27 @@ HOME_COLUMNS = ("user_home", "item_home")
 # Cells of a home's users, or of its movies, on average at most.
 HOME_CELLS = 50_000
 _LABELS = 2**31 - 1
+_PARTNER = {"user": "item", "item": "user"}
 
 
-def with_homes(cells: DataFrame, by: Sequence[str] = (), home_cells: int = HOME_CELLS) -> DataFrame:
-    """Add the ints ``user_home`` and ``item_home`` to materialised cells. Columns in ``by`` tell matrices apart.
+def with_homes(
+    cells: DataFrame, by: Sequence[str] = (), home_cells: int = HOME_CELLS, votes: Sequence[str] = ("user", "item")
+) -> DataFrame:
+    """Add the int ``<side>_home`` to materialised cells for each side in ``votes``. ``by`` tells matrices apart.
 
-    A movie starts with the least hash of its raters. First users and then movies take the label that most of
-    their partners have. A label with too many cells is divided among several homes.
+    The side that does not vote first starts with the least hash of its partners. Then each side in ``votes`` in turn
+    takes the label that most of its partners have. A label with too many cells is divided among several homes.
     """
-    users, items = [*by, "user_id"], [*by, "item_id"]
-    item_labels = cells.groupBy(*items).agg(F.min(hash_bucket(_LABELS, *users)).alias("label"))
-    user_labels = _majority(cells, users, item_labels, items)
-    item_labels = _majority(cells, items, user_labels, users)
-    for name, keys, labels in zip(HOME_COLUMNS, (users, items), (user_labels, item_labels)):
+    ids = {side: [*by, f"{side}_id"] for side in _PARTNER}
+    starter = _PARTNER[votes[0]]
+    voted = {starter: cells.groupBy(*ids[starter]).agg(F.min(hash_bucket(_LABELS, *ids[votes[0]])).alias("label"))}
+    for side in votes:
+        voted[side] = _majority(cells, ids[side], voted[_PARTNER[side]], ids[_PARTNER[side]])
+    for side in dict.fromkeys(votes):
+        keys, labels = ids[side], voted[side]
         parts = labels.groupBy("label").agg(F.ceil(F.sum("n_cells") / home_cells).alias("n_parts"))
         home = hash_bucket(_LABELS, "label", hash_bucket(F.col("n_parts"), *keys, "label"))
-        cells = lookup(cells, lookup(labels, parts, "label").select(*keys, home.alias(name)), keys)
+        cells = lookup(cells, lookup(labels, parts, "label").select(*keys, home.alias(f"{side}_home")), keys)
     return cells
 
 
