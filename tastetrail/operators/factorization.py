@@ -114,5 +114,5 @@ def solve_factors(cells: DataFrame, side: Side, fixed: DataFrame, params: AlsPar
     """
     fixed_key = f"{OTHER_SIDE[side]}_id"
     known = lookup(cells, fixed.select(fixed_key), fixed_key, "left_semi")
-    step = HalfStep(BlockedCells(known, params), side)
+    step = HalfStep(BlockedCells(known, params, only=side), side)
     return step.solve(step.address(fixed)).select(f"{side}_id", "features", "support")

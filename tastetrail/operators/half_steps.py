@@ -39,10 +39,18 @@ _SOLUTION = "features array<double>, support double, sq_error double, penalty do
 class BlockedCells:
     """Cells with the block of their user and of their item. Columns in ``by`` tell several models apart.
 
-    Cells that have their homes already keep them, so several fits can share that work.
+    Cells that have their homes already keep them, so several fits can share that work. If ``only`` one side is to be
+    solved, the other needs neither homes nor blocks.
     """
 
-    def __init__(self, cells: DataFrame, params: AlsParams, by: Sequence[str] = (), block_cells: int = BLOCK_CELLS):
+    def __init__(
+        self,
+        cells: DataFrame,
+        params: AlsParams,
+        by: Sequence[str] = (),
+        block_cells: int = BLOCK_CELLS,
+        only: Side | None = None,
+    ):
         self.params, self.by = params, tuple(by)
         weight = params.cell_weight().alias("weight")
         homes = [name for name in HOME_COLUMNS if name in cells.columns]
@@ -51,12 +59,12 @@ class BlockedCells:
         self._n_cells = self._cells.count()
         self.n_blocks = block_count(cells.sparkSession, self._n_cells, block_cells)
         self.spread_sides: set[Side] = set()
-        share_cells = max(block_cells // 4, 1)
+        share_cells, sides = max(block_cells // 4, 1), [only] if only else list(OTHER_SIDE)
         if not homes and self._n_cells > share_cells:
-            votes = list(OTHER_SIDE) * (2 if params.iterations >= LONG_RUN_ITERATIONS else 1)
+            votes = sides * (2 if not only and params.iterations >= LONG_RUN_ITERATIONS else 1)
             self._cells = materialize(with_homes(self._cells, by, min(HOME_CELLS, max(share_cells // 10, 1)), votes))
-        self.placed = self._cells
-        for side in OTHER_SIDE:
+        self.placed = self._cells.selectExpr("*", f"int(NULL) AS {OTHER_SIDE[only]}_block") if only else self._cells
+        for side in sides:
             self._place(side, share_cells)
 
     def _place(self, side: Side, share_cells: int) -> None:

@@ -87,7 +87,7 @@ class OnlineFactors(StreamJob):
         )
         raters = self.tables.read("user_factors", among=item_cells.select("user_id"))
         raters = raters.join(users, "user_id", "left_anti").unionByName(users)
-        changed = user_cells.join(arrived, ["user_id", "item_id"], "left_semi")
+        changed = user_cells.where("changed")
         return {
             "user_cells": changed,
             "item_cells": changed,
@@ -103,10 +103,15 @@ class OnlineFactors(StreamJob):
         return self.model().vectors()
 
     def _cells_of(self, side: str, arrived: DataFrame) -> DataFrame:
-        """All cells, stored and arrived, of the users or movies that ``arrived`` touches."""
+        """All cells, stored and arrived, of the users or movies that ``arrived`` touches; its own are ``changed``."""
         return (
             self.tables.read(f"{side}_cells", among=arrived.select(f"{side}_id"))
-            .unionByName(arrived)
+            .withColumn("changed", F.lit(False))
+            .unionByName(arrived.withColumn("changed", F.lit(True)))
             .groupBy("user_id", "item_id")
-            .agg(F.expr("sum(rating * n_ratings) / sum(n_ratings) AS rating"), F.sum("n_ratings").alias("n_ratings"))
+            .agg(
+                F.expr("sum(rating * n_ratings) / sum(n_ratings) AS rating"),
+                F.sum("n_ratings").alias("n_ratings"),
+                F.bool_or("changed").alias("changed"),
+            )
         )

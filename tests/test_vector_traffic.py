@@ -1,9 +1,12 @@
 """How many vectors and cells a factorisation moves between tasks."""
 
+from unittest.mock import patch
+
 import pytest
 
-from tastetrail.operators.factor_model import AlsParams
-from tastetrail.operators.half_steps import BlockedCells
+from tastetrail.operators import homes
+from tastetrail.operators.factor_model import MEAN_START, AlsParams
+from tastetrail.operators.half_steps import OTHER_SIDE, BlockedCells, HalfStep
 from tastetrail.workspace import materialize
 
 # Small enough for the circles to be given homes, and large enough for a circle to fit into one.
@@ -26,3 +29,19 @@ def test_long_runs_send_fewer_vectors_per_iteration(circles):
         return sum(sent.first())
 
     assert n_sent(50) < 0.9 * n_sent(5)
+
+
+@pytest.mark.parametrize("side", list(OTHER_SIDE))
+def test_a_lone_half_step_finds_homes_for_its_own_side_only(circles, side):
+    key = f"{OTHER_SIDE[side]}_id"
+    fixed = circles.select(key).distinct().selectExpr(key, f"array(1D, {key} % 7 / 7) AS features")
+
+    def solved(blocked):
+        step = HalfStep(blocked, side)
+        vectors = step.solve(step.address(fixed)).select(f"{side}_id", "features").collect()
+        return [weight for _, features in sorted(vectors) for weight in features]
+
+    with patch.object(homes, "_majority", wraps=homes._majority) as vote:
+        one_sided = BlockedCells(circles, MEAN_START, block_cells=BLOCK_CELLS, only=side)
+    assert vote.call_count == 1
+    assert solved(one_sided) == pytest.approx(solved(BlockedCells(circles, MEAN_START)), abs=1e-10)
