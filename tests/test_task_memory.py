@@ -3,8 +3,12 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
+from tastetrail.functions import ragged
 from tastetrail.functions.ridge import RidgeRows, solve_summaries
+from tastetrail.operators import half_steps
+from tastetrail.operators.factor_model import MEAN_START
 
 
 def test_equations_of_a_large_cohort_are_not_held_together():
@@ -20,3 +24,23 @@ def test_equations_of_a_large_cohort_are_not_held_together():
         tracemalloc.stop()
     assert peak < rank * vectors.nbytes / 2
     np.testing.assert_allclose(vectors, solve_summaries(rows.summaries(fixed, 0.1))[0], atol=1e-10)
+
+
+def test_a_block_is_solved_without_a_second_copy_of_its_cells(monkeypatch):
+    rng, shape = np.random.default_rng(0), (2000, 200)
+    cells = {"partners": rng.integers(0, 100, shape), "ratings": rng.uniform(0.5, 5, shape), "weights": np.ones(shape)}
+    owners = {"user_id": np.arange(2000), "whole": [True] * 2000, "audience": [[0]] * 2000}
+    whole = pa.table({**owners, **{name: ragged.from_matrix(values) for name, values in cells.items()}})
+    rows, vectors = pa.Table.from_batches(whole.to_batches(300)), rng.random((100, MEAN_START.rank))
+    fixed = pa.table({"item_id": np.arange(100), "features": ragged.from_matrix(vectors)})
+    before, held = pa.total_allocated_bytes(), []
+
+    def watched(summaries):
+        held.append(pa.total_allocated_bytes() - before)
+        return solve_summaries(summaries)
+
+    monkeypatch.setattr(half_steps, "solve_summaries", watched)
+    solved = half_steps._solve_block(rows, fixed, ["user_id"], ["item_id"], MEAN_START)
+    assert max(held) < rows.nbytes / 2
+    equations = RidgeRows(np.full(*shape), *(values.ravel() for values in cells.values()))
+    np.testing.assert_allclose(ragged.to_matrix(solved["features"]), equations.solve(vectors, 0.1), atol=1e-10)
