@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetrail.functions import ragged
@@ -25,7 +25,9 @@ FIRST_TIER_ITEMS, TIER_GROWTH = 4096, 4
 CLUSTER_ITEMS, CENTRE_TOLERANCE = 1024, 0.01
 # Items whose lists are also made by brute force, to measure recall.
 AUDIT_ITEMS = 256
-PIECE_VECTORS = 4096
+# Vectors on each side of a tile, on average at most, and how far that rises in a large search.
+PIECE_VECTORS, MAX_PIECE_VECTORS = 4096, 1 << 17
+_TILES_PER_CORE = 8
 # Scores computed at a time; sized to stay in the processor's cache.
 _BATCH_SCORES = 1 << 17
 NO_FLOOR = float("-inf")
@@ -44,11 +46,12 @@ def top_unrated(
     length = F.sqrt(dot("features", "features", model.params.rank))
     ranked = number_rows(model.items.select("item_id", "features", (-length).alias("key")), ["key", "item_id"], "rank")
     items = ranked.withColumn("cell", F.expr(f"int(ceil(log({TIER_GROWTH}, rank div {first_tier} + 1)))"))
-    longest = dict(items.groupBy("cell").agg(-F.min("key")).collect())
+    sizes = items.groupBy("cell").agg((-F.min("key")).alias("longest"), F.count("*").alias("n_items"))
+    described = {row.cell: row for row in sizes.collect()}
     rated = rated.select("user_id", "item_id")
     searching = model.users.select("user_id", "features", length.alias("length"), F.lit(NO_FLOOR).alias("floor"))
     users, best = searching.drop("floor"), rated.selectExpr("*", "double(0) AS score", "0 AS place").limit(0)
-    tiers = sorted(longest)
+    tiers = sorted(described)
     for tier, following in zip(tiers, [*tiers[1:], None]):
         offered = items.where(f"cell = {tier}")
         known = lookup(rated, offered.select("item_id"), "item_id", "left_semi")
@@ -56,12 +59,14 @@ def top_unrated(
         probes = searching.join(known.groupBy("user_id").count(), "user_id", "left").selectExpr(
             f"{tier} AS cell", "user_id AS query_id", "features", "floor", f"{k} + coalesce(count, 0) AS depth"
         )
-        found = best_in_cells(materialize(probes), offered).withColumnRenamed("query_id", "user_id")
+        probes = materialize(probes)
+        piece = _piece_size(probes.count() * described[tier].n_items, rated.sparkSession)
+        found = best_in_cells(probes, offered, piece).withColumnRenamed("query_id", "user_id")
         found = found.join(known, ["user_id", "item_id"], "left_anti").unionByName(best.drop("place"))
         best = materialize(top_per_key(found, ["user_id"], best_first("score", "item_id"), k))
         if following is None:
             break
-        standing = _standing(users, best, k, longest[following])
+        standing = _standing(users, best, k, described[following].longest)
         totals = standing.selectExpr("sum(listed)", "sum(proven)", f"count_if(listed < {k})")
         n_listed, n_proven, n_short = totals.first()
         if not n_short and (n_proven or 0) >= min_recall * (n_listed or 0):
@@ -100,32 +105,44 @@ def similar_items(
     return best.selectExpr("query_id AS item_id", "item_id AS similar_id", "score AS cosine")
 
 
-def best_in_cells(probes: DataFrame, items: DataFrame) -> DataFrame:
+def best_in_cells(probes: DataFrame, items: DataFrame, piece_vectors: int = PIECE_VECTORS) -> DataFrame:
     """``(query_id, item_id, score)``: at least the ``depth`` best items of each probe's ``cell`` from ``floor`` up."""
     probes = probes.select("cell", "query_id", "features", "floor", "depth")
-    probes, items, tile = cut_into_tiles(probes, items.select("cell", "item_id", "features"), "cell", PIECE_VECTORS)
+    probes, items, tile = cut_into_tiles(probes, items.select("cell", "item_id", "features"), "cell", piece_vectors)
     return probes.groupBy(*tile).cogroup(items.groupBy(*tile)).applyInArrow(
         _best_in_tile, "query_id bigint, item_id bigint, score double"
     )
 
 
+def _piece_size(n_scores: int, spark: SparkSession) -> int:
+    """The side of the largest tiles that keep all cores busy. A vector is copied once per piece of the other side."""
+    n_tiles = _TILES_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(max(math.isqrt(n_scores // n_tiles), PIECE_VECTORS), MAX_PIECE_VECTORS)
+
+
 def _best_in_tile(probes: pa.Table, items: pa.Table) -> pa.Table:
     schema = pa.schema({"query_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
     return pa.Table.from_batches(_tile_hits(probes, items, schema) if len(probes) and len(items) else [], schema)
 
 
 def _tile_hits(probes: pa.Table, items: pa.Table, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    item_ids, vectors = items["item_id"].to_numpy(), np.ascontiguousarray(ragged.to_matrix(items["features"]).T)
-    for batch in probes.sort_by("depth").to_batches(max(_BATCH_SCORES // len(items), 1)):
-        scores, depths = ragged.to_matrix(batch["features"]) @ vectors, batch["depth"].to_numpy()
-        floors = batch["floor"].to_numpy().copy()
-        unbounded, nth = floors == NO_FLOOR, max(len(items) - depths[-1], 0)
-        floors[unbounded] = np.partition(scores[unbounded], nth)[:, nth]
-        rows, columns = np.divmod(np.flatnonzero(scores >= floors[:, None] - SCORE_STEP), len(items))
-        order = np.lexsort([item_ids[columns], -scores[rows, columns].round(SCORE_DECIMALS), rows])
-        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < depths[rows]]
-        rows, columns = rows[kept], columns[kept]
-        yield pa.record_batch([batch["query_id"].take(rows), item_ids[columns], scores[rows, columns]], schema=schema)
+    n_panels = max(round(len(items) / PIECE_VECTORS), 1)
+    panel_ids = np.array_split(items["item_id"].to_numpy(), n_panels)
+    panels = [np.ascontiguousarray(part.T) for part in np.array_split(ragged.to_matrix(items["features"]), n_panels)]
+    for batch in probes.sort_by("depth").to_batches(max(_BATCH_SCORES // len(panel_ids[0]), 1)):
+        queries, depths = ragged.to_matrix(batch["features"]), batch["depth"].to_numpy()
+        floors, hits = batch["floor"].to_numpy().copy(), []
+        for item_ids, vectors in zip(panel_ids, panels):
+            scores, unbounded, nth = queries @ vectors, floors == NO_FLOOR, len(item_ids) - depths[-1]
+            if nth >= 0 and unbounded.any():
+                floors[unbounded] = np.partition(scores[unbounded], nth)[:, nth]
+            rows, columns = np.divmod(np.flatnonzero(scores >= floors[:, None] - SCORE_STEP), len(item_ids))
+            hits.append((rows, item_ids[columns], scores[rows, columns]))
+        rows, item_ids, scores = map(np.concatenate, zip(*hits))
+        order = np.lexsort([item_ids, -scores.round(SCORE_DECIMALS), rows])
+        askers = rows[order]
+        kept = order[np.arange(len(askers)) - np.searchsorted(askers, askers) < depths[askers]]
+        yield pa.record_batch([batch["query_id"].take(rows[kept]), item_ids[kept], scores[kept]], schema=schema)
 
 
 def _standing(users: DataFrame, best: DataFrame, k: int, longest_left: float) -> DataFrame:
