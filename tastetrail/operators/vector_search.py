@@ -17,7 +17,7 @@ from tastetrail.operators.clustering import UNLIMITED_ITERATIONS
 from tastetrail.operators.factor_model import FactorModel
 from tastetrail.operators.ordering import number_rows
 from tastetrail.operators.skew import cut_into_tiles, lookup, top_per_key
-from tastetrail.workspace import materialize
+from tastetrail.workspace import materialize, materialize_sized
 
 # Items in the first tier of a recommendation search, and the factor by which the tiers grow.
 FIRST_TIER_ITEMS, TIER_GROWTH = 4096, 4
@@ -52,9 +52,10 @@ def top_unrated(
     searching = model.users.select("user_id", "features", length.alias("length"), F.lit(NO_FLOOR).alias("floor"))
     users, best = searching.drop("floor"), rated.selectExpr("*", "double(0) AS score", "0 AS place").limit(0)
     tiers = sorted(described)
+    rated = materialize_sized(lookup(rated, items.select("item_id", "cell"), "item_id"))
     for tier, following in zip(tiers, [*tiers[1:], None]):
         offered = items.where(f"cell = {tier}")
-        known = lookup(rated, offered.select("item_id"), "item_id", "left_semi")
+        known = rated.where(f"cell = {tier}").drop("cell")
         # Asking for one more item per rated one lets a join remove those, however many a user has.
         probes = searching.join(known.groupBy("user_id").count(), "user_id", "left").selectExpr(
             f"{tier} AS cell", "user_id AS query_id", "features", "floor", f"{k} + coalesce(count, 0) AS depth"

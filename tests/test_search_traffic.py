@@ -34,3 +34,17 @@ def test_a_large_search_copies_each_vector_to_few_tiles(search, monkeypatch):
         assert {row[:3] for row in vector_search.top_unrated(model, rated, K).collect()} == lists
     probes, items, _ = cut_into_tiles(*cut.call_args.args)
     assert max(probes.count(), items.count()) <= 8 * N_VECTORS
+
+
+def test_rated_cells_are_read_once_for_all_tiers(spark, search):
+    model, rated, lists = search
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    found = vector_search.top_unrated(model, rated.mapInArrow(counted, rated.schema), K, first_tier=32)
+    assert {row[:3] for row in found.collect()} == lists
+    assert n_read.value == N_VECTORS
