@@ -45,8 +45,8 @@ WAVE_CELLS = 1_000_000_000
 BLOCK_CELLS = 8_000_000
 # Distinct cells per block, on average at most. It decides for cohorts that hardly overlap, such as communities.
 DISTINCT_CELLS = 500_000
-# Overlapping cohorts stay together in bundles of about this many cells.
-_BUNDLE_CELLS = 25_000
+# Overlapping cohorts stay together in bundles of at least this many cells, about so many to a full block.
+_BUNDLE_CELLS, _BLOCK_BUNDLES = 25_000, 16
 
 Readout = Callable[[CohortBatch, pa.Table], Iterator[pa.Table]]
 
@@ -79,7 +79,8 @@ class PrivateModels:
             block_count(cells.sparkSession, small_cells, BLOCK_CELLS),
             block_count(cells.sparkSession, min(small_cells, cells.count()), DISTINCT_CELLS),
         )
-        bundles = distinct.groupBy("anchor").agg(F.ceil(F.sum("n_cells") / _BUNDLE_CELLS).alias("n_bundles"))
+        bundle_cells = max(_BUNDLE_CELLS, small_cells // (self._n_blocks * _BLOCK_BUNDLES))
+        bundles = distinct.groupBy("anchor").agg(F.ceil(F.sum("n_cells") / bundle_cells).alias("n_bundles"))
         block = (hash_bucket(self._n_blocks, "anchor") + hash_bucket(F.col("n_bundles"), "model_id")) % self._n_blocks
         # Large cohorts have no block.
         self._routes = lookup(self._cohorts, bundles, "anchor").select(

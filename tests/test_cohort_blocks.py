@@ -20,3 +20,13 @@ def test_disjoint_cohorts_get_blocks_by_their_distinct_cells(spark, monkeypatch)
     held = members.join(models._routes, "target_id").join(cells, "user_id").groupBy("block").count()
     assert max(row["count"] for row in held.collect()) <= 250
     assert {row.user_id: row.prediction for row in models.score(requests).collect()} == pytest.approx(expected)
+
+
+def test_histories_of_a_circle_go_to_few_blocks(spark):
+    """A hundred circles of forty users, in which every cohort lacks another one of them."""
+    pairs = spark.range(4000).selectExpr("id AS target_id", "explode(sequence(0, 38)) AS step")
+    members = pairs.selectExpr("target_id", "target_id div 40 * 40 + (target_id + step) % 40 AS user_id")
+    routes = PrivateModels(members, cells_of(spark, 4000, 50))._routes
+    assert members.join(routes, "target_id").select("block", "user_id").distinct().count() <= 2 * 4000
+    loads = [row["count"] for row in routes.groupBy("block").count().collect()]
+    assert max(loads) < 1.5 * 4000 / spark.sparkContext.defaultParallelism
