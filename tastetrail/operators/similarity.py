@@ -22,12 +22,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastetrail.functions.edit_distance import Variant, similarity
+from tastetrail.functions.hashing import hash_bucket
 from tastetrail.operators.distances import pair_distances
 from tastetrail.operators.skew import TILE_USERS, cut_into_tiles, lookup, matching_users, top_per_key
 from tastetrail.workspace import materialize, materialize_sized
 
 # The thresholds at which a search for nearest neighbours looks in turn.
 SEARCH_STEPS = (0.3, 0.1, 0.0)
+# A movie with at most so many raters is paired up in the task of one of them who has at most so many entries.
+ANCHORED_RATERS, ANCHOR_LENGTH = 128, 256
+_ANCHORS = 1 << 16
 _A_LEADS = "a.length > b.length OR a.length = b.length AND a.user_id < b.user_id"
 # Names the users of two joined postings the same way, whichever of them is ``a``.
 LONGER_FIRST = (
@@ -170,7 +174,11 @@ def overlapping_pairs(sequences: DataFrame) -> DataFrame:
 
 
 def item_postings(sequences: DataFrame, involving: DataFrame | None = None) -> DataFrame:
-    """A row per user and distinct item: ``first`` and ``last`` position, ``copies``, popularity and the reach."""
+    """A row per user and distinct item: ``first`` and ``last`` position, ``copies``, popularity and the reach.
+
+    Niche movies with common raters tend to have the same ``anchor``. Two users who share many of them then meet in
+    few tasks, each of which sends the pair on only once.
+    """
     user, counts = ["user_id", "length"], [F.count("*").alias("n_users")]
     sequences = sequences.withColumn("length", F.col("n_items").cast("int"))
     if involving is not None:
@@ -183,7 +191,9 @@ def item_postings(sequences: DataFrame, involving: DataFrame | None = None) -> D
         .agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.count("*").alias("copies"))
     )
     rated = sequences.selectExpr(*user, "explode(array_distinct(items)) AS item_id")
-    popularity = rated.groupBy("item_id").agg(*counts)
+    least_rater = F.min(F.when(F.col("length") <= ANCHOR_LENGTH, F.hash("user_id")))
+    anchor = F.coalesce(F.when(F.count("*") <= ANCHORED_RATERS, least_rater), "item_id")
+    popularity = rated.groupBy("item_id").agg(*counts, hash_bucket(_ANCHORS, anchor).alias("anchor"))
     no_rarer = Window.partitionBy("user_id").orderBy(F.desc("n_users"), "item_id")
     reach = F.sum("copies").over(no_rarer.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return lookup(entries, popularity, "item_id").withColumn("reach", reach)

@@ -57,10 +57,11 @@ def matching_users(postings: DataFrame, key: str, condition: Column, tile_users:
     marks some users ``active`` and counts them in ``n_active``, only pairs with such a user are formed.
 
     The users of a popular key are cut into stripes, and each two stripes meet in a tile of their own, so no
-    task does more than a tile's work for any key. Ordinary keys are one tile and are not copied.
+    task does more than a tile's work for any key. Ordinary keys are one tile and are not copied. When all pairs are
+    formed, keys that have the same ``anchor``, an optional column, share a task.
     """
     if "active" not in postings.columns:
-        postings = postings.selectExpr("*", "true AS active", "n_users AS n_active")
+        return _all_matching(postings, key, tile_users).where(condition)
     tile, partitions = [key, "_row", "_column"], wide_partitions(postings.sparkSession)
     stripes = {"_row": f"int(ceil(n_active / {tile_users}))", "_column": f"int(ceil(n_users / {tile_users}))"}
 
@@ -74,6 +75,24 @@ def matching_users(postings: DataFrame, key: str, condition: Column, tile_users:
     return left.hint("merge").join(right, tile).where("a.user_id < b.user_id OR NOT b.active").where(condition)
 
 
+def _all_matching(postings: DataFrame, key: str, tile_users: int) -> DataFrame:
+    """All pairs of a key's users. A tile collects both its stripes, so the postings are shuffled only once."""
+    stripes, place = f"int(ceil(n_users / {tile_users}))", "anchor" if "anchor" in postings.columns else key
+    own_stripe = hash_bucket(F.expr(stripes), "user_id").alias("_stripe")
+    users = f"collect_list(struct({', '.join(name for name in postings.columns if name not in (key, place))}))"
+    return (
+        postings.where(F.isnotnull(key))
+        .select("*", own_stripe, F.expr(f"explode(sequence(0, {stripes} - 1)) AS _met"))
+        .selectExpr("* EXCEPT (_met)", "least(_stripe, _met) AS _row", "greatest(_stripe, _met) AS _column")
+        .repartition(wide_partitions(postings.sparkSession), place, "_row", "_column")
+        .groupBy(*dict.fromkeys([place, key]), "_row", "_column")
+        .agg(*(F.expr(f"{users} FILTER (WHERE _stripe = {side}) AS {side}_users") for side in ("_row", "_column")))
+        .withColumn("a", F.explode("_row_users"))
+        .select(key, "_row", "_column", "a", F.explode("_column_users").alias("b"))
+        .where("_row < _column OR a.user_id < b.user_id")
+    )
+
+
 def cut_into_tiles(
     askers: DataFrame, rows: DataFrame, key: str, piece_rows: int = PIECE_ROWS
 ) -> tuple[DataFrame, DataFrame, list[str]]:
