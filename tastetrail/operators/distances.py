@@ -32,6 +32,8 @@ def pair_distances(pairs: DataFrame, sequences: DataFrame, variant: Variant = "e
     Joining both sequences onto every pair would copy a heavy rater's history once for each of their many
     partners. So a pair carries only its shorter sequence, and is sorted in behind one copy of the longer.
     A sequence full of repeats travels as its runs.
+
+    Pairs that are compared together take as many steps as the longest of them, so they are taken in order of length.
     """
     check_variant(variant)
     partitions = wide_partitions(pairs.sparkSession)
@@ -46,7 +48,7 @@ def pair_distances(pairs: DataFrame, sequences: DataFrame, variant: Variant = "e
     return (
         followers.unionByName(leaders, allowMissingColumns=True)
         .repartition(partitions, "long_id", "share")
-        .sortWithinPartitions("long_id", "short_id")
+        .sortWithinPartitions("length", "long_id", "short_id")
         .drop("share")
         .mapInArrow(partial(_measure, variant=variant), f"{columns}, distance int, reverse_distance int")
     )
