@@ -25,7 +25,7 @@ from tastetrail.functions.edit_distance import Variant, similarity
 from tastetrail.functions.hashing import hash_bucket
 from tastetrail.operators.distances import pair_distances
 from tastetrail.operators.skew import TILE_USERS, cut_into_tiles, lookup, matching_users, top_per_key
-from tastetrail.workspace import materialize, materialize_sized
+from tastetrail.workspace import materialize, materialize_sized, wide_partitions
 
 # The thresholds at which a search for nearest neighbours looks in turn.
 SEARCH_STEPS = (0.3, 0.1, 0.0)
@@ -185,8 +185,10 @@ def item_postings(sequences: DataFrame, involving: DataFrame | None = None) -> D
         sequences = sequences.join(involving.selectExpr("user_id", "true AS active"), "user_id", "left").fillna(False)
         user.append("active")
         counts.append(F.count_if("active").alias("n_active"))
+    # Whole sequences are a fraction of the size of their entries, which then need no shuffle to be grouped.
     entries = (
-        sequences.selectExpr(*user, "posexplode(items) AS (pos, item_id)")
+        sequences.repartition(wide_partitions(sequences.sparkSession), "user_id")
+        .selectExpr(*user, "posexplode(items) AS (pos, item_id)")
         .groupBy(*user, "item_id")
         .agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.count("*").alias("copies"))
     )

@@ -35,3 +35,10 @@ def test_users_who_share_many_niche_movies_meet_in_one_task(spark):
     met = matching_users(item_postings(materialize(twins)), "item_id", F.lit(True))
     meetings = met.select("a.user_id", "b.user_id", F.spark_partition_id()).collect()
     assert (len(meetings), len(set(meetings))) == (300, 10)
+
+
+def test_entries_are_grouped_where_their_sequence_is(spark):
+    postings = item_postings(sequences_of(spark, 3))
+    assert not [line for line in final_plan(postings) if "hashpartitioning(user_id" in line and "item_id" in line]
+    found = postings.where("user_id = 1").select("item_id", "first", "last", "copies", "n_users", "reach")
+    assert sorted(map(tuple, found.collect())) == [(7, 0, 2, 2, 3, 2), (101, 1, 1, 1, 1, 3)]
