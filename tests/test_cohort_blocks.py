@@ -30,3 +30,13 @@ def test_histories_of_a_circle_go_to_few_blocks(spark):
     assert members.join(routes, "target_id").select("block", "user_id").distinct().count() <= 2 * 4000
     loads = [row["count"] for row in routes.groupBy("block").count().collect()]
     assert max(loads) < 1.5 * 4000 / spark.sparkContext.defaultParallelism
+
+
+def test_large_overlapping_cohorts_share_their_block(spark):
+    """Twelve crowds of twelve heavy raters, in which every cohort lacks another one of them."""
+    pairs = spark.range(144).selectExpr("id AS target_id", "explode(sequence(0, 10)) AS step")
+    members = pairs.selectExpr("target_id", "target_id div 12 * 12 + (target_id + step) % 12 AS user_id")
+    routes = PrivateModels(members, cells_of(spark, 144, 2500))._routes
+    assert members.join(routes, "target_id").select("block", "user_id").distinct().count() < 2 * 144
+    loads = [row["count"] for row in routes.groupBy("block").count().collect()]
+    assert sum(loads) == 144 and max(loads) - min(loads) <= 2
