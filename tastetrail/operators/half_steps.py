@@ -62,7 +62,7 @@ class BlockedCells:
         share_cells, sides = max(block_cells // 4, 1), [only] if only else list(OTHER_SIDE)
         if not homes and self._n_cells > share_cells:
             votes = sides * (2 if not only and params.iterations >= LONG_RUN_ITERATIONS else 1)
-            self._cells = materialize(with_homes(self._cells, by, min(HOME_CELLS, max(share_cells // 10, 1)), votes))
+            self._cells = with_homes(self._cells, by, min(HOME_CELLS, max(share_cells // 10, 1)), votes)
         self.placed = self._cells.selectExpr("*", f"int(NULL) AS {OTHER_SIDE[only]}_block") if only else self._cells
         for side in sides:
             self._place(side, share_cells)

@@ -6,12 +6,12 @@ something is computed. On ratings without such groups they act like a hash of th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastetrail.functions.hashing import hash_bucket
-from tastetrail.operators.skew import lookup
-from tastetrail.workspace import materialize_sized
+from tastetrail.operators.skew import hot_keys, lookup
+from tastetrail.workspace import materialize
 
 HOME_COLUMNS = ("user_home", "item_home")
 # Cells of a home's users, or of its movies, on average at most.
@@ -27,22 +27,48 @@ def with_homes(
 
     The side that does not vote first starts with the least hash of its partners. Then each side in ``votes`` in turn
     takes the label that most of its partners have. A label with too many cells is divided among several homes.
+
+    The cells carry their labels along, so they are shuffled once for the start and once per vote.
     """
     ids = {side: [*by, f"{side}_id"] for side in _PARTNER}
+    labelled = cells
+    for side, keys in ids.items():
+        labelled = _with_share(labelled, hot_keys(cells, keys, home_cells), keys, ids[_PARTNER[side]], f"{side}_share")
     starter = _PARTNER[votes[0]]
-    voted = {starter: cells.groupBy(*ids[starter]).agg(F.min(hash_bucket(_LABELS, *ids[votes[0]])).alias("label"))}
+    labelled = _label(labelled, starter, ids[starter], F.min(hash_bucket(_LABELS, *ids[votes[0]])))
     for side in votes:
-        voted[side] = _majority(cells, ids[side], voted[_PARTNER[side]], ids[_PARTNER[side]])
-    for side in dict.fromkeys(votes):
-        keys, labels = ids[side], voted[side]
-        parts = labels.groupBy("label").agg(F.ceil(F.sum("n_cells") / home_cells).alias("n_parts"))
-        home = hash_bucket(_LABELS, "label", hash_bucket(F.col("n_parts"), *keys, "label"))
-        cells = lookup(cells, lookup(labels, parts, "label").select(*keys, home.alias(f"{side}_home")), keys)
-    return cells
-
-
-def _majority(cells: DataFrame, keys: list[str], labels: DataFrame, partner_keys: list[str]) -> DataFrame:
-    """Each id with its ``n_cells`` and the most frequent ``label`` of its partners; ties go to the least."""
-    votes = lookup(cells, labels.select(*partner_keys, "label"), partner_keys).groupBy(*keys, "label").count()
-    label = F.expr(f"int(pmod(min(label - count * {_LABELS}), {_LABELS})) AS label")
-    return materialize_sized(votes.groupBy(*keys).agg(label, F.sum("count").alias("n_cells")))
+        labelled = _majority(labelled, side, ids[side])
+    voters = list(dict.fromkeys(votes))
+    housed = labelled = materialize(labelled.select(*cells.columns, *(f"{side}_label" for side in voters)))
+    for side in voters:
+        label = f"{side}_label"
+        housed = _with_share(housed, hot_keys(labelled, [label], home_cells), [label], [*ids[side], label], "part")
+        part = F.zeroifnull("part") if "part" in housed.columns else F.lit(0)
+        housed = housed.withColumn(f"{side}_home", hash_bucket(_LABELS, label, part)).drop("part")
+    return housed.select(*cells.columns, *(f"{side}_home" for side in voters))
+
+
+def _with_share(cells: DataFrame, hot: DataFrame | None, keys: list[str], dealt_by: list[str], name: str) -> DataFrame:
+    """If any key is ``hot``, add ``name``: which share of such a key a cell belongs to; null for other keys."""
+    if hot is None:
+        return cells
+    return lookup(cells, hot, keys, "left").withColumn(name, hash_bucket(F.col("n_shares"), *dealt_by)).drop("n_shares")
+
+
+def _majority(cells: DataFrame, side: str, keys: list[str]) -> DataFrame:
+    """Give each id of ``side`` the most frequent label of its partners; ties go to the least."""
+    return _label(cells, side, keys, F.mode(f"{_PARTNER[side]}_label", deterministic=True))
+
+
+def _label(cells: DataFrame, side: str, keys: list[str], choice: Column) -> DataFrame:
+    """Set ``<side>_label`` to the aggregate ``choice`` over each id's cells.
+
+    The cells of a hot id stay spread over their shares. It belongs to no small group, and is its own label.
+    """
+    share = f"{side}_share"
+    group = [*keys, share] if share in cells.columns else keys
+    label = choice.over(Window.partitionBy(*group))
+    if share in group:
+        label = F.when(F.isnull(share), label).otherwise(hash_bucket(_LABELS, *keys))
+    # The window's own shuffle would also carry the argument of ``choice``, which may be a hash that does not compress.
+    return cells.repartition(*group).withColumn(f"{side}_label", label)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastetrail.functions.hashing import hash_bucket
-from tastetrail.workspace import block_count, materialize_sized, wide_partitions
+from tastetrail.workspace import block_count, materialize, materialize_sized, wide_partitions
 
 # Users on each side of a tile, on average at most.
 TILE_USERS = 1024
@@ -41,6 +41,21 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how:
     return rows.join(per_key.withColumns(recomputed), keys, how).withColumns(recomputed)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], share_rows: int) -> DataFrame | None:
+    """The keys with over ``share_rows`` of the materialised rows, and the ``n_shares`` they fill; None if none has.
+
+    Counting every key would shuffle about as many rows as there are, once a task meets most keys only once. So
+    buckets of keys are counted first, and then only the keys of buckets that are full enough to hold a hot one.
+    """
+    bucketed = rows.select(*keys, hash_bucket(4 * rows.count() // share_rows + 1, *keys).alias("_bucket"))
+    full = materialize(bucketed.groupBy("_bucket").count().where(F.col("count") > share_rows))
+    if full.isEmpty():
+        return None
+    suspects = bucketed.join(broadcast_if_small(full), "_bucket", "left_semi").groupBy(*keys)
+    hot = materialize_sized(suspects.agg(F.ceil(F.count("*") / share_rows).alias("n_shares")).where("n_shares > 1"))
+    return None if hot.isEmpty() else broadcast_if_small(hot)
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in ``place``.
 
