@@ -21,7 +21,7 @@ from tastetrail.functions.hashing import hash_bucket
 from tastetrail.functions.ridge import RidgeRows, solve_summaries
 from tastetrail.operators.factor_model import AlsParams
 from tastetrail.operators.homes import HOME_CELLS, HOME_COLUMNS, with_homes
-from tastetrail.operators.skew import lookup
+from tastetrail.operators.skew import hot_keys, lookup
 from tastetrail.workspace import block_count, deal_blocks, materialize, materialize_sized
 
 Side = Literal["user", "item"]
@@ -70,16 +70,13 @@ class BlockedCells:
     def _place(self, side: Side, share_cells: int) -> None:
         keys = [*self.by, f"{side}_id"]
         shares = F.lit(1)
-        if self._n_cells > share_cells:
-            counts = self._cells.groupBy(*keys).agg(F.ceil(F.count("*") / share_cells).alias("_shares"))
-            hot = materialize_sized(counts.where("_shares > 1"))
-            if not hot.isEmpty():
-                self.spread_sides.add(side)
-                self.placed, shares = lookup(self.placed, hot, keys, "left"), F.coalesce("_shares", shares)
+        if self._n_cells > share_cells and (hot := hot_keys(self._cells, keys, share_cells)) is not None:
+            self.spread_sides.add(side)
+            self.placed, shares = lookup(self.placed, hot, keys, "left"), F.coalesce("n_shares", shares)
         home = [f"{side}_home"] if f"{side}_home" in self._cells.columns else keys
         block = hash_bucket(self.n_blocks, *home) + hash_bucket(shares, f"{OTHER_SIDE[side]}_id", *keys)
         self.placed = self.placed.withColumns({f"{side}_block": block % self.n_blocks, f"{side}_whole": shares == 1})
-        self.placed = self.placed.drop("_shares")
+        self.placed = self.placed.drop("n_shares")
 
 
 class HalfStep:
