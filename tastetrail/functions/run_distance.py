@@ -6,6 +6,8 @@ excess below a bound, the search keeps the least of the longer sequence that the
 at most the number of runs times the square of the bound, whatever the lengths.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from tastetrail.functions import ragged
@@ -14,6 +16,8 @@ UNSETTLED = -1
 # A step of the search takes about as long as this many table cells of the bit-vector method.
 _CELLS_PER_STEP = 24
 _BATCH_STEPS = 1 << 20
+# Moves that are tried at one time, over all pairs of a batch.
+_BATCH_MOVES = 1 << 16
 # Most runs are so short that their own excess is below this.
 _NARROW = 3
 
@@ -32,6 +36,14 @@ def distances_by_runs(
     return distances
 
 
+def _moves(bound: int, n_rises: int, n_pairs: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each excess below ``bound`` before and after it rises by less than ``n_rises``, a bounded number at a time."""
+    after = np.arange(bound)
+    counts = np.minimum(after + 1, n_rises)
+    for some in ragged.batches(counts * n_pairs, _BATCH_MOVES):
+        yield ragged.ranges(after[some] + 1 - counts[some], counts[some]), np.repeat(after[some], counts[some])
+
+
 class _RunSearch:
     """The runs of the shorter sequences, and where the item of each run stands in the longer one."""
 
@@ -73,14 +85,14 @@ class _RunSearch:
     def within(self, pairs: np.ndarray, bound: int) -> np.ndarray:
         """The distances of those ``pairs`` whose excess is below ``bound``; ``UNSETTLED`` for the others."""
         used, sizes, live = np.zeros((len(pairs), bound), np.int64), self._long_size[pairs], np.arange(len(pairs))
-        after, before = np.tril_indices(bound)
-        near, step = after - before < _NARROW, 0
-        moves = {True: (before[near], after[near]), False: (before, after)}
+        step = 0
         while len(live := live[(step < self.n_runs[pairs[live]]) & (used[live, -1] <= sizes[live])]):
             runs = self._first_run[pairs[live]] + step
-            for narrow, move in moves.items():
+            for narrow in (True, False):
                 if len(rows := live[alike := self._narrow[runs] == narrow]):
-                    used[rows] = np.minimum(self._advance(used[rows], runs[alike], *move), sizes[rows, None] + 1)
+                    moves = _moves(bound, _NARROW if narrow else bound, len(rows))
+                    advanced = [self._advance(used[rows], runs[alike], *move) for move in moves]
+                    used[rows] = np.minimum(np.hstack(advanced), sizes[rows, None] + 1)
             step += 1
         fits = used <= sizes[:, None]
         return np.where(fits[:, -1], self._least[pairs] + fits.argmax(axis=1), UNSETTLED)
