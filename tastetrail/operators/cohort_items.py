@@ -6,19 +6,22 @@ and using set operations on those, takes a small fraction of the time that shuff
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastetrail.functions import ragged
 from tastetrail.functions.hashing import hash_bucket
 from tastetrail.functions.ranking import leaders
-from tastetrail.operators.cohorts import cohort_ratings
-from tastetrail.operators.skew import lookup, top_per_key
-from tastetrail.workspace import materialize, materialize_sized, wide_partitions
+from tastetrail.operators.cohorts import cohort_ratings, unpack_members
+from tastetrail.operators.skew import lookup, route_to_blocks, top_per_key
+from tastetrail.workspace import deal_blocks, materialize, materialize_sized, wide_partitions
 
 # Items of one user that share an array, on average at most.
 PACK_ITEMS = 4096
 # A cohort with more cells is handled row by row instead of as one array.
 MAX_BAG_CELLS = 250_000
+# Cells of the cohorts whose items one block counts, on average at most. A larger cohort is counted row by row.
+COUNTED_CELLS = 8_000_000
 
 
 def packed_items(cells: DataFrame) -> DataFrame:
@@ -36,40 +39,49 @@ def neighbor_hits(requests: DataFrame, edges: DataFrame, cells: DataFrame) -> Da
     return both.selectExpr(*edges.columns, "explode(array_intersect(rated, asked)) AS item_id")
 
 
+def cohort_totals(members: DataFrame, users: DataFrame, *figures: Column) -> DataFrame:
+    """Per target, materialised: its ``users``' ``n_cells``, other ``figures``, and an ``anchor`` of like cohorts."""
+    cohorts = unpack_members(lookup(members, users, "user_id")).groupBy("target_id")
+    anchor = F.expr("min(xxhash64(user_id)) AS anchor")
+    return materialize_sized(cohorts.agg(F.sum("n_cells").alias("n_cells"), anchor, *figures))
+
+
 class CohortItems:
-    """The items of every cohort of a member table. Both inputs are read several times and should be materialised."""
+    """The items of every cohort of a member table. Both inputs are read several times and should be materialised.
 
-    def __init__(self, members: DataFrame, cells: DataFrame):
-        packed = materialize(packed_items(cells))
-        sizes = lookup(members, packed.selectExpr("user_id", "size(items) AS n_cells"), "user_id").groupBy("target_id")
-        large = sizes.agg(F.sum("n_cells").alias("n_cells")).where(F.col("n_cells") > MAX_BAG_CELLS)
-        large = materialize_sized(large.select("target_id"))
-        # A bag holds each item once per member who rated it.
-        self._bags = (
-            lookup(members.join(large, "target_id", "left_anti"), packed, "user_id")
-            .repartition(wide_partitions(members.sparkSession), "target_id")
-            .groupBy("target_id")
-            .agg(
-                F.expr("flatten(collect_list(items)) AS bag"),
-                F.expr("flatten(collect_list(items) FILTER (WHERE user_id = target_id)) AS own"),
-            )
-        )
-        self._rows = None
-        if not large.isEmpty():
-            self._rows = (
-                cohort_ratings(members.join(large, "target_id"), cells.select("user_id", "item_id"))
-                .groupBy("target_id", "item_id")
-                .agg(F.count("*").alias("n_raters"), F.expr("bool_or(user_id = target_id) AS own"))
-            )
+    A caller who has the :func:`cohort_totals` of the cells can pass them, which saves a pass over the members.
+    """
+
+    def __init__(self, members: DataFrame, cells: DataFrame, totals: DataFrame | None = None):
+        self._members, self._cells, self._packed = members, cells, materialize(packed_items(cells))
+        if totals is None:
+            totals = cohort_totals(members, self._packed.selectExpr("user_id", "size(items) AS n_cells"))
+        self._totals = totals
 
     def sizes(self) -> DataFrame:
-        """``(target_id, n_cells, n_items)`` of every cohort."""
-        sizes = self._bags.selectExpr(
-            "target_id", "bigint(size(bag)) AS n_cells", "bigint(size(array_distinct(bag))) AS n_items"
+        """``(target_id, n_cells, n_items)`` of every cohort.
+
+        Overlapping cohorts tend to share a block, which receives each user's items once for all of them.
+        """
+        work = self._totals.selectExpr("target_id", "anchor", "n_cells AS size")
+        routes, n_blocks, large = route_to_blocks(work, "target_id", COUNTED_CELLS)
+        members = self._members if large is None else lookup(self._members, large, "target_id", "left_anti")
+        lists = (
+            members.repartition(wide_partitions(members.sparkSession), "target_id")
+            .groupBy("target_id")
+            .agg(F.collect_list("user_id").alias("users"))
         )
-        if self._rows is None:
+        cohorts = materialize(deal_blocks(lists.hint("merge").join(routes, "target_id"), n_blocks))
+        needed = cohorts.selectExpr("block", "explode(users) AS user_id").distinct()
+        sizes = (
+            deal_blocks(cohorts, n_blocks)
+            .groupBy("block")
+            .cogroup(deal_blocks(lookup(needed, self._packed, "user_id"), n_blocks).groupBy("block"))
+            .applyInArrow(_count_items, self._totals.selectExpr("target_id", "n_cells", "n_cells AS n_items").schema)
+        )
+        if large is None:
             return sizes
-        return sizes.union(self._rows.groupBy("target_id").agg(F.sum("n_raters"), F.count("*")))
+        return sizes.union(self._item_rows(large).groupBy("target_id").agg(F.sum("n_raters"), F.count("*")))
 
     def most_rated(self, k: int) -> DataFrame:
         """``(user_id, place, item_id)``: the ``k`` items that most of a user's cohort rated and the user did not."""
@@ -83,27 +95,72 @@ class CohortItems:
                 lists.append(items[others[leaders(counts[others], items[others], k)]])
             return pa.array(lists, pa.list_(pa.int64()))
 
-        best = self._bags.select("target_id", F.posexplode(most_frequent("bag", "own")).alias("pos", "item_id"))
+        large = materialize_sized(self._totals.where(F.col("n_cells") > MAX_BAG_CELLS).select("target_id"))
+        # A bag holds each item once per member who rated it.
+        bags = (
+            lookup(self._members.join(large, "target_id", "left_anti"), self._packed, "user_id")
+            .repartition(wide_partitions(large.sparkSession), "target_id")
+            .groupBy("target_id")
+            .agg(
+                F.expr("flatten(collect_list(items)) AS bag"),
+                F.expr("flatten(collect_list(items) FILTER (WHERE user_id = target_id)) AS own"),
+            )
+        )
+        best = bags.select("target_id", F.posexplode(most_frequent("bag", "own")).alias("pos", "item_id"))
         best = best.selectExpr("target_id", "pos + 1 AS place", "item_id")
-        if self._rows is not None:
-            ranked = top_per_key(self._rows.where("NOT own"), ["target_id"], [F.desc("n_raters"), "item_id"], k)
+        if not large.isEmpty():
+            unrated = self._item_rows(large).where("NOT own")
+            ranked = top_per_key(unrated, ["target_id"], [F.desc("n_raters"), "item_id"], k)
             best = best.unionByName(ranked.select(*best.columns))
         return best.withColumnRenamed("target_id", "user_id")
 
+    def _item_rows(self, targets: DataFrame) -> DataFrame:
+        """``(target_id, item_id, n_raters, own)`` for cohorts of any size."""
+        return (
+            cohort_ratings(self._members.join(targets, "target_id"), self._cells.select("user_id", "item_id"))
+            .groupBy("target_id", "item_id")
+            .agg(F.count("*").alias("n_raters"), F.expr("bool_or(user_id = target_id) AS own"))
+        )
+
+
+def _count_items(cohorts: pa.Table, packs: pa.Table) -> pa.Table:
+    """The cells and distinct items of a block's cohorts, given the packed items of their ``users``."""
+    packs = packs.sort_by("user_id")
+    coded = pa.array(ragged.values(packs["items"])).dictionary_encode()
+    codes, offsets = coded.indices.to_numpy().astype(np.intp), np.append(0, np.cumsum(ragged.lengths(packs["items"])))
+    owners, members = packs["user_id"].to_numpy(), ragged.values(cohorts["users"])
+    begins, ends = (offsets[owners.searchsorted(members, side)] for side in ("left", "right"))
+    cuts = np.cumsum(ragged.lengths(cohorts["users"]))[:-1]
+    place_of, n_cells, n_items = np.empty(len(coded.dictionary), np.int32), [], []
+    for own_begins, own_sizes in zip(np.split(begins, cuts), np.split(ends - begins, cuts)):
+        bag = codes[ragged.ranges(own_begins, own_sizes)]
+        # Each item keeps just one of its places, so nothing needs sorting or clearing.
+        place_of[bag] = places = np.arange(len(bag), dtype=np.int32)
+        n_cells.append(len(bag))
+        n_items.append(np.count_nonzero(place_of[bag] == places))
+    return pa.table({"target_id": cohorts["target_id"], "n_cells": n_cells, "n_items": n_items})
+
 
 def describe_cohorts(members: DataFrame, train: DataFrame) -> DataFrame:
     """Per target, the rows, users, items, mean rating and time span of its cohort's ``train`` rows."""
-    users = train.groupBy("user_id").agg(
-        F.count("*").alias("n"), F.sum("rating").alias("total"), F.min("ts").alias("first"), F.max("ts").alias("last")
+    by_user = train.repartition(wide_partitions(train.sparkSession), "user_id")
+    users = by_user.groupBy("user_id").agg(
+        F.expr("count(*) AS n"),
+        F.expr("count(DISTINCT item_id) AS n_cells"),
+        F.expr("sum(rating) AS total"),
+        F.expr("min(ts) AS first"),
+        F.expr("max(ts) AS last"),
     )
-    cohorts = lookup(members, users, "user_id").groupBy("target_id").agg(
+    cohorts = cohort_totals(
+        members,
+        users,
         F.expr("sum(n) AS n_rows"),
         F.expr("count(*) AS n_users"),
         F.expr("sum(total) / sum(n) AS mean_rating"),
         F.expr("min(first) AS first_ts"),
         F.expr("max(last) AS last_ts"),
     )
-    items = CohortItems(members, train.select("user_id", "item_id").distinct()).sizes()
+    items = CohortItems(unpack_members(members), by_user.select("user_id", "item_id").distinct(), cohorts).sizes()
     return cohorts.join(items, "target_id").select(
         "target_id", "n_rows", "n_users", "n_items", "mean_rating", "first_ts", "last_ts"
     )
